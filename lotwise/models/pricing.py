@@ -1,7 +1,6 @@
 """How likely a listing is to sell and what it then fetches, from what is known when it is listed.
 
-Both models are linear in a few features, so a fitted model is a column expression. A category enters as
-its smoothed mean outcome, which needs no vocabulary and is neutral for categories that were not seen.
+Both models are linear, so a fitted model is a column expression over an auction joined to its product.
 """
 
 from __future__ import annotations
@@ -27,67 +26,61 @@ from lotwise.settings import Settings
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
-# A category's mean is pulled towards the overall mean as if by this many average auctions.
-_CATEGORY_PRIOR = 5
-_RIDGE = 1e-3
+# This many of the most frequent categories get a weight of their own; the others count as average.
+_WEIGHTED_CATEGORIES = 100
 
 
 @dataclass(frozen=True)
 class ListingModel:
-    """A linear score over a listing's terms and product."""
-
-    category_effects: DataFrame
-    weights: Sequence[float]
-    intercept: float
-
-    @classmethod
-    def fit(
-        cls, examples: DataFrame, label: Column, learner: LogisticRegression | LinearRegression
-    ) -> ListingModel | None:
-        """Learn ``label`` from auctions joined to their products. Returns None if there are no examples."""
-        inputs = ("category", "make_flag", "list_price", "initial_bid_price", "start_date", "expire_date")
-        training = materialize(examples.select(*inputs, label.cast("double").alias("label")))
-        mean = training.agg(F.avg("label")).first()[0]
-        if mean is None:
+    """A linear score over ``features``, plus ``category_scale`` times a weight for the product's category."""
+
+    features: Sequence[Column]
+    category_scale: Column
+    learner: LogisticRegression | LinearRegression
+
+    def fit(self, examples: DataFrame, label: Column) -> Column | None:
+        """Learn ``label`` from auctions joined to their products. Returns the score, or None without examples."""
+        category = F.xxhash64("category")
+        training = materialize(
+            examples.select(
+                category.alias("category"),
+                F.array(*self.features).alias("numbers"),
+                self.category_scale.alias("scale"),
+                label.cast("double").alias("label"),
+            )
+        )
+        counts = training.groupBy("category").count().orderBy(F.desc("count"), "category")
+        frequent = dict(counts.take(_WEIGHTED_CATEGORIES))
+        if not frequent:
             return None
-        effect = F.sum(F.col("label") - mean) / (F.count("*") + _CATEGORY_PRIOR)
-        effects = training.groupBy(F.xxhash64("category").alias("category_key")).agg(effect.alias("effect"))
-        features = array_to_vector(F.array(*_features())).alias("features")
-        fitted = learner.fit(_with_effect(training, effects).select(features, "label"))
-        return cls(effects, fitted.coefficients.toArray().tolist(), fitted.intercept)
+        one_hot = F.array(*(F.when(F.col("category") == key, F.col("scale")).otherwise(0.0) for key in frequent))
+        rows = training.select(array_to_vector(F.concat("numbers", one_hot)).alias("features"), "label")
+        # A unit prior on every weight: it steadies rare categories and fades as examples accumulate.
+        prior = {self.learner.regParam: 1 / sum(frequent.values()), self.learner.standardization: False}
+        fitted = self.learner.fit(rows, prior)
 
-    def score(self, listings: DataFrame, name: str) -> DataFrame:
-        """Add the linear score as column ``name``."""
-        terms = (weight * feature for weight, feature in zip(self.weights, _features()))
-        scored = _with_effect(listings, self.category_effects).withColumn(name, sum(terms, F.lit(self.intercept)))
-        return scored.select(*listings.columns, name)
-
-
-def _with_effect(listings: DataFrame, effects: DataFrame) -> DataFrame:
-    return lookup(listings.withColumn("category_key", F.xxhash64("category")), effects, "category_key", "left")
+        weights = fitted.coefficients.toArray().tolist()
+        effects = F.map_from_arrays(F.lit(list(frequent)).cast("array<bigint>"), F.lit(weights[len(self.features) :]))
+        score = fitted.intercept + self.category_scale * F.coalesce(effects[category], F.lit(0.0))
+        return sum((weight * feature for weight, feature in zip(weights, self.features)), score)
 
 
 def _clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _features() -> list[Column]:
-    priced = F.col("list_price") > 0
-    opening_share = F.when(priced, ratio(F.col("initial_bid_price"), F.col("list_price"))).otherwise(1.0)
-    headroom = 1 - _clip(opening_share, 0.0, 1.5)
-    days = (F.col("expire_date") - F.col("start_date")).cast("long") / timedelta(days=1).total_seconds()
-    duration = F.log1p(_clip(days, 0.0, 60.0))
-    effect = F.coalesce("effect", F.lit(0.0))
-    return [
-        headroom,
-        duration,
-        effect,
-        headroom * duration,
-        headroom * effect,
-        priced.cast("double"),
-        F.col("make_flag").cast("double"),
-        F.log1p(F.greatest(F.col("list_price").cast("double"), F.lit(0.0))),
-    ]
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _share_of_list_price(amount: str) -> Column:
+    share = F.when(F.col("list_price") > 0, ratio(F.col(amount), F.col("list_price"))).otherwise(1.0)
+    return _clip(share, 0.0, 2.0)
+
+
+def _log_days() -> Column:
+    seconds = (F.col("expire_date") - F.col("start_date")).cast("long")
+    return F.log2(1 + _clip(seconds / timedelta(days=1).total_seconds(), 0.0, 60.0))
 
 
 def sale_examples(auctions: DataFrame, product: DataFrame) -> DataFrame:
@@ -102,22 +95,36 @@ def price_examples(auctions: DataFrame, bids: DataFrame, product: DataFrame) ->
 
 
 def with_sale_probability(listings: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``sale_probability`` as learned from :func:`sale_examples`; even odds if there are none."""
-    model = ListingModel.fit(examples, F.col("sold"), LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4))
-    if model is None:
+    """Add ``sale_probability`` as learned from :func:`sale_examples`; even odds if there are none.
+
+    Products are too many for weights in the regression. Each gets its own from one Newton step on what the
+    regression left unexplained in its past auctions, under the same unit prior.
+    """
+    percent_off = 100 * (1 - _share_of_list_price("initial_bid_price"))
+    features = [percent_off, _log_days(), (F.col("list_price") > 0).cast("double")]
+    log_odds = ListingModel(features, F.lit(1.0), LogisticRegression(tol=1e-4)).fit(examples, F.col("sold"))
+    if log_odds is None:
         return listings.withColumn("sale_probability", F.lit(0.5))
-    probability = 1 / (1 + F.exp(-F.col("log_odds")))
-    return model.score(listings, "log_odds").withColumn("sale_probability", probability).drop("log_odds")
+    expected = F.col("expected")
+    appeal = F.sum(F.col("sold").cast("double") - expected) / (F.sum(expected * (1 - expected)) + 1)
+    appeals = examples.withColumn("expected", _logistic(log_odds)).groupBy("product_id").agg(appeal.alias("appeal"))
+    probability = _logistic(log_odds + F.coalesce("appeal", F.lit(0.0)))
+    return lookup(listings, appeals, "product_id", "left").withColumn("sale_probability", probability).drop("appeal")
 
 
-def with_predicted_price(listings: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``predicted_price`` as learned from :func:`price_examples`; the opening price if there are none."""
-    share = _clip(ratio(F.col("winning_price"), F.col("list_price")), 0.0, 2.0)
-    model = ListingModel.fit(examples, share, LinearRegression(regParam=_RIDGE, solver="normal"))
-    if model is None:
-        return listings.withColumn("predicted_price", F.col("initial_bid_price").cast("double"))
-    price = _clip(F.col("share"), 0.0, 2.0) * F.col("list_price")
-    return model.score(listings, "share").withColumn("predicted_price", price).drop("share")
+def learn_winning_price(examples: DataFrame) -> Column:
+    """A listing's price if it sells, as learned from :func:`price_examples`; its opening price if there are none.
+
+    Bids climb from the opening price towards the list price, so what is learned is how much of that room they use.
+    """
+    opening = _share_of_list_price("initial_bid_price")
+    room = 1 - opening
+    features = [100 * room, 100 * room * _log_days(), _log_days()]
+    model = ListingModel(features, 3 * room, LinearRegression(solver="normal"))
+    climb = model.fit(examples, _share_of_list_price("winning_price") - opening)
+    if climb is None:
+        return F.col("initial_bid_price").cast("double")
+    return (opening + F.greatest(climb, F.lit(0.0))) * F.col("list_price")
 
 
 def predict_auction_sale(auctions: DataFrame, product: DataFrame, learn_before: datetime) -> DataFrame:
@@ -132,8 +139,8 @@ def predict_winning_price(
 ) -> DataFrame:
     """Learn from the sales that started before a date, and predict the price of the later ones."""
     examples, early = price_examples(auctions, bids, product), F.col("start_date") < at(learn_before)
-    scored = with_predicted_price(examples.where(~early), examples.where(early))
-    return scored.select("auction_id", "winning_price", "predicted_price")
+    price = learn_winning_price(examples.where(early))
+    return examples.where(~early).select("auction_id", "winning_price", price.alias("predicted_price"))
 
 
 def opening_price_advice(
@@ -161,12 +168,12 @@ def opening_price_advice(
         .withColumns({"initial_bid_price": opening, "start_date": start})
         .withColumn("expire_date", start + F.make_dt_interval("duration_days"))
     )
-    scored = with_sale_probability(options, sale_examples(auctions, tables.product))
-    scored = with_predicted_price(scored, price_examples(auctions, bids, tables.product))
+    options = with_sale_probability(options, sale_examples(auctions, tables.product))
+    predicted = learn_winning_price(price_examples(auctions, bids, tables.product))
     # No bid lies below the opening price or above the cap, so an opening above the cap cannot sell.
-    price = F.least(F.greatest("predicted_price", "initial_bid_price"), cap)
+    price = F.least(F.greatest(predicted, "initial_bid_price"), cap)
     chance = F.when(F.col("initial_bid_price") <= cap, F.col("sale_probability")).otherwise(0.0)
-    valued = scored.select(
+    valued = options.select(
         "product_id",
         F.col("initial_bid_price").alias("opening_price"),
         "duration_days",

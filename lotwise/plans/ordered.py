@@ -140,7 +140,7 @@ class OrderedGroups:
 
         # One row per slice: the number of cuts bounds this broadcast.
         carried = F.broadcast(self._carried(rows, direction, columns))
-        same_slice = F.col(self.key).eqNullSafe(F.col("_key")) & (F.col(SLICE) == F.col("_number"))
+        same_slice = F.col(self.key).eqNullSafe(F.col("_of_key")) & (F.col(SLICE) == F.col("_of_slice"))
         combined = {name: columns[name].combine(F.col(f"_carried_{name}"), within[name]) for name in columns}
         return rows.join(carried, same_slice, "left").withColumns(combined).drop(*carried.columns)
 
@@ -164,8 +164,8 @@ class OrderedGroups:
         along_key = Window.partitionBy(self.key).orderBy(direction(SLICE))
         earlier = along_key.rowsBetween(Window.unboundedPreceding, -1)
         return totals.select(
-            F.col(self.key).alias("_key"),
-            F.col(SLICE).alias("_number"),
+            F.col(self.key).alias("_of_key"),
+            F.col(SLICE).alias("_of_slice"),
             *(
                 running.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}")
                 for name, running in columns.items()
