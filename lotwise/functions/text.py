@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def fold_name(name: Column) -> Column:
-    """Unicode form NFC, outer spaces removed, lower case. Accents and inner blanks stay.
+    """Unicode form NFC, outer spaces removed, lower case in any locale. Accents and inner blanks stay.
 
-    Spark has no Unicode normalisation, so that step runs in Python: fold distinct names, not every row.
+    Spark has no Unicode normalisation, so this runs in Python: fold distinct names, not every row.
     """
-    composed = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
-    return F.lower(F.trim(composed(name)))
+    fold = F.pandas_udf(lambda names: names.str.normalize("NFC").str.strip(" ").str.lower(), "string")
+    return fold(name)

@@ -17,18 +17,20 @@ from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import at, position
 from lotwise.operators import bidding, calls, listings, settlement
-from lotwise.operators.campaign import Campaign, apply_commands
+from lotwise.operators.campaign import apply_commands
 from lotwise.settings import Settings
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import materialize, scratch_scope
 from lotwise.sources.store import AuctionStore, init_state, read_state
 from lotwise.sources.tables import Tables
 
 OUTCOMES = "outcomes"
+AUCTION_CHANGES = "auction_changes"
 LISTING_OUTCOMES = "listing_outcomes"
 BID_OUTCOMES = "bid_outcomes"
 CANCEL_OUTCOMES = "cancel_outcomes"
 
 
+@scratch_scope()
 def add_listings(
     path: str, commands: DataFrame, tables: Tables, batch: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -53,7 +55,7 @@ def place_bids(
         settings = settings or store.settings()
         judged = bidding.judge_bids(commands, store.active_auctions, store.contending_bids, tables, settings)
         store = store.record_batch(BID_OUTCOMES, batch, judged)
-        store = store.append("bids", bidding.accepted_bids(store.read_newest(BID_OUTCOMES))).commit()
+        store = store.append({"bids": bidding.accepted_bids(store.read_newest(BID_OUTCOMES))}).commit()
     return store.batch_outcomes(BID_OUTCOMES, batch)
 
 
@@ -98,9 +100,10 @@ def change_settings(
 
 def load_state(path: str, auctions: DataFrame, bids: DataFrame) -> AuctionStore:
     """Make these the store's auctions and bids, as when moving in from another system. Settings stay."""
-    return read_state(auctions.sparkSession, path).replace("auctions", auctions).replace("bids", bids).commit()
+    return read_state(auctions.sparkSession, path).replace({"auctions": auctions, "bids": bids}).commit()
 
 
+@scratch_scope()
 def apply_batch(
     path: str, commands: DataFrame, tables: Tables, batch: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -111,8 +114,8 @@ def apply_batch(
     """
     store = read_state(tables.spark, path)
     if not store.has_batch(OUTCOMES, batch):
-        store, _ = draft_campaign(store, _not_yet_applied(store, commands), tables, settings)
-        store = store.name_newest(OUTCOMES, batch).commit()
+        draft = draft_campaign(store, _not_yet_applied(store, commands), tables, settings)
+        store = draft.name_newest(OUTCOMES, batch).commit()
     return store.batch_outcomes(OUTCOMES, batch)
 
 
@@ -122,27 +125,30 @@ def rebuild_store(path: str, commands: DataFrame, tables: Tables, settings: Sett
     if store.version and not store.notes.get("rebuilt"):
         raise FileExistsError(f"{path} already holds an auction store")
     if not store.version:
-        store.with_settings(settings).note(rebuilt=True).commit()
-    init_state(tables.spark, path)
+        store.note(rebuilt=True).commit()
+    init_state(tables.spark, path, settings)
     apply_batch(path, commands, tables, "rebuild", settings)
     return read_state(tables.spark, path)
 
 
 def draft_campaign(
-    store: AuctionStore, commands: DataFrame, tables: Tables, settings: Settings | None = None
-) -> tuple[AuctionStore, Campaign]:
+    store: AuctionStore,
+    commands: DataFrame,
+    tables: Tables,
+    settings: Settings | None = None,
+    log_changes: bool = False,
+) -> AuctionStore:
     """Write the outcomes, bids and auctions that ``commands`` lead to, leaving the commit to the caller."""
     settings = settings or store.settings()
     campaign = apply_commands(commands, store.active_auctions, store.contending_bids, tables, settings)
     reached = Observation()
     last = F.max(position())
     outcomes = campaign.outcomes.observe(reached, last["ts"].cast("string").alias("ts"), last["seq"].alias("seq"))
-    draft = store.append(OUTCOMES, outcomes)
+    draft = store.append({OUTCOMES: outcomes})
     campaign = replace(campaign, outcomes=draft.read_newest(OUTCOMES))
-    draft = draft.append("bids", campaign.new_bids()).upsert_standings(campaign.standings())
-    if reached.get.get("ts"):
-        draft = draft.note(applied_through=reached.get)
-    return draft, campaign
+    logs = {AUCTION_CHANGES: campaign.changes()} if log_changes else {}
+    draft = draft.upsert_standings(campaign.standings(), campaign.new_bids(), **logs)
+    return draft.note(applied_through=reached.get) if reached.get["ts"] else draft
 
 
 def _not_yet_applied(store: AuctionStore, commands: DataFrame) -> DataFrame:

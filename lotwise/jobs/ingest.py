@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.operators.calls import screen_calls
+from lotwise.plans.concurrency import together
 from lotwise.plans.joins import stack
 from lotwise.sources import files
 from lotwise.sources.snapshots import filed_writer
@@ -20,9 +21,12 @@ def ingest_commands(commands: DataFrame, output: str) -> DataFrame:
     """
     screened = screen_calls(commands)
     is_valid = F.col("verdict") == codes.VALID
-    clean = _append_new(screened.where(is_valid), f"{output}/clean")
-    quarantine = _append_new(screened.where(~is_valid), f"{output}/quarantine")
-    return stack([clean, quarantine])
+    filed = together(
+        commands.sparkSession,
+        lambda: _append_new(screened.where(is_valid), f"{output}/clean"),
+        lambda: _append_new(screened.where(~is_valid), f"{output}/quarantine"),
+    )
+    return stack(filed)
 
 
 def _append_new(screened: DataFrame, folder: str) -> DataFrame:

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from lotwise.functions.money import money, ratio
 from lotwise.functions.timestamps import at
 from lotwise.operators import catalog
 from lotwise.operators.settlement import sold_auctions
+from lotwise.plans.concurrency import together
 from lotwise.plans.joins import lookup, top_per_group
 from lotwise.settings import Settings
 from lotwise.sources.scratch import materialize
@@ -28,6 +28,8 @@ from lotwise.sources.tables import Tables
 
 # This many of the most frequent categories get a weight of their own; the others count as average.
 _WEIGHTED_CATEGORIES = 100
+# The weight of one example in the solver's objective, against which its penalty is scaled.
+_EVIDENCE_PER_EXAMPLE = {"gaussian": 1.0, "binomial": 0.25}
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class ListingModel:
 
     features: Sequence[Column]
     category_scale: Column
-    learner: LogisticRegression | LinearRegression
+    family: str
 
     def fit(self, examples: DataFrame, label: Column) -> Column | None:
         """Learn ``label`` from auctions joined to their products. Returns the score, or None without examples."""
@@ -56,8 +58,8 @@ class ListingModel:
         one_hot = F.array(*(F.when(F.col("category") == key, F.col("scale")).otherwise(0.0) for key in frequent))
         rows = training.select(array_to_vector(F.concat("numbers", one_hot)).alias("features"), "label")
         # A unit prior on every weight: it steadies rare categories and fades as examples accumulate.
-        prior = {self.learner.regParam: 1 / sum(frequent.values()), self.learner.standardization: False}
-        fitted = self.learner.fit(rows, prior)
+        evidence = sum(frequent.values()) * _EVIDENCE_PER_EXAMPLE[self.family]
+        fitted = GeneralizedLinearRegression(family=self.family, regParam=1 / evidence).fit(rows)
 
         weights = fitted.coefficients.toArray().tolist()
         effects = F.map_from_arrays(F.lit(list(frequent)).cast("array<bigint>"), F.lit(weights[len(self.features) :]))
@@ -102,7 +104,7 @@ def with_sale_probability(listings: DataFrame, examples: DataFrame) -> DataFrame
     """
     percent_off = 100 * (1 - _share_of_list_price("initial_bid_price"))
     features = [percent_off, _log_days(), (F.col("list_price") > 0).cast("double")]
-    log_odds = ListingModel(features, F.lit(1.0), LogisticRegression(tol=1e-4)).fit(examples, F.col("sold"))
+    log_odds = ListingModel(features, F.lit(1.0), "binomial").fit(examples, F.col("sold"))
     if log_odds is None:
         return listings.withColumn("sale_probability", F.lit(0.5))
     expected = F.col("expected")
@@ -120,7 +122,7 @@ def learn_winning_price(examples: DataFrame) -> Column:
     opening = _share_of_list_price("initial_bid_price")
     room = 1 - opening
     features = [100 * room, 100 * room * _log_days(), _log_days()]
-    model = ListingModel(features, 3 * room, LinearRegression(solver="normal"))
+    model = ListingModel(features, 3 * room, "gaussian")
     climb = model.fit(examples, _share_of_list_price("winning_price") - opening)
     if climb is None:
         return F.col("initial_bid_price").cast("double")
@@ -168,12 +170,15 @@ def opening_price_advice(
         .withColumns({"initial_bid_price": opening, "start_date": start})
         .withColumn("expire_date", start + F.make_dt_interval("duration_days"))
     )
-    options = with_sale_probability(options, sale_examples(auctions, tables.product))
-    predicted = learn_winning_price(price_examples(auctions, bids, tables.product))
+    scored, predicted = together(
+        tables.spark,
+        lambda: with_sale_probability(options, sale_examples(auctions, tables.product)),
+        lambda: learn_winning_price(price_examples(auctions, bids, tables.product)),
+    )
     # No bid lies below the opening price or above the cap, so an opening above the cap cannot sell.
     price = F.least(F.greatest(predicted, "initial_bid_price"), cap)
     chance = F.when(F.col("initial_bid_price") <= cap, F.col("sale_probability")).otherwise(0.0)
-    valued = options.select(
+    valued = scored.select(
         "product_id",
         F.col("initial_bid_price").alias("opening_price"),
         "duration_days",

@@ -82,8 +82,9 @@ def judge_bids(
     commands: DataFrame, auctions: DataFrame, bids: DataFrame, tables: Tables, settings: Settings
 ) -> DataFrame:
     """One outcome per bid call in ``commands``, judged in order: each accepted bid raises the bar."""
-    groups = OrderedGroups.measure(calls.of_kind(commands, codes.BID), "product_id", ["ts", "seq"])
-    admitted = admit_bids(calls.requests(commands, codes.BID), auctions, bids, tables, settings)
+    requests = calls.of_kind(commands, codes.BID).select("seq", "ts", *calls.ARGUMENTS[codes.BID])
+    groups = OrderedGroups.measure(requests, "product_id", ["ts", "seq"])
+    admitted = admit_bids(groups.thin_copies(requests), auctions, bids, tables, settings)
     sliced = groups.with_slice(admitted.drop("start_date", "expire_date"))
     climbed = raise_high_bids(sliced, F.col("refusal").isNull(), groups, settings)
     judged = check_bid_amount(climbed, settings).withColumn(

@@ -19,9 +19,10 @@ from lotwise.functions.timestamps import log_start, position
 from lotwise.operators import bidding
 from lotwise.operators.calls import of_kind
 from lotwise.operators.ladder import raise_high_bids
-from lotwise.operators.lifetimes import auction_lifetimes
+from lotwise.operators.lifetimes import Closes, auction_lifetimes
 from lotwise.operators.listings import LISTING_TERMS, propose_listings
 from lotwise.operators.settlement import high_bids, winning_bids
+from lotwise.plans.concurrency import together
 from lotwise.plans.joins import stack
 from lotwise.plans.ordered import SLICE, OrderedGroups, running_min
 from lotwise.settings import Settings
@@ -109,13 +110,17 @@ def apply_commands(
     Redelivered rows count once, and other kinds of call are ignored. ``tables`` supplies the products, the
     stock and the customer accounts, which stay fixed throughout the log.
     """
-    groups = OrderedGroups.measure(commands, "product_id", ["ts", "seq"])
-    steering = of_kind(commands, codes.ADD, codes.CANCEL, codes.CLOSE).select(*CALL_COLUMNS, "expire_date")
-    steering = materialize(propose_listings(steering.distinct(), tables, settings))
-    active = bidding.active_auctions(auctions, winning_bids(bids), tables.product, settings)
-    lifetimes = materialize(auction_lifetimes(active.drop("status", "bid_count"), steering, groups))
+    others = of_kind(commands, codes.ADD, codes.CANCEL, codes.CLOSE).select(*CALL_COLUMNS, "expire_date")
+    steering, active, groups, closes = together(
+        tables.spark,
+        lambda: materialize(propose_listings(others.distinct(), tables, settings)),
+        lambda: materialize(bidding.active_auctions(auctions, winning_bids(bids), tables.product, settings)),
+        lambda: OrderedGroups.measure(commands, "product_id", ["ts", "seq"]),
+        lambda: Closes(commands),
+    )
+    lifetimes = materialize(auction_lifetimes(active.drop("status", "bid_count"), steering, closes, groups))
 
-    bid_calls = of_kind(commands, codes.BID).select(*CALL_COLUMNS).distinct()
+    bid_calls = groups.thin_copies(of_kind(commands, codes.BID).select(*CALL_COLUMNS))
     calls = stack(
         [
             bidding.check_bidders(bid_calls, tables.customer_account),

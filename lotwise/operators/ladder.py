@@ -22,47 +22,47 @@ _TERMS = ("high_bid", "initial_bid_price", "cap_price")
 
 
 def raise_high_bids(rows: DataFrame, competes: Column, groups: OrderedGroups, settings: Settings) -> DataFrame:
-    """Turn ``high_bid`` from the stored high bid into the one that each row meets.
+    """Turn ``high_bid`` from the stored high bid into the one that each call meets.
 
     ``rows`` carry ``amount``, their auction's id and terms and their slice of ``groups``, whose key is the
-    product. Only rows for which ``competes`` holds are bids in time; the others pass through.
+    product. Only rows for which ``competes`` holds are bids in time; the others pass through. Copies of a
+    call end up side by side and are dropped on the way, which saves a shuffle of the log.
     """
-    within_cap = F.col("cap_price").isNull() | (F.col("amount") <= F.col("cap_price"))
-    moves = {
-        "_ladder": F.when(competes, F.col("auction_id")),
-        "_automatic": F.when(competes & F.col("amount").isNull(), 1).otherwise(0),
-        "_stated": F.when(competes & within_cap, F.col("amount")),
-    }
-    steps = rows.withColumns(moves)
+    steps = rows.withColumn("_times", F.when(competes, 1).otherwise(0))
     if groups.is_sliced:
         steps = _enter_slices(steps, groups, settings)
-    return _climb(steps.repartition(*groups.partition), ["_ladder", SLICE], settings).drop(*moves)
+    return _climb(steps.repartition(*groups.partition), ["auction_id", SLICE], settings, rows.drop(SLICE))
 
 
-def _climb(steps: DataFrame, by: list[str], settings: Settings) -> DataFrame:
+def _climb(steps: DataFrame, by: list[str], settings: Settings, output: DataFrame) -> DataFrame:
     fold = partial(
-        folds.climb, by=by, increment=settings.min_increase, stated_bid_opens=settings.accept_explicit_first_bid
+        folds.climb,
+        by=by,
+        increment=settings.min_increase,
+        stated_bid_opens=settings.accept_explicit_first_bid,
+        columns=output.columns,
     )
-    return steps.sortWithinPartitions("_ladder", SLICE, "ts", "seq").mapInArrow(fold, steps.schema)
+    ordered = steps.sortWithinPartitions("auction_id", SLICE, "ts", "seq", "amount")
+    return ordered.mapInArrow(fold, output.schema)
 
 
 def _enter_slices(steps: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
     """Give the rows of an auction that continues from an earlier slice the high bid it left there."""
-    hot = steps.where(groups.is_hot() & F.col("_ladder").isNotNull())
-    climbed = _climb(_digest(hot, groups, settings).repartition("_ladder"), ["_ladder"], settings)
+    digest = _digest(steps.where(groups.is_hot() & (F.col("_times") > 0)), groups, settings)
     entries = (
-        climbed.groupBy("_ladder", SLICE)
-        .agg(F.min(F.struct("ts", "seq", "high_bid"))["high_bid"].alias("_entry"))
-        .withColumn("_first", F.min(SLICE).over(Window.partitionBy("_ladder")))
+        _climb(digest.repartition("auction_id"), ["auction_id"], settings, digest)
+        .groupBy("auction_id", SLICE)
+        .agg(F.min(F.struct("ts", "seq", "amount", "high_bid"))["high_bid"].alias("_entry"))
+        .withColumn("_first", F.min(SLICE).over(Window.partitionBy("auction_id")))
         .where(F.col(SLICE) > F.col("_first"))
         .drop("_first")
     )
     # A product takes bids in one auction at a time, so at most one auction continues across each cut.
-    entered = steps.join(F.broadcast(entries), ["_ladder", SLICE], "left")
+    entered = steps.join(F.broadcast(entries), ["auction_id", SLICE], "left")
     return entered.withColumn("high_bid", F.coalesce("_entry", "high_bid")).drop("_entry")
 
 
-def _digest(steps: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
+def _digest(bids: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
     """Shrink each slice to steps that leave the same high bid behind, from any starting point.
 
     An offer's level is its amount less one increment per earlier automatic bid. An offer whose level sets no
@@ -72,24 +72,28 @@ def _digest(steps: DataFrame, groups: OrderedGroups, settings: Settings) -> Data
     first automatic bid are ranked apart, since they are ignored if that bid is what opens the auction.
     """
     step = F.lit(max(settings.min_increase, 0))
-    ladder = [*groups.partition, "_ladder"]
+    ladder = [*groups.partition, "auction_id"]
     in_slice = Window.partitionBy(*ladder).orderBy("ts", "seq")
-    in_phase = Window.partitionBy(*ladder, F.col("_seen") > 0)
+    in_phase = Window.partitionBy(*ladder, F.col("_automatic") > 0)
     earlier = in_phase.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    level, record = F.col("_level"), F.col("_record")
+
+    amount, level, record = F.col("amount"), F.col("_level"), F.col("_record")
+    within_cap = F.col("cap_price").isNull() | (amount <= F.col("cap_price"))
     is_record = level.isNotNull() & (record.isNull() | (level > record))
     is_clear = is_record & (record.isNull() | (level >= record + step))
     matters = is_record & (level >= F.col("_last_clear"))
+    automatic_run = F.struct(F.lit(None).alias("amount"), F.col("_run").alias("_times"))
+    offer = F.when(matters, F.struct(amount, F.lit(1).alias("_times")))
     return (
-        steps.select(*ladder, "ts", "seq", "_automatic", "_stated", *_TERMS)
-        .withColumn("_seen", F.sum("_automatic").over(in_slice))
-        .withColumn("_is_last", F.lead("seq").over(in_slice).isNull())
-        .withColumn("_level", F.col("_stated") - step * F.col("_seen"))
+        bids.select(*ladder, "ts", "seq", "amount", *_TERMS, F.lead("seq").over(in_slice).alias("_next"))
+        .where(~F.col("seq").eqNullSafe(F.col("_next")))
+        .withColumn("_automatic", F.count_if(amount.isNull()).over(in_slice))
+        .withColumn("_level", F.when(within_cap, amount - step * F.col("_automatic")))
         .withColumn("_record", F.max(level).over(earlier))
-        .where(is_record | F.col("_is_last"))
+        .where(is_record | F.col("_next").isNull())
         .withColumn("_last_clear", F.max(F.when(is_clear, level)).over(in_phase))
-        .where(matters | F.col("_is_last"))
-        .withColumn("_stated", F.when(matters, F.col("_stated")))
-        .withColumn("_automatic", F.col("_seen") - F.lag("_seen", 1, 0).over(in_slice))
-        .select("_ladder", SLICE, "ts", "seq", "_automatic", "_stated", *_TERMS)
+        .where(matters | F.col("_next").isNull())
+        .withColumn("_run", F.col("_automatic") - F.lag("_automatic", 1, 0).over(in_slice))
+        .select("auction_id", SLICE, "ts", "seq", *_TERMS, F.inline(F.array(automatic_run, offer)))
+        .dropna(subset="_times")
     )

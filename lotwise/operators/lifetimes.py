@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.functions.timestamps import log_end, log_start, position, position_after
-from lotwise.operators.calls import of_kind
+from lotwise.operators.calls import of_kind, requests
 from lotwise.operators.listings import LISTING_TERMS, sound_proposals
 from lotwise.plans import folds
 from lotwise.plans.joins import lookup, stack, top_per_group
@@ -27,9 +27,9 @@ DEFAULT_SEARCHED_CLOSES = 20_000
 class Closes:
     """Finds the next close call after a position. A close reaches every product, so there is no join key."""
 
-    def __init__(self, calls: DataFrame) -> None:
-        limit = int(calls.sparkSession.conf.get(SEARCHED_CLOSES_SETTING, str(DEFAULT_SEARCHED_CLOSES)))
-        self._closes = of_kind(calls, codes.CLOSE).select("ts", "seq")
+    def __init__(self, commands: DataFrame) -> None:
+        limit = int(commands.sparkSession.conf.get(SEARCHED_CLOSES_SETTING, str(DEFAULT_SEARCHED_CLOSES)))
+        self._closes = requests(commands, codes.CLOSE).select("ts", "seq")
         self._searchable = SortedTable.fetch(self._closes, limit)
 
     def next_after(self, rows: DataFrame, place: Column, name: str) -> DataFrame:
@@ -44,13 +44,12 @@ class Closes:
         return asked.select(*rows.columns, F.coalesce("_next", log_end()).alias(name))
 
 
-def auction_lifetimes(active: DataFrame, calls: DataFrame, groups: OrderedGroups) -> DataFrame:
+def auction_lifetimes(active: DataFrame, calls: DataFrame, closes: Closes, groups: OrderedGroups) -> DataFrame:
     """One row per auction that is Active at some point, with ``listed``, ``ended`` and ``final_status``.
 
-    ``active`` holds the stored Active auctions. ``calls`` holds the distinct adds, as proposals, with the
-    cancels and closes. ``groups`` spreads the calls of a product over tasks.
+    ``active`` holds the stored Active auctions. ``calls`` holds the distinct adds, as proposals, and the
+    cancels. ``groups`` spreads the calls of a product over tasks.
     """
-    closes = Closes(calls)
     cancels = of_kind(calls, codes.CANCEL).where(F.col("product_id").isNotNull())
     cancels = cancels.select("product_id", "ts", "seq", position().alias("cancel"))
 

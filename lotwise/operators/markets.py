@@ -43,15 +43,15 @@ def order_coverage(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
 def city_assortment(tables: Tables, products: int = 5, country: str = HOME_COUNTRY) -> DataFrame:
     """What a new store should carry: each city's products with most recent margin."""
     links = sales.named_city_links(tables, country)
-    margins = sales.margin_by_city(sales.recent_lines(tables), tables.customer_account, links, ["product_id"])
+    margins = sales.margin_by_city(sales.recent_lines(tables), links, ["product_id"])
     best = top_per_group(margins, ["city"], [F.desc("margin"), "product_id"], products)
     return best.select("city", "rank", "product_id", "margin", "units")
 
 
 def _monthly_margins(tables: Tables, orders: DataFrame, country: str) -> DataFrame:
-    lines = sales.margin_lines(tables.order_detail, sales.orders_in(orders), tables.product)
+    lines = sales.margin_lines(tables.order_detail, sales.orders_in(orders), tables)
     links = sales.named_city_links(tables, country)
-    return sales.margin_by_city(lines, tables.customer_account, links, ["month"])
+    return sales.margin_by_city(lines, links, ["month"])
 
 
 def city_margin_trend(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:

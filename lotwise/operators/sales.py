@@ -50,22 +50,23 @@ def recent_orders(
     return orders_in(order_header, statuses).where(is_recent(order_header, years))
 
 
-def margin_lines(order_detail: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
-    """The lines of ``orders`` whose product has no sell-end date, with the order's columns and ``margin``.
-
-    The margin is that of one unit at the undiscounted price, whatever the quantity.
-    """
-    costs = product.where(F.col("sell_end_date").isNull()).select("product_id", "standard_cost")
-    lines = lookup(lookup(order_detail, orders, "sales_order_id"), costs, "product_id")
-    return lines.withColumn("margin", money(F.col("unit_price") - F.col("standard_cost")))
-
-
 def with_buyer(rows: DataFrame, customer_account: DataFrame, role: str) -> DataFrame:
     """Keep the rows whose customer has a ``person_id`` or ``store_id``, added as ``business_entity_id``."""
     buyers = customer_account.select("customer_id", F.col(role).alias("business_entity_id"))
     return lookup(rows, buyers.dropna(subset="business_entity_id"), "customer_id")
 
 
+def margin_lines(order_detail: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
+    """The lines that individuals bought in ``orders``, with the order's columns, the person and the ``margin``.
+
+    An individual is any customer with a person behind the account, with or without a store. Products with a
+    sell-end date are left out. The margin is that of one unit at the undiscounted price, whatever the quantity.
+    """
+    costs = tables.product.where(F.col("sell_end_date").isNull()).select("product_id", "standard_cost")
+    bought = lookup(order_detail, with_buyer(orders, tables.customer_account, "person_id"), "sales_order_id")
+    return lookup(bought, costs, "product_id").withColumn("margin", F.col("unit_price") - F.col("standard_cost"))
+
+
 def addresses_in(tables: Tables, country: str | None = HOME_COUNTRY) -> DataFrame:
     """The addresses in a known state of ``country``, or of any country if it is None."""
     states = tables.state_province.select("state_province_id", "country_region_code")
@@ -84,23 +85,18 @@ def city_links(tables: Tables, country: str | None = HOME_COUNTRY, place: Sequen
     return address_links(tables, country).groupBy("business_entity_id", *place).agg(F.count("*").alias("links"))
 
 
-def person_margins(lines: DataFrame, customer_account: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def person_margins(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``margin``, ``units`` and ``line_count`` of :func:`margin_lines` per person and ``by``."""
-    return (
-        with_buyer(lines, customer_account, "person_id")
-        .groupBy("business_entity_id", *by)
-        .agg(F.sum("margin").alias("margin"), F.sum("order_qty").alias("units"), F.count("*").alias("line_count"))
+    return lines.groupBy("business_entity_id", *by).agg(
+        F.sum("margin").alias("margin"), F.sum("order_qty").alias("units"), F.count("*").alias("line_count")
     )
 
 
-def margin_by_city(
-    lines: DataFrame, customer_account: DataFrame, links: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def margin_by_city(lines: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The totals of :func:`person_margins` per place of :func:`city_links` and ``by``, once per link."""
-    place = [name for name in links.columns if name not in ("business_entity_id", "links")]
     return (
-        lookup(person_margins(lines, customer_account, by), links, "business_entity_id")
-        .groupBy(*place, *by)
+        lookup(person_margins(lines, by), links, "business_entity_id")
+        .groupBy(*_place_of(links), *by)
         .agg(
             total(F.col("margin") * F.col("links")).alias("margin"),
             F.sum(F.col("units") * F.col("links")).alias("units"),
@@ -116,12 +112,12 @@ def named_city_links(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
 
 def recent_lines(tables: Tables, years: int = 1) -> DataFrame:
     """The :func:`margin_lines` of the :func:`recent_orders`."""
-    return margin_lines(tables.order_detail, recent_orders(tables.order_header, years), tables.product)
+    return margin_lines(tables.order_detail, recent_orders(tables.order_header, years), tables)
 
 
 def city_margin(tables: Tables, links: DataFrame, years: int = 1) -> DataFrame:
     """The ``total_gross_margin`` of recent sales to individuals in each place of ``links``."""
-    margins = margin_by_city(recent_lines(tables, years), tables.customer_account, links)
+    margins = margin_by_city(recent_lines(tables, years), links)
     return margins.drop("units", "line_count").withColumnRenamed("margin", "total_gross_margin")
 
 
@@ -129,7 +125,6 @@ def store_revenue(
     orders: DataFrame, customer_account: DataFrame, links: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``revenue`` of firm ``orders`` per reseller store, place of ``links`` and ``by``, once per link."""
-    place = [name for name in links.columns if name not in ("business_entity_id", "links")]
     per_store = (
         with_buyer(orders_in(orders, FIRM_STATUSES), customer_account, "store_id")
         .groupBy("business_entity_id", *by)
@@ -137,19 +132,15 @@ def store_revenue(
     )
     return lookup(per_store, links, "business_entity_id").select(
         F.col("business_entity_id").alias("store_id"),
-        *place,
+        *_place_of(links),
         *by,
         (F.col("revenue") * F.col("links")).alias("revenue"),
     )
 
 
 def individual_sales(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
-    """Recent sales to individuals, one row per order line and address link.
-
-    An individual is any customer with a person behind the account, with or without a store.
-    """
-    sales = with_buyer(recent_lines(tables), tables.customer_account, "person_id")
-    return lookup(sales, address_links(tables, country), "business_entity_id").select(
+    """Recent sales to individuals, one row per order line and address link."""
+    return lookup(recent_lines(tables), address_links(tables, country), "business_entity_id").select(
         "order_detail_id",
         "address_id",
         "address_type",
@@ -159,7 +150,7 @@ def individual_sales(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
         F.trunc(day_of("order_date"), "month").alias("order_month"),
         "state_province_id",
         "city",
-        "margin",
+        money(F.col("margin")).alias("margin"),
     )
 
 
@@ -174,3 +165,7 @@ def store_sales(tables: Tables, country: str = HOME_COUNTRY, statuses: Sequence[
         "city",
         "sub_total",
     )
+
+
+def _place_of(links: DataFrame) -> list[str]:
+    return [name for name in links.columns if name not in ("business_entity_id", "links")]

@@ -43,8 +43,11 @@ def exclude_cities(rows: DataFrame, excluded: DataFrame, by: Sequence[str] = ())
     return rows.join(renamed, [*(F.col(name) == F.col(f"_{name}") for name in by), could_match], "left_anti")
 
 
-def _best_cities(margins: DataFrame, excluded: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    best = top_per_group(exclude_cities(margins, excluded, by), by, [F.desc("total_gross_margin"), "city"], k)
+def _best_cities(margins: DataFrame, revenue: DataFrame, k: int, n_stores: int, by: Sequence[str] = ()) -> DataFrame:
+    # The stores rule out at most one city each and the null city, so only that many more can matter.
+    order = [F.desc("total_gross_margin"), "city"]
+    shortlist = top_per_group(margins, by, order, k + n_stores + 1).drop("rank")
+    best = top_per_group(exclude_cities(shortlist, top_stores(revenue, n_stores, by), by), by, order, k)
     return best.select(*by, "rank", "city", "total_gross_margin")
 
 
@@ -58,7 +61,8 @@ def recommend_cities(
 ) -> DataFrame:
     """The ``k`` cities with most recent margin from individuals, outside those of the top reseller stores."""
     links = sales.city_links(tables, country)
-    return _best_cities(sales.city_margin(tables, links), protected_stores(tables, links, n_stores), k).drop("rank")
+    revenue = sales.store_revenue(tables.order_header, tables.customer_account, links)
+    return _best_cities(sales.city_margin(tables, links), revenue, k, n_stores).drop("rank")
 
 
 def recommend_cities_by_country(
@@ -68,7 +72,7 @@ def recommend_cities_by_country(
     by = ["country_region_code"]
     links = sales.city_links(tables, None, [*by, "city"])
     revenue = sales.store_revenue(tables.order_header, tables.customer_account, links)
-    return _best_cities(sales.city_margin(tables, links), top_stores(revenue, n_stores, by), k, by)
+    return _best_cities(sales.city_margin(tables, links), revenue, k, n_stores, by)
 
 
 def recommend_places_on_net_margin(
@@ -87,7 +91,7 @@ def recommend_places_on_net_margin(
     lines = sales.recent_lines(tables).withColumn("margin", earned)
     net_margin = (F.round("margin") * F.lit(Decimal("0.0001"))).cast(MONEY_TOTAL)
     return (
-        sales.margin_by_city(lines, tables.customer_account, links)
+        sales.margin_by_city(lines, links)
         .join(top_stores(revenue, n_stores, place=place), place, "left_anti")
         .select(*place, net_margin.alias("net_margin"))
         .orderBy(F.desc("net_margin"), *place)
@@ -106,9 +110,9 @@ def siting_sensitivity(
     links = sales.city_links(tables, country)
     shortest = F.coalesce(*(F.when(sales.is_recent(tables.order_header, n), n) for n in sorted(year_counts)))
     orders = sales.recent_orders(tables.order_header, max(year_counts)).withColumn("shortest", shortest)
-    lines = sales.margin_lines(tables.order_detail, orders, tables.product)
+    lines = sales.margin_lines(tables.order_detail, orders, tables)
     margins = (
-        sales.margin_by_city(lines, tables.customer_account, links, ["shortest"])
+        sales.margin_by_city(lines, links, ["shortest"])
         .withColumn("years", F.explode(F.lit(sorted(set(year_counts)))))
         .where(F.col("years") >= F.col("shortest"))
         .groupBy("years", "city")
@@ -138,8 +142,8 @@ def siting_backtest(
     year_later = quarters.withColumn("quarter", quarter - 4)
     last_counted = quarter + F.when(F.col("order_date") >= F.col("cutoff"), 4).otherwise(3)
     demand = lookup(sales.orders_in(orders), year_later, "quarter", "left").withColumn("until", last_counted)
-    lines = sales.margin_lines(tables.order_detail, demand, tables.product)
-    margins = sales.margin_by_city(lines, tables.customer_account, links, ["quarter", "until"])
+    lines = sales.margin_lines(tables.order_detail, demand, tables)
+    margins = sales.margin_by_city(lines, links, ["quarter", "until"])
 
     over_time = Window.partitionBy("store_id", "city").orderBy("quarter")
     last_quarter = quarters.agg(F.max("quarter")).scalar()
@@ -156,17 +160,15 @@ def siting_backtest(
 
     by = ["quarter"]
     margins = per_quarter(margins).groupBy("quarter", "city").agg(total("margin").alias("total_gross_margin"))
-    best = _best_cities(margins, top_stores(per_quarter(revenue), n_stores, by), k, by)
+    best = _best_cities(margins, per_quarter(revenue), k, n_stores, by)
     return best.select(month_start(quarter * 3).alias("quarter_start"), "rank", "city", "total_gross_margin")
 
 
 def city_margin_ranking(tables: Tables, n_stores: int = PROTECTED_STORES, country: str = HOME_COUNTRY) -> DataFrame:
     """Every named city with its margin, its rank (ties share one) and how many top stores it holds."""
     links = sales.city_links(tables, country)
-    line_count = F.count("*").alias("line_count")
-    customers = sales.recent_lines(tables).groupBy("customer_id").agg(F.sum("margin").alias("margin"), line_count)
     people = (
-        sales.with_buyer(customers, tables.customer_account, "person_id")
+        sales.person_margins(sales.recent_lines(tables), ["customer_id"])
         .groupBy("business_entity_id")
         .agg(F.sum("margin").alias("margin"), F.sum("line_count").alias("line_count"), F.count("*").alias("buyers"))
     )
@@ -198,7 +200,7 @@ def greedy_store_sites(
 ) -> DataFrame:
     """A roll-out plan: each next city adds most margin from people whom the earlier ones do not reach."""
     links = sales.city_links(tables, country)
-    people = sales.person_margins(sales.recent_lines(tables), tables.customer_account)
+    people = sales.person_margins(sales.recent_lines(tables))
     candidates = links.dropna(subset="city").join(protected_stores(tables, links, n_stores), "city", "left_anti")
     reach = materialize(
         lookup(candidates, people, "business_entity_id").select("business_entity_id", "city", "margin")

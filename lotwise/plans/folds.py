@@ -20,35 +20,41 @@ _MONEY = pa.decimal128(19, 4)
 _UNITS = pa.decimal128(19, 0)
 
 
-def climb(batches: Batches, by: Sequence[str], increment: Decimal, stated_bid_opens: bool) -> Batches:
-    """Replace ``high_bid`` by the high bid that each row meets. Memory use is constant.
+def climb(
+    batches: Batches, by: Sequence[str], increment: Decimal, stated_bid_opens: bool, columns: Sequence[str]
+) -> Batches:
+    """Replace ``high_bid`` by the high bid that each row meets, and return ``columns``. Memory use is constant.
 
-    A run of rows that agree in the ``by`` columns starts from its first row's ``high_bid``. Each row
-    makes ``_automatic`` automatic bids and then offers ``_stated``, which is null or at most the cap.
+    A run of rows that agree in the ``by`` columns starts from its first row's ``high_bid``. Each row bids its
+    ``amount``, null being automatic, as many ``_times`` as it says. A row that repeats the one before is dropped.
     """
     step = int(increment.scaleb(4))
-    run = high = opening = cap = None
+    run = previous = high = opening = cap = None
     for batch in batches:
         runs = zip(*(_integers(batch[name]) for name in by))
         terms = zip(*(_units(batch[name]) for name in ("high_bid", "initial_bid_price", "cap_price")))
-        met = []
-        for row_run, row_terms, automatic, stated in zip(
-            runs, terms, _integers(batch["_automatic"]), _units(batch["_stated"])
-        ):
+        calls = zip(_integers(batch["seq"]), _units(batch["amount"]))
+        met, keep = [], []
+        for row_run, row_terms, call, times in zip(runs, terms, calls, _integers(batch["_times"])):
             if row_run != run:
                 run, (high, opening, cap) = row_run, row_terms
             met.append(high)
-            if automatic and high is None and (cap is None or opening <= cap):
-                high, automatic = opening, automatic - 1
-            if automatic and high is not None and step > 0:
-                high += step * (automatic if cap is None else max(0, min(automatic, (cap - high) // step)))
-            if stated is None:
+            keep.append(call != previous)
+            previous, stated = call, call[1]
+            if not (times and keep[-1]):
                 continue
-            if high is None:
-                high = stated if stated_bid_opens and stated >= opening else None
-            elif stated >= high + step:
-                high = max(high, stated)
-        yield batch.set_column(batch.schema.get_field_index("high_bid"), "high_bid", _money(met))
+            if stated is None:
+                if high is None and (cap is None or opening <= cap):
+                    high, times = opening, times - 1
+                if high is not None and step > 0:
+                    high += step * (times if cap is None else max(0, min(times, (cap - high) // step)))
+            elif cap is None or stated <= cap:
+                if high is None:
+                    high = stated if stated_bid_opens and stated >= opening else None
+                elif stated >= high + step:
+                    high = max(high, stated)
+        climbed = batch.set_column(batch.schema.get_field_index("high_bid"), "high_bid", _money(met))
+        yield climbed.select(columns).filter(pa.array(keep, pa.bool_()))
 
 
 def keep_disjoint(batches: Batches) -> Batches:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotwise.plans import folds
@@ -56,29 +56,21 @@ def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
     """Add each ``node``'s ``score`` after exactly ``steps`` steps from equal scores. Scores add up to 1.
 
     ``links`` has ``node``, ``target`` and the ``share`` of the node's score that goes there. A node without
-    links spreads its score over all nodes.
-
-    Every step adds the same base amount to all nodes, so the final score is a weighted sum of what one unit on
-    every node becomes after 0, 1, 2... steps. Those flows need no global total in between, and the base
-    amounts follow afterwards from the fact that scores add up to 1.
+    links spreads its score over all nodes. So a score is what the node received over links plus a base amount
+    that is the same for all: whatever makes the total 1. Only what was received is stored between steps.
     """
-    if not steps:
-        return nodes.withColumn("score", F.lit(1 / max(nodes.count(), 1)))
-    names = [f"flow_{step}" for step in range(1, steps + 1)]
-    passed = F.col("share") * damping
-    flows = None
-    for step in range(steps):
-        sources = links if flows is None else lookup(links, flows, "node", "left")
-        amounts = [passed, *(passed * F.col(name) for name in names[:step])]
-        flows = sources.groupBy(F.col("target").alias("node")).agg(
-            *(F.sum(amount).alias(name) for amount, name in zip(amounts, names))
-        )
-    flows = materialize(nodes.join(flows, "node", "left").fillna(0.0, names))
-
-    count, *totals = flows.agg(F.count("*"), *(F.sum(name) for name in names)).first()
-    bases: list[float] = []
-    for _ in range(steps + 1):
-        received = sum(base * (flowed or 0.0) for base, flowed in zip(bases, totals))
-        bases.insert(0, (1 - received) / max(count, 1))
-    score = sum((base * F.col(name) for base, name in zip(bases[1:], names)), F.lit(bases[0]))
-    return flows.select(*nodes.columns, score.alias("score"))
+    count = max(nodes.count(), 1)
+    base, inflow = 1 / count, None
+
+    def with_score(rows: DataFrame) -> DataFrame:
+        if inflow is None:
+            return rows.withColumn("score", F.lit(base))
+        score = base + F.coalesce("received", F.lit(0.0))
+        return lookup(rows, inflow, "node", "left").withColumn("score", score).drop("received")
+
+    for _ in range(steps):
+        received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
+        passed, seen = with_score(links).groupBy(F.col("target").alias("node")).agg(received), Observation()
+        inflow = materialize(passed.observe(seen, F.sum("received").alias("total")))
+        base = (1 - (seen.get["total"] or 0.0)) / count
+    return with_score(nodes)

@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -114,6 +115,11 @@ class OrderedGroups:
         named = F.col(self.key).isin(sorted(keys - {None}))
         return named | F.col(self.key).isNull() if None in keys else named
 
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows if one row has enough copies to fill a slice, since no cut can separate copies."""
+        cuts = json.loads(self.cuts.json) if self.is_sliced else []
+        return rows.distinct() if any(cut == following for cut, following in pairwise(cuts)) else rows
+
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises along each hot key and is 0 for the others."""
         if not self.is_sliced:

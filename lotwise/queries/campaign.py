@@ -13,6 +13,7 @@ from lotwise import codes
 from lotwise.functions.timestamps import at
 from lotwise.jobs import auction, reports
 from lotwise.operators import calls, campaign, history, monitoring
+from lotwise.plans.concurrency import together
 from lotwise.plans.joins import stack
 from lotwise.queries.storage import trial_store
 from lotwise.settings import Settings
@@ -83,7 +84,9 @@ def documented_rules_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The calls that would end differently if expiries were clamped and a stated first bid counted."""
     tables = Tables(spark, folder)
     settings = tables.settings()
-    coded, documented = run_campaign(tables, settings), run_campaign(tables, settings.as_documented())
+    coded, documented = together(
+        spark, lambda: run_campaign(tables, settings), lambda: run_campaign(tables, settings.as_documented())
+    )
     return monitoring.outcome_differences(coded.outcomes, documented.outcomes)
 
 

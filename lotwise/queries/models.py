@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.models import pricing, recommendations, segments, suspicion
 from lotwise.operators.networks import linked_accounts
+from lotwise.plans.concurrency import together
 from lotwise.queries.campaign import run_campaign
+from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
 
@@ -45,6 +47,9 @@ def recommend_auctions(spark: SparkSession, folder: str, learn_before: datetime
 def suspicious_bidders(spark: SparkSession, folder: str) -> DataFrame:
     """Bidders scored for shill or script behaviour over the stored bids and the campaign, for staff to look at."""
     tables = Tables(spark, folder)
-    campaign = run_campaign(tables).materialized()
-    accounts = linked_accounts(tables.customer_account, tables.entity_address)
+    campaign, accounts = together(
+        spark,
+        lambda: run_campaign(tables).materialized(),
+        lambda: materialize(linked_accounts(tables.customer_account, tables.entity_address)),
+    )
     return suspicion.suspicious_bidders(campaign.outcomes, campaign.bids(), accounts)

@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows sent to Python are narrow and bounded by count, so checking their size per row is wasted.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Batch after batch runs the same few hundred generated classes; the default cache holds one hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

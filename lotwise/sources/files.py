@@ -56,10 +56,16 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name} already exists")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new, uniquely named folder that is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed on request, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

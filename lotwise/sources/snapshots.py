@@ -10,12 +10,14 @@ from __future__ import annotations
 import dataclasses
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from lotwise.plans.concurrency import together
 from lotwise.sources import files
 
 
@@ -61,14 +63,21 @@ class Snapshot:
         """The rows that were written to a table last."""
         return self.read(table, self.folders.get(table, [])[-1:])
 
-    def append(self, table: str, rows: DataFrame) -> Self:
-        """Add rows to a table, which is created if need be."""
-        folders = [*self.folders.get(table, []), self._write(table, rows)]
-        return self._listing(table, folders, rows.schema)
+    def append(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str | None] | None = None) -> Self:
+        """Add rows to the named tables, which are created if need be and written side by side.
 
-    def replace(self, table: str, rows: DataFrame, filed_by: str | None = None) -> Self:
-        """Make ``rows`` the whole table, optionally with one subfolder per value of a column."""
-        return self._listing(table, [self._write(table, rows, filed_by)], rows.schema)
+        ``filed_by`` names, per table, a column that gets one subfolder per value.
+        """
+        writes = (partial(self._write, name, rows, (filed_by or {}).get(name)) for name, rows in tables.items())
+        draft = self
+        for (name, rows), folder in zip(tables.items(), together(self.spark, *writes)):
+            draft = draft._listing(name, [*self.folders.get(name, []), folder], rows.schema)
+        return draft
+
+    def replace(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str | None] | None = None) -> Self:
+        """Like :meth:`append`, but the rows become the whole of their tables."""
+        others = {name: folders for name, folders in self.folders.items() if name not in tables}
+        return dataclasses.replace(self, folders=others).append(tables, filed_by)
 
     def adopt(self, table: str, path: str, schema: StructType) -> Self:
         """Start a table from existing Parquet data without copying it. That data must then stay as it is."""
@@ -115,7 +124,8 @@ def filed_writer(rows: DataFrame, column: str) -> DataFrameWriter:
 
 def publish(rows: DataFrame, root: str, table: str, filed_by: str | None = None) -> DataFrame:
     """Replace one table under ``root`` and return it as read back."""
-    return Snapshot.latest(rows.sparkSession, root).replace(table, rows, filed_by).commit().read(table)
+    draft = Snapshot.latest(rows.sparkSession, root).replace({table: rows}, {table: filed_by})
+    return draft.commit().read(table)
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

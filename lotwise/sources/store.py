@@ -65,16 +65,16 @@ class AuctionStore(Snapshot):
 
     def with_settings(self, settings: Settings) -> Self:
         """A draft whose ``threshold`` holds these settings."""
-        row = tuple(getattr(settings, name) for name in THRESHOLD.names)
-        return self.replace("threshold", literal_rows(self.spark, [row], THRESHOLD))
+        return self.replace({"threshold": _threshold(self.spark, settings)})
 
     def upsert_auctions(self, auctions: DataFrame) -> Self:
         """A draft with the new state of all :attr:`active_auctions`, plus any new auctions."""
-        return self.append("auctions", auctions)
+        return self.append({"auctions": auctions})
 
-    def upsert_standings(self, standings: DataFrame) -> Self:
-        """Like :meth:`upsert_auctions`, for auctions that come with their leading bid among all stored ones."""
-        return self.upsert_auctions(standings).note(leaders_cover=self.folders["bids"][-1])
+    def upsert_standings(self, standings: DataFrame, new_bids: DataFrame, **logs: DataFrame) -> Self:
+        """Like :meth:`upsert_auctions`, for auctions that come with their leading bid once ``new_bids`` are in."""
+        draft = self.append({"auctions": standings, "bids": new_bids, **logs})
+        return draft.note(leaders_cover=draft.folders["bids"][-1])
 
     def has_batch(self, table: str, batch: str) -> bool:
         """Whether a batch of this name has put its outcomes in ``table``."""
@@ -82,7 +82,7 @@ class AuctionStore(Snapshot):
 
     def record_batch(self, table: str, batch: str, outcomes: DataFrame) -> Self:
         """A draft with a batch's outcomes appended to ``table`` and the batch marked as finished."""
-        return self.append(table, outcomes).name_newest(table, batch)
+        return self.append({table: outcomes}).name_newest(table, batch)
 
     def name_newest(self, table: str, batch: str) -> Self:
         """A draft in which the rows last written to ``table`` are the outcomes of a finished batch."""
@@ -93,18 +93,18 @@ class AuctionStore(Snapshot):
         return self.read(table, [self.notes["batches"][f"{table}:{batch}"]])
 
 
-def init_state(spark: SparkSession, path: str) -> AuctionStore:
-    """Create the tables that the store lacks: empty auctions and bids, and the default settings.
+def init_state(spark: SparkSession, path: str, settings: Settings | None = None) -> AuctionStore:
+    """Create the tables that the store lacks: empty auctions and bids, and the given or default settings.
 
     Existing rows and edited settings stay, so this is safe to run again or after a failed install.
     """
-    store = draft = AuctionStore.latest(spark, path)
-    for name in ("auctions", "bids"):
-        if name not in store.folders:
-            draft = draft.replace(name, literal_rows(spark, [], STATE_SCHEMAS[name]))
-    if "threshold" not in store.folders:
-        draft = draft.with_settings(Settings())
-    return store if draft is store else draft.commit()
+    store = AuctionStore.latest(spark, path)
+    missing = {
+        name: _threshold(spark, settings or Settings()) if name == "threshold" else literal_rows(spark, [], schema)
+        for name, schema in STATE_SCHEMAS.items()
+        if name not in store.folders
+    }
+    return store.append(missing).commit() if missing else store
 
 
 def read_state(spark: SparkSession, path: str) -> AuctionStore:
@@ -127,10 +127,9 @@ def adopt_state(tables: Tables, path: str, names: Iterable[str] = tuple(STATE_SC
 def write_state(state: AuctionStore | Tables, path: str) -> AuctionStore:
     """Copy the three tables to ``path`` as one self-contained snapshot, with the bids filed by day."""
     dated_bids = state.bids.withColumn("bid_day", day_of("bid_date"))
-    return (
-        AuctionStore.latest(state.spark, path)
-        .replace("auctions", state.auctions)
-        .replace("bids", dated_bids, filed_by="bid_day")
-        .replace("threshold", state.threshold)
-        .commit()
-    )
+    tables = {"auctions": state.auctions, "bids": dated_bids, "threshold": state.threshold}
+    return AuctionStore.latest(state.spark, path).replace(tables, filed_by={"bids": "bid_day"}).commit()
+
+
+def _threshold(spark: SparkSession, settings: Settings) -> DataFrame:
+    return literal_rows(spark, [tuple(getattr(settings, name) for name in THRESHOLD.names)], THRESHOLD)

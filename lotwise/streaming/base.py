@@ -13,6 +13,7 @@ from lotwise.functions.timestamps import at
 from lotwise.plans.joins import stack
 from lotwise.sources import files
 from lotwise.sources.schemas import SCHEMAS
+from lotwise.sources.scratch import scratch_scope
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import Tables
 
@@ -82,7 +83,8 @@ class StreamJob(ABC):
         if number < committed:
             raise RuntimeError(f"the checkpoint in {self.output} is older than its tables")
         if number > committed:
-            self.store(batch, snapshot).note(stream_batch=number).commit()
+            with scratch_scope():
+                self.store(batch, snapshot).note(stream_batch=number).commit()
         else:
             # A repeated batch is not stored again, but must run so that Spark saves its operators' state.
             batch.write.format("noop").mode("append").save()

@@ -21,7 +21,7 @@ from lotwise.operators.calls import of_kind
 from lotwise.operators.campaign import CALL_COLUMNS
 from lotwise.settings import Settings
 from lotwise.sources.snapshots import Snapshot
-from lotwise.sources.store import AuctionStore
+from lotwise.sources.store import AuctionStore, read_state
 from lotwise.streaming.base import CallStreamJob
 
 WAITING = "waiting_calls"
@@ -56,7 +56,7 @@ class OrderedCallJob(CallStreamJob):
             F.max("received_at").cast("string").alias("last_arrival"),
             F.max(F.when(kept, F.col("ts"))).cast("string").alias("last_ts"),
         )
-        draft = snapshot.append(WAITING, observed.where(kept).select(*self.columns))
+        draft = snapshot.append({WAITING: observed.where(kept).select(*self.columns)})
         last_ts = {**snapshot.notes.get("last_ts", {}), draft.folders[WAITING][-1]: seen.get["last_ts"]}
         end = max(start, _parse(seen.get["last_arrival"]) - rules.ALLOWED_DELAY)
 
@@ -78,12 +78,16 @@ class LiveAuction(OrderedCallJob):
     columns = (*CALL_COLUMNS, "expire_date")
     settings: Settings | None = None
 
+    def stream(self) -> DataFrame:
+        # A missing store or broken settings should stop the job at its start, not at its first batch.
+        read_state(self.spark, self.output).settings()
+        return super().stream()
+
     def wanted(self) -> Column:
         return F.col("kind").isin(*codes.CHANGING_KINDS)
 
     def advance(self, calls: DataFrame, start: datetime, end: datetime, draft: AuctionStore) -> AuctionStore:
-        draft, campaign = draft_campaign(draft, calls, self.tables, self.settings)
-        return draft.append("auction_changes", campaign.changes())
+        return draft_campaign(draft, calls, self.tables, self.settings, log_changes=True)
 
 
 class BidderSessions(OrderedCallJob):
@@ -101,9 +105,9 @@ class BidderSessions(OrderedCallJob):
         if "activity" in draft.folders:
             still_open = draft.read("activity").where(F.col("session_end") >= at(start - self.gap))
             activity = activity.unionByName(still_open.select(*activity.columns))
-        draft = draft.replace("activity", visits.assign_sessions(activity, self.gap))
+        draft = draft.replace({"activity": visits.assign_sessions(activity, self.gap)})
         over = draft.read("activity").where(F.col("session_end") < at(end - self.gap))
-        return draft.append(self.result_table, visits.summarize_sessions(over))
+        return draft.append({self.result_table: visits.summarize_sessions(over)})
 
 
 class ListingResponse(OrderedCallJob):
@@ -119,7 +123,8 @@ class ListingResponse(OrderedCallJob):
     def advance(self, calls: DataFrame, start: datetime, end: datetime, draft: Snapshot) -> Snapshot:
         ripe = (F.col("ts") > at(start - self.memory)) & (F.col("ts") <= at(end - self.memory))
         adds, bids = of_kind(calls, codes.ADD).where(ripe), of_kind(calls, codes.BID)
-        return draft.append(self.result_table, visits.listing_response(adds.distinct(), bids.distinct(), self.memory))
+        responses = visits.listing_response(adds.distinct(), bids.distinct(), self.memory)
+        return draft.append({self.result_table: responses})
 
 
 def _parse(time: str | None) -> datetime:

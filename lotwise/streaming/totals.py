@@ -40,7 +40,7 @@ class HighBids(StreamJob):
         if self.result_table in snapshot.folders:
             both = snapshot.read(self.result_table).unionByName(changed)
             changed = top_per_group(both, ["auction_id"], [F.desc("bid_count")], 1).drop("rank")
-        return snapshot.replace(self.result_table, changed)
+        return snapshot.replace({self.result_table: changed})
 
 
 class CityMargin(StreamJob):
@@ -58,12 +58,12 @@ class CityMargin(StreamJob):
 
     def store(self, batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         orders = sales.orders_in(self.tables.order_header).withColumn("order_year", F.year("order_date"))
-        lines = sales.margin_lines(batch, orders, self.tables.product)
+        lines = sales.margin_lines(batch, orders, self.tables)
         links = sales.named_city_links(self.tables, self.country)
-        rows = sales.margin_by_city(lines, self.tables.customer_account, links, ["order_year"]).drop("units")
+        rows = sales.margin_by_city(lines, links, ["order_year"]).drop("units")
         if self.result_table in snapshot.folders:
             rows = snapshot.read(self.result_table).unionByName(rows)
         merged = rows.groupBy("city", "order_year").agg(
             F.sum("line_count").alias("line_count"), total("margin").alias("margin")
         )
-        return snapshot.replace(self.result_table, merged)
+        return snapshot.replace({self.result_table: merged})

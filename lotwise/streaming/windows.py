@@ -15,8 +15,8 @@ from lotwise.sources.snapshots import Snapshot
 from lotwise.streaming.base import END_OF_FEED, CallStreamJob
 
 
-def timely_bids(calls: DataFrame) -> DataFrame:
-    """The bid calls that arrived in time, once each, with a watermarked ``time``.
+def timely_bids(calls: DataFrame, key: str) -> DataFrame:
+    """The bid calls that arrived in time, once each, with ``key``, ``amount`` and a watermarked ``time``.
 
     Windows need a watermark on ``ts``, but one caller whose clock runs ahead would push that past everybody
     else's calls. Spark follows the slowest of a query's watermarks, so a second one on the arrival time holds
@@ -25,12 +25,13 @@ def timely_bids(calls: DataFrame) -> DataFrame:
     # Spark treats a row exactly at the watermark as late, and a call exactly at the allowed delay is not.
     delay = f"{(rules.ALLOWED_DELAY + timedelta(seconds=1)).total_seconds():.0f} seconds"
     kept = calls.where(F.col("kind").isin(codes.BID, END_OF_FEED) & ~rules.is_late())
-    bids = kept.select(to_instant(F.col("ts")).alias("time"), "seq", "product_id", "customer_id", "amount")
+    bids = kept.select(to_instant(F.col("ts")).alias("time"), "seq", key, "amount")
     arrivals = calls.select(to_instant(F.col("received_at")).alias("time"))
     both = stack([bids.withWatermark("time", delay), arrivals.withWatermark("time", delay)])
     # Observing the rows also keeps the optimizer from dropping any before they have moved their watermark.
     observed = both.observe("feed", F.max("time").alias("latest"))
-    return observed.where(F.col("seq").isNotNull()).dropDuplicates(["seq", "time"])
+    # Unlike dropDuplicates on a stream, an aggregation thins out a flood of copies before the shuffle.
+    return observed.where(F.col("seq").isNotNull()).groupBy(*bids.columns).count().drop("count")
 
 
 class BidTraffic(CallStreamJob):
@@ -41,7 +42,7 @@ class BidTraffic(CallStreamJob):
     def stream(self) -> DataFrame:
         # Counting per product first leaves the category join one row per product and hour, hot or not.
         return (
-            timely_bids(self.read_calls())
+            timely_bids(self.read_calls(), "product_id")
             .groupBy(F.window("time", "1 hour"), "product_id")
             .agg(F.count("*").alias("calls"), F.count("amount").alias("stated"), F.max("amount").alias("amount"))
         )
@@ -56,7 +57,7 @@ class BidTraffic(CallStreamJob):
                 F.max("amount").alias("max_amount"),
             )
         )
-        return snapshot.append(self.result_table, hours)
+        return snapshot.append({self.result_table: hours})
 
 
 class BidBursts(CallStreamJob):
@@ -69,7 +70,7 @@ class BidBursts(CallStreamJob):
 
     def stream(self) -> DataFrame:
         counts = (
-            timely_bids(self.read_calls())
+            timely_bids(self.read_calls(), "customer_id")
             .groupBy("customer_id", F.window("time", self.window, self.slide))
             .agg(
                 F.count("customer_id").alias("requests"),
@@ -88,4 +89,4 @@ class BidBursts(CallStreamJob):
         )
 
     def store(self, batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        return snapshot.append(self.result_table, batch)
+        return snapshot.append({self.result_table: batch})
