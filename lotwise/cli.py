@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.jobs import auction, ingest
-from lotwise.operators import sales, siting
+from lotwise.jobs import auction, ingest, reports
+from lotwise.operators import audits, sales, siting
+from lotwise.operators.history import customer_history
 from lotwise.queries.index import all_queries
 from lotwise.session import build_session
-from lotwise.settings import Settings
 from lotwise.sources import store
 from lotwise.sources.schemas import STATE_SCHEMAS
 from lotwise.sources.snapshots import publish
@@ -24,6 +24,7 @@ from lotwise.streaming.ordered import BidderSessions, ListingResponse, LiveAucti
 from lotwise.streaming.totals import CityMargin, HighBids
 from lotwise.streaming.windows import BidBursts, BidTraffic
 
+SHOWN_ROWS = 50
 STREAM_JOBS = {
     "auction": LiveAuction,
     "high-bids": HighBids,
@@ -35,41 +36,18 @@ STREAM_JOBS = {
 }
 
 
-def _utc(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-
-
-_OPTIONS = {
-    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from list-queries"},
-    "job": {"choices": list(STREAM_JOBS)},
-    "--sources": {"required": True, "help": "folder of NAME.parquet tables"},
-    "--store": {"required": True, "help": "folder of the auction store"},
-    "--log": {"required": True, "help": "Parquet file or folder of calls"},
-    "--feed": {"required": True, "help": "folder in which Parquet files land"},
-    "--output": {"required": True, "help": "folder to write to"},
-    "--publish-to": {"help": "folder to publish the result in, instead of showing its first rows"},
-    "--take-over": {"help": "folder of exported auctions, bids and threshold to start from, without copying"},
-    "--batch": {"required": True, "help": "name of this batch; a finished batch is not applied again"},
-    "--as-of": {"type": _utc, "help": "closing time in UTC (default: now)"},
-    "--min-increase": {"type": Decimal},
-    "--max-price-ratio": {"type": float},
-    "--clamp-expiry": {"action": "store_true", "help": "lower expiries to the campaign end"},
-    "--accept-explicit-first-bid": {"action": "store_true", "help": "let a stated amount open an auction"},
-    "--country": {"default": sales.HOME_COUNTRY},
-    "--cities": {"type": int, "default": siting.RECOMMENDED_CITIES},
-    "--stores": {"type": int, "default": siting.PROTECTED_STORES},
-    "--until": {"choices": ["stopped", "caught-up", "finished"], "default": "stopped"},
-    "--max-files-per-batch": {"type": int},
-}
-_JUDGING = ("--store", "--sources", "--log", "--batch", "--clamp-expiry", "--accept-explicit-first-bid")
-
-
 def install(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the tables that the auction store lacks."""
     if args.take_over:
         store.adopt_state(load_sources(spark, args.take_over, STATE_SCHEMAS), args.store)
-    return store.init_state(spark, args.store).threshold
+    state = store.init_state(spark, args.store)
+    return audits.state_summary(state.auctions, state.bids, state.threshold)
+
+
+def list_stock(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every eligible product that is not in auction, on default terms."""
+    tables = load_sources(spark, args.sources, ("product", "inventory"))
+    return auction.list_clearance_stock(args.store, tables).groupBy("start_date", "expire_date").count()
 
 
 def add_listings(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -82,11 +60,6 @@ def place_bids(spark: SparkSession, args: Namespace) -> DataFrame:
     return _judge(auction.place_bids, spark, args, ("product", "customer_account"))
 
 
-def apply(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Apply a log's add, bid, cancel and close calls in order."""
-    return _judge(auction.apply_batch, spark, args, ("product", "inventory", "customer_account"))
-
-
 def cancel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a log's cancel calls."""
     return _tally(auction.cancel_auctions(args.store, read_checked(spark, args.log, "commands"), args.batch))
@@ -98,14 +71,33 @@ def close(spark: SparkSession, args: Namespace) -> DataFrame:
     return auction.close_expired(spark, args.store, as_of).auctions.groupBy("status").count()
 
 
+def apply(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a log's add, bid, cancel and close calls in order."""
+    return _judge(auction.apply_batch, spark, args, ("product", "inventory", "customer_account"))
+
+
+def history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show a customer's bids in a time range."""
+    state = store.read_state(spark, args.store)
+    found = customer_history(state.bids, state.auctions, args.customer, args.start, args.end, not args.any_status)
+    return found.orderBy("bid_date", "bid_id")
+
+
 def change_settings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Change the least raise or the price cap."""
     return auction.change_settings(spark, args.store, args.min_increase, args.max_price_ratio).threshold
 
 
-def snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Copy the store's tables to a self-contained store."""
-    store.write_state(store.read_state(spark, args.store), args.output)
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run every audit on the auction store and publish the findings."""
+    tables = load_sources(spark, args.sources, ("product", "customer_account"))
+    return reports.audit_store(store.read_state(spark, args.store), tables, args.output)
+
+
+def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the store's tables to a self-contained store, or compact it if that is the same folder."""
+    copy = store.write_state(store.read_state(spark, args.store), args.output)
+    return audits.state_summary(copy.auctions, copy.bids, copy.threshold)
 
 
 def ingest_log(spark: SparkSession, args: Namespace) -> None:
@@ -129,17 +121,20 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         job.start().awaitTermination()
 
 
-def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
     result = all_queries()[args.name](spark, args.sources)
-    if not args.publish_to:
-        return result
-    publish(result, args.publish_to, args.name)
-    return None
+    return publish(result, args.publish_to, args.name) if args.publish_to else result
+
 
+def list_queries() -> None:
+    """Name the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
-def _judge(job, spark: SparkSession, args: Namespace, reads: Sequence[str]) -> DataFrame:
-    settings: Settings = replace(
+
+def _judge(job: Callable[..., DataFrame], spark: SparkSession, args: Namespace, reads: Sequence[str]) -> DataFrame:
+    settings = replace(
         store.read_state(spark, args.store).settings(),
         clamp_expiry=args.clamp_expiry,
         accept_explicit_first_bid=args.accept_explicit_first_bid,
@@ -152,38 +147,82 @@ def _tally(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("outcome").count().orderBy("outcome")
 
 
+def utc_time(text: str) -> datetime:
+    """An ISO date or time as naive UTC. One without an offset is taken to be UTC already."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+_OPTIONS = {
+    "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from list-queries"},
+    "job": {"choices": list(STREAM_JOBS)},
+    "--sources": {"required": True, "help": "folder of NAME.parquet tables"},
+    "--store": {"required": True, "help": "folder of the auction store"},
+    "--log": {"required": True, "help": "Parquet file or folder of calls"},
+    "--feed": {"required": True, "help": "folder in which Parquet files land"},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--publish-to": {"help": "folder to publish the whole result in"},
+    "--take-over": {"help": "folder of exported auctions, bids and threshold to start from, without copying"},
+    "--batch": {"required": True, "help": "name of this batch; a finished batch is not applied again"},
+    "--as-of": {"type": utc_time, "help": "closing time (default: now)"},
+    "--customer": {"type": int, "required": True, "help": "customer id"},
+    "--start": {"type": utc_time, "required": True, "help": "earliest bid time"},
+    "--end": {"type": utc_time, "required": True, "help": "latest bid time"},
+    "--any-status": {"action": "store_true", "help": "include auctions that are no longer Active"},
+    "--min-increase": {"type": Decimal, "help": "the least raise over the high bid"},
+    "--max-price-ratio": {"type": float, "help": "the price cap as a share of list price, above 0 and at most 1"},
+    "--clamp-expiry": {"action": "store_true", "help": "lower expiries to the campaign end"},
+    "--accept-explicit-first-bid": {"action": "store_true", "help": "let a stated amount open an auction"},
+    "--country": {"default": sales.HOME_COUNTRY, "help": "country code (default: %(default)s)"},
+    "--cities": {"type": int, "default": siting.RECOMMENDED_CITIES, "help": "how many cities to name"},
+    "--stores": {"type": int, "default": siting.PROTECTED_STORES, "help": "how many top stores protect their city"},
+    "--until": {
+        "choices": ["stopped", "caught-up", "finished"],
+        "default": "stopped",
+        "help": "keep running, stop after the files that have landed, or treat those as the end of the feed",
+    },
+    "--max-files-per-batch": {"type": int, "help": "limit on the size of a micro-batch"},
+}
+_JUDGING = ("--store", "--sources", "--log", "--batch", "--clamp-expiry", "--accept-explicit-first-bid")
 _COMMANDS = {
     install: ("--store", "--take-over"),
+    list_stock: ("--store", "--sources"),
     add_listings: _JUDGING,
     place_bids: _JUDGING,
     cancel: ("--store", "--log", "--batch"),
     close: ("--store", "--as-of"),
     apply: _JUDGING,
+    history: ("--store", "--customer", "--start", "--end", "--any-status"),
     change_settings: ("--store", "--min-increase", "--max-price-ratio"),
+    audit: ("--store", "--sources", "--output"),
     snapshot: ("--store", "--output"),
     ingest_log: ("--log", "--output"),
     recommend_cities: ("--sources", "--country", "--cities", "--stores"),
     stream: ("job", "--sources", "--feed", "--output", "--until", "--max-files-per-batch"),
     query: ("name", "--sources", "--publish-to"),
+    list_queries: (),
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and show its summary."""
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lotwise", description=__doc__)
+    parser.add_argument("--show", type=int, default=SHOWN_ROWS, help="how many rows to print (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
-        subparser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
-    commands.add_parser("list-queries", help="Name the ready-made queries.").set_defaults(command=None)
-    args = parser.parse_args(arguments)
+    return parser
 
-    if args.command is None:
-        for name, function in all_queries().items():
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and show its summary."""
+    args = _parser().parse_args(arguments)
+    if args.command is list_queries:
+        list_queries()
         return
     summary = args.command(SparkSession.getActiveSession() or build_session(), args)
     if summary is not None:
-        summary.show(50, truncate=False)
+        summary.show(args.show, truncate=False)

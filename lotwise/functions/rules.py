@@ -31,6 +31,11 @@ def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
+def is_winning_bid() -> Column:
+    """Whether a bid, joined to its auction, is that auction's recorded winner."""
+    return has_status(codes.CLOSED) & F.col("bid_id").eqNullSafe(F.col("winner_bid"))
+
+
 def is_late(delay: timedelta = ALLOWED_DELAY) -> Column:
     """Whether a call arrived more than ``delay`` after it was made."""
     return F.col("received_at") > F.col("ts") + F.lit(delay)

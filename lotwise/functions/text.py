@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,5 +12,9 @@ def fold_name(name: Column) -> Column:
 
     Spark has no Unicode normalisation, so this runs in Python: fold distinct names, not every row.
     """
-    fold = F.pandas_udf(lambda names: names.str.normalize("NFC").str.strip(" ").str.lower(), "string")
+
+    @F.pandas_udf("string")
+    def fold(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC").str.strip(" ").str.lower()
+
     return fold(name)

@@ -1,11 +1,13 @@
 """Jobs that change the auction store. Each commits once, so it takes effect entirely or not at all.
 
 A job that takes a ``batch`` name records it with the commit. Submitting the batch again changes nothing and
-returns the outcomes of the first time. ``settings`` defaults to the store's own.
+returns the outcomes of the first time. A call that turns up again in another batch is skipped there, so no call
+ever takes effect twice. ``settings`` defaults to the store's own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -18,16 +20,19 @@ from lotwise.functions import rules
 from lotwise.functions.timestamps import at, position
 from lotwise.operators import bidding, calls, listings, settlement
 from lotwise.operators.campaign import apply_commands
+from lotwise.plans.joins import lookup, stack
 from lotwise.settings import Settings
 from lotwise.sources.scratch import materialize, scratch_scope
 from lotwise.sources.store import AuctionStore, init_state, read_state
 from lotwise.sources.tables import Tables
 
+# The tables in which the jobs log what they did, beside the store's auctions and bids.
 OUTCOMES = "outcomes"
 AUCTION_CHANGES = "auction_changes"
 LISTING_OUTCOMES = "listing_outcomes"
 BID_OUTCOMES = "bid_outcomes"
 CANCEL_OUTCOMES = "cancel_outcomes"
+_SINGLE_KIND_OUTCOMES = (LISTING_OUTCOMES, BID_OUTCOMES, CANCEL_OUTCOMES)
 
 
 @scratch_scope()
@@ -38,7 +43,7 @@ def add_listings(
     store = read_state(tables.spark, path)
     if not store.has_batch(LISTING_OUTCOMES, batch):
         active = store.active_auctions
-        requests = calls.requests(commands, codes.ADD)
+        requests = calls.requests(_unanswered(store, commands), codes.ADD)
         judged = listings.judge_listings(requests, active, tables, settings or store.settings())
         store = store.record_batch(LISTING_OUTCOMES, batch, judged)
         accepted = store.read_newest(LISTING_OUTCOMES).where(rules.is_accepted())
@@ -46,6 +51,7 @@ def add_listings(
     return store.batch_outcomes(LISTING_OUTCOMES, batch)
 
 
+@scratch_scope()
 def place_bids(
     path: str, commands: DataFrame, tables: Tables, batch: str, settings: Settings | None = None
 ) -> DataFrame:
@@ -53,18 +59,21 @@ def place_bids(
     store = read_state(tables.spark, path)
     if not store.has_batch(BID_OUTCOMES, batch):
         settings = settings or store.settings()
-        judged = bidding.judge_bids(commands, store.active_auctions, store.contending_bids, tables, settings)
+        new_calls = _unanswered(store, commands)
+        judged = bidding.judge_bids(new_calls, store.active_auctions, store.contending_bids, tables, settings)
         store = store.record_batch(BID_OUTCOMES, batch, judged)
         store = store.append({"bids": bidding.accepted_bids(store.read_newest(BID_OUTCOMES))}).commit()
     return store.batch_outcomes(BID_OUTCOMES, batch)
 
 
+@scratch_scope()
 def cancel_auctions(path: str, commands: DataFrame, batch: str) -> DataFrame:
     """Judge the cancel calls and mark their auctions Cancelled. Returns the outcomes."""
     store = read_state(commands.sparkSession, path)
     if not store.has_batch(CANCEL_OUTCOMES, batch):
         active = store.active_auctions
-        judged = settlement.judge_cancels(calls.requests(commands, codes.CANCEL), active)
+        requests = calls.requests(_unanswered(store, commands), codes.CANCEL)
+        judged = settlement.judge_cancels(requests, active)
         store = store.record_batch(CANCEL_OUTCOMES, batch, judged)
         cancelled = settlement.cancel_auctions(active, store.read_newest(CANCEL_OUTCOMES))
         store = store.upsert_auctions(cancelled).commit()
@@ -79,7 +88,10 @@ def close_expired(spark: SparkSession, path: str, as_of: datetime) -> AuctionSto
 
 
 def list_clearance_stock(path: str, tables: Tables) -> DataFrame:
-    """List every eligible product that is not in auction, on default terms. Returns the new listings."""
+    """List every eligible product that is not in auction, on default terms. Returns the new listings.
+
+    A second run finds those products in auction and lists nothing.
+    """
     store = read_state(tables.spark, path)
     new = materialize(listings.clearance_listings(store.auctions, tables, store.settings()))
     store.upsert_auctions(listings.append_auctions(store.active_auctions, new)).commit()
@@ -114,13 +126,16 @@ def apply_batch(
     """
     store = read_state(tables.spark, path)
     if not store.has_batch(OUTCOMES, batch):
-        draft = draft_campaign(store, _not_yet_applied(store, commands), tables, settings)
-        store = draft.name_newest(OUTCOMES, batch).commit()
+        store = draft_campaign(store, commands, tables, settings).finish_batch(OUTCOMES, batch).commit()
     return store.batch_outcomes(OUTCOMES, batch)
 
 
 def rebuild_store(path: str, commands: DataFrame, tables: Tables, settings: Settings) -> AuctionStore:
-    """Derive the auctions and bids from the call log alone, in a new store at ``path``."""
+    """Derive the auctions and bids from the call log alone, in a new store at ``path``.
+
+    Ids come from the calls, so every rebuild gives the same rows. A rebuild that stopped can be run again; a
+    store that was made in any other way is left alone.
+    """
     store = AuctionStore.latest(tables.spark, path)
     if store.version and not store.notes.get("rebuilt"):
         raise FileExistsError(f"{path} already holds an auction store")
@@ -138,27 +153,44 @@ def draft_campaign(
     settings: Settings | None = None,
     log_changes: bool = False,
 ) -> AuctionStore:
-    """Write the outcomes, bids and auctions that ``commands`` lead to, leaving the commit to the caller."""
+    """Write the outcomes, bids and auctions that ``commands`` lead to, leaving the commit to the caller.
+
+    The draft notes the position of the last call, from which the next batch must go on.
+    """
     settings = settings or store.settings()
-    campaign = apply_commands(commands, store.active_auctions, store.contending_bids, tables, settings)
-    reached = Observation()
-    last = F.max(position())
+    new_calls = _unanswered(store, _after_last_batch(store, commands), _SINGLE_KIND_OUTCOMES)
+    campaign = apply_commands(new_calls, store.active_auctions, store.contending_bids, tables, settings)
+
+    reached, last = Observation(), F.max(position())
     outcomes = campaign.outcomes.observe(reached, last["ts"].cast("string").alias("ts"), last["seq"].alias("seq"))
     draft = store.append({OUTCOMES: outcomes})
+    if reached.get["ts"]:
+        draft = draft.note(applied_through=reached.get)
+
     campaign = replace(campaign, outcomes=draft.read_newest(OUTCOMES))
     logs = {AUCTION_CHANGES: campaign.changes()} if log_changes else {}
-    draft = draft.upsert_standings(campaign.standings(), campaign.new_bids(), **logs)
-    return draft.note(applied_through=reached.get) if reached.get["ts"] else draft
+    return draft.upsert_standings(campaign.standings(), campaign.new_bids(), **logs)
+
+
+def _unanswered(
+    store: AuctionStore, commands: DataFrame, logs: Sequence[str] = (OUTCOMES, *_SINGLE_KIND_OUTCOMES)
+) -> DataFrame:
+    """The calls that have no outcome in ``logs`` yet. Outcomes from before the earliest call are not read."""
+    answered = [store.read(table).select("seq", "ts") for table in logs if table in store.folders]
+    if not answered:
+        return commands
+    recent = stack(answered).where(F.col("ts") >= commands.agg(F.min("ts")).scalar())
+    return materialize(lookup(commands.drop("remark"), recent.select("seq"), "seq", "left_anti"))
 
 
-def _not_yet_applied(store: AuctionStore, commands: DataFrame) -> DataFrame:
+def _after_last_batch(store: AuctionStore, commands: DataFrame) -> DataFrame:
+    """The calls behind the position that the store has reached. Fails if one before it was never judged."""
     reached = store.notes.get("applied_through")
     if not reached:
         return commands
     is_new = position() > position(at(datetime.fromisoformat(reached["ts"])), F.lit(reached["seq"]).cast("long"))
-    earlier = calls.of_kind(commands, *codes.CHANGING_KINDS).where(~is_new).select("seq")
-    if not earlier.isEmpty():
-        overdue = earlier.distinct().join(store.read(OUTCOMES), "seq", "left_anti").first()
-        if overdue:
-            raise ValueError(f"call {overdue.seq} belongs before {reached['ts']}, which the store has passed")
+    earlier = calls.of_kind(commands, *codes.CHANGING_KINDS).where(~is_new).select("seq", "ts")
+    overdue = None if earlier.isEmpty() else _unanswered(store, earlier).first()
+    if overdue:
+        raise ValueError(f"call {overdue.seq} belongs before {reached['ts']}, which the store has passed")
     return commands.where(is_new)

@@ -30,6 +30,7 @@ def ingest_commands(commands: DataFrame, output: str) -> DataFrame:
 
 
 def _append_new(screened: DataFrame, folder: str) -> DataFrame:
+    """Append the calls that ``folder`` lacks, looking only at the days that they span."""
     spark = screened.sparkSession
 
     def filed() -> DataFrame:

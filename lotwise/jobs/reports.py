@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lotwise.operators import clearance, monitoring, sales
+from lotwise.operators import audits, clearance, monitoring, sales
 from lotwise.operators.campaign import Campaign
+from lotwise.plans.joins import stack
 from lotwise.settings import Settings
-from lotwise.sources.snapshots import publish
+from lotwise.sources.snapshots import Snapshot, publish
+from lotwise.sources.store import AuctionStore
 from lotwise.sources.tables import Tables
 
 
@@ -29,3 +32,20 @@ def report_rejections(outcomes: DataFrame, settings: Settings, output: str) -> D
 def record_auction_versions(campaign: Campaign, output: str) -> DataFrame:
     """Publish ``auction_versions``."""
     return publish(monitoring.auction_versions(campaign), output, "auction_versions")
+
+
+def audit_store(store: AuctionStore, tables: Tables, output: str) -> DataFrame:
+    """Publish the findings of every audit of one store version, a table each. Returns how many each has."""
+    auctions, bids = store.auctions, store.bids
+    findings = {
+        "row_violations": audits.row_violations(auctions, bids, store.threshold),
+        "orphan_rows": audits.orphan_rows(auctions, bids, tables),
+        "duplicate_keys": audits.duplicate_keys(auctions, bids),
+        "bid_rule_audit": audits.bid_rule_audit(bids, auctions, tables.product, store.settings()),
+        "winner_audit": audits.winner_audit(auctions, bids),
+        "overlapping_auctions": audits.overlapping_auctions(auctions),
+    }
+    published = Snapshot.latest(store.spark, output).replace(findings).note(store_version=store.version).commit()
+    return stack(
+        published.read(name).agg(F.lit(name).alias("audit"), F.count("*").alias("findings")) for name in findings
+    )

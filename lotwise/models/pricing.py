@@ -22,6 +22,7 @@ from lotwise.operators import catalog
 from lotwise.operators.settlement import sold_auctions
 from lotwise.plans.concurrency import together
 from lotwise.plans.joins import lookup, top_per_group
+from lotwise.plans.ordered import shuffle_partitions
 from lotwise.settings import Settings
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
@@ -62,9 +63,10 @@ class ListingModel:
         fitted = GeneralizedLinearRegression(family=self.family, regParam=1 / evidence).fit(rows)
 
         weights = fitted.coefficients.toArray().tolist()
-        effects = F.map_from_arrays(F.lit(list(frequent)).cast("array<bigint>"), F.lit(weights[len(self.features) :]))
+        feature_weights, category_weights = weights[: len(self.features)], weights[len(self.features) :]
+        effects = F.map_from_arrays(F.lit(list(frequent)).cast("array<bigint>"), F.lit(category_weights))
         score = fitted.intercept + self.category_scale * F.coalesce(effects[category], F.lit(0.0))
-        return sum((weight * feature for weight, feature in zip(weights, self.features)), score)
+        return sum((weight * feature for weight, feature in zip(feature_weights, self.features)), score)
 
 
 def _clip(value: Column, low: float, high: float) -> Column:
@@ -96,28 +98,44 @@ def price_examples(auctions: DataFrame, bids: DataFrame, product: DataFrame) ->
     return lookup(sold_auctions(auctions, bids), product.where(F.col("list_price") > 0), "product_id")
 
 
-def with_sale_probability(listings: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``sale_probability`` as learned from :func:`sale_examples`; even odds if there are none.
+@dataclass(frozen=True)
+class SaleModel:
+    """The odds that a listing sells: a logistic regression on its terms, plus its product's own ``appeal``.
 
-    Products are too many for weights in the regression. Each gets its own from one Newton step on what the
+    Products are too many for weights in the regression. Each gets its appeal from one Newton step on what the
     regression left unexplained in its past auctions, under the same unit prior.
     """
-    percent_off = 100 * (1 - _share_of_list_price("initial_bid_price"))
-    features = [percent_off, _log_days(), (F.col("list_price") > 0).cast("double")]
-    log_odds = ListingModel(features, F.lit(1.0), "binomial").fit(examples, F.col("sold"))
-    if log_odds is None:
-        return listings.withColumn("sale_probability", F.lit(0.5))
-    expected = F.col("expected")
-    appeal = F.sum(F.col("sold").cast("double") - expected) / (F.sum(expected * (1 - expected)) + 1)
-    appeals = examples.withColumn("expected", _logistic(log_odds)).groupBy("product_id").agg(appeal.alias("appeal"))
-    probability = _logistic(log_odds + F.coalesce("appeal", F.lit(0.0)))
-    return lookup(listings, appeals, "product_id", "left").withColumn("sale_probability", probability).drop("appeal")
+
+    log_odds: Column
+    appeals: DataFrame
+
+    @classmethod
+    def learn(cls, examples: DataFrame) -> SaleModel:
+        """Learn from :func:`sale_examples`. Without any, the odds are even."""
+        percent_off = 100 * (1 - _share_of_list_price("initial_bid_price"))
+        features = [percent_off, _log_days(), (F.col("list_price") > 0).cast("double")]
+        log_odds = ListingModel(features, F.lit(1.0), "binomial").fit(examples, F.col("sold"))
+        if log_odds is None:
+            log_odds = F.lit(0.0)
+        expected = F.col("expected")
+        appeal = F.sum(F.col("sold").cast("double") - expected) / (F.sum(expected * (1 - expected)) + 1)
+        per_product = examples.withColumn("expected", _logistic(log_odds)).groupBy("product_id")
+        return cls(log_odds, per_product.agg(appeal.alias("appeal")))
+
+    def with_appeal(self, rows: DataFrame) -> DataFrame:
+        """Add ``appeal``, which is null for a product with no past auction."""
+        return lookup(rows, self.appeals, "product_id", "left")
+
+    def probability(self) -> Column:
+        """The chance of a sale for a listing that carries its product's columns and its appeal."""
+        return _logistic(self.log_odds + F.coalesce("appeal", F.lit(0.0)))
 
 
 def learn_winning_price(examples: DataFrame) -> Column:
     """A listing's price if it sells, as learned from :func:`price_examples`; its opening price if there are none.
 
-    Bids climb from the opening price towards the list price, so what is learned is how much of that room they use.
+    Bids climb from the opening price towards the list price, so what is learned is how much of that room they
+    use. The constant factors only loosen the prior on the weights of the room.
     """
     opening = _share_of_list_price("initial_bid_price")
     room = 1 - opening
@@ -132,8 +150,9 @@ def learn_winning_price(examples: DataFrame) -> Column:
 def predict_auction_sale(auctions: DataFrame, product: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the auctions that started before a date, and give the later ones their odds of selling."""
     examples, early = sale_examples(auctions, product), F.col("start_date") < at(learn_before)
-    scored = with_sale_probability(examples.where(~early), examples.where(early))
-    return scored.select("auction_id", "sold", "sale_probability")
+    model = SaleModel.learn(examples.where(early))
+    later = model.with_appeal(examples.where(~early))
+    return later.select("auction_id", "sold", model.probability().alias("sale_probability"))
 
 
 def predict_winning_price(
@@ -156,35 +175,47 @@ def opening_price_advice(
     """For each eligible product, the opening price and duration with the highest expected margin.
 
     Tries evenly spaced prices from the floor to the cap and the ``durations``, in days, that fit the campaign.
-    The expected margin is the chance of a sale times the predicted price less cost.
+    The expected margin is the chance of a sale times the predicted price less cost. Ties go to the lower price,
+    then to the shorter auction.
     """
-    campaign_days = (settings.campaign_end - settings.campaign_start).days
-    fitting = [days for days in durations if days <= campaign_days] or [min(durations)]
-    floor, cap = F.col("floor_price"), F.col("cap_price")
-    opening = money(floor + F.greatest(cap - floor, F.lit(0)) * F.col("step") / price_steps)
-    start = at(settings.campaign_start)
-    options = (
-        catalog.price_bounds(catalog.eligible_products(tables.product, tables.inventory), settings)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(price_steps))))
-        .withColumn("duration_days", F.explode(F.lit(fitting)))
-        .withColumns({"initial_bid_price": opening, "start_date": start})
-        .withColumn("expire_date", start + F.make_dt_interval("duration_days"))
-    )
-    scored, predicted = together(
+    sale_model, predicted = together(
         tables.spark,
-        lambda: with_sale_probability(options, sale_examples(auctions, tables.product)),
+        lambda: SaleModel.learn(sale_examples(auctions, tables.product)),
         lambda: learn_winning_price(price_examples(auctions, bids, tables.product)),
     )
+    eligible = catalog.price_bounds(catalog.eligible_products(tables.product, tables.inventory), settings)
+    # Products are spread over tasks before they fan out into options, so the options are never shuffled.
+    products = sale_model.with_appeal(eligible).repartition(shuffle_partitions(tables.spark), "product_id")
+
     # No bid lies below the opening price or above the cap, so an opening above the cap cannot sell.
-    price = F.least(F.greatest(predicted, "initial_bid_price"), cap)
-    chance = F.when(F.col("initial_bid_price") <= cap, F.col("sale_probability")).otherwise(0.0)
-    valued = scored.select(
-        "product_id",
-        F.col("initial_bid_price").alias("opening_price"),
-        "duration_days",
-        chance.alias("sale_probability"),
-        price.alias("expected_price"),
-        (chance * (price - F.col("standard_cost"))).alias("expected_margin"),
+    price = F.least(F.greatest(predicted, "initial_bid_price"), "cap_price")
+    chance = F.when(F.col("initial_bid_price") <= F.col("cap_price"), sale_model.probability()).otherwise(0.0)
+    margin = F.col("sale_probability") * (F.col("expected_price") - F.col("standard_cost"))
+    valued = (
+        _listing_options(products, settings, price_steps, durations)
+        .withColumns({"sale_probability": chance, "expected_price": price})
+        .select(
+            "product_id",
+            F.col("initial_bid_price").alias("opening_price"),
+            "duration_days",
+            "sale_probability",
+            "expected_price",
+            margin.alias("expected_margin"),
+        )
     )
     preference = [F.desc("expected_margin"), "opening_price", "duration_days"]
     return top_per_group(valued, ["product_id"], preference, 1).drop("rank")
+
+
+def _listing_options(products: DataFrame, settings: Settings, price_steps: int, durations: Sequence[int]) -> DataFrame:
+    """One would-be listing at the campaign start per product, opening price and duration."""
+    campaign_days = (settings.campaign_end - settings.campaign_start).days
+    fitting = [days for days in durations if days <= campaign_days] or [min(durations)]
+    floor, start = F.col("floor_price"), at(settings.campaign_start)
+    opening = money(floor + F.greatest(F.col("cap_price") - floor, F.lit(0)) * F.col("step") / price_steps)
+    return (
+        products.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(price_steps))))
+        .withColumn("initial_bid_price", opening)
+        .withColumn("duration_days", F.explode(F.lit(fitting)))
+        .withColumns({"start_date": start, "expire_date": start + F.make_dt_interval("duration_days")})
+    )

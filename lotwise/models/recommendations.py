@@ -34,23 +34,13 @@ def recommend_auctions(
     """For each customer with a bid before ``learn_before``, the best products in auction that are new to them."""
     lists = F.array(F.xxhash64("category"), F.lit(_EVERYTHING)).alias("lists")
     listings = lookup(auctions, product.select("product_id", "list_price", lists), "product_id")
-    early = bids.where(F.col("bid_date") < at(learn_before))
-    history = materialize(lookup(early, listings, "auction_id").select("customer_id", "product_id", "lists").distinct())
+    early = lookup(bids.where(F.col("bid_date") < at(learn_before)), listings, "auction_id")
+    history = materialize(early.select("customer_id", "product_id", "lists").distinct())
     entries = _ranked_lists(listings, history, learn_before)
 
-    in_auction = entries.where(F.col("list") == _EVERYTHING).select("product_id", F.lit(1).alias("in_auction"))
-    tastes = (
-        lookup(history, in_auction, "product_id", "left")
-        .withColumn("list", F.explode("lists"))
-        .groupBy("customer_id", "list")
-        .agg(F.count("*").alias("products"), F.count("in_auction").alias("known"))
-    )
-    # Reading as many extra places as the customer knows products always leaves enough new ones.
-    wanted = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + per_customer)))
-    is_general = F.col("list") == _EVERYTHING
-    liking = F.when(is_general, 0.0).otherwise(F.col("products") * F.col("share"))
+    liking = F.when(F.col("list") == _EVERYTHING, 0.0).otherwise(F.col("products") * F.col("share"))
     candidates = (
-        lookup(wanted, entries, ["list", "place"])
+        lookup(_places_to_try(history, entries, per_customer), entries, ["list", "place"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(liking + _GENERAL_TASTE * F.col("general_share")).alias("weight"))
         .join(history, ["customer_id", "product_id"], "left_anti")
@@ -61,6 +51,21 @@ def recommend_auctions(
     return best.join(breadth, "customer_id").select("customer_id", "rank", "product_id", score)
 
 
+def _places_to_try(history: DataFrame, entries: DataFrame, per_customer: int) -> DataFrame:
+    """Per customer and list: how many ``products`` they bid on, and each ``place`` that can hold a best new one.
+
+    The first new products stand at the head of the list, or right behind a known product that is near the head.
+    """
+    per_list = ["customer_id", "list"]
+    bid_on = history.select("customer_id", "product_id", F.explode("lists").alias("list"))
+    placed = lookup(bid_on, entries.select("list", "product_id", "place"), ["list", "product_id"], "left")
+    tastes = placed.groupBy(*per_list).agg(F.count("*").alias("products"), F.count("place").alias("known"))
+    in_the_way = lookup(placed, tastes, per_list).where(F.col("place") < F.col("known") + per_customer)
+    starts = stack([tastes.withColumn("place", F.lit(0)), in_the_way])
+    following = F.sequence(F.col("place") + 1, F.col("place") + per_customer)
+    return starts.select(*per_list, "products", F.explode(following).alias("place"))
+
+
 def _ranked_lists(listings: DataFrame, history: DataFrame, learn_before: datetime) -> DataFrame:
     """The products in auction with their ``place`` and ``share`` of appeal in each ``list`` they are on.
 

@@ -27,7 +27,11 @@ def bidder_profiles(bids: DataFrame, auctions: DataFrame) -> DataFrame:
 
 
 def bidder_segments(bids: DataFrame, auctions: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Cluster the :func:`bidder_profiles` with k-means. Segments are numbered from least to most active."""
+    """Cluster the :func:`bidder_profiles` with k-means. Segments are numbered from least to most active.
+
+    Counts enter as logarithms and all three traits are standardised, so a few very busy bidders cannot
+    dominate.
+    """
     profiles = materialize(bidder_profiles(bids, auctions))
     traits = [F.log("bid_count"), F.log("auction_count"), F.col("late_share")]
     moments = profiles.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()

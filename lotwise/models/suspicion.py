@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import codes
@@ -27,40 +27,60 @@ def suspicious_bidders(outcomes: DataFrame, bids: DataFrame, accounts: DataFrame
     """One row per customer who bid or tried to, with four signs, a ``score`` in [0, 1) and its ``main_sign``.
 
     The signs are the shares of calls that came in rapid fire or were refused, and of bids that directly
-    followed the customer's own or a linked account's. ``accounts`` is the result of ``linked_accounts``. A link
-    counts less in a large group, where it more likely means a shared forwarding address than one owner.
+    followed the customer's own or a linked account's. They combine like independent chances, so one strong sign
+    is enough for a high score. ``accounts`` is the result of ``linked_accounts``.
     """
+
+    def share(sign: str, out_of: str) -> Column:
+        return (F.col(sign) / (F.col(out_of) + BENEFIT_OF_DOUBT)).alias(f"{sign}_share")
+
+    counts = _call_signs(outcomes).join(_bid_signs(bids, accounts), "customer_id", "full").fillna(0)
+    signs = counts.select(
+        "customer_id",
+        "bid_calls",
+        "bid_count",
+        share("rapid", "bid_calls"),
+        share("linked", "bid_count"),
+        share("self_outbid", "bid_count"),
+        share("refused", "bid_calls"),
+    )
+    evidence = {name: F.col(name) * weight for name, weight in SIGN_WEIGHTS.items()}
+    score = 1 - reduce(mul, (1 - part for part in evidence.values()))
+    named = (F.struct(part.alias("part"), F.lit(name).alias("sign")) for name, part in evidence.items())
+    return signs.withColumns({"score": score, "main_sign": F.when(score > 0, F.greatest(*named)["sign"])})
+
+
+def _call_signs(outcomes: DataFrame) -> DataFrame:
+    """Each customer's ``bid_calls``, and how many of them were ``refused`` or ``rapid``."""
     minutes = (
         of_kind(outcomes, codes.BID)
         .dropna(subset="customer_id")
         .groupBy("customer_id", hour_of("ts"), F.minute("ts"))
         .agg(F.count("*").alias("calls"), F.count_if(~rules.is_accepted()).alias("refused"))
     )
-    pace = minutes.groupBy("customer_id").agg(
+    return minutes.groupBy("customer_id").agg(
         F.sum("calls").alias("bid_calls"),
         F.sum("refused").alias("refused"),
         F.sum(F.when(F.col("calls") >= RAPID_CALLS, F.col("calls"))).alias("rapid"),
     )
 
+
+def _bid_signs(bids: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each customer's ``bid_count``, and how many bids followed their own or a linked account's.
+
+    A link counts less in a large group, where it more likely means a shared forwarding address than one owner.
+    """
     pairs = with_previous_bidder(bids).groupBy("customer_id", "previous_id").count()
     linked = accounts.where(F.col("group_size") > 1)
     previous = linked.select(F.col("customer_id").alias("previous_id"), F.col("group_id").alias("previous_group"))
-    own = F.col("customer_id") == F.col("previous_id")
-    allied = ~own & (F.col("group_id") == F.col("previous_group"))
-    conduct = (
+    follows_self = F.col("customer_id") == F.col("previous_id")
+    follows_ally = ~follows_self & (F.col("group_id") == F.col("previous_group"))
+    return (
         lookup(lookup(pairs, linked, "customer_id", "left"), previous, "previous_id", "left")
         .groupBy("customer_id")
         .agg(
             F.sum("count").alias("bid_count"),
-            F.sum(F.when(own, F.col("count"))).alias("self_outbid"),
-            F.sum(F.when(allied, F.col("count") / F.log2("group_size"))).alias("linked"),
+            F.sum(F.when(follows_self, F.col("count"))).alias("self_outbid"),
+            F.sum(F.when(follows_ally, F.col("count") / F.log2("group_size"))).alias("linked"),
         )
     )
-
-    out_of = {"rapid": "bid_calls", "linked": "bid_count", "self_outbid": "bid_count", "refused": "bid_calls"}
-    shares = ((F.col(sign) / (F.col(base) + BENEFIT_OF_DOUBT)).alias(f"{sign}_share") for sign, base in out_of.items())
-    signs = pace.join(conduct, "customer_id", "full").fillna(0).select("customer_id", "bid_calls", "bid_count", *shares)
-    evidence = {name: F.col(name) * weight for name, weight in SIGN_WEIGHTS.items()}
-    score = 1 - reduce(mul, (1 - part for part in evidence.values()))
-    strongest = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("sign")) for name, part in evidence.items()))
-    return signs.withColumns({"score": score, "main_sign": F.when(score > 0, strongest["sign"])})

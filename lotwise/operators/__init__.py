@@ -1 +1,8 @@
-"""The business logic, as functions from DataFrames to DataFrames."""
+"""The business logic, as functions from DataFrames to DataFrames. They change no stored table.
+
+* Running the auction: ``calls``, ``catalog``, ``listings``, ``bidding``, ``settlement`` and ``history``.
+* Applying a mixed call log: ``campaign``, built on ``lifetimes`` and ``ladder``.
+* Reporting on it: ``monitoring``, ``traffic``, ``visits``, ``bidders``, ``networks``, ``clearance``, ``bundles``.
+* Checking the stored tables: ``audits``.
+* Siting stores: ``sales``, ``siting`` and ``markets``.
+"""

@@ -21,16 +21,18 @@ from lotwise.sources.schemas import STATE_SCHEMAS
 from lotwise.sources.tables import Tables
 
 
-def _each_broken(checks: Mapping[str, Column]) -> Column:
-    """One row per check that is true, named in ``rule``."""
-    return F.explode(F.array(*(F.when(broken, name) for name, broken in checks.items()))).alias("rule")
+def _broken_rules(checks: Mapping[str, Column]) -> Column:
+    """A generator of one row per check that is true, named in ``rule``."""
+    names = F.array(*(F.when(is_broken, name) for name, is_broken in checks.items()))
+    return F.explode(F.array_compact(names)).alias("rule")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` and ``null_count`` of every column of the named tables."""
+    """The ``row_count`` and ``null_count`` of every column of the named tables, in one scan per table."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        counts = table.agg(F.count("*").alias("row_count"), *(F.count(column).alias(column) for column in table.columns))
+        filled = (F.count(column).alias(column) for column in table.columns)
+        counts = table.agg(F.count("*").alias("row_count"), *filled)
         return counts.unpivot("row_count", table.columns, "column_name", "filled").select(
             F.lit(name).alias("table_name"),
             "column_name",
@@ -41,6 +43,13 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(profile(name, table) for name, table in tables.items())
 
 
+def state_summary(auctions: DataFrame, bids: DataFrame, threshold: DataFrame) -> DataFrame:
+    """The row counts of the three auction tables beside the settings."""
+    counted = {"auction_rows": auctions, "bid_rows": bids, "threshold_rows": threshold}
+    counts = (table.agg(F.count("*")).scalar().alias(name) for name, table in counted.items())
+    return threshold.select(*counts, "min_increase", "max_price_ratio", "campaign_start", "campaign_end")
+
+
 def control_totals(auctions: DataFrame, bids: DataFrame, threshold: DataFrame) -> DataFrame:
     """Counts, sums and id ranges that must survive a copy: auctions by status, bids by day, and the settings."""
 
@@ -64,7 +73,10 @@ def control_totals(auctions: DataFrame, bids: DataFrame, threshold: DataFrame) -
 
 
 def row_violations(auctions: DataFrame, bids: DataFrame, threshold: DataFrame) -> DataFrame:
-    """One row per stored row and required-column, status, date or range rule that it breaks."""
+    """One row per stored row and required-column, status, date or range rule that it breaks.
+
+    A missing required value is reported as ``NULL_`` and the column's name, and breaks no comparison besides.
+    """
     status, has_end, cap_ratio = F.col("status"), F.col("end_date").isNotNull(), F.col("max_price_ratio")
     is_final = status.isin(codes.CLOSED, codes.CANCELLED)
     auction_checks = {
@@ -78,16 +90,18 @@ def row_violations(auctions: DataFrame, bids: DataFrame, threshold: DataFrame) -
 
     def violations(name: str, table: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
         schema = STATE_SCHEMAS[name]
-        required = {f"NULL_{field.name.upper()}": F.col(field.name).isNull() for field in schema if not field.nullable}
+        required = [field.name for field in schema if not field.nullable]
+        null_checks = {f"NULL_{column.upper()}": F.col(column).isNull() for column in required}
         row_id = F.col(schema.names[0]).alias("row_id")
-        return table.select(F.lit(name).alias("table_name"), row_id, _each_broken(required | checks))
+        return table.select(F.lit(name).alias("table_name"), row_id, _broken_rules({**null_checks, **checks}))
 
-    found = [
-        violations("auctions", auctions, auction_checks),
-        violations("bids", bids, {}),
-        violations("threshold", threshold, threshold_checks),
-    ]
-    return stack(found).dropna(subset="rule")
+    return stack(
+        [
+            violations("auctions", auctions, auction_checks),
+            violations("bids", bids, {}),
+            violations("threshold", threshold, threshold_checks),
+        ]
+    )
 
 
 def orphan_rows(auctions: DataFrame, bids: DataFrame, tables: Tables) -> DataFrame:
@@ -109,23 +123,30 @@ def orphan_rows(auctions: DataFrame, bids: DataFrame, tables: Tables) -> DataFra
     )
 
 
-def duplicate_keys(auctions: DataFrame, bids: DataFrame, commands: DataFrame) -> DataFrame:
-    """The ids that occur in several rows, and the products with several Active auctions."""
-    keys = {
-        "AUCTION_ID": auctions.select("auction_id"),
-        "BID_ID": bids.select("bid_id"),
-        "COMMAND_SEQ": commands.select("seq"),
-        "ACTIVE_PRODUCT": auctions.where(rules.has_status(codes.ACTIVE)).select("product_id"),
-    }
-    counts = (
-        values.toDF("key_value").dropna().groupBy("key_value").count().withColumn("rule", F.lit(rule))
-        for rule, values in keys.items()
-    )
-    return stack(counts).where(F.col("count") > 1).select("rule", "key_value", F.col("count").alias("row_count"))
+def duplicate_keys(auctions: DataFrame, bids: DataFrame, commands: DataFrame | None = None) -> DataFrame:
+    """The ids that occur in several rows, and the products with several Active auctions. Null keys pass."""
+
+    def repeated(rule: str, table: DataFrame, key: str) -> DataFrame:
+        counts = table.dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count"))
+        repeats = counts.where(F.col("row_count") > 1)
+        return repeats.select(F.lit(rule).alias("rule"), F.col(key).alias("key_value"), "row_count")
+
+    found = [
+        repeated("AUCTION_ID", auctions, "auction_id"),
+        repeated("BID_ID", bids, "bid_id"),
+        repeated("ACTIVE_PRODUCT", auctions.where(rules.has_status(codes.ACTIVE)), "product_id"),
+    ]
+    if commands is not None:
+        found.append(repeated("COMMAND_SEQ", commands, "seq"))
+    return stack(found)
 
 
 def bid_rule_audit(bids: DataFrame, auctions: DataFrame, product: DataFrame, settings: Settings) -> DataFrame:
-    """One row per stored bid and bidding rule that should have refused it."""
+    """One row per stored bid and bidding rule that should have refused it.
+
+    ``prior_high`` is the largest of the auction's earlier bids, faulty or not. The cap follows from today's
+    list price and settings, so a later price cut shows up here too.
+    """
     groups = OrderedGroups.measure(bids, "auction_id", ["bid_date", "bid_id"])
     amount, date = F.col("bid_amount"), F.col("bid_date")
     in_order = groups.scan(bids, prior_high=running_max(amount, inclusive=False))
@@ -138,11 +159,15 @@ def bid_rule_audit(bids: DataFrame, auctions: DataFrame, product: DataFrame, set
         "AFTER_END": date > F.least("expire_date", "end_date"),
     }
     audited = lookup(in_order, terms, "auction_id")
-    return audited.select("bid_id", _each_broken(checks), "auction_id", "bid_amount", "prior_high").dropna(subset="rule")
+    return audited.select("bid_id", _broken_rules(checks), "auction_id", "bid_amount", "prior_high")
 
 
 def winner_audit(auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """The Closed auctions whose recorded winner is not one of their highest bids."""
+    """The Closed auctions whose recorded winner is not one of their highest bids.
+
+    ``problem`` says whether the winner is missing, unknown, another auction's or too low. ``shortfall`` is what
+    a winner that is too low costs. A winner that ties the highest amount is fine.
+    """
     recorded = bids.select(
         F.col("bid_id").alias("winner_bid"), F.col("auction_id").alias("bid_on"), F.col("bid_amount").alias("paid")
     )
@@ -170,18 +195,30 @@ def winner_audit(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 def overlapping_auctions(auctions: DataFrame) -> DataFrame:
     """Every two auctions that occupied one product at the same time.
 
-    Two spans overlap exactly if one starts inside the other, so only overlapping pairs are ever formed.
+    An auction occupies its product from its start until its end date. Without one, an Active auction does so
+    for ever and any other until its expiry. Two spans overlap exactly if one starts inside the other, so a
+    product that was listed many times in turn produces no pairs.
     """
     forever = log_end()["ts"]
     end = F.coalesce("end_date", F.when(~rules.has_status(codes.ACTIVE), F.col("expire_date")))
-    spans = auctions.dropna(subset="product_id").select(
-        "product_id", "auction_id", F.col("start_date").alias("range_start"), end.alias("end")
+    occupying = auctions.dropna(subset="product_id").where(F.col("start_date") < F.coalesce(end, forever))
+    spans = occupying.select(
+        "product_id",
+        "auction_id",
+        end.alias("end"),
+        F.col("start_date").alias("range_start"),
+        F.coalesce(end, forever).alias("range_end"),
+    )
+    starts = occupying.select(
+        "product_id",
+        F.col("auction_id").alias("later_id"),
+        end.alias("later_end"),
+        F.col("start_date").alias("overlap_start"),
     )
-    spans = spans.withColumn("range_end", F.coalesce("end", forever)).where(F.col("range_start") < F.col("range_end"))
-    starts = spans.drop("range_end").toDF("product_id", "later_id", "overlap_start", "later_end")
-    pairs = range_join(spans, starts, "product_id", "overlap_start", "auction_id", "later_id")
+    # Auctions that start together find each other twice, and each finds itself.
     once = (F.col("overlap_start") > F.col("range_start")) | (F.col("later_id") > F.col("auction_id"))
-    return pairs.where(once).select(
+    pairs = range_join(spans, starts, "product_id", "overlap_start").where(once)
+    return pairs.select(
         F.least("auction_id", "later_id").alias("first_auction_id"),
         F.greatest("auction_id", "later_id").alias("second_auction_id"),
         "product_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise import codes
@@ -13,13 +13,15 @@ from lotwise.functions.money import total
 from lotwise.functions.timestamps import day_of
 from lotwise.operators import sales
 from lotwise.operators.history import customers_without_bids
-from lotwise.operators.settlement import bid_rank, leading_bid, winning_bids
-from lotwise.plans.joins import lookup
+from lotwise.operators.settlement import bid_rank, leading_bid, sold_auctions, winning_bids
+from lotwise.plans.joins import lookup, top_per_group
 from lotwise.plans.ordered import OrderedGroups, running_max, running_min
 from lotwise.sources.tables import Tables
 
 # How long before an auction's expiry its last minutes begin.
 LAST_MINUTES = timedelta(minutes=5)
+# The types of address that an invoice may go to, best first.
+BILLING_ADDRESS_TYPES = ("invoice", "office", "home", "delivery")
 
 
 def bids_in_order(bids: DataFrame) -> OrderedGroups:
@@ -27,14 +29,14 @@ def bids_in_order(bids: DataFrame) -> OrderedGroups:
     return OrderedGroups.measure(bids, "auction_id", ["bid_date", "bid_id"])
 
 
-def is_winning_bid() -> Column:
-    """Whether a bid, joined to its auction, is that auction's recorded winner."""
-    return rules.has_status(codes.CLOSED) & F.col("bid_id").eqNullSafe(F.col("winner_bid"))
-
-
 def outbid_notices(bids: DataFrame) -> DataFrame:
-    """One row per bid that takes the lead from another customer, with how long that lead had lasted."""
+    """One row per bid that takes the lead from another customer, with how long that lead had lasted.
+
+    A bid takes the lead only if it is strictly above all earlier ones. Raising one's own lead gives no notice
+    and does not restart ``led_since``.
+    """
     groups = bids_in_order(bids)
+    # The smallest claim leads: the highest amount, and of equal amounts the earliest.
     claim = F.struct((-F.col("bid_amount")).alias("negated"), "bid_date", "bid_id", "customer_id")
     challenged = groups.scan(bids, lead=running_min(claim, inclusive=False))
     old_amount = -F.col("lead.negated")
@@ -54,7 +56,11 @@ def outbid_notices(bids: DataFrame) -> DataFrame:
 
 
 def daily_high_bids(bids: DataFrame) -> DataFrame:
-    """Each auction's high bid and leader at the end of every day from its first bid to its last."""
+    """Each auction's high bid and leader at the end of every day from its first bid to its last.
+
+    Quiet days repeat the day before. Bids are totalled per day first, so a window holds one row per day,
+    however busy the auction was.
+    """
     days = bids.groupBy("auction_id", day_of("bid_date").alias("day")).agg(
         F.count("*").alias("bids"), F.max(bid_rank()).alias("best")
     )
@@ -67,14 +73,17 @@ def daily_high_bids(bids: DataFrame) -> DataFrame:
 
 
 def customer_statements(bids: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Per bidder: what they won and owe, what they have at stake, and what was cancelled on them."""
+    """Per bidder: what they won and owe, what they have at stake, and what was cancelled on them.
+
+    A bid is due if it is the recorded winner of its Closed auction, and at stake if it leads an Active one.
+    """
     active = auctions.where(rules.has_status(codes.ACTIVE)).select("auction_id")
     leaders = winning_bids(lookup(bids, active, "auction_id", "left_semi")).select("auction_id", "high_bid_id")
     entries = (
         lookup(bids, auctions.join(leaders, "auction_id", "left"), "auction_id")
         .groupBy("customer_id", "auction_id")
         .agg(
-            F.max(F.when(is_winning_bid(), F.col("bid_amount"))).alias("due"),
+            F.max(F.when(rules.is_winning_bid(), F.col("bid_amount"))).alias("due"),
             F.max(F.when(F.col("bid_id") == F.col("high_bid_id"), F.col("bid_amount"))).alias("at_stake"),
             F.bool_or(rules.has_status(codes.CANCELLED)).alias("cancelled"),
         )
@@ -89,15 +98,45 @@ def customer_statements(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     )
 
 
+def winner_invoices(auctions: DataFrame, bids: DataFrame, tables: Tables) -> DataFrame:
+    """One invoice line per sold auction: who owes what, and the address to bill.
+
+    The payer is the account's store if it has one, and otherwise its person. Of the payer's addresses, the best
+    of ``BILLING_ADDRESS_TYPES`` is taken, then the lowest id. A winner without such an address keeps their line,
+    with the address null, so that no sale goes unbilled unnoticed.
+    """
+    preference = F.array_position(F.lit(list(BILLING_ADDRESS_TYPES)), F.col("address_type"))
+    usable = lookup(tables.entity_address.where(preference > 0), tables.address, "address_id")
+    billing = top_per_group(usable, ["business_entity_id"], [preference, "address_id"], 1)
+    payers = tables.customer_account.select("customer_id", sales.payer().alias("business_entity_id"))
+    lines = sold_auctions(auctions, bids).withColumnRenamed("winner_id", "customer_id")
+    with_payer = lookup(lines, payers, "customer_id", "left")
+    return lookup(with_payer, billing, "business_entity_id", "left").select(
+        "auction_id",
+        "product_id",
+        "customer_id",
+        F.col("end_date").alias("sold_at"),
+        F.col("winning_price").alias("amount_due"),
+        "address_id",
+        "address_line",
+        "postal_code",
+        "city",
+    )
+
+
 def last_minute_bidding(bids: DataFrame, auctions: DataFrame, window: timedelta = LAST_MINUTES) -> DataFrame:
-    """The customers who have entered a Closed auction only in its last minutes, and how often that won."""
+    """The customers who have entered a Closed auction only in its last minutes, and how often that won.
+
+    A customer enters an auction with their first bid in it. The entry is late if it lies within ``window``
+    before the expiry, both ends included.
+    """
     expiry = F.col("expire_date")
     entries = (
         lookup(bids, auctions.where(rules.has_status(codes.CLOSED)), "auction_id")
         .groupBy("customer_id", "auction_id", "expire_date")
         .agg(
             F.min("bid_date").between(expiry - F.lit(window), expiry).alias("late"),
-            F.bool_or(is_winning_bid()).alias("won"),
+            F.bool_or(rules.is_winning_bid()).alias("won"),
         )
     )
     late, won = F.col("late"), F.col("won")
@@ -111,7 +150,10 @@ def last_minute_bidding(bids: DataFrame, auctions: DataFrame, window: timedelta
 
 
 def bidder_retention(bids: DataFrame) -> DataFrame:
-    """Weekly cohorts by first bid, and how many of each bid again in later weeks. Weeks start on Monday."""
+    """Weekly cohorts by first bid, and how many of each bid again in later weeks.
+
+    Weeks start on Monday. The windows hold one row per week, however often a customer bids.
+    """
     weeks = bids.select("customer_id", F.trunc(day_of("bid_date"), "week").alias("week")).distinct()
     weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
     weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
@@ -125,7 +167,8 @@ def bidder_retention(bids: DataFrame) -> DataFrame:
 
 def buyers_without_bids(bids: DataFrame, tables: Tables) -> DataFrame:
     """The customers with a recent order who have never bid, with their spend: the audience for invitations."""
-    buyers = sales.recent_orders(tables.order_header).groupBy("customer_id").agg(
+    orders = sales.recent_orders(tables.order_header)
+    buyers = orders.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
         total("sub_total").alias("spend"),
         F.max("order_date").alias("last_order"),
@@ -138,7 +181,7 @@ def bidder_demand_by_city(
     bids: DataFrame, auctions: DataFrame, tables: Tables, country: str = sales.HOME_COUNTRY
 ) -> DataFrame:
     """Bidders, bids and auction spend per city. A bidder counts once in each city they have an address in."""
-    won = F.when(is_winning_bid(), F.col("bid_amount"))
+    won = F.when(rules.is_winning_bid(), F.col("bid_amount"))
     customers = (
         lookup(bids, auctions, "auction_id")
         .groupBy("customer_id")

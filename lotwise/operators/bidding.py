@@ -1,4 +1,8 @@
-"""Judging bids against the stored auctions."""
+"""Judging bids against the stored auctions.
+
+A bid is checked for its customer, then for an auction that takes bids at that moment, then for its amount. A
+bid without an amount is automatic: it offers the opening price, or one increment above the high bid.
+"""
 
 from __future__ import annotations
 

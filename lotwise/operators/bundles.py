@@ -2,12 +2,12 @@
 
 Counting co-occurrences costs the square of an order's size, so the largest orders are kept out of that
 join. Each of these bulk orders is one bit in a product's ``mask``, and the bulk orders that two products
-share are the common bits. The counts stay exact.
+share are the common bits. Every order is counted one way or the other, so the result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import catalog, sales
@@ -22,27 +22,22 @@ def clearance_bundles(tables: Tables, partners: int = 3, min_orders: int = 2, bu
     """For each eligible product, the ``partners`` that share most orders with it, and at least ``min_orders``.
 
     ``confidence`` is the share of the product's orders that hold the partner too. An order with more than
-    ``bulk_size`` products is handled as a bulk order.
+    ``bulk_size`` products is handled as a bulk order, which affects only speed.
     """
     orders = sales.orders_in(tables.order_header).select("sales_order_id")
     lines = lookup(tables.order_detail, orders, "sales_order_id", "left_semi")
     items = materialize(lines.select("sales_order_id", "product_id").distinct())
+    bulk = _bulk_orders(items, bulk_size)
 
-    sizes = items.groupBy("sales_order_id").count().where(F.col("count") > bulk_size)
-    bulk = [row.sales_order_id for row in sizes.orderBy(F.desc("count"), "sales_order_id").take(_MASK_BITS)]
-    order_id = F.col("sales_order_id")
-    bit = F.coalesce(*(F.when(order_id == order, 1 << index) for index, order in enumerate(bulk)), F.lit(0))
-    products = items.groupBy("product_id").agg(F.count("*").alias("orders"), F.bit_or(bit.cast("long")).alias("mask"))
-    products = products.where(F.col("orders") >= min_orders)
+    # A product in fewer than min_orders orders cannot share that many with any other.
+    products = (
+        items.groupBy("product_id")
+        .agg(F.count("*").alias("orders"), F.bit_or(_bit_of_order(bulk)).alias("mask"))
+        .where(F.col("orders") >= min_orders)
+    )
     eligible = products.join(catalog.eligible_products(tables.product, tables.inventory), "product_id", "left_semi")
 
-    ordinary = items.where(~order_id.isin(bulk))
-    own = lookup(ordinary, eligible, "product_id", "left_semi")
-    shared = (
-        lookup(own, ordinary.withColumnRenamed("product_id", "partner_id"), "sales_order_id")
-        .groupBy("product_id", "partner_id")
-        .agg(F.count("*").alias("shared_orders"))
-    )
+    shared = _shared_orders(items.where(~F.col("sales_order_id").isin(bulk)), eligible)
     if bulk:
         shared = _add_bulk_orders(shared, eligible, products, partners)
     frequent = shared.where((F.col("shared_orders") >= min_orders) & (F.col("product_id") != F.col("partner_id")))
@@ -51,25 +46,56 @@ def clearance_bundles(tables: Tables, partners: int = 3, min_orders: int = 2, bu
     return best.join(products, "product_id").select("product_id", "rank", "partner_id", "shared_orders", confidence)
 
 
+def _bulk_orders(items: DataFrame, bulk_size: int) -> list[int]:
+    """The ids of the largest orders above ``bulk_size``, as many as a mask has bits."""
+    sizes = items.groupBy("sales_order_id").count().where(F.col("count") > bulk_size)
+    return [row.sales_order_id for row in sizes.orderBy(F.desc("count"), "sales_order_id").take(_MASK_BITS)]
+
+
+def _bit_of_order(bulk: list[int]) -> Column:
+    bits = (F.when(F.col("sales_order_id") == order, 1 << index) for index, order in enumerate(bulk))
+    return F.coalesce(*bits, F.lit(0)).cast("long")
+
+
+def _shared_orders(items: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Count the orders among ``items`` that each eligible product shares with each partner."""
+    own = lookup(items, eligible, "product_id", "left_semi")
+    return (
+        lookup(own, items.withColumnRenamed("product_id", "partner_id"), "sales_order_id")
+        .groupBy("product_id", "partner_id")
+        .agg(F.count("*").alias("shared_orders"))
+    )
+
+
 def _add_bulk_orders(shared: DataFrame, eligible: DataFrame, products: DataFrame, partners: int) -> DataFrame:
-    """Add the shared bulk orders to each pair, and the pairs that can make the top on bulk orders alone.
+    """Add the shared bulk orders to each pair, and the pairs that can make the top on bulk orders alone."""
+    masks = eligible.select("product_id", "mask")
+    partner_masks = products.select(F.col("product_id").alias("partner_id"), F.col("mask").alias("partner_mask"))
+    pairs = (
+        stack([shared, _best_bulk_partners(masks, partner_masks, partners)])
+        .groupBy("product_id", "partner_id")
+        .agg(F.coalesce(F.sum("shared_orders"), F.lit(0)).alias("ordinary"))
+    )
+    with_masks = lookup(lookup(pairs, masks, "product_id"), partner_masks, "partner_id")
+    return with_masks.select("product_id", "partner_id", (F.col("ordinary") + _common_bits()).alias("shared_orders"))
+
+
+def _best_bulk_partners(masks: DataFrame, partner_masks: DataFrame, partners: int) -> DataFrame:
+    """Each product's best partners if there were only bulk orders.
 
     Products with equal masks are interchangeable but for their ids, so only the first few of each mask compete.
     One more than ``partners`` is kept throughout, because a product is not its own partner.
     """
-    common = F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
-    masks = eligible.select("product_id", "mask")
-    partner_masks = products.select(F.col("product_id").alias("partner_id"), F.col("mask").alias("partner_mask"))
+    contenders = top_per_group(partner_masks, ["partner_mask"], ["partner_id"], partners + 1).drop("rank")
+    meetings = lookup(_per_bit(masks.select("mask").distinct(), "mask"), _per_bit(contenders, "partner_mask"), "bit")
+    best = top_per_group(meetings.drop("bit").distinct(), ["mask"], [_common_bits().desc(), "partner_id"], partners + 1)
+    return lookup(masks, best, "mask").select("product_id", "partner_id")
 
-    def per_order(rows: DataFrame, mask: str) -> DataFrame:
-        bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-        return bits.where(F.getbit(mask, F.col("bit")) == 1)
 
-    firsts = top_per_group(partner_masks, ["partner_mask"], ["partner_id"], partners + 1).drop("rank")
-    meetings = lookup(per_order(masks.select("mask").distinct(), "mask"), per_order(firsts, "partner_mask"), "bit")
-    leading = top_per_group(meetings.drop("bit").distinct(), ["mask"], [common.desc(), "partner_id"], partners + 1)
-    bulk_only = lookup(masks, leading.select("mask", "partner_id"), "mask").drop("mask")
+def _per_bit(rows: DataFrame, mask: str) -> DataFrame:
+    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+    return bits.where(F.getbit(mask, F.col("bit")) == 1)
 
-    pairs = stack([shared, bulk_only]).groupBy("product_id", "partner_id").agg(F.sum("shared_orders").alias("ordinary"))
-    with_masks = lookup(lookup(pairs, masks, "product_id"), partner_masks, "partner_id")
-    return with_masks.select("product_id", "partner_id", (F.coalesce("ordinary", F.lit(0)) + common).alias("shared_orders"))
+
+def _common_bits() -> Column:
+    return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))

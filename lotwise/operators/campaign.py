@@ -21,7 +21,7 @@ from lotwise.operators.calls import of_kind
 from lotwise.operators.ladder import raise_high_bids
 from lotwise.operators.lifetimes import Closes, auction_lifetimes
 from lotwise.operators.listings import LISTING_TERMS, propose_listings
-from lotwise.operators.settlement import high_bids, winning_bids
+from lotwise.operators.settlement import leaders_as_bids, winning_bids
 from lotwise.plans.concurrency import together
 from lotwise.plans.joins import stack
 from lotwise.plans.ordered import SLICE, OrderedGroups, running_min
@@ -62,13 +62,7 @@ class Campaign:
 
     def standings(self) -> DataFrame:
         """The auctions of ``lifetimes`` as they stand after the log, each with its leading bid."""
-        leaders = self.lifetimes.where(F.col("high_bid").isNotNull()).select(
-            "auction_id",
-            F.col("high_bid_id").alias("bid_id"),
-            F.col("leader_id").alias("customer_id"),
-            F.col("high_bid").alias("bid_amount"),
-        )
-        leading = winning_bids(stack([leaders, self.new_bids()])).drop("bid_count")
+        leading = winning_bids(stack([leaders_as_bids(self.lifetimes), self.new_bids()])).drop("bid_count")
         final = F.col("final_status")
         changes = {
             "status": final,
@@ -85,21 +79,18 @@ class Campaign:
         return untouched.unionByName(self.standings().select(*AUCTIONS.names))
 
     def changes(self) -> DataFrame:
-        """One row per change to an auction: its listing, each accepted bid and its end."""
-        listings = self.lifetimes.where(F.col("listed") != log_start()).select(
-            "auction_id", "product_id", "listed.*", F.lit(codes.ADD).alias("kind")
-        )
-        bids = of_kind(self.outcomes, codes.BID).where(rules.is_accepted())
-        bids = bids.select("auction_id", "product_id", "ts", "seq", "kind", F.col("final_amount").alias("bid_amount"))
-        status = F.col("final_status")
-        ends = self.lifetimes.where(status != codes.ACTIVE).select(
-            "auction_id",
-            "product_id",
-            "ended.*",
-            F.when(status == codes.CLOSED, codes.CLOSE).otherwise(codes.CANCEL).alias("kind"),
-            status.alias("status"),
-        )
-        return stack([listings, bids, ends]).fillna({"status": codes.ACTIVE})
+        """One row per change to an auction: its listing, each accepted bid and its end, with the new ``status``."""
+        auction, status = ("auction_id", "product_id"), F.col("final_status")
+        ending_kind = F.when(status == codes.CLOSED, codes.CLOSE).otherwise(codes.CANCEL)
+        listed = self.lifetimes.where(F.col("listed") != log_start())
+        raised = of_kind(self.outcomes, codes.BID).where(rules.is_accepted())
+        ended = self.lifetimes.where(status != codes.ACTIVE)
+        changes = [
+            listed.select(*auction, "listed.*", F.lit(codes.ADD).alias("kind")),
+            raised.select(*auction, "ts", "seq", "kind", F.col("final_amount").alias("bid_amount")),
+            ended.select(*auction, "ended.*", ending_kind.alias("kind"), status.alias("status")),
+        ]
+        return stack(changes).fillna({"status": codes.ACTIVE})
 
 
 def apply_commands(
@@ -111,20 +102,21 @@ def apply_commands(
     stock and the customer accounts, which stay fixed throughout the log.
     """
     others = of_kind(commands, codes.ADD, codes.CANCEL, codes.CLOSE).select(*CALL_COLUMNS, "expire_date")
-    steering, active, groups, closes = together(
+    # These four steps are independent, and each is too small to keep a cluster busy.
+    listing_calls, active, groups, closes = together(
         tables.spark,
         lambda: materialize(propose_listings(others.distinct(), tables, settings)),
         lambda: materialize(bidding.active_auctions(auctions, winning_bids(bids), tables.product, settings)),
         lambda: OrderedGroups.measure(commands, "product_id", ["ts", "seq"]),
         lambda: Closes(commands),
     )
-    lifetimes = materialize(auction_lifetimes(active.drop("status", "bid_count"), steering, closes, groups))
+    lifetimes = materialize(auction_lifetimes(active.drop("status", "bid_count"), listing_calls, closes, groups))
 
     bid_calls = groups.thin_copies(of_kind(commands, codes.BID).select(*CALL_COLUMNS))
     calls = stack(
         [
             bidding.check_bidders(bid_calls, tables.customer_account),
-            steering.select(*CALL_COLUMNS, "product_refusal", "date_refusal"),
+            listing_calls.select(*CALL_COLUMNS, "product_refusal", "date_refusal"),
         ]
     )
     outcomes = _judge(_meet_auctions(calls, lifetimes, groups), groups, settings)
@@ -150,6 +142,7 @@ def _meet_auctions(calls: DataFrame, lifetimes: DataFrame, groups: OrderedGroups
 
 
 def _judge(met: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
+    """Give each call its outcome. An accepted add has met its own auction, which carries its ``seq`` as id."""
     kind, auction_id = F.col("kind"), F.col("auction_id")
     taken = F.when(auction_id != F.col("seq"), codes.ALREADY_LISTED)
     refusal = (

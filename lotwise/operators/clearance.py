@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import codes
@@ -14,14 +14,18 @@ from lotwise.functions.timestamps import hour_of
 from lotwise.operators import catalog, sales
 from lotwise.operators.settlement import bid_rank, closed_auctions, sold_auctions
 from lotwise.plans.joins import lookup, rollup_level, stack
-from lotwise.plans.ordered import OrderedGroups, running_sum
+from lotwise.plans.ordered import OrderedGroups, running_sum, scan_table
 from lotwise.plans.ranges import range_totals
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
 
 def slow_moving_stock(tables: Tables) -> DataFrame:
-    """The products on sale whose clearance stock exceeds a year's demand, and the cost tied up in the excess."""
+    """The products on sale whose clearance stock exceeds a year's demand, and the cost tied up in the excess.
+
+    ``units_sold`` counts the last year of the order book, for any customer. ``last_sold`` looks back without
+    limit.
+    """
     orders = sales.orders_in(tables.order_header).withColumn("is_recent", sales.is_recent(tables.order_header))
     demand = (
         lookup(tables.order_detail, orders, "sales_order_id")
@@ -43,7 +47,10 @@ def slow_moving_stock(tables: Tables) -> DataFrame:
 
 
 def stock_after_settlement(inventory: DataFrame, auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """Each product's clearance stock less one unit per sold auction, against its Active auctions."""
+    """Each product's clearance stock less one unit per sold auction, against its Active auctions.
+
+    ``is_short`` marks a product with fewer units left than Active auctions, which cannot all be honoured.
+    """
     movements = [
         catalog.stock_on_hand(inventory),
         sold_auctions(auctions, bids).select("product_id", F.lit(1).alias("sold")),
@@ -66,26 +73,39 @@ def stock_after_settlement(inventory: DataFrame, auctions: DataFrame, bids: Data
 
 
 def runner_up_offers(inventory: DataFrame, auctions: DataFrame, bids: DataFrame) -> DataFrame:
-    """Offer each product's unsold units to its best losing bidders, each at their own best bid."""
+    """Offer each product's unsold units to its best losing bidders, each at their own best bid.
+
+    The units left are the clearance stock less one per sold auction. A customer who has won the product gets
+    no offer for it. ``rank`` orders the others by amount, then by bid id.
+    """
     closed = auctions.where(rules.has_status(codes.CLOSED)).dropna(subset="product_id")
+    wins = F.col("wins")
     bidders = materialize(
         lookup(bids, closed, "auction_id")
         .groupBy("product_id", "customer_id")
-        .agg(F.max(bid_rank()).alias("best"), F.count_if(F.col("bid_id") == F.col("winner_bid")).alias("wins"))
-        .select("product_id", "customer_id", "wins", "best.bid_id", (-F.col("best.bid_amount")).alias("negated"))
+        .agg(F.max(bid_rank()).alias("best"), F.count_if(rules.is_winning_bid()).alias("wins"))
+        .select("product_id", "customer_id", "wins", "best.bid_id", F.col("best.bid_amount").alias("offer_price"))
     )
-    sold = bidders.where(F.col("wins") > 0).select("product_id", (-F.col("wins")).alias("stock"))
-    left = stack([catalog.stock_on_hand(inventory), sold]).groupBy("product_id").agg(F.sum("stock").alias("left"))
-    losers = bidders.where(F.col("wins") == 0)
-    groups = OrderedGroups.measure(losers, "product_id", ["negated", "bid_id"])
-    ranked = groups.scan(lookup(losers, left.where(F.col("left") > 0), "product_id"), rank=running_sum(F.lit(1)))
-    return ranked.where(F.col("rank") <= F.col("left")).select(
-        "product_id", "customer_id", "rank", "bid_id", (-F.col("negated")).alias("offer_price")
+    sold = bidders.where(wins > 0).select("product_id", (-wins).alias("stock"))
+    remaining = (
+        stack([catalog.stock_on_hand(inventory), sold])
+        .groupBy("product_id")
+        .agg(F.sum("stock").alias("units_left"))
+        .where(F.col("units_left") > 0)
     )
+    losers = bidders.where(wins == 0).withColumn("highest_first", -F.col("offer_price"))
+    groups = OrderedGroups.measure(losers, "product_id", ["highest_first", "bid_id"])
+    ranked = groups.scan(lookup(losers, remaining, "product_id"), rank=running_sum(F.lit(1)))
+    offers = ranked.where(F.col("rank") <= F.col("units_left"))
+    return offers.select("product_id", "customer_id", "rank", "bid_id", "offer_price")
 
 
 def clearance_rollup(auctions: DataFrame, bids: DataFrame, product: DataFrame) -> DataFrame:
-    """Sell-through, revenue, margin and markdown per category and make flag, per category and in total."""
+    """Sell-through, revenue, margin and markdown per category and make flag, per category and in total.
+
+    Only Closed auctions of known products count. Margin is the winning price less standard cost, and markdown
+    is the list price less the winning price.
+    """
     price = F.col("winning_price")
     measures = {
         "auction_count": F.count("*"),
@@ -106,7 +126,11 @@ def clearance_rollup(auctions: DataFrame, bids: DataFrame, product: DataFrame) -
 def auction_vs_retail_price(
     auctions: DataFrame, bids: DataFrame, tables: Tables, lookback: timedelta = timedelta(days=90)
 ) -> DataFrame:
-    """Each auction sale beside the product's mean price in ordinary orders shortly before the auction."""
+    """Each auction sale beside the product's mean price in ordinary orders shortly before the auction.
+
+    The mean is taken over order lines from ``lookback`` before the auction's start until that start, ignoring
+    quantity and discount. ``price_ratio`` is null if there is no such line or the mean is zero.
+    """
     sold = sold_auctions(auctions, bids).dropna(subset="product_id")
     windows = sold.select(
         "auction_id",
@@ -122,7 +146,7 @@ def auction_vs_retail_price(
         .groupBy("product_id", "order_date")
         .agg(F.count("*").alias("retail_lines"), F.sum("unit_price").alias("prices"))
     )
-    compared = range_totals(windows, retail, "product_id", "order_date", "auction_id", ["retail_lines", "prices"])
+    compared = range_totals(windows, retail, "product_id", "order_date", ["retail_lines", "prices"])
     mean = ratio(F.col("prices"), F.col("retail_lines"))
     return compared.select(
         "auction_id",
@@ -135,7 +159,11 @@ def auction_vs_retail_price(
 
 
 def relisting_runs(auctions: DataFrame) -> DataFrame:
-    """Each product's Closed auctions cut into runs that end with a sale, or with the last auction."""
+    """Each product's Closed auctions cut into runs that end with a sale, or with the last auction.
+
+    Here any recorded winner counts as a sale. ``opening_change`` is the run's last opening price less its
+    first.
+    """
     closed = auctions.where(rules.has_status(codes.CLOSED)).dropna(subset="product_id")
     sold = F.col("winner_bid").isNotNull()
     groups = OrderedGroups.measure(closed, "product_id", ["start_date", "auction_id"])
@@ -154,19 +182,16 @@ def relisting_runs(auctions: DataFrame) -> DataFrame:
 def open_auctions_by_hour(auctions: DataFrame) -> DataFrame:
     """Openings, stops and the number of auctions left open, for each hour in which one opens or stops.
 
-    The running count restarts every year from the auctions that are open at New Year, so no window holds
-    more than a year of hours.
+    An auction stops at its expiry or its end date, whichever is earlier. It adds two events, however long it ran.
     """
     spans = auctions.withColumn("stop", F.least("expire_date", "end_date")).where(F.col("stop") > F.col("start_date"))
-    year = F.col("year")
-    years = spans.withColumn("year", F.explode(F.sequence(F.year("start_date"), F.year("stop"))))
-    opening = F.struct(F.when(F.year("start_date") == year, hour_of("start_date")).alias("hour_start"), F.lit(1).alias("step"))
-    stopping = F.when(F.year("stop") == year, F.struct(hour_of("stop").alias("hour_start"), F.lit(-1).alias("step")))
-    step = F.col("step")
+    events = F.array(
+        F.struct(hour_of("start_date").alias("hour_start"), F.lit(True).alias("opens")),
+        F.struct(hour_of("stop").alias("hour_start"), F.lit(False).alias("opens")),
+    )
     hours = (
-        years.select("year", F.inline(F.array(opening, stopping)))
-        .groupBy("year", "hour_start")
-        .agg(F.count_if(step > 0).alias("opened"), F.count_if(step < 0).alias("stopped"))
+        spans.select(F.inline(events))
+        .groupBy("hour_start")
+        .agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("stopped"))
     )
-    open_after = F.sum(F.col("opened") - F.col("stopped")).over(Window.partitionBy("year").orderBy("hour_start"))
-    return hours.withColumn("open_after", open_after).dropna(subset="hour_start").drop("year")
+    return scan_table(hours, ["hour_start"], open_after=running_sum(F.col("opened") - F.col("stopped")))

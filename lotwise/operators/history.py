@@ -6,19 +6,26 @@ NEVER_BID row if the customer has no bid at any date. Both ends of the range are
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import TICK, log_start, position
+from lotwise.operators.calls import ARGUMENTS
 from lotwise.operators.campaign import Campaign
 from lotwise.plans.joins import lookup, stack
 from lotwise.plans.ranges import range_join
+from lotwise.sources.schemas import COMMANDS
 from lotwise.sources.scratch import materialize
+from lotwise.sources.tables import literal_rows
 
 _BID_COLUMNS = ("bid_id", "auction_id", "product_id", "bid_amount", "bid_date")
 _ANSWER_COLUMNS = ("seq", "customer_id", "outcome", *_BID_COLUMNS)
+_REQUEST_SCHEMA = StructType([COMMANDS[name] for name in ("seq", "ts", *ARGUMENTS[codes.HISTORY])])
 
 
 def customers_without_bids(requests: DataFrame, bids: DataFrame) -> DataFrame:
@@ -27,18 +34,34 @@ def customers_without_bids(requests: DataFrame, bids: DataFrame) -> DataFrame:
 
 
 def bid_history(requests: DataFrame, bids: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Answer the requests from the stored tables. If ``active`` is true, only Active auctions count."""
-    bidders = bids.select("customer_id", F.lit(True).alias("has_bid")).distinct()
-    ranges = lookup(_ranges(requests), bidders, "customer_id", "left").drop("ts")
+    """Answer the requests from the stored tables.
+
+    A request with ``active`` true sees only bids on Active auctions; false or null sees every status. A bid
+    whose auction is missing is never listed, but still shows that the customer has bid.
+    """
     shown = lookup(bids, auctions, "auction_id").select(
         "customer_id", *_BID_COLUMNS, _audiences(rules.has_status(codes.ACTIVE))
     )
-    matches = range_join(ranges, shown, "customer_id", "bid_date", "seq", "bid_id", "left", ["active"])
+    bidders = bids.select("customer_id", F.lit(True).alias("has_bid")).distinct()
+    ranges = lookup(_ranges(requests), bidders, "customer_id", "left")
+    matches = range_join(ranges, shown, "customer_id", "bid_date", "left", also_on=["active"])
     return matches.withColumn("outcome", _answer(F.col("has_bid"))).select(*_ANSWER_COLUMNS)
 
 
+def customer_history(
+    bids: DataFrame, auctions: DataFrame, customer_id: int, start: datetime, end: datetime, active: bool = True
+) -> DataFrame:
+    """:func:`bid_history` for a single request. The customer is filtered for in the file scan."""
+    request = literal_rows(bids.sparkSession, [(0, end, customer_id, start, end, active)], _REQUEST_SCHEMA)
+    return bid_history(request, bids.where(F.col("customer_id") == customer_id), auctions).drop("seq")
+
+
 def bid_history_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
-    """Answer each request from the state at its own place in the campaign's log."""
+    """Answer each request from the state at its own place in the campaign's log.
+
+    The state is never rebuilt per request. Each bid carries the position at which it was ``placed`` and the one
+    at which its auction ``ended``, and a request compares its own position with those.
+    """
     placed = position(F.col("bid_date"), F.col("bid_id"))
     bids = stack(
         [
@@ -46,18 +69,7 @@ def bid_history_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
             campaign.new_bids().withColumns({"is_new": F.lit(True), "placed": placed}),
         ]
     )
-    ended_before = campaign.stored_auctions.where(~rules.has_status(codes.ACTIVE))
-    auctions = stack([ended_before, campaign.lifetimes]).select("auction_id", "product_id", "ended")
-    shown = lookup(bids, auctions, "auction_id").select(
-        "customer_id", *_BID_COLUMNS, "is_new", "placed", "ended", _audiences(F.col("ended").isNotNull())
-    )
-    # A new bid is dated when it was placed, so a request need not look at new bids dated after itself.
-    seen_until = F.when(F.col("is_new") & (F.col("ts") < F.col("range_end")), F.col("ts") + F.lit(TICK))
-    ranges = _ranges(requests).withColumn("is_new", F.explode(F.lit([False, True])))
-    ranges = ranges.withColumn("range_end", F.coalesce(seen_until, "range_end"))
-    matches = range_join(ranges, shown, "customer_id", "bid_date", "seq", "bid_id", also_on=["active", "is_new"])
-    visible = (F.col("placed") < position()) & (~F.col("active") | (position() < F.col("ended")))
-    listed = materialize(matches.where(visible).select("seq", "customer_id", *_BID_COLUMNS))
+    listed = materialize(_visible_bids(requests, bids, campaign))
 
     first_bids = bids.groupBy("customer_id").agg(F.min("placed").alias("first_placed"))
     unmatched = requests.join(listed.select("seq").distinct(), "seq", "left_anti")
@@ -66,6 +78,25 @@ def bid_history_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
     return answers.withColumn("outcome", _answer(F.col("has_bid"))).select(*_ANSWER_COLUMNS)
 
 
+def _visible_bids(requests: DataFrame, bids: DataFrame, campaign: Campaign) -> DataFrame:
+    ended_before_log = campaign.stored_auctions.where(~rules.has_status(codes.ACTIVE))
+    auctions = stack([ended_before_log, campaign.lifetimes]).select("auction_id", "product_id", "ended")
+    was_ever_active = F.col("ended").isNotNull()
+    shown = lookup(bids, auctions, "auction_id").select(
+        "customer_id", *_BID_COLUMNS, "is_new", "placed", "ended", _audiences(was_ever_active)
+    )
+    # A new bid is dated when it was placed, so a request need not look at new bids dated after itself.
+    seen_until = F.when(F.col("is_new") & (F.col("ts") < F.col("range_end")), F.col("ts") + F.lit(TICK))
+    ranges = (
+        _ranges(requests)
+        .withColumn("is_new", F.explode(F.lit([False, True])))
+        .withColumn("range_end", F.coalesce(seen_until, "range_end"))
+    )
+    matches = range_join(ranges, shown, "customer_id", "bid_date", also_on=["active", "is_new"])
+    is_visible = (F.col("placed") < position()) & (~F.col("active") | (position() < F.col("ended")))
+    return matches.where(is_visible).select("seq", "customer_id", *_BID_COLUMNS)
+
+
 def _ranges(requests: DataFrame) -> DataFrame:
     return requests.select(
         "seq",

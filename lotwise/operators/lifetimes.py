@@ -15,9 +15,8 @@ from lotwise.operators.calls import of_kind, requests
 from lotwise.operators.listings import LISTING_TERMS, sound_proposals
 from lotwise.plans import folds
 from lotwise.plans.joins import lookup, stack, top_per_group
-from lotwise.plans.ordered import OrderedGroups, running_min
+from lotwise.plans.ordered import OrderedGroups, running_min, scan_table
 from lotwise.plans.search import SortedTable
-from lotwise.sources.scratch import materialize
 
 # Up to this many close calls, a session setting, are searched inside each task.
 SEARCHED_CLOSES_SETTING = "spark.lotwise.searchedCloses"
@@ -25,7 +24,11 @@ DEFAULT_SEARCHED_CLOSES = 20_000
 
 
 class Closes:
-    """Finds the next close call after a position. A close reaches every product, so there is no join key."""
+    """Finds the next close call after a position. A close reaches every product, so there is no join key.
+
+    Closes are usually few, and then every task searches its own copy of them. If there are more than the limit,
+    they are sorted in among the rows instead.
+    """
 
     def __init__(self, commands: DataFrame) -> None:
         limit = int(commands.sparkSession.conf.get(SEARCHED_CLOSES_SETTING, str(DEFAULT_SEARCHED_CLOSES)))
@@ -37,9 +40,8 @@ class Closes:
         if self._searchable is not None:
             return rows.withColumn(name, F.coalesce(self._searchable.first_above(place), log_end()))
         closes = self._closes.select(position().alias("_place"), position().alias("_close"))
-        merged = materialize(stack([rows.withColumn("_place", place), closes]).withColumn("_all", F.lit(0)))
-        groups = OrderedGroups.measure(merged, "_all", ["_place", "auction_id"])
-        scanned = groups.scan(merged, backward=True, _next=running_min(F.col("_close")))
+        merged = stack([rows.withColumn("_place", place), closes])
+        scanned = scan_table(merged, ["_place", "auction_id"], backward=True, _next=running_min(F.col("_close")))
         asked = scanned.where(F.col("_close").isNull())
         return asked.select(*rows.columns, F.coalesce("_next", log_end()).alias(name))
 

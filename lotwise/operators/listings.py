@@ -1,4 +1,9 @@
-"""Putting products up for auction."""
+"""Putting products up for auction.
+
+A request is refused if its product is not eligible, then if the product is already in an Active auction, then
+if its dates do not fit the campaign. A price is never a reason to refuse: it is moved inside the product's
+bounds.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +15,7 @@ from lotwise.functions import rules
 from lotwise.functions.timestamps import at, position
 from lotwise.operators import catalog
 from lotwise.plans.joins import lookup, stack
-from lotwise.plans.ordered import OrderedGroups, running_sum
+from lotwise.plans.ordered import running_sum, scan_table
 from lotwise.settings import Settings
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
@@ -84,12 +89,10 @@ def clearance_listings(auctions: DataFrame, tables: Tables, settings: Settings)
     id, in product order, which keeps them clear of the positive ids that later calls bring.
     """
     eligible = catalog.eligible_products(tables.product, tables.inventory)
-    chosen = materialize(
-        catalog.unlisted_products(eligible, auctions).select(
-            "product_id", "stock", rules.floor_price().alias("initial_bid_price"), F.lit(0).alias("all")
-        )
+    chosen = catalog.unlisted_products(eligible, auctions).select(
+        "product_id", "stock", rules.floor_price().alias("initial_bid_price")
     )
-    numbered = OrderedGroups.measure(chosen, "all", ["product_id"]).scan(chosen, nth=running_sum(F.lit(1)))
+    numbered = scan_table(chosen, ["product_id"], nth=running_sum(F.lit(1)))
     lowest_id = auctions.agg(F.least(F.min("auction_id"), F.lit(0))).scalar()
     return numbered.select(
         "product_id",

@@ -11,11 +11,15 @@ from lotwise.functions.timestamps import month_number, month_start
 from lotwise.operators import sales
 from lotwise.operators.sales import HOME_COUNTRY
 from lotwise.plans.joins import lookup, rollup_level, top_per_group
+from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
 
 def order_coverage(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
-    """The whole order book by why the siting margin leaves an order out, or how often it counts it."""
+    """The whole order book by why the siting margin leaves an order out, or how often it counts it.
+
+    Each order gets the first reason that applies, so the rows add up to all orders.
+    """
     links = sales.city_links(tables, country, place=()).withColumnRenamed("business_entity_id", "person_id")
     accounts = lookup(tables.customer_account, links, "person_id", "left").withColumn("known", F.lit(True))
     still_sold = tables.product.where(F.col("sell_end_date").isNull()).select("product_id")
@@ -55,7 +59,11 @@ def _monthly_margins(tables: Tables, orders: DataFrame, country: str) -> DataFra
 
 
 def city_margin_trend(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
-    """Each city's margin for every month since its first sale, with the trailing year and the year before."""
+    """Each city's margin for every month since its first sale, with the trailing year and the year before.
+
+    Months without sales count as zero, up to the month of the latest order. ``year_ago`` is null during a
+    city's first year. The windows hold one row per month.
+    """
     orders = tables.order_header.withColumn("month", month_number(F.col("order_date")))
     over_time = Window.partitionBy("city").orderBy("month")
     last_month = month_number(sales.latest_order_date(tables.order_header))
@@ -108,7 +116,7 @@ def channel_revenue_rollup(tables: Tables) -> DataFrame:
     is_store = F.col("is_store")
     buyers = tables.customer_account.select(
         "customer_id",
-        F.coalesce("store_id", "person_id").alias("business_entity_id"),
+        sales.payer().alias("business_entity_id"),
         F.col("store_id").isNotNull().alias("is_store"),
     )
     per_buyer = (
@@ -139,18 +147,41 @@ def channel_revenue_rollup(tables: Tables) -> DataFrame:
 
 
 def city_name_conflicts(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
-    """City names that mislead the siting report: several spellings of one name, or one name in several states."""
-    spelt = sales.addresses_in(tables, country).dropna(subset="city").groupBy("city", "state_province_id").count()
-    # Each window holds one row per state, or per state and spelling, however many addresses the city has.
-    per_spelling = F.sum("count").over(Window.partitionBy("city"))
-    return (
-        spelt.withColumns({"uses": per_spelling, "folded_city": fold_name(F.col("city"))})
+    """City names that mislead the siting report: several spellings of one name, or one name in several states.
+
+    Spellings belong together if they differ only in case, outer spaces or Unicode form. ``usual_spelling`` is the
+    one with most addresses.
+    """
+    names = (
+        _city_spellings(tables, country)
         .groupBy("folded_city")
         .agg(
             F.count_distinct("city").alias("spellings"),
             F.count_distinct("state_province_id").alias("states"),
             F.sum("count").alias("addresses"),
-            F.min(F.struct(-F.col("uses"), "city"))["city"].alias("usual_spelling"),
+            _usual_spelling(),
         )
-        .where((F.trim("usual_spelling") != "") & ((F.col("spellings") > 1) | (F.col("states") > 1)))
     )
+    return names.where((F.col("spellings") > 1) | (F.col("states") > 1))
+
+
+def respelt_addresses(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
+    """The addresses whose city has a name that occurs in ``country``, with that name in its usual spelling."""
+    spellings = materialize(_city_spellings(tables, country))
+    usual = spellings.groupBy("folded_city").agg(_usual_spelling())
+    respelling = spellings.select("city", "folded_city").distinct().join(usual, "folded_city")
+    respelt = tables.address.join(respelling, "city").withColumn("city", F.col("usual_spelling"))
+    return respelt.select(*tables.address.columns)
+
+
+def _city_spellings(tables: Tables, country: str) -> DataFrame:
+    """The address ``count`` per spelling and state, with the spelling's ``uses`` in all states."""
+    named = sales.addresses_in(tables, country).where(F.trim("city") != "")
+    spelt = named.groupBy("city", "state_province_id").count()
+    # The window holds one row per state, however many addresses the city has.
+    uses = F.sum("count").over(Window.partitionBy("city"))
+    return spelt.withColumns({"uses": uses, "folded_city": fold_name(F.col("city"))})
+
+
+def _usual_spelling() -> Column:
+    return F.min(F.struct(-F.col("uses"), "city"))["city"].alias("usual_spelling")

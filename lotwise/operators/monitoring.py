@@ -36,21 +36,28 @@ def outcomes_by_day(outcomes: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("call_count") / of_kind)
 
 
-def outcome_differences(coded: DataFrame, documented: DataFrame) -> DataFrame:
-    """The calls whose outcome or final amount differs between two runs over the same log."""
+def outcome_differences(**runs: DataFrame) -> DataFrame:
+    """The calls whose outcome or final amount differs between two named runs over the same log.
 
-    def labelled(outcomes: DataFrame, run: str) -> DataFrame:
-        result = outcomes.select("seq", "kind", "outcome", "final_amount")
+    Each run gives the columns ``NAME_outcome`` and ``NAME_amount``, both null for a call that it did not judge.
+    """
+    one, other = runs
+
+    def labelled(run: str) -> DataFrame:
+        result = runs[run].select("seq", "kind", "outcome", "final_amount")
         return result.withColumnsRenamed({"outcome": f"{run}_outcome", "final_amount": f"{run}_amount"})
 
-    same_outcome = F.col("coded_outcome") == F.col("documented_outcome")
-    same_amount = F.col("coded_amount").eqNullSafe(F.col("documented_amount"))
-    both = labelled(coded, "coded").join(labelled(documented, "documented").drop("kind"), "seq")
-    return both.where(~(same_outcome & same_amount))
+    same_outcome = F.col(f"{one}_outcome").eqNullSafe(F.col(f"{other}_outcome"))
+    same_amount = F.col(f"{one}_amount").eqNullSafe(F.col(f"{other}_amount"))
+    return labelled(one).join(labelled(other), ["seq", "kind"], "full").where(~(same_outcome & same_amount))
 
 
 def lost_first_bids(campaign: Campaign) -> DataFrame:
-    """The auctions that ended the log without a bid although valid stated offers were ignored."""
+    """The auctions that ended the log without a bid although valid stated offers were ignored.
+
+    An offer is lost if it met the opening price and the cap but came before any automatic bid. These are the
+    sales that ``accept_explicit_first_bid`` would have made.
+    """
     never_bid_on = campaign.lifetimes.where(F.col("high_bid").isNull())
     terms = never_bid_on.select("auction_id", "product_id", "final_status", "cap_price")
     offers = (
@@ -96,11 +103,28 @@ def auction_versions(campaign: Campaign) -> DataFrame:
     )
 
 
+def blocked_relistings(campaign: Campaign) -> DataFrame:
+    """The auctions that turned listing requests away after they had expired, only because no close had run yet.
+
+    ``freed_at`` is when the auction was finally closed or cancelled, and null if it still is not. Many rows here
+    mean that closes should run more often.
+    """
+    refused = campaign.outcomes.where(F.col("outcome") == codes.ALREADY_LISTED)
+    freed_at = F.when(F.col("final_status") != codes.ACTIVE, F.col("ended.ts")).alias("freed_at")
+    auctions = campaign.lifetimes.select("auction_id", "product_id", "expire_date", freed_at)
+    return (
+        lookup(refused.select(F.col("met_auction_id").alias("auction_id"), "ts"), auctions, "auction_id")
+        .where(F.col("ts") > F.col("expire_date"))
+        .groupBy(*auctions.columns)
+        .agg(F.count("*").alias("blocked_requests"), F.min("ts").alias("first_blocked_at"))
+    )
+
+
 def bid_ledger(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """Each bid with its product and whether it won its auction."""
-    is_winner = rules.has_status(codes.CLOSED) & F.col("winner_bid").eqNullSafe(F.col("bid_id"))
+    is_winner = rules.is_winning_bid().alias("is_winner")
     return lookup(bids, auctions, "auction_id").select(
-        "bid_id", "auction_id", "product_id", "customer_id", "bid_amount", "bid_date", is_winner.alias("is_winner")
+        "bid_id", "auction_id", "product_id", "customer_id", "bid_amount", "bid_date", is_winner
     )
 
 
@@ -111,7 +135,11 @@ def with_bid_totals(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 
 
 def unmet_demand(commands: DataFrame, auctions: DataFrame, tables: Tables) -> DataFrame:
-    """The products that customers tried to bid on but nobody tried to list, and whether they could be."""
+    """The products that customers tried to bid on but nobody tried to list, and whether they could be.
+
+    Only known customers and products count. Any add call, even a refused one, takes a product off this list,
+    and so does a stored Active auction.
+    """
     offered = stack([catalog.products_in_auction(auctions), calls.of_kind(commands, codes.ADD).select("product_id")])
     neglected = (
         tables.product.join(offered.distinct(), "product_id", "left_anti")

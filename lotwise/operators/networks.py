@@ -16,16 +16,23 @@ from lotwise.sources.scratch import materialize
 
 
 def linked_accounts(customer_account: DataFrame, entity_address: DataFrame) -> DataFrame:
-    """Group the accounts that any chain of shared persons, stores and addresses ties together."""
+    """Group the accounts that any chain of shared persons, stores and addresses ties together.
+
+    Every account gets a ``group_id``, the lowest customer id in its group, and a ``group_size``. The graph's nodes
+    are the persons and stores, so a chain can pass through one that has no account.
+    """
     entity = F.col("business_entity_id")
     # Tying each resident to one of them connects an address as well as tying all pairs would.
-    shared = entity_address.groupBy("address_id").agg(F.min(entity).alias("b"), F.max(entity).alias("last"))
-    neighbours = lookup(entity_address, shared.where(F.col("b") < F.col("last")), "address_id")
-    owners = customer_account.select(F.col("person_id").alias("a"), F.col("store_id").alias("b"))
-    labels = connected_components(stack([neighbours.select(entity.alias("a"), "b"), owners]))
-
+    residents = entity_address.groupBy("address_id").agg(F.min(entity).alias("first"), F.max(entity).alias("last"))
+    sharing = lookup(entity_address, residents.where(F.col("first") < F.col("last")), "address_id")
+    edges = [
+        sharing.select(entity.alias("a"), F.col("first").alias("b")),
+        customer_account.select(F.col("person_id").alias("a"), F.col("store_id").alias("b")),
+    ]
     accounts = customer_account.select("customer_id", F.coalesce("person_id", "store_id").alias("node"))
-    labelled = lookup(accounts, labels, "node", "left").select("customer_id", F.coalesce("label", "node").alias("label"))
+    labelled = lookup(accounts, connected_components(stack(edges)), "node", "left").select(
+        "customer_id", F.coalesce("label", "node").alias("label")
+    )
     return name_groups(labelled, "customer_id", "group_id", "group_size").withColumns(
         {"group_id": F.coalesce("group_id", "customer_id"), "group_size": F.coalesce("group_size", F.lit(1))}
     )
@@ -65,7 +72,11 @@ def bidder_rings(bids: DataFrame, min_duels: int = 3, one_auction_in: int = 5) -
 
 
 def bidder_strength(bids: DataFrame, auctions: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
-    """Rate the bidders of Closed auctions by PageRank, with a link from each loser to the top bidder."""
+    """Rate the bidders of Closed auctions by PageRank, with a link from each loser to the top bidder.
+
+    Beating a strong bidder therefore counts more than winning unopposed. A customer loses an auction once, however
+    often they bid in it. ``losses`` counts their own losses and ``beaten`` those of others to them.
+    """
     closed = auctions.where(rules.has_status(codes.CLOSED))
     leaders = winning_bids(bids).join(closed, "auction_id", "left_semi").select("auction_id", "leader_id")
     results = materialize(
@@ -73,11 +84,15 @@ def bidder_strength(bids: DataFrame, auctions: DataFrame, steps: int = 10, dampi
         .groupBy(F.col("customer_id").alias("node"), F.col("leader_id").alias("target"))
         .agg(F.count_if(F.col("customer_id") != F.col("leader_id")).alias("times"))
     )
-    sides = [results.select("node", F.col("times").alias("losses")), results.drop("node").toDF("node", "beaten")]
+    times = F.col("times")
+    sides = [
+        results.select("node", times.alias("losses")),
+        results.select(F.col("target").alias("node"), times.alias("beaten")),
+    ]
     tallies = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("losses", "beaten"))
     nodes = materialize(stack(sides).groupBy("node").agg(*tallies))
-    losses = lookup(results.where(F.col("times") > 0), nodes, "node")
-    links = materialize(losses.select("node", "target", (F.col("times") / F.col("losses")).alias("share")))
+    defeats = lookup(results.where(times > 0), nodes, "node")
+    links = materialize(defeats.select("node", "target", (times / F.col("losses")).alias("share")))
     return page_rank(nodes, links, steps, damping).select(
         F.col("node").alias("customer_id"), F.col("score").alias("strength"), "losses", "beaten"
     )

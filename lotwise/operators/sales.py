@@ -43,13 +43,16 @@ def orders_in(order_header: DataFrame, statuses: Sequence[int] = DEMAND_STATUSES
     return order_header.where(F.col("status").isin(*statuses))
 
 
-def recent_orders(
-    order_header: DataFrame, years: int = 1, statuses: Sequence[int] = DEMAND_STATUSES
-) -> DataFrame:
+def recent_orders(order_header: DataFrame, years: int = 1, statuses: Sequence[int] = DEMAND_STATUSES) -> DataFrame:
     """The orders with one of these statuses in the last ``years`` of the order book."""
     return orders_in(order_header, statuses).where(is_recent(order_header, years))
 
 
+def payer() -> Column:
+    """The business entity that pays for an account: its store if it has one, and otherwise its person."""
+    return F.coalesce("store_id", "person_id")
+
+
 def with_buyer(rows: DataFrame, customer_account: DataFrame, role: str) -> DataFrame:
     """Keep the rows whose customer has a ``person_id`` or ``store_id``, added as ``business_entity_id``."""
     buyers = customer_account.select("customer_id", F.col(role).alias("business_entity_id"))

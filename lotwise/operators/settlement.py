@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.functions import rules
-from lotwise.functions.timestamps import at, position
-from lotwise.plans.joins import lookup
+from lotwise.functions.timestamps import at
+from lotwise.plans.joins import lookup, stack, top_per_group
 
 
 def bid_rank() -> Column:
@@ -35,6 +35,16 @@ def leading_bid(rank: str) -> list[Column]:
     return [F.col(rank)[field].alias(name) for field, name in names.items()]
 
 
+def leaders_as_bids(standings: DataFrame) -> DataFrame:
+    """The reverse of :func:`winning_bids`: each auction's leading bid, if it has one, as an undated bid."""
+    return standings.dropna(subset="high_bid").select(
+        F.col("high_bid_id").alias("bid_id"),
+        F.col("leader_id").alias("customer_id"),
+        "auction_id",
+        F.col("high_bid").alias("bid_amount"),
+    )
+
+
 def closed_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
     """The Closed auctions with ``winning_price`` and ``winner_id``.
 
@@ -57,14 +67,14 @@ def sold_auctions(auctions: DataFrame, bids: DataFrame) -> DataFrame:
 def judge_cancels(requests: DataFrame, auctions: DataFrame) -> DataFrame:
     """One row per auction that a request cancels, or one NOT_IN_AUCTION row for a request that finds none.
 
-    A product's first request cancels all its Active auctions, expired or not, so no later one succeeds.
+    A product's first request cancels all its Active auctions, expired or not, so no later one succeeds. Accepted
+    and refused rows are built apart, so that neither many requests nor many auctions of a product meet in a task.
     """
-    first = requests.groupBy("product_id").agg(F.min(position())["seq"].alias("seq"))
-    active = auctions.where(rules.has_status(codes.ACTIVE))
-    won = lookup(active.select("product_id", "auction_id"), first, "product_id")
-    accepted = lookup(won.drop("product_id"), requests, "seq").withColumn("outcome", F.lit(codes.ACCEPTED))
-    refused = requests.join(won.select("seq").distinct(), "seq", "left_anti")
-    outcomes = accepted.unionByName(refused.withColumn("outcome", F.lit(codes.NOT_IN_AUCTION)), True)
+    first = top_per_group(requests, ["product_id"], ["ts", "seq"], 1).drop("rank")
+    active = auctions.where(rules.has_status(codes.ACTIVE)).select("product_id", "auction_id")
+    accepted = lookup(active, first, "product_id").withColumn("outcome", F.lit(codes.ACCEPTED))
+    refused = requests.join(accepted.select("seq").distinct(), "seq", "left_anti")
+    outcomes = stack([accepted, refused.withColumn("outcome", F.lit(codes.NOT_IN_AUCTION))])
     return outcomes.select("seq", "ts", "product_id", "outcome", "auction_id")
 
 
@@ -79,7 +89,10 @@ def cancel_auctions(auctions: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def close_expired(auctions: DataFrame, bids: DataFrame, as_of: datetime) -> DataFrame:
-    """``auctions`` with every Active one that expired before ``as_of`` Closed and given its winner."""
+    """``auctions`` with every Active one that expired before ``as_of`` Closed and given its winner.
+
+    The end date is ``as_of``, not the expiry. An auction without bids closes without a winner.
+    """
     due = rules.has_status(codes.ACTIVE) & (F.col("expire_date") < at(as_of))
     due_bids = lookup(bids, auctions.where(due).select("auction_id"), "auction_id", "left_semi")
     closing = {"status": F.lit(codes.CLOSED), "end_date": at(as_of), "winner_bid": F.col("high_bid_id")}

@@ -1,4 +1,9 @@
-"""Where to open stores: cities with high margin from individuals and no large reseller to upset."""
+"""Where to open stores: cities with high margin from individuals and no large reseller to upset.
+
+A city's margin is that of the last year's sales to individuals who have an address there. The (store, city)
+pairs with most reseller revenue of all time protect their cities from an own store. Ties go to the lower store
+id and the smaller city name, so every result is repeatable.
+"""
 
 from __future__ import annotations
 
@@ -36,11 +41,12 @@ def exclude_cities(rows: DataFrame, excluded: DataFrame, by: Sequence[str] = ())
     out every city.
     """
     city, other = F.col("city"), F.col("_city")
-    could_match = (city == other) | city.isNull() | other.isNull()
     if not by:
         return rows.where(~city.isin(excluded.select("city")))
     renamed = excluded.select(*(F.col(name).alias(f"_{name}") for name in (*by, "city")))
-    return rows.join(renamed, [*(F.col(name) == F.col(f"_{name}") for name in by), could_match], "left_anti")
+    same_group = [F.col(name) == F.col(f"_{name}") for name in by]
+    could_match = (city == other) | city.isNull() | other.isNull()
+    return rows.join(renamed, [*same_group, could_match], "left_anti")
 
 
 def _best_cities(margins: DataFrame, revenue: DataFrame, k: int, n_stores: int, by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +65,11 @@ def protected_stores(tables: Tables, links: DataFrame, n_stores: int = PROTECTED
 def recommend_cities(
     tables: Tables, k: int = RECOMMENDED_CITIES, n_stores: int = PROTECTED_STORES, country: str = HOME_COUNTRY
 ) -> DataFrame:
-    """The ``k`` cities with most recent margin from individuals, outside those of the top reseller stores."""
+    """The ``k`` cities with most recent margin from individuals, outside those of the top reseller stores.
+
+    One store with addresses in several cities can take several of the ``n_stores`` places, and several stores
+    can share a city, so fewer cities than that may be ruled out.
+    """
     links = sales.city_links(tables, country)
     revenue = sales.store_revenue(tables.order_header, tables.customer_account, links)
     return _best_cities(sales.city_margin(tables, links), revenue, k, n_stores).drop("rank")
@@ -78,7 +88,10 @@ def recommend_cities_by_country(
 def recommend_places_on_net_margin(
     tables: Tables, k: int = RECOMMENDED_CITIES, n_stores: int = PROTECTED_STORES, country: str = HOME_COUNTRY
 ) -> DataFrame:
-    """Recommend on true margin: with quantity and discount, per state and city, each sale once per place."""
+    """Recommend on true margin: with quantity and discount, per state and city, each sale once per place.
+
+    This corrects the three shortcuts of :func:`recommend_cities`, to show whether they sway its answer.
+    """
     place = ["state_province_id", "city"]
     links = sales.city_links(tables, country, place).dropna(subset="city").withColumn("links", F.lit(1))
     revenue = sales.store_revenue(tables.order_header, tables.customer_account, links)
@@ -106,7 +119,11 @@ def siting_sensitivity(
     k: int = RECOMMENDED_CITIES,
     country: str = HOME_COUNTRY,
 ) -> DataFrame:
-    """:func:`recommend_cities` for every number of protected stores and window length, in one pass."""
+    """:func:`recommend_cities` for every number of protected stores and window length, in one pass.
+
+    Each order is labelled with the shortest window that holds it, and only city totals are repeated per
+    setting.
+    """
     links = sales.city_links(tables, country)
     shortest = F.coalesce(*(F.when(sales.is_recent(tables.order_header, n), n) for n in sorted(year_counts)))
     orders = sales.recent_orders(tables.order_header, max(year_counts)).withColumn("shortest", shortest)
@@ -198,16 +215,19 @@ def city_margin_ranking(tables: Tables, n_stores: int = PROTECTED_STORES, countr
 def greedy_store_sites(
     tables: Tables, picks: int = 5, n_stores: int = PROTECTED_STORES, country: str = HOME_COUNTRY
 ) -> DataFrame:
-    """A roll-out plan: each next city adds most margin from people whom the earlier ones do not reach."""
+    """A roll-out plan: each next city adds most margin from people whom the earlier ones do not reach.
+
+    A city reaches everyone with an address in it. Who is reached from where is written once; each pick is then
+    one aggregation over that table, of which only the winning row is fetched.
+    """
     links = sales.city_links(tables, country)
     people = sales.person_margins(sales.recent_lines(tables))
     candidates = links.dropna(subset="city").join(protected_stores(tables, links, n_stores), "city", "left_anti")
-    reach = materialize(
-        lookup(candidates, people, "business_entity_id").select("business_entity_id", "city", "margin")
-    )
-    plan = []
-    for pick in range(1, picks + 1):
-        reached = reach.where(F.col("city").isin([city for _, city, *_ in plan]))
+    reach = materialize(lookup(candidates, people, "business_entity_id").select("business_entity_id", "city", "margin"))
+
+    chosen = []
+    for _ in range(picks):
+        reached = reach.where(F.col("city").isin([site.city for site in chosen]))
         best = (
             lookup(reach, reached.select("business_entity_id"), "business_entity_id", "left_anti")
             .groupBy("city")
@@ -217,5 +237,6 @@ def greedy_store_sites(
         )
         if best is None:
             break
-        plan.append((pick, *best))
+        chosen.append(best)
+    plan = [(pick, *site) for pick, site in enumerate(chosen, start=1)]
     return literal_rows(tables.spark, plan, "pick int, city string, new_people bigint, added_margin decimal(38,4)")

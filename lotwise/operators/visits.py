@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import codes
-from lotwise.functions.timestamps import to_instant
-from lotwise.plans.joins import lookup
+from lotwise.functions.timestamps import at
+from lotwise.plans.joins import lookup, stack
+from lotwise.plans.ordered import OrderedGroups, running_max
 from lotwise.plans.ranges import range_totals
 
 # A longer pause than this starts a new visit.
@@ -18,53 +19,65 @@ SESSION_GAP = timedelta(minutes=30)
 RESPONSE_TIME = timedelta(hours=6)
 
 
-def activity(calls: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Bid and history calls counted per customer, product and time slot.
+def session_activity(calls: DataFrame, earlier: DataFrame | None = None, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Bid and history calls counted per customer, visit and product. Redeliveries count once.
 
-    A slot is as long as the gap, so a customer's calls in one slot always belong to one visit.
+    ``earlier`` holds rows of an earlier result whose visits these calls may continue. Products stay apart so
+    that such a visit can still count its distinct ones. Spark's session windows would do the grouping too, but
+    with all calls of a customer in one task.
     """
     is_bid = F.col("kind") == codes.BID
-    slot = F.floor(F.unix_seconds(to_instant(F.col("ts"))) / int(gap.total_seconds())).alias("slot")
-    return calls.groupBy("customer_id", slot, F.when(is_bid, F.col("product_id")).alias("product_id")).agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_if(is_bid).alias("bid_requests"),
-        F.count_if(~is_bid).alias("history_requests"),
+    activity = calls.distinct().withColumns(
+        {
+            "product_id": F.when(is_bid, F.col("product_id")),
+            "last_ts": F.col("ts"),
+            "bid_requests": is_bid.cast("long"),
+            "history_requests": (~is_bid).cast("long"),
+        }
     )
+    if earlier is not None:
+        # The product stands in for the call number, so that one huge visit can still be cut into slices.
+        resumed = earlier.withColumnRenamed("session_start", "ts").withColumn("seq", F.col("product_id"))
+        calls, activity = stack([calls, resumed]), stack([activity, resumed])
 
+    groups = OrderedGroups.measure(calls, "customer_id", ["ts", "seq"])
+    ordered = groups.scan(activity, previous=running_max(F.col("last_ts"), inclusive=False))
+    opens_visit = F.col("previous").isNull() | (F.col("ts") > F.col("previous") + F.lit(gap))
+    assigned = groups.scan(ordered, session_start=running_max(F.when(opens_visit, F.col("ts"))))
+    return assigned.groupBy("customer_id", "session_start", "product_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.sum("bid_requests").alias("bid_requests"),
+        F.sum("history_requests").alias("history_requests"),
+    )
 
-def assign_sessions(counted: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Add ``session_start`` and ``session_end`` to rows of :func:`activity`.
 
-    The windows hold one row per slot, so their size depends on the calendar and not on a customer's traffic.
-    """
-    slots = counted.groupBy("customer_id", "slot").agg(F.min("first_ts").alias("first"), F.max("last_ts").alias("last"))
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(gap)
-    sessions = (
-        slots.withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .withColumn("session_start", F.max("opens").over(in_order))
-        .withColumn("session_end", F.max("last").over(Window.partitionBy("customer_id", "session_start")))
-    )
-    return lookup(counted, sessions.drop("first", "last", "opens"), ["customer_id", "slot"])
+def sessions_active_since(activity: DataFrame, moment: datetime) -> DataFrame:
+    """All rows of :func:`session_activity` that belong to a visit with a call at or after ``moment``."""
+    recent = activity.where(F.col("last_ts") >= at(moment))
+    oldest = recent.groupBy("customer_id").agg(F.min("session_start").alias("oldest_start"))
+    return lookup(activity, oldest, "customer_id", "left_semi", [F.col("session_start") >= F.col("oldest_start")])
 
 
-def summarize_sessions(assigned: DataFrame) -> DataFrame:
-    """One row per visit, with its calls by kind and the number of products bid on."""
-    return assigned.groupBy("customer_id", "session_start", "session_end").agg(
+def summarize_sessions(activity: DataFrame) -> DataFrame:
+    """One row per visit in :func:`session_activity`, with its calls by kind and the number of products bid on."""
+    return activity.groupBy("customer_id", "session_start").agg(
+        F.max("last_ts").alias("session_end"),
         F.sum("bid_requests").alias("bid_requests"),
         F.sum("history_requests").alias("history_requests"),
-        F.count_distinct("product_id").alias("product_count"),
+        F.count("product_id").alias("product_count"),
     )
 
 
 def listing_response(adds: DataFrame, bids: DataFrame, within: timedelta = RESPONSE_TIME) -> DataFrame:
-    """Per add call: how many bid calls its product drew ``within`` that time, and when the first came."""
+    """Per add call: how many bid calls its product drew ``within`` that time, and when the first came.
+
+    Calls count whether they were accepted or not, and redeliveries count once. A bid can answer several adds.
+    """
     ranges = adds.select(
         "seq", "product_id", F.col("ts").alias("range_start"), (F.col("ts") + F.lit(within)).alias("range_end")
     )
-    moments = bids.groupBy("product_id", "ts").agg(F.count("*").alias("bid_requests"))
-    return range_totals(ranges, moments, "product_id", "ts", "seq", ["bid_requests"]).select(
+    answers = bids.select("seq", "product_id", "ts").distinct().withColumn("bid_requests", F.lit(1))
+    return range_totals(ranges.distinct(), answers, "product_id", "ts", ["bid_requests"]).select(
         "seq",
         "product_id",
         F.col("range_start").alias("listed_at"),

@@ -1 +1,10 @@
-"""Reusable query shapes that stay balanced when one key holds much of the data."""
+"""Reusable query shapes that stay balanced when one key holds much of the data.
+
+* ``joins``: equi-joins whose hot keys can be split, top-n per group and unions by name.
+* ``ordered``: running aggregates per key, with hot keys cut into slices.
+* ``ranges``: joins and totals over time ranges.
+* ``graphs``: connected components and PageRank.
+* ``search``: looking a value up in a small sorted table of checked size.
+* ``folds``: the three small Arrow passes in which a row depends on the decision before it.
+* ``concurrency``: running independent Spark actions side by side.
+"""

@@ -33,40 +33,53 @@ def climb(
     for batch in batches:
         runs = zip(*(_integers(batch[name]) for name in by))
         terms = zip(*(_units(batch[name]) for name in ("high_bid", "initial_bid_price", "cap_price")))
-        calls = zip(_integers(batch["seq"]), _units(batch["amount"]))
+        calls = zip(_integers(batch["seq"]), _units(batch["amount"]), _integers(batch["_times"]))
         met, keep = [], []
-        for row_run, row_terms, call, times in zip(runs, terms, calls, _integers(batch["_times"])):
+        for row_run, row_terms, call in zip(runs, terms, calls):
             if row_run != run:
-                run, (high, opening, cap) = row_run, row_terms
+                run = row_run
+                high, opening, cap = row_terms
+            is_new = call != previous
             met.append(high)
-            keep.append(call != previous)
-            previous, stated = call, call[1]
-            if not (times and keep[-1]):
-                continue
-            if stated is None:
-                if high is None and (cap is None or opening <= cap):
-                    high, times = opening, times - 1
-                if high is not None and step > 0:
-                    high += step * (times if cap is None else max(0, min(times, (cap - high) // step)))
-            elif cap is None or stated <= cap:
-                if high is None:
-                    high = stated if stated_bid_opens and stated >= opening else None
-                elif stated >= high + step:
-                    high = max(high, stated)
+            keep.append(is_new)
+            previous = call
+            _, amount, times = call
+            if is_new and times and amount is None:
+                high = _after_automatic_bids(high, times, opening, cap, step)
+            elif is_new and times and (high is not None or stated_bid_opens):
+                high = _after_offer(high, amount, opening, cap, step)
         climbed = batch.set_column(batch.schema.get_field_index("high_bid"), "high_bid", _money(met))
         yield climbed.select(columns).filter(pa.array(keep, pa.bool_()))
 
 
+def _after_automatic_bids(high: int | None, times: int, opening: int, cap: int | None, step: int) -> int | None:
+    """The high bid after some automatic bids in a row: the first may open the auction, the others add a step."""
+    if high is None:
+        if cap is not None and opening > cap:
+            return None
+        high, times = opening, times - 1
+    if step <= 0:
+        return high
+    raises = times if cap is None else min(times, max(0, (cap - high) // step))
+    return high + raises * step
+
+
+def _after_offer(high: int | None, amount: int, opening: int, cap: int | None, step: int) -> int | None:
+    """The high bid after an offer of a stated amount."""
+    least = opening if high is None else high + max(step, 0)
+    return amount if amount >= least and (cap is None or amount <= cap) else high
+
+
 def keep_disjoint(batches: Batches) -> Batches:
-    """Keep each listing that comes after the end of the last one kept for its product."""
+    """Keep each listing that comes after the end of the last one kept for its product. Memory use is constant."""
     current = free_after = None
     for batch in batches:
+        listings = zip(_integers(batch["product_id"]), _positions(batch["listed"]), _positions(batch["ended"]))
         keep = []
-        for product, listed, ended in zip(
-            _integers(batch["product_id"]), _positions(batch["listed"]), _positions(batch["ended"])
-        ):
-            keep.append(product != current or listed > free_after)
-            if keep[-1]:
+        for product, listed, ended in listings:
+            is_free = product != current or listed > free_after
+            keep.append(is_free)
+            if is_free:
                 current, free_after = product, ended
         yield batch.filter(pa.array(keep, pa.bool_()))
 
@@ -86,9 +99,8 @@ def merge_edges(batches: Batches) -> Batches:
             low, high = sorted((root(a), root(b)))
             parent[high] = low
     nodes = list(parent)
-    yield pa.record_batch(
-        {"node": pa.array(nodes, pa.int64()), "label": pa.array(map(root, nodes), pa.int64(), size=len(nodes))}
-    )
+    labels = [root(node) for node in nodes]
+    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "label": pa.array(labels, pa.int64())})
 
 
 def _integers(values: pa.Array) -> list[int | None]:

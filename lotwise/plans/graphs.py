@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lotwise.plans import folds
-from lotwise.plans.joins import lookup, stack
+from lotwise.plans.joins import lookup
 from lotwise.plans.ordered import task_rows
 from lotwise.sources.scratch import materialize
 
@@ -17,35 +17,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis",
     2020). Every node merges into the neighbour with the smallest hash, which removes a constant share of
     the nodes however long the chains are. Only minima are aggregated, so a hub costs no more than its edges.
-    When the remaining edges fit one task, that task finishes them.
+    Each pass is written to the shared folder, so a lost executor costs at most that pass.
     """
-    edges = _simple(edges)
+    edges = _distinct_edges(edges)
     merges = []
     while edges.count() > task_rows(edges.sparkSession):
         merged = materialize(_merge_targets(edges, salt=len(merges)))
-        for end in ("a", "b"):
-            edges = lookup(edges, merged.toDF(end, "label"), end).withColumn(end, F.col("label")).drop("label")
-        edges = _simple(edges)
+        edges = _distinct_edges(_relabel(_relabel(edges, "a", merged), "b", merged))
         merges.append(merged)
 
+    # The loop has just counted the remaining edges and found them few enough for one task.
     labels = edges.coalesce(1).mapInArrow(folds.merge_edges, "node bigint, label bigint")
     for merged in reversed(merges):
-        later = lookup(merged, labels.toDF("label", "final"), "label", "left")
-        labels = later.select("node", F.coalesce("final", "label").alias("label"))
+        labels = _relabel(merged, "label", labels)
     return materialize(labels)
 
 
-def _simple(edges: DataFrame) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, without its direction, and without loops and edges that lack an end."""
     proper = edges.where(F.col("a") != F.col("b"))
     return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("target"))
+    """Label each node with whichever of itself and its neighbours has the smallest hash."""
+
+    def hashed(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node"))
+
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(hashed("a"), hashed("b")).alias("target"))
     return ends.groupBy("node").agg(F.min("target")["node"].alias("label"))
 
 
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels. A node without one stays."""
+    mapping = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    return lookup(rows, mapping, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def name_groups(members: DataFrame, member: str, group_id: str, size: str) -> DataFrame:
     """Replace ``label`` by the lowest ``member`` that shares it, and add the number of members."""
     groups = members.groupBy("label").agg(F.min(member).alias(group_id), F.count("*").alias(size))
@@ -59,18 +68,22 @@ def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
     links spreads its score over all nodes. So a score is what the node received over links plus a base amount
     that is the same for all: whatever makes the total 1. Only what was received is stored between steps.
     """
-    count = max(nodes.count(), 1)
-    base, inflow = 1 / count, None
-
-    def with_score(rows: DataFrame) -> DataFrame:
-        if inflow is None:
-            return rows.withColumn("score", F.lit(base))
-        score = base + F.coalesce("received", F.lit(0.0))
-        return lookup(rows, inflow, "node", "left").withColumn("score", score).drop("received")
-
+    node_count = max(nodes.count(), 1)
+    base, inflow = 1 / node_count, None
     for _ in range(steps):
-        received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
-        passed, seen = with_score(links).groupBy(F.col("target").alias("node")).agg(received), Observation()
-        inflow = materialize(passed.observe(seen, F.sum("received").alias("total")))
-        base = (1 - (seen.get["total"] or 0.0)) / count
-    return with_score(nodes)
+        passed = (
+            _with_score(links, inflow, base)
+            .groupBy(F.col("target").alias("node"))
+            .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("received"))
+        )
+        written = Observation()
+        inflow = materialize(passed.observe(written, F.sum("received").alias("total")))
+        base = (1 - (written.get["total"] or 0.0)) / node_count
+    return _with_score(nodes, inflow, base)
+
+
+def _with_score(rows: DataFrame, inflow: DataFrame | None, base: float) -> DataFrame:
+    if inflow is None:
+        return rows.withColumn("score", F.lit(base))
+    score = base + F.coalesce("received", F.lit(0.0))
+    return lookup(rows, inflow, "node", "left").withColumn("score", score).drop("received")

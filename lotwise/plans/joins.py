@@ -9,21 +9,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join on integer keys whose hot keys adaptive execution can always split.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: Sequence[Column] = ()
+) -> DataFrame:
+    """An equi-join on integer keys whose hot keys adaptive execution is free to split.
 
     Spark splits a skewed join partition only if both inputs come straight from a shuffle and no later
     step reuses the join's partitioning. Joining to a per-key aggregate, or grouping by the key afterwards,
     silently turns that off. Comparing the keys' bitwise complements matches the same rows but gives the
     join a partitioning of its own.
+
+    Put the side that may be skewed in ``rows``: outer, semi and anti joins can split only that side.
+    ``where`` holds further join conditions.
     """
     renamed = {key: f"_match_{key}" for key in ([on] if isinstance(on, str) else on)}
     equal = [F.bitwise_not(key) == F.bitwise_not(other) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), [*equal, *where], how).drop(*renamed.values())
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, numbered in ``rank``. Each task keeps ``n`` before the shuffle."""
+    """The first ``n`` rows of each group, numbered from 1 in ``rank``; of the whole table if ``by`` is empty.
+
+    Each task keeps only its best ``n`` per group before the shuffle, so a large group never meets in one task.
+    """
     if by:
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
         return ranked.where(F.col("rank") <= n)
@@ -38,4 +46,5 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def rollup_level(finest: str, subtotal: str) -> Column:
     """The ``level`` label of a rollup over two columns, which tells a subtotal from a null key."""
-    return F.when(F.grouping_id() == 0, finest).when(F.grouping_id() == 1, subtotal).otherwise("total").alias("level")
+    level = F.when(F.grouping_id() == 0, finest).when(F.grouping_id() == 1, subtotal).otherwise("total")
+    return level.alias("level")

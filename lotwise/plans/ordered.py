@@ -1,9 +1,11 @@
 """Running aggregates per key that do not send a hot key to one task.
 
 A window puts all rows of a key in one task. :meth:`OrderedGroups.measure` samples the input and cuts every
-key that exceeds a task's fair share into slices of consecutive rows. A scan then runs its window per
+key that is well above a task's fair share into slices of consecutive rows. A scan then runs its window per
 slice and adds what the key's earlier slices carry in. Cuts follow the data rather than the calendar, so
 a burst within one second is split too. Without a hot key, a scan is a plain window.
+
+The sample only places the cuts. Every row is scanned, and the result is the same wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -20,13 +22,17 @@ from pyspark.sql import functions as F
 
 from lotwise.plans.joins import stack
 from lotwise.plans.search import SortedTable
+from lotwise.sources.scratch import materialize
 
 TASK_ROWS_SETTING = "spark.lotwise.taskRows"
 DEFAULT_TASK_ROWS = 100_000
 SLICE = "_slice"
 
+# Slicing reads a key's rows twice, so it pays only for a key that is more than two tasks' worth.
+_HOT_SHARES = 2
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
+# Bounds the number of cuts, and so what is sent to every task, whatever the number of shuffle partitions.
 _MAX_TASKS = 8_192
 
 
@@ -35,9 +41,17 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of the non-null values so far. ``inclusive`` counts the row itself and its ties."""
+    """An aggregate of the non-null values so far.
+
+    ``combine`` merges the aggregates of two stretches of rows. ``inclusive`` counts the row itself and its ties.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -80,10 +94,10 @@ class OrderedGroups:
         The sample and the cuts are sized by the number of shuffle partitions, not by the data.
         """
         spark = rows.sparkSession
-        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+        tasks = min(shuffle_partitions(spark), _MAX_TASKS)
         row_count = rows.count()
         fair_share = max(task_rows(spark), row_count / tasks)
-        if row_count <= fair_share:
+        if row_count <= _HOT_SHARES * fair_share:
             return cls(key, tuple(order), row_count)
 
         fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / fair_share)
@@ -94,7 +108,8 @@ class OrderedGroups:
         numbered = sample.withColumns(
             {"_nth": F.row_number().over(per_key.orderBy(*order)), "_of": F.count("*").over(per_key)}
         )
-        chosen = numbered.where((F.col("_of") > samples_per_task) & (F.col("_nth") % samples_per_slice == 0))
+        is_hot = F.col("_of") > _HOT_SHARES * samples_per_task
+        chosen = numbered.where(is_hot & (F.col("_nth") % samples_per_slice == 0))
         max_cuts = 2 * _SLICES_PER_TASK * tasks
         cuts = SortedTable.fetch(chosen.select(key, *order).limit(max_cuts), max_cuts)
         return cls(key, tuple(order), row_count, cuts if cuts.size else None)
@@ -177,3 +192,9 @@ class OrderedGroups:
                 for name, running in columns.items()
             ),
         )
+
+
+def scan_table(rows: DataFrame, order: Sequence[str], backward: bool = False, **columns: Running) -> DataFrame:
+    """Add running aggregates over a whole table. It is treated as one key, and so sliced once it is large."""
+    table = materialize(rows.withColumn("_table", F.lit(0)))
+    return OrderedGroups.measure(table, "_table", order).scan(table, backward, **columns).drop("_table")

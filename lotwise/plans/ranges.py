@@ -1,126 +1,147 @@
-"""Joins and totals over time ranges whose cost follows the result, not rows times ranges.
+"""Joins and totals over time ranges whose cost follows the input and the result, not points times ranges.
 
-A join on the key with a range filter compares every range of a key with every row of that key. Here the
-two ends of each range are sorted in among the rows instead, and running aggregates at the ends say what
+A join on the key with a range filter compares every range of a key with every point of that key. To avoid
+that, the two ends of each range are sorted in among the points, and running aggregates at the ends say what
 lies between them.
 
-``points`` have the key, a time and an id; ``ranges`` have the key, an id, ``range_start`` (included) and
-``range_end`` (excluded). A range with a null or reversed bound holds nothing.
+``points`` have the key and a time. ``ranges`` are distinct rows with the key, ``range_start`` (included) and
+``range_end`` (excluded). A range with a null or reversed bound holds nothing, and a null key matches nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lotwise.plans.joins import lookup, stack
-from lotwise.plans.ordered import OrderedGroups, Running, running_min, running_sum
+from lotwise.plans.ordered import OrderedGroups, Running, running_min, running_sum, task_rows
 from lotwise.sources.scratch import materialize
 
+# A row is compared with about this many rows that it does not match, at most.
 _BLOCK_POINTS = 128
 _BLOCKS_PER_ROW = 4096
+# The roles of the rows in a timeline, in the order in which they sort at equal times.
 _START, _END, _POINT = range(3)
 
 
-def range_totals(
-    ranges: DataFrame, points: DataFrame, key: str, time: str, range_id: str, sums: Sequence[str]
+def range_join(
+    ranges: DataFrame, points: DataFrame, key: str, time: str, how: str = "inner", also_on: Sequence[str] = ()
 ) -> DataFrame:
+    """Pair each range with the points inside it; with ``how="left"`` an empty range gives one row.
+
+    ``also_on`` names further columns, never null, that must be equal. Most keys have few ranges or few points,
+    and a plain join is cheapest for them. Keys that have many of both, or too many points for one task, are
+    counted out first and joined block by block.
+    """
+    crowded = materialize(_crowded_keys(ranges, points, key))
+    if crowded.isEmpty():
+        return _join_on_key(ranges, points, key, time, how, also_on)
+    sparse_sides = [lookup(side, crowded, key, "left_anti") for side in (ranges, points)]
+    crowded_sides = [lookup(side, crowded, key, "left_semi") for side in (ranges, points)]
+    return stack(
+        [
+            _join_on_key(*sparse_sides, key, time, how, also_on),
+            _join_on_blocks(*crowded_sides, key, time, how, also_on),
+        ]
+    )
+
+
+def range_totals(ranges: DataFrame, points: DataFrame, key: str, time: str, sums: Sequence[str]) -> DataFrame:
     """Add to each range the ``sums`` of its points (0 if none) and their earliest time as ``first_time``.
 
-    Pre-aggregate ``points`` to one row per key and time.
+    No pair is ever formed: a total is what lies ahead of the range's start less what lies ahead of its end.
     """
-    timeline = _timeline(ranges, points, key, time, range_id, F.lit(0), ())
-    running = {name: running_sum(F.col(f"_point.{name}")) for name in sums}
-    scanned = _scan_backward(timeline, key, (), first_time=running_min(F.col(f"_point.{time}")), **running)
-    first = _at(_START, "first_time")
+    ahead = {name: running_sum(F.col("_point")[name]) for name in sums}
+    ahead["first_time"] = running_min(F.col("_point")[time])
+    scanned = _look_ahead(_timeline(ranges, points, key, time), key, ahead)
+    first_time = _value_at(_START, "first_time")
     return _per_range(scanned, ranges).agg(
-        *(_between_ends(name).alias(name) for name in sums),
-        F.when(first < F.col("range_end"), first).alias("first_time"),
+        *((_total_at(_START, name) - _total_at(_END, name)).alias(name) for name in sums),
+        F.when(first_time < F.col("range_end"), first_time).alias("first_time"),
     )
 
 
-def range_join(
-    ranges: DataFrame,
-    points: DataFrame,
-    key: str,
-    time: str,
-    range_id: str,
-    point_id: str,
-    how: str = "inner",
-    also_on: Sequence[str] = (),
+def _crowded_keys(ranges: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    is_point = F.col("is_point")
+    sides = [ranges.select(key, F.lit(False).alias("is_point")), points.select(key, F.lit(True).alias("is_point"))]
+    sizes = stack(sides).groupBy(key).agg(F.count_if(is_point).alias("points"), F.count_if(~is_point).alias("ranges"))
+    many_of_both = F.least("points", "ranges") > _BLOCK_POINTS
+    return sizes.where(many_of_both | (F.col("points") > task_rows(points.sparkSession))).select(key)
+
+
+def _join_on_key(
+    ranges: DataFrame, points: DataFrame, key: str, time: str, how: str, also_on: Sequence[str]
 ) -> DataFrame:
-    """Pair each range with the points inside it; with ``how="left"`` an empty range gives one row.
+    renamed = {name: f"_point_{name}" for name in also_on}
+    conditions = [
+        F.col(time) >= F.col("range_start"),
+        F.col(time) < F.col("range_end"),
+        *(F.col(name) == F.col(other) for name, other in renamed.items()),
+    ]
+    return lookup(ranges, points.withColumnsRenamed(renamed), key, how, conditions).drop(*renamed.values())
 
-    The points of a key are numbered and dealt into small blocks, and a range joins only the blocks it
-    covers. ``also_on`` names further columns that must be equal. Keys must not be null in ``points``.
-    """
-    timeline = _timeline(ranges, points, key, time, range_id, F.col(point_id), also_on)
+
+def _join_on_blocks(
+    ranges: DataFrame, points: DataFrame, key: str, time: str, how: str, also_on: Sequence[str]
+) -> DataFrame:
+    """Number each key's points, deal them into small blocks, and join a range to only the blocks it covers."""
     is_point = F.col("_role") == _POINT
-    scanned = _scan_backward(timeline, key, also_on, _number=running_sum(is_point.cast("long")))
+    timeline = _timeline(ranges, points, key, time, also_on)
+    scanned = _look_ahead(timeline, key, {"_number": running_sum(is_point.cast("long"))}, also_on)
 
     carried = [name for name in points.columns if name not in (key, *also_on)]
     numbered = scanned.where(is_point).select(
-        key, _block("_number").alias("_block"), "_number", *(f"_point.{name}" for name in carried)
+        key, "_number", _block_of("_number").alias("_block"), *(f"_point.{name}" for name in carried)
     )
     spans = _per_range(scanned, ranges).agg(
-        (_at(_END, "_number") + 1).alias("_low"), _at(_START, "_number").alias("_high")
+        (_total_at(_END, "_number") + 1).alias("_low"), _total_at(_START, "_number").alias("_high")
     )
-    # Two steps keep the arrays short even if one range covers billions of points.
-    leads = F.when(F.col("_low") <= F.col("_high"), F.sequence(_block("_low"), _block("_high"), F.lit(_BLOCKS_PER_ROW)))
-    blocks = F.sequence("_lead", F.least(F.col("_lead") + _BLOCKS_PER_ROW - 1, _block("_high")))
-    wanted = spans.withColumn("_lead", F.explode_outer(leads)).withColumn("_block", F.explode_outer(blocks))
-    inside = F.col("_block").isNull() | F.col("_number").between(F.col("_low"), F.col("_high"))
-    return lookup(wanted, numbered, [key, "_block"], how).where(inside).select(*ranges.columns, *carried)
-
-
-def _timeline(
-    ranges: DataFrame,
-    points: DataFrame,
-    key: str,
-    time: str,
-    range_id: str,
-    point_id: Column,
-    also_on: Sequence[str],
-) -> DataFrame:
-    """Points and range ends in one table. An end sorts before the points that share its time."""
-    sound = F.col("range_start") < F.col("range_end")
+    is_empty, is_inside = F.col("_block").isNull(), F.col("_number").between(F.col("_low"), F.col("_high"))
+    joined = lookup(_with_each_block(spans), numbered, [key, "_block"], how)
+    return joined.where(is_empty | is_inside).select(*ranges.columns, *carried)
+
+
+def _with_each_block(spans: DataFrame) -> DataFrame:
+    """One row per block from ``_low`` to ``_high``. Two steps keep the arrays short even for billions of points."""
+    first, last = _block_of("_low"), _block_of("_high")
+    strides = F.when(F.col("_low") <= F.col("_high"), F.sequence(first, last, F.lit(_BLOCKS_PER_ROW)))
+    blocks = F.sequence("_stride", F.least(F.col("_stride") + _BLOCKS_PER_ROW - 1, last))
+    return spans.withColumn("_stride", F.explode_outer(strides)).withColumn("_block", F.explode_outer(blocks))
+
+
+def _timeline(ranges: DataFrame, points: DataFrame, key: str, time: str, also_on: Sequence[str] = ()) -> DataFrame:
+    """Points and range ends in one table. ``_tie`` lets even rows of one instant be spread over tasks."""
+    is_sound = F.col("range_start") < F.col("range_end")
     ends = F.array(
-        F.struct(F.when(sound, F.col("range_start")).alias("_time"), F.lit(_START).alias("_role")),
-        F.struct(F.when(sound, F.col("range_end")).alias("_time"), F.lit(_END).alias("_role")),
-    )
-    range_rows = ranges.select(
-        key, *also_on, F.inline(ends), F.col(range_id).alias("_id"), F.struct("*").alias("_range")
+        F.struct(F.when(is_sound, F.col("range_start")).alias("_time"), F.lit(_START).alias("_role")),
+        F.struct(F.when(is_sound, F.col("range_end")).alias("_time"), F.lit(_END).alias("_role")),
     )
-    point_rows = points.where(F.col(time).isNotNull()).select(
-        key,
-        *also_on,
-        F.col(time).alias("_time"),
-        F.lit(_POINT).alias("_role"),
-        point_id.alias("_id"),
-        F.struct("*").alias("_point"),
+    end_rows = ranges.select(key, *also_on, F.inline(ends), F.struct("*").alias("_range"))
+    point_rows = points.dropna(subset=[key, time]).select(
+        key, *also_on, F.col(time).alias("_time"), F.lit(_POINT).alias("_role"), F.struct("*").alias("_point")
     )
-    return materialize(stack([range_rows, point_rows]))
+    return materialize(stack([end_rows, point_rows]).withColumn("_tie", F.hash("_range", "_point")))
 
 
-def _scan_backward(timeline: DataFrame, key: str, also_on: Sequence[str], **columns: Running) -> DataFrame:
-    groups = OrderedGroups.measure(timeline, key, [*also_on, "_time", "_role", "_id"])
+def _look_ahead(timeline: DataFrame, key: str, columns: dict[str, Running], also_on: Sequence[str] = ()) -> DataFrame:
+    groups = OrderedGroups.measure(timeline, key, [*also_on, "_time", "_role", "_tie"])
     return groups.scan(timeline, backward=True, **columns)
 
 
-def _per_range(scanned: DataFrame, ranges: DataFrame):
+def _per_range(scanned: DataFrame, ranges: DataFrame) -> GroupedData:
     ends = scanned.where(F.col("_role") != _POINT).drop(*ranges.columns).select("*", "_range.*")
     return ends.groupBy(*ranges.columns)
 
 
-def _at(role: int, name: str) -> Column:
+def _value_at(role: int, name: str) -> Column:
     return F.max(F.when((F.col("_role") == role) & F.col("_time").isNotNull(), F.col(name)))
 
 
-def _between_ends(name: str) -> Column:
-    return F.coalesce(_at(_START, name), F.lit(0)) - F.coalesce(_at(_END, name), F.lit(0))
+def _total_at(role: int, name: str) -> Column:
+    return F.coalesce(_value_at(role, name), F.lit(0))
 
 
-def _block(number: str) -> Column:
+def _block_of(number: str) -> Column:
     return F.expr(f"{number} div {_BLOCK_POINTS}")

@@ -24,6 +24,12 @@ def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
     return bidders.customer_statements(tables.bids, tables.auctions)
 
 
+def winner_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """One invoice line per sold auction: the winner, the amount due and the address to bill, if there is one."""
+    tables = Tables(spark, folder)
+    return bidders.winner_invoices(tables.auctions, tables.bids, tables)
+
+
 def last_minute_bidding(spark: SparkSession, folder: str) -> DataFrame:
     """The customers who enter auctions only in the last five minutes, and how often that wins."""
     tables = Tables(spark, folder)

@@ -43,6 +43,21 @@ FROM (
 GROUP BY customer_id
 """
 
+WINNER_INVOICES = """
+SELECT a.auction_id, a.product_id, b.customer_id, a.end_date AS sold_at, b.bid_amount AS amount_due,
+       address_id, address_line, postal_code, city
+FROM auctions a
+JOIN bids b ON b.bid_id = a.winner_bid AND b.auction_id = a.auction_id
+LEFT JOIN customer_account c ON c.customer_id = b.customer_id
+LEFT JOIN (
+    SELECT *, CASE address_type WHEN 'invoice' THEN 1 WHEN 'office' THEN 2 WHEN 'home' THEN 3
+                                WHEN 'delivery' THEN 4 END AS preference
+    FROM entity_address JOIN address USING (address_id)
+) ON business_entity_id = coalesce(c.store_id, c.person_id) AND preference IS NOT NULL
+WHERE a.status = 'Closed'
+QUALIFY row_number() OVER (PARTITION BY a.auction_id ORDER BY preference, address_id) = 1
+"""
+
 LAST_MINUTE_BIDDING = """
 SELECT customer_id, count(*) AS entries, count(*) FILTER (late) AS late_entries,
        count(*) FILTER (late AND won) AS late_wins, count(*) FILTER (NOT late AND won) AS other_wins

@@ -10,12 +10,16 @@ from lotwise import codes
 from lotwise.jobs import auction
 from lotwise.operators import bidding, calls
 from lotwise.operators.settlement import high_bids
-from lotwise.queries.storage import trial_store
+from lotwise.queries.trials import trial_store
 from lotwise.sources.tables import Tables
 
 
 def place_bids(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the bid calls in order against the stored auctions, and store the accepted ones."""
+    """Judge the bid calls in order against the stored auctions, and store the accepted ones.
+
+    There is one row per call with its ``outcome``. An accepted call also shows its auction and amount, and
+    raises the bar for the calls after it; a refused one affects nothing.
+    """
     tables = Tables(spark, folder)
     return auction.place_bids(trial_store(tables), tables.commands, tables, "log").drop("ts")
 
@@ -28,7 +32,10 @@ def append_bids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prescreen_bids(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each bid call would pass against the stored state alone, and the least amount it needs."""
+    """Whether each bid call would pass against the stored state alone, and the least amount it needs.
+
+    Calls do not affect each other and nothing is stored, so this can answer bidders before a batch is applied.
+    """
     tables = Tables(spark, folder)
     requests = calls.requests(tables.commands, codes.BID)
     return bidding.prescreen_bids(requests, tables.auctions, tables.bids, tables, tables.settings())

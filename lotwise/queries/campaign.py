@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import codes
+from lotwise.functions import rules
 from lotwise.functions.timestamps import at
 from lotwise.jobs import auction, reports
 from lotwise.operators import calls, campaign, history, monitoring
 from lotwise.plans.concurrency import together
 from lotwise.plans.joins import stack
-from lotwise.queries.storage import trial_store
+from lotwise.queries.trials import trial_campaign, trial_store
 from lotwise.settings import Settings
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.store import read_state
@@ -24,13 +25,13 @@ from lotwise.sources.tables import Tables
 OUTCOME_COLUMNS = ("seq", "kind", "outcome", "auction_id", "final_amount")
 
 
-def run_campaign(tables: Tables, settings: Settings | None = None) -> campaign.Campaign:
-    """Apply a folder's call log to its auctions and bids, without storing anything."""
-    return campaign.apply_commands(tables.commands, tables.auctions, tables.bids, tables, settings or tables.settings())
-
-
 def apply_commands(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the add, bid, cancel and close calls to the stored state, with one outcome per call."""
+    """Apply the add, bid, cancel and close calls to the stored state, with one outcome per call.
+
+    The result is that of making the calls one at a time in ``(ts, seq)`` order. An accepted add or bid also
+    shows its auction and its ``final_amount``: the opening price or the bid. The outcomes, auctions and bids
+    are committed together.
+    """
     tables = Tables(spark, folder)
     return auction.apply_batch(trial_store(tables), tables.commands, tables, "log").select(*OUTCOME_COLUMNS)
 
@@ -63,7 +64,8 @@ def rejection_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every refused add, bid and cancel call with its code and a readable reason."""
     tables = Tables(spark, folder)
     settings = tables.settings()
-    return reports.report_rejections(run_campaign(tables, settings).outcomes, settings, scratch_folder(spark, "reports"))
+    outcomes = trial_campaign(tables, settings).outcomes
+    return reports.report_rejections(outcomes, settings, scratch_folder(spark, "reports"))
 
 
 def rejections(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,32 +74,55 @@ def rejections(spark: SparkSession, folder: str) -> DataFrame:
     settings = tables.settings()
     strangers = history.customers_without_bids(calls.requests(tables.commands, codes.HISTORY), tables.bids)
     unanswered = strangers.withColumns({"kind": F.lit(codes.HISTORY), "outcome": F.lit(codes.NEVER_BID)})
-    return monitoring.rejections(stack([run_campaign(tables, settings).outcomes, unanswered]), settings)
+    return monitoring.rejections(stack([trial_campaign(tables, settings).outcomes, unanswered]), settings)
 
 
 def outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """How many calls of each kind were accepted or refused each day, and why."""
-    return monitoring.outcomes_by_day(run_campaign(Tables(spark, folder)).outcomes)
+    return monitoring.outcomes_by_day(trial_campaign(Tables(spark, folder)).outcomes)
 
 
 def documented_rules_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """The calls that would end differently if expiries were clamped and a stated first bid counted."""
+    """The calls that would end differently if expiries were clamped and a stated first bid counted.
+
+    The log is applied twice, each run with its own state, so that a difference carries on to later calls.
+    """
     tables = Tables(spark, folder)
     settings = tables.settings()
     coded, documented = together(
-        spark, lambda: run_campaign(tables, settings), lambda: run_campaign(tables, settings.as_documented())
+        spark, lambda: trial_campaign(tables, settings), lambda: trial_campaign(tables, settings.as_documented())
     )
-    return monitoring.outcome_differences(coded.outcomes, documented.outcomes)
+    return monitoring.outcome_differences(coded=coded.outcomes, documented=documented.outcomes)
+
+
+def late_call_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The calls on which the live auction, which drops late arrivals, disagrees with a run over the complete log.
+
+    These are the late calls themselves, with a null ``live_outcome``, and every call that their absence changed.
+    Use it to reconcile the two runs, and to judge whether the allowed delay is long enough.
+    """
+    tables = Tables(spark, folder)
+    timely = Tables(spark, folder, commands=tables.commands.where(~rules.is_late()))
+    complete, live = together(spark, lambda: trial_campaign(tables), lambda: trial_campaign(timely))
+    return monitoring.outcome_differences(complete=complete.outcomes, live=live.outcomes)
+
+
+def blocked_relistings(spark: SparkSession, folder: str) -> DataFrame:
+    """The expired auctions that blocked a relisting because no close had run yet: the cost of closing late."""
+    return monitoring.blocked_relistings(trial_campaign(Tables(spark, folder)))
 
 
 def lost_first_bids(spark: SparkSession, folder: str) -> DataFrame:
     """The auctions left without any bid although customers made valid offers that were ignored."""
-    return monitoring.lost_first_bids(run_campaign(Tables(spark, folder)))
+    return monitoring.lost_first_bids(trial_campaign(Tables(spark, folder)))
 
 
 def auction_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the version history of every auction, so that its state at any moment can be looked up."""
-    return reports.record_auction_versions(run_campaign(Tables(spark, folder)), scratch_folder(spark, "reports"))
+    """Publish the version history of every auction, so that its state at any moment can be looked up.
+
+    Each version has the status and high bid that held from ``valid_from`` until ``valid_to``.
+    """
+    return reports.record_auction_versions(trial_campaign(Tables(spark, folder)), scratch_folder(spark, "reports"))
 
 
 def unmet_demand(spark: SparkSession, folder: str) -> DataFrame:

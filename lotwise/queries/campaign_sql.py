@@ -144,6 +144,24 @@ FROM ({APPLY_COMMANDS}) c JOIN ({campaign_views(documented=True)} {SELECT_OUTCOM
 WHERE c.outcome <> d.outcome OR c.final_amount IS DISTINCT FROM d.final_amount
 """
 
+_TIMELY = "received_at <= ts + INTERVAL 10 MINUTE"
+
+LATE_CALL_IMPACT = f"""
+SELECT seq, c.kind, c.outcome AS complete_outcome, c.final_amount AS complete_amount,
+       l.outcome AS live_outcome, l.final_amount AS live_amount
+FROM ({APPLY_COMMANDS}) c LEFT JOIN ({campaign_views(calls_where=_TIMELY)} {SELECT_OUTCOMES}) l USING (seq)
+WHERE c.outcome IS DISTINCT FROM l.outcome OR c.final_amount IS DISTINCT FROM l.final_amount
+"""
+
+BLOCKED_RELISTINGS = f"""
+{campaign_views()}
+SELECT a.auction_id, a.product_id, a.expire_date, if(a.status = 'Active', NULL, a.end_date) AS freed_at,
+       count(*) AS blocked_requests, min(o.ts) AS first_blocked_at
+FROM outcomes o JOIN final_auctions a ON a.auction_id = o.met
+WHERE o.outcome = 'ALREADY_LISTED' AND o.ts > a.expire_date
+GROUP BY ALL
+"""
+
 LOST_FIRST_BIDS = f"""
 {campaign_views()}
 SELECT a.auction_id, a.product_id, a.status AS final_status, count(*) AS lost_offers,

@@ -20,7 +20,10 @@ def stock_on_hand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eligible_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The products that can be auctioned: still on sale and with clearance stock."""
+    """The products that can be auctioned: still on sale and with clearance stock.
+
+    Neither a list price of zero nor a running auction rules a product out here.
+    """
     tables = Tables(spark, folder)
     eligible = catalog.eligible_products(tables.product, tables.inventory)
     return eligible.select("product_id", "list_price", "make_flag")

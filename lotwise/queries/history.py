@@ -6,21 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise import codes
 from lotwise.operators import calls, history
-from lotwise.queries.campaign import run_campaign
+from lotwise.queries.trials import trial_campaign
 from lotwise.sources.tables import Tables
 
 
 def bid_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer each history call from the stored bids."""
+    """Answer each history call from the stored bids.
+
+    A call gets one LISTED row per bid in its time range, or one EMPTY row, or one NEVER_BID row if the customer
+    has no bid at all. It can ask for bids on Active auctions only.
+    """
     tables = Tables(spark, folder)
     return history.bid_history(calls.requests(tables.commands, codes.HISTORY), tables.bids, tables.auctions)
 
 
 def bid_history_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Answer each history call as the customer would have seen it at that moment of the campaign."""
+    """Answer each history call as the customer would have seen it at that moment of the campaign.
+
+    The answer includes the bids accepted before the call, and takes each auction's status as it was then.
+    """
     tables = Tables(spark, folder)
     requests = calls.requests(tables.commands, codes.HISTORY)
-    return history.bid_history_as_of(requests, run_campaign(tables).materialized())
+    return history.bid_history_as_of(requests, trial_campaign(tables).materialized())
 
 
 def customers_without_bids(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,19 +8,26 @@ from lotwise import codes
 from lotwise.functions import rules
 from lotwise.jobs import auction
 from lotwise.operators import calls, catalog, listings
-from lotwise.queries.storage import trial_store
+from lotwise.queries.trials import trial_store
 from lotwise.sources.tables import Tables
 
 
 def add_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate, date and price the add calls, and store the accepted ones as Active auctions."""
+    """Validate, date and price the add calls, and store the accepted ones as Active auctions.
+
+    There is one row per call with its ``outcome``. An accepted call also shows its new auction's id, dates and
+    opening price. Other kinds of call are ignored, so a product can be listed at most once.
+    """
     tables = Tables(spark, folder)
     path = trial_store(tables, "auctions", "threshold")
     return auction.add_listings(path, tables.commands, tables, "log").drop("ts")
 
 
 def list_clearance_stock(spark: SparkSession, folder: str) -> DataFrame:
-    """Launch the campaign: list every eligible product that is not yet in auction, on default terms."""
+    """Launch the campaign: list every eligible product that is not yet in auction, on default terms.
+
+    Each new auction opens at the product's floor price at the campaign start and runs for a week.
+    """
     tables = Tables(spark, folder)
     return auction.list_clearance_stock(trial_store(tables, "auctions", "threshold"), tables)
 

@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.models import pricing, recommendations, segments, suspicion
 from lotwise.operators.networks import linked_accounts
 from lotwise.plans.concurrency import together
-from lotwise.queries.campaign import run_campaign
+from lotwise.queries.trials import trial_campaign
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
+# By default, the auctions and the bids from these dates on are kept out of training.
+AUCTION_HOLDOUT = datetime(2023, 10, 15)
+BID_HOLDOUT = datetime(2023, 11, 1)
 
-def predict_auction_sale(spark: SparkSession, folder: str, learn_before: datetime = datetime(2023, 10, 15)) -> DataFrame:
+
+def predict_auction_sale(spark: SparkSession, folder: str, learn_before: datetime = AUCTION_HOLDOUT) -> DataFrame:
     """How likely each later Closed auction was to sell, beside whether it did."""
     tables = Tables(spark, folder)
     return pricing.predict_auction_sale(tables.auctions, tables.product, learn_before)
 
 
-def predict_winning_price(spark: SparkSession, folder: str, learn_before: datetime = datetime(2023, 10, 15)) -> DataFrame:
+def predict_winning_price(spark: SparkSession, folder: str, learn_before: datetime = AUCTION_HOLDOUT) -> DataFrame:
     """The price that each later sold auction was expected to reach, beside the one it reached."""
     tables = Tables(spark, folder)
     return pricing.predict_winning_price(tables.auctions, tables.bids, tables.product, learn_before)
@@ -33,13 +37,13 @@ def opening_price_advice(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bidder_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Bidders sorted into up to five behaviour groups."""
+    """Bidders sorted into up to five groups by how much, how widely and how late they bid."""
     tables = Tables(spark, folder)
     return segments.bidder_segments(tables.bids, tables.auctions)
 
 
-def recommend_auctions(spark: SparkSession, folder: str, learn_before: datetime = datetime(2023, 11, 1)) -> DataFrame:
-    """Five products now in auction for each past bidder."""
+def recommend_auctions(spark: SparkSession, folder: str, learn_before: datetime = BID_HOLDOUT) -> DataFrame:
+    """Five products now in auction for each past bidder, from their taste in categories and what draws others."""
     tables = Tables(spark, folder)
     return recommendations.recommend_auctions(tables.bids, tables.auctions, tables.product, learn_before)
 
@@ -49,7 +53,7 @@ def suspicious_bidders(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     campaign, accounts = together(
         spark,
-        lambda: run_campaign(tables).materialized(),
+        lambda: trial_campaign(tables).materialized(),
         lambda: materialize(linked_accounts(tables.customer_account, tables.entity_address)),
     )
     return suspicion.suspicious_bidders(campaign.outcomes, campaign.bids(), accounts)

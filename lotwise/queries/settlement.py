@@ -11,7 +11,7 @@ from lotwise import codes
 from lotwise.functions import rules
 from lotwise.jobs import auction
 from lotwise.operators import settlement
-from lotwise.queries.storage import trial_store
+from lotwise.queries.trials import trial_store
 from lotwise.sources.tables import Tables
 
 
@@ -26,7 +26,10 @@ def winning_bids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancel_auctions(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the cancel calls: one row per auction that a call cancelled, or one for a call that found none."""
+    """Apply the cancel calls: one row per auction that a call cancelled, or one for a call that found none.
+
+    A cancelled auction ends at the time of the call, keeps its bids and gets no winner.
+    """
     tables = Tables(spark, folder)
     outcomes = auction.cancel_auctions(trial_store(tables, "auctions"), tables.commands, "log")
     ended = {"status": F.lit(codes.CANCELLED), "end_date": F.col("ts")}
@@ -34,5 +37,8 @@ def cancel_auctions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def close_expired(spark: SparkSession, folder: str, as_of: datetime = datetime(2023, 11, 20)) -> DataFrame:
-    """The auctions table after closing every Active auction that expired before ``as_of``."""
+    """The auctions table after closing every Active auction that expired before ``as_of``.
+
+    The highest bid wins, and of equal ones the lowest id. All other auctions stay exactly as stored.
+    """
     return auction.close_expired(spark, trial_store(Tables(spark, folder), "auctions", "bids"), as_of).auctions

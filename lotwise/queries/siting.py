@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.jobs import reports
-from lotwise.operators import sales, siting
+from lotwise.operators import markets, sales, siting
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.tables import Tables
 
@@ -17,12 +17,16 @@ def recommend_cities(
     cities: int = siting.RECOMMENDED_CITIES,
     stores: int = siting.PROTECTED_STORES,
 ) -> DataFrame:
-    """The cities with most recent margin from individuals, outside those of the largest reseller stores."""
+    """The cities with most recent margin from individuals, outside those of the largest reseller stores.
+
+    Margin is unit price less standard cost over the last year of orders, without quantity or discount, and
+    counts once per address link of the buyer. Cities match by exact name, across states.
+    """
     return siting.recommend_cities(Tables(spark, folder), cities, stores, country)
 
 
 def recommend_cities_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Two store cities for every country."""
+    """Two store cities for every country, each country with its own protected reseller stores."""
     return siting.recommend_cities_by_country(Tables(spark, folder))
 
 
@@ -31,6 +35,15 @@ def recommend_cities_net_margin(spark: SparkSession, folder: str) -> DataFrame:
     return siting.recommend_places_on_net_margin(Tables(spark, folder))
 
 
+def recommend_cities_respelt(spark: SparkSession, folder: str) -> DataFrame:
+    """Two store cities once spellings of one name are merged and addresses without a city name are left out.
+
+    On exact names, a city's margin is split over its spellings, and a top store protects only one of them.
+    """
+    respelt = markets.respelt_addresses(Tables(spark, folder))
+    return siting.recommend_cities(Tables(spark, folder, address=respelt))
+
+
 def siting_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How the recommendation changes with the number of protected stores and the length of the sales window."""
     return siting.siting_sensitivity(Tables(spark, folder))

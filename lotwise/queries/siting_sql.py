@@ -39,7 +39,9 @@ excluded AS (
     SELECT scenario, city
     FROM scenarios JOIN reseller_sales ON country_region_code = country AND order_date <= until
     GROUP BY scenario, n_stores, store_id, city
-    QUALIFY n_stores >= row_number() OVER (PARTITION BY scenario ORDER BY sum(sub_total) DESC, store_id, city NULLS FIRST)
+    QUALIFY n_stores >= row_number() OVER (
+        PARTITION BY scenario ORDER BY sum(sub_total) DESC, store_id, city NULLS FIRST
+    )
 ),
 margins AS (
     SELECT scenario, city, sum(margin) AS total_gross_margin
@@ -72,6 +74,22 @@ EXCLUDE_CITIES = f"SELECT city, total_gross_margin FROM ({_USUAL})"
 
 RECOMMEND_CITIES = f"{EXCLUDE_CITIES} WHERE rank <= 2"
 
+RECOMMEND_CITIES_RESPELT = f"""
+WITH spellings AS (
+    SELECT city, lower(trim(nfc_normalize(city), ' ')) AS folded, count(*) AS uses
+    FROM address JOIN state_province USING (state_province_id)
+    WHERE country_region_code = 'US' AND folded <> ''
+    GROUP BY ALL
+),
+respelt AS (
+    SELECT address_id, state_province_id, usual AS city
+    FROM address JOIN (
+        SELECT city, first(city) OVER (PARTITION BY folded ORDER BY uses DESC, city) AS usual FROM spellings
+    ) USING (city)
+)
+FROM (WITH address AS (FROM respelt) {RECOMMEND_CITIES})
+"""
+
 RECOMMEND_CITIES_BY_COUNTRY = f"""
 SELECT country AS country_region_code, rank, city, total_gross_margin FROM ({_PER_COUNTRY}) WHERE rank <= 2
 """

@@ -2,42 +2,24 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lotwise.jobs import auction, ingest
+from lotwise.jobs import ingest
 from lotwise.operators import audits
+from lotwise.queries.trials import trial_store
 from lotwise.sources import store, tables
 from lotwise.sources.schemas import RETAIL_SCHEMAS, STATE_SCHEMAS
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.tables import Tables
 
 
-def trial_store(given: Tables, *names: str) -> str:
-    """The path of a new scratch store that starts from the named tables of a folder, by default all three."""
-    path = scratch_folder(given.spark, "store")
-    store.adopt_state(given, path, names or STATE_SCHEMAS)
-    return path
-
-
 def load_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the eight retail tables against their schemas, and count rows and nulls column by column."""
-    loaded = tables.load_sources(spark, folder)
-    return audits.column_profile({name: getattr(loaded, name) for name in RETAIL_SCHEMAS})
-
+    """Check the eight retail tables against their schemas, and count rows and nulls column by column.
 
-def install_auction_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Show that installing is repeatable: the store after a first install, and after a later one.
-
-    In between, the folder's auctions and bids are loaded and the least raise is edited.
+    A missing table or column, or a type that would lose data, raises an error that names it.
     """
-    given, path = Tables(spark, folder), scratch_folder(spark, "store")
-    fresh = store.init_state(spark, path)
-    auction.load_state(path, given.auctions, given.bids)
-    auction.change_settings(spark, path, min_increase=Decimal("0.10"))
-    return _summary("fresh", fresh).unionByName(_summary("rerun", store.init_state(spark, path)))
+    loaded = tables.load_sources(spark, folder)
+    return audits.column_profile({name: getattr(loaded, name) for name in RETAIL_SCHEMAS})
 
 
 def init_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +35,12 @@ def read_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the three auction tables as one snapshot, and return control totals of what is read back."""
+    """Write the three auction tables as one snapshot, and return control totals of what is read back.
+
+    Readers see the snapshot only once all three tables are complete. Bids are filed, and totalled, by day;
+    auctions are totalled by status. Faulty rows are copied like any other, so the totals must equal the
+    input's.
+    """
     path = scratch_folder(spark, "snapshot")
     store.write_state(Tables(spark, folder), path)
     state = store.read_state(spark, path)
@@ -61,12 +48,10 @@ def snapshot_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_commands(spark: SparkSession, folder: str) -> DataFrame:
-    """File the call log into clean daily folders and a quarantine, and list each call with its verdict."""
+    """File the call log into clean daily folders and a quarantine, and list each call with its verdict.
+
+    A call is quarantined if its kind is unknown or it lacks an argument that its kind needs. ``copies`` says
+    how often it was delivered, and ``is_late`` whether it took more than ten minutes to arrive.
+    """
     filed = ingest.ingest_commands(Tables(spark, folder).commands, scratch_folder(spark, "calls"))
     return filed.select("seq", "call_day", "verdict", "copies", "is_late")
-
-
-def _summary(phase: str, state: store.AuctionStore) -> DataFrame:
-    counted = {"auction_rows": state.auctions, "bid_rows": state.bids, "threshold_rows": state.threshold}
-    counts = (table.agg(F.count("*")).scalar().alias(name) for name, table in counted.items())
-    return state.threshold.select(F.lit(phase).alias("phase"), *counts, "*").drop("threshold_id")

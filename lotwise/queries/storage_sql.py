@@ -38,17 +38,6 @@ SELECT 'threshold', 'all', count(*), sum(min_increase), min(threshold_id), max(t
 FROM threshold HAVING count(*) > 0
 """
 
-INSTALL_AUCTION_STORE = """
-SELECT phase, auction_rows, bid_rows, 1::BIGINT AS threshold_rows, raise::DECIMAL(19,4) AS min_increase,
-       1::DOUBLE AS max_price_ratio,
-       TIMESTAMP '2023-11-13 00:00:00' AS campaign_start, TIMESTAMP '2023-11-26 23:59:59' AS campaign_end
-FROM (
-    SELECT 'fresh' AS phase, 0 AS auction_rows, 0 AS bid_rows, 0.05 AS raise
-    UNION ALL
-    SELECT 'rerun', (SELECT count(*) FROM auctions), (SELECT count(*) FROM bids), 0.10
-)
-"""
-
 INGEST_COMMANDS = """
 SELECT seq, ts::DATE AS call_day,
        CASE WHEN kind NOT IN ('add', 'bid', 'cancel', 'close', 'history') THEN 'UNKNOWN_KIND'

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.queries.campaign import OUTCOME_COLUMNS
-from lotwise.queries.storage import trial_store
+from lotwise.queries.trials import trial_store
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.store import init_state, read_state
 from lotwise.sources.tables import Tables
@@ -16,7 +16,11 @@ from lotwise.streaming.windows import BidBursts, BidTraffic
 
 
 def stream_commands(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the auction live from an empty store: one outcome for each call that arrived in time."""
+    """Run the auction live from an empty store: one outcome for each call that arrived in time.
+
+    Calls wait until nothing earlier can still arrive, and then take effect in ``(ts, seq)`` order. One that is
+    more than ten minutes late is dropped.
+    """
     tables = Tables(spark, folder)
     path = trial_store(tables, "threshold")
     init_state(spark, path)
@@ -42,7 +46,7 @@ def stream_city_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bid_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Bid calls per hour and product category."""
+    """Bid calls per hour and product category, with how many were automatic and the largest stated amount."""
     return _play(BidTraffic, spark, folder, "commands")
 
 
@@ -52,7 +56,7 @@ def stream_bid_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bidder_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each customer's bid and history calls grouped into visits."""
+    """Each customer's bid and history calls grouped into visits, which end after a pause of over 30 minutes."""
     return _play(BidderSessions, spark, folder, "commands")
 
 

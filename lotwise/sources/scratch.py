@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lotwise-"))
     return context.getCheckpointDir()
@@ -37,7 +37,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a long run does not pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that a long run does not pile them up.
+
+    Also works as a decorator. Whatever leaves the block must not depend on a table materialized in it.
+    """
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

@@ -12,6 +12,7 @@ import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any, Self
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,6 +39,7 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Self:
         """The newest version; version 0, with no tables, if nothing was committed yet."""
+        # Versions have no gaps, so probing with growing strides finds the last without listing them all.
         version, stride = 0, 1
         while stride:
             if files.exists(spark, f"{root}/_commits/{version + stride}.json"):
@@ -50,12 +52,13 @@ class Snapshot:
         return cls(spark, root, version, **listing)
 
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """A table, or only some of its folders."""
+        """A table with the schema of its last write, or only some of its folders."""
         if table not in self.folders:
             raise LookupError(f"{self.root} holds no table {table}")
         schema = StructType.fromJson(self.schemas[table])
         chosen = self.folders[table] if folders is None else folders
-        paths = [folder if ":" in folder else f"{self.root}/{folder}" for folder in chosen]
+        # Own folders are listed relative to the root, so that it can be moved; adopted ones are full URIs.
+        paths = [folder if urlparse(folder).scheme else f"{self.root}/{folder}" for folder in chosen]
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", len(paths) > 1)
         return reader.parquet(*paths).select(*schema.names)
 
@@ -63,25 +66,21 @@ class Snapshot:
         """The rows that were written to a table last."""
         return self.read(table, self.folders.get(table, [])[-1:])
 
-    def append(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str | None] | None = None) -> Self:
-        """Add rows to the named tables, which are created if need be and written side by side.
+    def append(self, tables: Mapping[str, DataFrame]) -> Self:
+        """Add rows to the named tables, which are created if need be and written side by side."""
+        return self._write(tables, filed_by={})
+
+    def replace(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str] | None = None) -> Self:
+        """Like :meth:`append`, but the rows become the whole of their tables.
 
         ``filed_by`` names, per table, a column that gets one subfolder per value.
         """
-        writes = (partial(self._write, name, rows, (filed_by or {}).get(name)) for name, rows in tables.items())
-        draft = self
-        for (name, rows), folder in zip(tables.items(), together(self.spark, *writes)):
-            draft = draft._listing(name, [*self.folders.get(name, []), folder], rows.schema)
-        return draft
-
-    def replace(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str | None] | None = None) -> Self:
-        """Like :meth:`append`, but the rows become the whole of their tables."""
         others = {name: folders for name, folders in self.folders.items() if name not in tables}
-        return dataclasses.replace(self, folders=others).append(tables, filed_by)
+        return dataclasses.replace(self, folders=others)._write(tables, filed_by or {})
 
     def adopt(self, table: str, path: str, schema: StructType) -> Self:
         """Start a table from existing Parquet data without copying it. That data must then stay as it is."""
-        return self._listing(table, [files.absolute(self.spark, path)], schema)
+        return self._with_table(table, [files.absolute(self.spark, path)], schema)
 
     def keep(self, table: str, folders: Sequence[str]) -> Self:
         """Reduce a table to some of its folders."""
@@ -107,13 +106,20 @@ class Snapshot:
             if f"{table}/{name}" not in used
         ]
 
-    def _write(self, table: str, rows: DataFrame, filed_by: str | None = None) -> str:
-        folder = f"{table}/v{self.version + 1}-{uuid4().hex[:12]}"
-        writer = filed_writer(rows, filed_by) if filed_by else rows.write
-        writer.parquet(f"{self.root}/{folder}")
-        return folder
+    def _write(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str]) -> Self:
+        folders = {name: f"{name}/v{self.version + 1}-{uuid4().hex[:12]}" for name in tables}
+
+        def write(name: str) -> None:
+            writer = filed_writer(tables[name], filed_by[name]) if name in filed_by else tables[name].write
+            writer.parquet(f"{self.root}/{folders[name]}")
+
+        together(self.spark, *(partial(write, name) for name in tables))
+        draft = self
+        for name, rows in tables.items():
+            draft = draft._with_table(name, [*self.folders.get(name, []), folders[name]], rows.schema)
+        return draft
 
-    def _listing(self, table: str, folders: Sequence[str], schema: StructType) -> Self:
+    def _with_table(self, table: str, folders: Sequence[str], schema: StructType) -> Self:
         return dataclasses.replace(self.keep(table, folders), schemas={**self.schemas, table: schema.jsonValue()})
 
 
@@ -124,7 +130,7 @@ def filed_writer(rows: DataFrame, column: str) -> DataFrameWriter:
 
 def publish(rows: DataFrame, root: str, table: str, filed_by: str | None = None) -> DataFrame:
     """Replace one table under ``root`` and return it as read back."""
-    draft = Snapshot.latest(rows.sparkSession, root).replace({table: rows}, {table: filed_by})
+    draft = Snapshot.latest(rows.sparkSession, root).replace({table: rows}, {table: filed_by} if filed_by else None)
     return draft.commit().read(table)
 
 

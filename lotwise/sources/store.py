@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import day_of
+from lotwise.operators.settlement import leaders_as_bids
 from lotwise.settings import Settings
 from lotwise.sources.schemas import AUCTIONS, BIDS, STATE_SCHEMAS, THRESHOLD
 from lotwise.sources.snapshots import Snapshot
@@ -47,12 +48,16 @@ class AuctionStore(Snapshot):
 
     @property
     def contending_bids(self) -> DataFrame:
-        """Bids among which is each Active auction's leading one: just those, if the last batch kept them."""
+        """Bids that include the leading bid of every Active auction.
+
+        :meth:`upsert_standings` stores each auction with its leading bid. As long as no bid has been added since,
+        those few are returned, without their dates, and a batch need not scan the whole bids table.
+        """
         newest = self.read_newest("auctions")
-        if self.notes.get("leaders_cover") != self.folders["bids"][-1] or "high_bid" not in newest.columns:
+        leaders_are_current = self.notes.get("leaders_cover") == self.folders["bids"][-1]
+        if not leaders_are_current or "high_bid" not in newest.columns:
             return self.bids
-        leading = newest.where(rules.has_status(codes.ACTIVE)).dropna(subset="high_bid")
-        return leading.select("high_bid_id", "leader_id", "auction_id", "high_bid").toDF(*BIDS.names[:4])
+        return leaders_as_bids(newest.where(rules.has_status(codes.ACTIVE)))
 
     @property
     def threshold(self) -> DataFrame:
@@ -72,7 +77,10 @@ class AuctionStore(Snapshot):
         return self.append({"auctions": auctions})
 
     def upsert_standings(self, standings: DataFrame, new_bids: DataFrame, **logs: DataFrame) -> Self:
-        """Like :meth:`upsert_auctions`, for auctions that come with their leading bid once ``new_bids`` are in."""
+        """Like :meth:`upsert_auctions`, and append ``new_bids`` and any ``logs`` at the same time.
+
+        ``standings`` are auctions that carry their leading bid, with the new bids taken into account.
+        """
         draft = self.append({"auctions": standings, "bids": new_bids, **logs})
         return draft.note(leaders_cover=draft.folders["bids"][-1])
 
@@ -82,9 +90,9 @@ class AuctionStore(Snapshot):
 
     def record_batch(self, table: str, batch: str, outcomes: DataFrame) -> Self:
         """A draft with a batch's outcomes appended to ``table`` and the batch marked as finished."""
-        return self.append({table: outcomes}).name_newest(table, batch)
+        return self.append({table: outcomes}).finish_batch(table, batch)
 
-    def name_newest(self, table: str, batch: str) -> Self:
+    def finish_batch(self, table: str, batch: str) -> Self:
         """A draft in which the rows last written to ``table`` are the outcomes of a finished batch."""
         return self.note(batches={**self.notes.get("batches", {}), f"{table}:{batch}": self.folders[table][-1]})
 
@@ -99,11 +107,12 @@ def init_state(spark: SparkSession, path: str, settings: Settings | None = None)
     Existing rows and edited settings stay, so this is safe to run again or after a failed install.
     """
     store = AuctionStore.latest(spark, path)
-    missing = {
-        name: _threshold(spark, settings or Settings()) if name == "threshold" else literal_rows(spark, [], schema)
-        for name, schema in STATE_SCHEMAS.items()
-        if name not in store.folders
+    fresh = {
+        "auctions": literal_rows(spark, [], AUCTIONS),
+        "bids": literal_rows(spark, [], BIDS),
+        "threshold": _threshold(spark, settings or Settings()),
     }
+    missing = {name: table for name, table in fresh.items() if name not in store.folders}
     return store.append(missing).commit() if missing else store
 
 
@@ -125,7 +134,10 @@ def adopt_state(tables: Tables, path: str, names: Iterable[str] = tuple(STATE_SC
 
 
 def write_state(state: AuctionStore | Tables, path: str) -> AuctionStore:
-    """Copy the three tables to ``path`` as one self-contained snapshot, with the bids filed by day."""
+    """Copy the three tables to ``path`` as one self-contained snapshot, with the bids filed by day.
+
+    Given a store's own path, this compacts the many folders that its batches have left.
+    """
     dated_bids = state.bids.withColumn("bid_day", day_of("bid_date"))
     tables = {"auctions": state.auctions, "bids": dated_bids, "threshold": state.threshold}
     return AuctionStore.latest(state.spark, path).replace(tables, filed_by={"bids": "bid_day"}).commit()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 from datetime import datetime
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,30 +17,35 @@ from lotwise.sources import files
 from lotwise.sources.schemas import SCHEMAS
 from lotwise.sources.scratch import scratch_scope
 from lotwise.sources.snapshots import Snapshot
-from lotwise.sources.tables import Tables
+from lotwise.sources.tables import SourceError, Tables
 
 # The kind and the time of the signal that tells a job that no further call will come.
 END_OF_FEED = "end of feed"
 END_OF_TIME = datetime(9000, 1, 1)
 
 
+@dataclass(frozen=True)
 class StreamJob(ABC):
     """Reads the Parquet files that land in ``feed`` and keeps tables under ``output`` current.
 
     Each micro-batch commits its tables together with its batch number, and Spark's checkpoint lies in the
     same folder. A job that is stopped at any point therefore resumes without losing or repeating a row.
+    ``tables`` supplies what the feed is joined to, such as the products.
     """
 
-    result_table: str
-    output_mode = "append"
-    snapshot_type = Snapshot
+    tables: Tables
+    feed: str
+    output: str
+    max_files_per_batch: int | None = None
 
-    def __init__(self, tables: Tables, feed: str, output: str, max_files_per_batch: int | None = None) -> None:
-        self.spark = tables.spark
-        self.tables = tables
-        self.feed = feed.rstrip("/")
-        self.output = output
-        self.max_files_per_batch = max_files_per_batch
+    result_table: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
+    snapshot_type: ClassVar[type[Snapshot]] = Snapshot
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the job runs in."""
+        return self.tables.spark
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -67,11 +74,15 @@ class StreamJob(ABC):
 
     def read_feed(self, table: str) -> DataFrame:
         """The feed as a stream with the declared schema of ``table``. A single file is a feed too."""
+        self._check_feed()
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        parent, slash, name = self.feed.rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}").select(*SCHEMAS[table].names)
+        return reader.parquet(_as_pattern(self.feed)).select(*SCHEMAS[table].names)
+
+    def _check_feed(self) -> None:
+        if not files.exists(self.spark, self.feed):
+            raise SourceError(f"there is no feed at {self.feed}")
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
@@ -98,7 +109,10 @@ class CallStreamJob(StreamJob):
     """
 
     def finish(self) -> DataFrame:
+        """Signal the end of the feed, which releases the last calls. Files that land afterwards are too late."""
+        self._check_feed()
         if self.max_files_per_batch:
+            # The signal would otherwise share the first of several batches and overtake the others.
             self.catch_up()
         if not files.exists(self.spark, f"{self.output}/signals/end"):
             files.create_text(self.spark, f"{self.output}/signals", "end", END_OF_FEED)
@@ -106,7 +120,13 @@ class CallStreamJob(StreamJob):
 
     def read_calls(self) -> DataFrame:
         """The calls of the feed, followed by the end signal once :meth:`finish` has given it."""
-        end = self.spark.readStream.text(f"{self.output}/signals/{{end}}").select(
+        end = self.spark.readStream.text(_as_pattern(f"{self.output}/signals/end")).select(
             F.col("value").alias("kind"), at(END_OF_TIME).alias("ts"), at(END_OF_TIME).alias("received_at")
         )
         return stack([self.read_feed("commands"), end])
+
+
+def _as_pattern(path: str) -> str:
+    """A glob that matches only ``path``. Given as a plain path, a stream's source must be an existing folder."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return parent + slash + "{" + name + "}"

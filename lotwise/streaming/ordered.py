@@ -7,7 +7,9 @@ instead, and run the batch operators on each stretch of the log as soon as it is
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,11 +31,18 @@ _START_OF_TIME = datetime(1000, 1, 1)
 
 
 class OrderedCallJob(CallStreamJob):
-    """Holds arriving calls back until nothing earlier can still come, then hands them to :meth:`advance`."""
+    """Holds arriving calls back until nothing earlier can still come, then hands them to :meth:`advance`.
 
-    columns: tuple[str, ...]
-    # How long calls stay readable after their stretch, for jobs that look back.
-    memory = timedelta(0)
+    The output's notes say how far the log is complete (``complete_until``) and how many rows came too late to be
+    used (``dropped_calls``).
+    """
+
+    columns: ClassVar[tuple[str, ...]]
+
+    @property
+    def lookback(self) -> timedelta:
+        """How long calls stay readable after their stretch."""
+        return timedelta(0)
 
     @abstractmethod
     def wanted(self) -> Column:
@@ -44,28 +53,42 @@ class OrderedCallJob(CallStreamJob):
         """Process the stretch of ``ts`` from ``start`` until before ``end``. Redeliveries are still in it."""
 
     def stream(self) -> DataFrame:
-        kept = (self.wanted() & ~rules.is_late()).alias("kept")
-        return self.read_calls().select(*self.columns, "received_at", kept)
+        # Unwanted calls are only marked, because their arrival still shows how far the log is complete.
+        return self.read_calls().select(*self.columns, "received_at", self.wanted().alias("wanted"))
 
     def store(self, batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         start = _parse(snapshot.notes.get("complete_until"))
-        kept = F.col("kept") & (F.col("ts") >= at(start))
+        draft, last_arrival = self._hold(batch, snapshot, start)
+        end = max(start, last_arrival - rules.ALLOWED_DELAY)
+        in_reach = (F.col("ts") >= at(start - self.lookback)) & (F.col("ts") < at(end))
+        draft = self.advance(draft.read(WAITING).where(in_reach), start, end, draft)
+        return self._release(draft, end - self.lookback).note(complete_until=end.isoformat())
+
+    def _hold(self, batch: DataFrame, snapshot: Snapshot, start: datetime) -> tuple[Snapshot, datetime]:
+        """Add the batch's usable calls to the waiting ones. Also returns when the batch's last call arrived."""
+        usable = F.col("wanted") & ~rules.is_late() & (F.col("ts") >= at(start))
         seen = Observation()
         observed = batch.observe(
             seen,
             F.max("received_at").cast("string").alias("last_arrival"),
-            F.max(F.when(kept, F.col("ts"))).cast("string").alias("last_ts"),
+            F.max(F.when(usable, F.col("ts"))).cast("string").alias("last_ts"),
+            F.count_if(F.col("wanted") & ~usable).alias("dropped"),
         )
-        draft = snapshot.append({WAITING: observed.where(kept).select(*self.columns)})
-        last_ts = {**snapshot.notes.get("last_ts", {}), draft.folders[WAITING][-1]: seen.get["last_ts"]}
-        end = max(start, _parse(seen.get["last_arrival"]) - rules.ALLOWED_DELAY)
+        draft = snapshot.append({WAITING: observed.where(usable).select(*self.columns)})
+        draft = draft.note(
+            last_ts={**draft.notes.get("last_ts", {}), draft.folders[WAITING][-1]: seen.get["last_ts"]},
+            dropped_calls=draft.notes.get("dropped_calls", 0) + seen.get["dropped"],
+        )
+        return draft, _parse(seen.get["last_arrival"])
 
-        in_reach = (F.col("ts") >= at(start - self.memory)) & (F.col("ts") < at(end))
-        draft = self.advance(draft.read(WAITING).where(in_reach), start, end, draft)
-        needed = {folder: ts for folder, ts in last_ts.items() if ts and _parse(ts) >= end - self.memory}
-        return draft.keep(WAITING, list(needed)).note(complete_until=end.isoformat(), last_ts=needed)
+    @staticmethod
+    def _release(draft: Snapshot, before: datetime) -> Snapshot:
+        """Let go of the folders of waiting calls that were all made before a time."""
+        needed = {folder: ts for folder, ts in draft.notes["last_ts"].items() if ts and _parse(ts) >= before}
+        return draft.keep(WAITING, list(needed)).note(last_ts=needed)
 
 
+@dataclass(frozen=True)
 class LiveAuction(OrderedCallJob):
     """Runs the auction from the live log, on the auction store at ``output``.
 
@@ -73,10 +96,11 @@ class LiveAuction(OrderedCallJob):
     The store's settings are read anew for every stretch, unless ``settings`` is set.
     """
 
+    settings: Settings | None = None
+
     result_table = OUTCOMES
     snapshot_type = AuctionStore
     columns = (*CALL_COLUMNS, "expire_date")
-    settings: Settings | None = None
 
     def stream(self) -> DataFrame:
         # A missing store or broken settings should stop the job at its start, not at its first batch.
@@ -90,41 +114,53 @@ class LiveAuction(OrderedCallJob):
         return draft_campaign(draft, calls, self.tables, self.settings, log_changes=True)
 
 
+@dataclass(frozen=True)
 class BidderSessions(OrderedCallJob):
-    """Each customer's bid and history calls grouped into visits, in table ``sessions``."""
+    """Each customer's bid and history calls grouped into visits, in table ``sessions``.
+
+    A visit is written once ``gap`` has passed without a call. Until then it waits in table ``activity``.
+    """
+
+    gap: timedelta = visits.SESSION_GAP
 
     result_table = "sessions"
     columns = ("seq", "ts", "kind", "customer_id", "product_id")
-    gap = visits.SESSION_GAP
 
     def wanted(self) -> Column:
         return F.col("kind").isin(codes.BID, codes.HISTORY) & F.col("customer_id").isNotNull()
 
     def advance(self, calls: DataFrame, start: datetime, end: datetime, draft: Snapshot) -> Snapshot:
-        activity = visits.activity(calls.distinct(), self.gap)
+        unfinished = None
         if "activity" in draft.folders:
-            still_open = draft.read("activity").where(F.col("session_end") >= at(start - self.gap))
-            activity = activity.unionByName(still_open.select(*activity.columns))
-        draft = draft.replace({"activity": visits.assign_sessions(activity, self.gap)})
-        over = draft.read("activity").where(F.col("session_end") < at(end - self.gap))
-        return draft.append({self.result_table: visits.summarize_sessions(over)})
+            unfinished = visits.sessions_active_since(draft.read("activity"), start - self.gap)
+        draft = draft.replace({"activity": visits.session_activity(calls, unfinished, self.gap)})
+        sessions = visits.summarize_sessions(draft.read("activity"))
+        return draft.append({self.result_table: sessions.where(F.col("session_end") < at(end - self.gap))})
 
 
+@dataclass(frozen=True)
 class ListingResponse(OrderedCallJob):
-    """How much bidding each listing request drew in its first hours, in table ``listing_response``."""
+    """How much bidding each listing request drew, in table ``listing_response``.
+
+    A request is written once the time ``within`` has passed, also if it drew no bid.
+    """
+
+    within: timedelta = visits.RESPONSE_TIME
 
     result_table = "listing_response"
     columns = ("seq", "ts", "kind", "product_id")
-    memory = visits.RESPONSE_TIME
+
+    @property
+    def lookback(self) -> timedelta:
+        return self.within
 
     def wanted(self) -> Column:
         return F.col("kind").isin(codes.ADD, codes.BID) & F.col("product_id").isNotNull()
 
     def advance(self, calls: DataFrame, start: datetime, end: datetime, draft: Snapshot) -> Snapshot:
-        ripe = (F.col("ts") > at(start - self.memory)) & (F.col("ts") <= at(end - self.memory))
-        adds, bids = of_kind(calls, codes.ADD).where(ripe), of_kind(calls, codes.BID)
-        responses = visits.listing_response(adds.distinct(), bids.distinct(), self.memory)
-        return draft.append({self.result_table: responses})
+        is_due = (F.col("ts") > at(start - self.within)) & (F.col("ts") <= at(end - self.within))
+        adds, bids = of_kind(calls, codes.ADD).where(is_due), of_kind(calls, codes.BID)
+        return draft.append({self.result_table: visits.listing_response(adds, bids, self.within)})
 
 
 def _parse(time: str | None) -> datetime:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,13 @@ class HighBids(StreamJob):
             "auction_id", "product_id", "bid_count", "last_bid_date", *leading_bid("best")
         )
         if self.result_table in snapshot.folders:
+            # Of an auction's stored and changed row, the one that has seen more bids is the newer.
             both = snapshot.read(self.result_table).unionByName(changed)
             changed = top_per_group(both, ["auction_id"], [F.desc("bid_count")], 1).drop("rank")
         return snapshot.replace({self.result_table: changed})
 
 
+@dataclass(frozen=True)
 class CityMargin(StreamJob):
     """Margin from individuals per city and year, from a feed of order lines, in table ``city_margin``.
 
@@ -50,8 +54,9 @@ class CityMargin(StreamJob):
     execution can split when a product or customer is hot; in a stateful stream it is switched off.
     """
 
+    country: str = sales.HOME_COUNTRY
+
     result_table = "city_margin"
-    country = sales.HOME_COUNTRY
 
     def stream(self) -> DataFrame:
         return self.read_feed("order_detail").select("sales_order_id", "product_id", "order_qty", "unit_price")

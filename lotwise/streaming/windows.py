@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,10 @@ def timely_bids(calls: DataFrame, key: str) -> DataFrame:
 
 
 class BidTraffic(CallStreamJob):
-    """Bid calls per clock hour and product category, in table ``bid_traffic``."""
+    """Bid calls per clock hour and product category, in table ``bid_traffic``.
+
+    Calls for unknown products count under the null category.
+    """
 
     result_table = "bid_traffic"
 
@@ -60,13 +64,18 @@ class BidTraffic(CallStreamJob):
         return snapshot.append({self.result_table: hours})
 
 
+@dataclass(frozen=True)
 class BidBursts(CallStreamJob):
-    """Alerts for customers who bid faster than a person would, in table ``bid_bursts``."""
+    """Alerts for customers who bid faster than a person would, in table ``bid_bursts``.
+
+    There is one alert per customer and sliding window that holds at least ``alert_at`` of their bid calls.
+    """
+
+    window: str = "2 minutes"
+    slide: str = "1 minute"
+    alert_at: int = 10
 
     result_table = "bid_bursts"
-    window = "2 minutes"
-    slide = "1 minute"
-    alert_at = 10
 
     def stream(self) -> DataFrame:
         counts = (

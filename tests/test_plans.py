@@ -101,12 +101,12 @@ def test_ranges_against_brute_force(spark, as_if_large):
         for key, span, start, end in spans
     }
 
-    joined = range_join(span_rows, point_rows, "key", "at", "span", "point", "left")
+    joined = range_join(span_rows, point_rows, "key", "at", "left")
     pairs = [(span, point) for span, found in inside.items() for _, point in found or [(None, None)]]
     assert_same_rows(rows_of(joined, "span", "point"), pairs)
 
     moments = point_rows.groupBy("key", "at").agg(F.sum("point").alias("total"))
-    totals = range_totals(span_rows, moments, "key", "at", "span", ["total"])
+    totals = range_totals(span_rows, moments, "key", "at", ["total"])
     sums = [(span, sum(point for _, point in found), min(found, default=[None])[0]) for span, found in inside.items()]
     assert_same_rows(rows_of(totals, "span", "total", "first_time"), sums)
 
