@@ -13,11 +13,10 @@ from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import at
 from lotwise.jobs import auction, reports
-from lotwise.operators import calls, campaign, history, monitoring
+from lotwise.operators import calls, history, monitoring
 from lotwise.plans.concurrency import together
 from lotwise.plans.joins import stack
 from lotwise.queries.trials import trial_campaign, trial_store
-from lotwise.settings import Settings
 from lotwise.sources.scratch import scratch_folder
 from lotwise.sources.store import read_state
 from lotwise.sources.tables import Tables

@@ -74,7 +74,8 @@ def _auctions(random: Random) -> list[dict]:
     rows = []
     for auction_id in range(1, 121):
         status = random.choice(["Active"] * 4 + ["Closed"] * 12 + ["Cancelled"] * 2 + ["ACTIVE", "Closed "])
-        start = november(random.randint(1, 14)) - timedelta(days=0 if status == "Active" else random.choice([0, 40, 310]))
+        is_active = status == "Active"
+        start = november(random.randint(1, 14)) - timedelta(days=0 if is_active else random.choice([0, 40, 310]))
         expiry = start + timedelta(days=random.randint(-1, 12))
         rows.append(
             {
@@ -82,7 +83,7 @@ def _auctions(random: Random) -> list[dict]:
                 "product_id": _often(random, random.choice([_skewed(random, 25)] * 9 + [51])),
                 "start_date": start,
                 "expire_date": expiry,
-                "end_date": _often(random, expiry - timedelta(days=random.randint(-1, 2)), 0.1 if status == "Active" else 0.9),
+                "end_date": _often(random, expiry - timedelta(days=random.randint(-1, 2)), 0.1 if is_active else 0.9),
                 "initial_bid_price": Decimal(random.choice(["-0.05", "1.00", "1.00", "2.05"])),
                 "status": status,
             }
@@ -152,7 +153,10 @@ def _customers(random: Random) -> dict[str, list[dict]]:
             }
             for customer_id in range(1, 121)
         ],
-        "entity_address": [dict(zip(("business_entity_id", "address_id", "address_type"), link)) for link in sorted(links)],
+        "entity_address": [
+            {"business_entity_id": entity, "address_id": address, "address_type": kind}
+            for entity, address, kind in sorted(links)
+        ],
         "address": [
             {
                 "address_id": address_id,
@@ -172,7 +176,8 @@ def _customers(random: Random) -> dict[str, list[dict]]:
 
 def _orders(random: Random) -> dict[str, list[dict]]:
     last = datetime(2024, 2, 29, 12)
-    dates = [last, datetime(2023, 2, 28, 12), datetime(2023, 2, 28, 11), datetime(2022, 2, 28, 12), datetime(2020, 5, 5)]
+    around_cutoffs = [datetime(2023, 2, 28, 12), datetime(2023, 2, 28, 11), datetime(2022, 2, 28, 12)]
+    dates = [last, *around_cutoffs, datetime(2020, 5, 5)]
     return {
         "order_header": [
             {

@@ -47,6 +47,9 @@ class AuctionHouse:
         active = [row for row in self.auctions if row["status"] == "Active"]
         return [row for row in active if product_id is not None and row["product_id"] == product_id]
 
+    def _bids_on(self, auction: dict) -> list[dict]:
+        return [row for row in self.bids if row["auction_id"] == auction["auction_id"]]
+
     def _add(self, call: dict) -> str | tuple:
         product_id, ts, expiry = call["product_id"], call["ts"], call.get("expire_date")
         product, rules = self.products.get(product_id), self.settings
@@ -67,7 +70,8 @@ class AuctionHouse:
             opening, cap = max(opening, call["amount"]), self._share(product_id, rules.max_price_ratio)
             opening = opening if opening <= cap else cap - rules.min_increase
         expiry = min(expiry, rules.campaign_end) if rules.clamp_expiry else expiry
-        self.auctions.append(dict(zip(AUCTIONS.names, (call["seq"], product_id, start, expiry, None, opening, "Active"))))
+        listing = (call["seq"], product_id, start, expiry, None, opening, "Active")
+        self.auctions.append(dict(zip(AUCTIONS.names, listing)))
         return call["seq"], opening
 
     def _bid(self, call: dict) -> str | tuple:
@@ -79,7 +83,7 @@ class AuctionHouse:
             return "AUCTION_UNAVAILABLE"
         if ts < auction["start_date"]:
             return "TOO_EARLY"
-        amounts = [row["bid_amount"] for row in self.bids if row["auction_id"] == auction["auction_id"]]
+        amounts = [row["bid_amount"] for row in self._bids_on(auction)]
         least = max(amounts) + rules.min_increase if amounts else auction["initial_bid_price"]
         offer = least if stated is None else stated
         if offer < least:
@@ -100,6 +104,6 @@ class AuctionHouse:
     def _close(self, call: dict) -> str:
         for auction in self.auctions:
             if auction["status"] == "Active" and auction["expire_date"] < call["ts"]:
-                own = [(-row["bid_amount"], row["bid_id"]) for row in self.bids if row["auction_id"] == auction["auction_id"]]
+                own = [(-row["bid_amount"], row["bid_id"]) for row in self._bids_on(auction)]
                 auction.update(status="Closed", end_date=call["ts"], winner_bid=min(own)[1] if own else None)
         return "ACCEPTED"

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from lotwise.operators import calls, history
-from lotwise.queries.campaign import run_campaign
+from lotwise.queries.trials import trial_campaign
 from lotwise.settings import Settings
 from tests.building import amount, auction, bid, call, november, product, stock
 from tests.comparing import rows_of
@@ -66,7 +66,7 @@ def small_campaign(tables_of):
 
 
 def test_a_campaign_from_first_listing_to_close(small_campaign):
-    campaign = run_campaign(small_campaign).materialized()
+    campaign = trial_campaign(small_campaign).materialized()
     assert results(campaign) == {
         1: amount("0"),
         2: "PRODUCT_UNAVAILABLE",
@@ -105,7 +105,7 @@ def test_a_campaign_from_first_listing_to_close(small_campaign):
 
 
 def test_a_clamped_expiry_lets_the_auction_close(small_campaign):
-    auctions = run_campaign(small_campaign, Settings(clamp_expiry=True)).auctions().where("auction_id = 6")
+    auctions = trial_campaign(small_campaign, Settings(clamp_expiry=True)).auctions().where("auction_id = 6")
     assert rows_of(auctions, "expire_date", "status") == [(november(26, 23, 59, 59), "Closed")]
 
 
@@ -125,7 +125,7 @@ def check_cases(tables_of, settings: Settings, cases: dict[str, dict]) -> None:
         for seq, (ts, kind, value, result, *more) in enumerate(case["steps"], number * 100):
             rows["commands"].append(call(seq, ts, kind, number, value, **(more[0] if more else {})))
             expected[title, seq] = result if result[0].isalpha() else amount(result)
-    got = results(run_campaign(tables_of(customer_account=CUSTOMERS, **rows), settings))
+    got = results(trial_campaign(tables_of(customer_account=CUSTOMERS, **rows), settings))
     assert {(title, seq): got[seq] for title, seq in expected} == expected
 
 
@@ -156,7 +156,9 @@ def test_bidding_at_the_boundaries(tables_of):
         "the largest amount is judged exactly": {
             "list_price": "999999999999999.9999",
             "opening": "1",
-            "steps": bids((None, "1"), ("999999999999999.9499", "999999999999999.9499"), (None, "999999999999999.9999")),
+            "steps": bids(
+                (None, "1"), ("999999999999999.9499", "999999999999999.9499"), (None, "999999999999999.9999")
+            ),
         },
         "start and expiry are included": {
             "opening": "50.62",
@@ -168,7 +170,9 @@ def test_bidding_at_the_boundaries(tables_of):
             ],
         },
         "the customer is checked first": {
-            "steps": bids((None, "UNKNOWN_CUSTOMER", {"customer_id": 9}), (None, "UNKNOWN_CUSTOMER", {"customer_id": None}))
+            "steps": bids(
+                (None, "UNKNOWN_CUSTOMER", {"customer_id": 9}), (None, "UNKNOWN_CUSTOMER", {"customer_id": None})
+            )
         },
     }
     check_cases(tables_of, Settings(), cases)

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import pytest
+
 from lotwise.cli import main
+from lotwise.queries import audits_sql
 from lotwise.queries.index import all_queries
 from lotwise.sources.snapshots import read_published
 from lotwise.sources.store import read_state
-from tests.building import call, november, product, stock
-from tests.comparing import rows_of
+from lotwise.sources.tables import Tables
+from tests.building import amount, call, november, product, stock
+from tests.comparing import assert_matches_sql, rows_of
+
+
+@pytest.fixture
+def shop(tables_of) -> Tables:
+    commands = [
+        call(10, november(13), "add", 1),
+        call(11, november(14), "bid", 1, 60),
+        call(12, november(15), "bid", 1),
+    ]
+    accounts = [{"customer_id": 1}]
+    return tables_of(product=[product(1)], inventory=[stock(1)], customer_account=accounts, commands=commands)
 
 
-def test_an_auction_run_from_the_command_line(spark, tables_of, tmp_path):
-    tables = tables_of(
-        product=[product(1)],
-        inventory=[stock(1)],
-        customer_account=[{"customer_id": 1}],
-        commands=[call(10, november(13), "add", 1), call(11, november(14), "bid", 1, 60), call(12, november(15), "bid", 1)],
-    )
+def test_an_auction_run_from_the_command_line(spark, shop, tmp_path, capsys):
     store = ["--store", str(tmp_path / "store")]
-    batch = [*store, "--sources", tables.folder, "--log", tables.path("commands"), "--batch", "week 46"]
+    batch = [*store, "--sources", shop.folder, "--log", shop.path("commands"), "--batch", "week 46"]
     main(["install", *store])
     main(["change-settings", *store, "--min-increase", "2"])
     main(["add-listings", *batch])
@@ -27,9 +36,35 @@ def test_an_auction_run_from_the_command_line(spark, tables_of, tmp_path):
     main(["snapshot", *store, "--output", str(tmp_path / "copy")])
 
     copy = read_state(spark, str(tmp_path / "copy"))
-    assert rows_of(copy.auctions, "auction_id", "status", "end_date", "winner_bid") == [(10, "Closed", november(21), 12)]
+    ended = rows_of(copy.auctions, "auction_id", "status", "end_date", "winner_bid")
+    assert ended == [(10, "Closed", november(21), 12)]
     assert rows_of(copy.bids, "bid_id", "bid_amount") == [(11, 60), (12, 62)]
 
+    def history(*options: str) -> str:
+        capsys.readouterr()
+        main(["history", *store, "--start", "2023-11-14", "--end", "2023-11-15", *options])
+        return capsys.readouterr().out
+
+    assert history("--customer", "1", "--any-status").count("LISTED") == 2
+    assert "EMPTY" in history("--customer", "1")
+    assert "NEVER_BID" in history("--customer", "2")
+
+
+def test_listed_stock_takes_bids_from_the_live_feed(spark, shop, tmp_path):
+    store, sources = str(tmp_path), ["--sources", shop.folder]
+    main(["install", "--store", store])
+    main(["list-stock", "--store", store, *sources])
+    main(["stream", "auction", *sources, "--feed", shop.path("commands"), "--output", store, "--until", "finished"])
+    assert rows_of(read_state(spark, store).bids, "bid_id", "auction_id", "bid_amount") == [(12, -1, amount("50.62"))]
+
+
+def test_a_store_that_was_taken_over_can_be_audited(spark, messy, tmp_path):
+    store, findings = str(tmp_path / "store"), str(tmp_path / "findings")
+    main(["install", "--store", store, "--take-over", messy])
+    main(["audit", "--store", store, "--sources", messy, "--output", findings])
+    for name in ("row_violations", "orphan_rows", "bid_rule_audit", "winner_audit", "overlapping_auctions"):
+        assert_matches_sql(read_published(spark, findings, name), messy, getattr(audits_sql, name.upper()))
+
 
 def test_queries_can_be_listed_and_published(spark, messy, tmp_path, capsys):
     main(["list-queries"])

@@ -53,23 +53,28 @@ def test_prices_beat_the_mean_ratio_on_later_auctions(spark, data_root, scale):
             FROM closed JOIN product USING (product_id) WHERE price IS NOT NULL AND list_price > 0""",
     )
     mean_ratio = np.mean([share for _, _, share, start in sales if start < OCTOBER_15])
-    predicted = dict(rows_of(models.predict_winning_price(spark, str(data_root / scale)), "auction_id", "predicted_price"))
+    result = models.predict_winning_price(spark, str(data_root / scale))
+    predicted = dict(rows_of(result, "auction_id", "predicted_price"))
     later = [(predicted.pop(key) / list_price, share) for key, list_price, share, start in sales if start >= OCTOBER_15]
     assert not predicted
-    assert np.mean([(guess - share) ** 2 for guess, share in later]) < 0.7 * np.mean([(mean_ratio - share) ** 2 for _, share in later])
+    error = np.mean([(guess - share) ** 2 for guess, share in later])
+    assert error < 0.7 * np.mean([(mean_ratio - share) ** 2 for _, share in later])
 
 
 def test_later_outcomes_do_not_leak_into_predictions(spark, messy):
     tables = Tables(spark, messy)
     is_later = F.col("start_date") >= at(OCTOBER_15)
     unsold = tables.auctions.withColumn("winner_bid", F.when(~is_later, F.col("winner_bid")))
-    odds = [pricing.predict_auction_sale(auctions, tables.product, OCTOBER_15) for auctions in (tables.auctions, unsold)]
+    odds = [pricing.predict_auction_sale(rows, tables.product, OCTOBER_15) for rows in (tables.auctions, unsold)]
     assert_same_rows(*(rows_of(result, "auction_id", "sale_probability") for result in odds))
     assert all(0 <= row.sale_probability <= 1 for row in odds[0].collect())
 
     is_later_bid = F.col("auction_id").isin(tables.auctions.where(is_later).select("auction_id"))
     raised = tables.bids.withColumn("bid_amount", F.col("bid_amount") + is_later_bid.cast("int"))
-    prices = [pricing.predict_winning_price(tables.auctions, bids, tables.product, OCTOBER_15) for bids in (tables.bids, raised)]
+    prices = [
+        pricing.predict_winning_price(tables.auctions, bids, tables.product, OCTOBER_15)
+        for bids in (tables.bids, raised)
+    ]
     assert_same_rows(*(rows_of(result, "auction_id", "predicted_price") for result in prices))
     assert all(math.isfinite(row.predicted_price) for row in prices[0].collect())
 
@@ -87,7 +92,8 @@ def test_predictions_without_history_and_from_a_single_sale(spark, tables_of):
 
 
 def test_advice_covers_every_eligible_product_within_its_bounds(spark, folder):
-    eligible = f"WITH {CATALOGUE_VIEW} SELECT product_id, floor_price, cap_price, standard_cost FROM catalogue WHERE eligible"
+    eligible = f"""WITH {CATALOGUE_VIEW}
+                   SELECT product_id, floor_price, cap_price, standard_cost FROM catalogue WHERE eligible"""
     terms = {key: rest for key, *rest in select(folder, eligible)}
     for row in models.opening_price_advice(spark, folder).collect():
         floor, cap, cost = terms.pop(row.product_id)
@@ -108,7 +114,8 @@ def test_segments_are_compact_and_each_bidder_is_nearest_their_own(spark, folder
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.array([row.segment for row in rows])
     assert set(labels) == set(range(5))
-    distances = np.stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(5)], axis=1)
+    centres = [points[labels == label].mean(axis=0) for label in range(5)]
+    distances = np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=1)
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.98
     assert distances[np.arange(len(rows)), labels].sum() <= 0.3 * (points**2).sum()
 
@@ -123,9 +130,11 @@ def test_fewer_distinct_bidders_than_segments(spark, tables_of):
 
 def test_recommendations_are_new_complete_and_far_better_than_chance(spark, folder):
     seen, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    for customer, item, early in select(folder, f"SELECT customer_id, product_id, bid_date < '2023-11-01' FROM {BIDS_ON_PRODUCTS}"):
+    bids = select(folder, f"SELECT customer_id, product_id, bid_date < '2023-11-01' FROM {BIDS_ON_PRODUCTS}")
+    for customer, item, early in bids:
         (seen if early else later)[customer].add(item)
-    in_auction = {item for (item,) in select(folder, "SELECT product_id FROM auctions JOIN product USING (product_id) WHERE status = 'Active'")}
+    active = select(folder, "SELECT product_id FROM auctions JOIN product USING (product_id) WHERE status = 'Active'")
+    in_auction = {item for (item,) in active}
     for customer, *rest in rows_of(models.recommend_auctions(spark, folder)):
         offered[customer].append(rest)
 
@@ -147,7 +156,16 @@ def test_later_bids_do_not_change_recommendations_nor_does_slicing(spark, messy,
     usual = rows_of(recommendations.recommend_auctions(tables.bids, tables.auctions, tables.product, november(1)))
     request.getfixturevalue("as_if_large")
     early = tables.bids.where(F.col("bid_date") < at(november(1)))
-    assert_same_rows(rows_of(recommendations.recommend_auctions(early, tables.auctions, tables.product, november(1))), usual)
+    sliced = recommendations.recommend_auctions(early, tables.auctions, tables.product, november(1))
+    assert_same_rows(rows_of(sliced), usual)
+
+
+def test_a_customer_who_knows_nearly_every_product_is_offered_the_rest(tables_of):
+    numbers = range(1, 41)
+    bids = [bid(number, number, 60) for number in numbers if number not in (3, 17, 29)]
+    tables = tables_of(product=[product(n) for n in numbers], auctions=[auction(n, n) for n in numbers], bids=bids)
+    offered = recommendations.recommend_auctions(tables.bids, tables.auctions, tables.product, november(20))
+    assert rows_of(offered, "product_id") == [(3,), (17,), (29,)]
 
 
 def test_a_script_a_pair_of_shills_and_a_self_outbidder_stand_out(spark, tables_of):
@@ -187,7 +205,9 @@ def test_distinct_bidders_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
-    ratios = dict(select(folder, f"SELECT category, list(bid_amount / list_price) FROM {BIDS_ON_PRODUCTS} WHERE list_price > 0 GROUP BY ALL"))
+    per_category = f"""SELECT category, list(bid_amount / list_price) FROM {BIDS_ON_PRODUCTS}
+                       WHERE list_price > 0 GROUP BY ALL"""
+    ratios = dict(select(folder, per_category))
     for row in traffic.approx_bid_quantiles(spark, folder).collect():
         values = np.array(ratios.pop(row.category))
         assert row.bid_count == len(values)

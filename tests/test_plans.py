@@ -9,10 +9,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.timestamps import at
 from lotwise.operators.bundles import clearance_bundles
 from lotwise.plans.graphs import connected_components
 from lotwise.plans.joins import lookup
-from lotwise.plans.ordered import SLICE, TASK_ROWS_SETTING, OrderedGroups, running_max, running_min, running_sum
+from lotwise.plans.ordered import (
+    SLICE,
+    TASK_ROWS_SETTING,
+    OrderedGroups,
+    running_max,
+    running_min,
+    running_sum,
+    scan_table,
+)
 from lotwise.plans.ranges import range_join, range_totals
 from lotwise.plans.search import SortedTable
 from lotwise.queries.clearance_sql import CLEARANCE_BUNDLES
@@ -26,7 +35,7 @@ def skewed(spark):
     """30,000 rows: a third on key 7 and a third on the null key, nearly all at the same time."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 500 + 10)
     value = F.when(F.col("id") % 11 > 0, F.xxhash64("id") % 1000)
-    return spark.range(30_000).select("id", key.alias("key"), (F.col("id") % 1000 == 0).alias("time"), value.alias("value"))
+    return spark.range(30_000).withColumns({"key": key, "time": F.col("id") % 1000 == 0, "value": value})
 
 
 def test_only_hot_keys_are_sliced_and_no_slice_exceeds_a_fair_share(skewed, as_if_large):
@@ -52,11 +61,17 @@ def test_a_sliced_scan_equals_a_plain_window(skewed, as_if_large, backward):
     assert rows_of(scanned) == rows_of(plain)
 
 
+def test_a_whole_table_is_numbered_in_slices(skewed, as_if_large):
+    numbered = scan_table(skewed, ["id"], nth=running_sum(F.lit(1)))
+    assert rows_of(numbered, "id", "nth") == [(number, number + 1) for number in range(30_000)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 7, 8])
 def test_binary_search(spark, size):
     table = SortedTable.fetch(spark.range(0, 2 * size, 2), max_rows=8)
     found = spark.range(-1, 17).select("id", table.first_above(F.struct("id"))["id"].alias("next"))
-    assert found.collect() == [(n, min((m for m in range(0, 2 * size, 2) if m > n), default=None)) for n in range(-1, 17)]
+    evens = range(0, 2 * size, 2)
+    assert found.collect() == [(n, min((even for even in evens if even > n), default=None)) for n in range(-1, 17)]
 
 
 def test_a_table_over_its_bound_is_not_fetched(spark):
@@ -85,7 +100,9 @@ def test_a_lookup_is_split_on_a_hot_key_where_a_plain_join_is_not(skewed, config
     assert_same_rows(rows, plain_rows)
 
 
-def test_ranges_against_brute_force(spark, as_if_large):
+@pytest.mark.parametrize("task_rows", [4, 400, 100_000], ids=["all keys crowded", "one crowded", "none crowded"])
+def test_ranges_against_brute_force(spark, as_if_large, configure, task_rows):
+    configure({TASK_ROWS_SETTING: task_rows})
     random = Random(3)
 
     def time():
@@ -95,7 +112,9 @@ def test_ranges_against_brute_force(spark, as_if_large):
     spans = [(random.choice([1, 2, 3, None]), number, time(), time()) for number in range(80)]
     spans += [(1, 100, None, time()), (1, 101, time(), None), (1, 102, november(1), november(9))]
     point_rows = literal_rows(spark, points, "key bigint, at timestamp_ntz, point bigint")
-    span_rows = literal_rows(spark, spans, "key bigint, span bigint, range_start timestamp_ntz, range_end timestamp_ntz")
+    span_rows = literal_rows(
+        spark, spans, "key bigint, span bigint, range_start timestamp_ntz, range_end timestamp_ntz"
+    )
     inside = {
         span: [(at, point) for owner, at, point in points if owner == key and start and end and start <= at < end]
         for key, span, start, end in spans
@@ -111,6 +130,14 @@ def test_ranges_against_brute_force(spark, as_if_large):
     assert_same_rows(rows_of(totals, "span", "total", "first_time"), sums)
 
 
+def test_a_key_with_many_ranges_and_many_points_is_not_joined_pair_by_pair(spark):
+    """Comparing all pairs would take 90 billion comparisons here."""
+    second = at(november(1)) + F.make_dt_interval(secs=F.col("id"))
+    rows = spark.range(300_000).withColumn("key", F.lit(1))
+    ranges = rows.withColumns({"range_start": second, "range_end": second + F.lit(timedelta(seconds=2))})
+    assert range_join(ranges, rows.select("key", second.alias("at")), "key", "at").count() == 2 * 300_000 - 1
+
+
 @pytest.mark.parametrize("task_rows", [20, 100_000])
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, configure, task_rows):
     configure({TASK_ROWS_SETTING: task_rows})

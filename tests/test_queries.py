@@ -21,6 +21,9 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "runner_up_offers",
     "auction_vs_retail_price",
     "relisting_runs",
+    "open_auctions_by_hour",
+    "stream_bidder_sessions",
+    "stream_listing_response",
     "outbid_notices",
     "linked_accounts",
     "bidder_rings",
@@ -44,3 +47,22 @@ def test_matches_sql_on_messy_tables_in_another_time_zone(spark, messy, configur
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)
 def test_matches_sql_when_hot_keys_are_split(spark, messy, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, messy), messy, statement_of(QUERIES[name]))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_copes_with_empty_tables(spark, tables_of, name):
+    folder, statement = tables_of().folder, statement_of(QUERIES[name])
+    result = QUERIES[name](spark, folder)
+    if statement:
+        assert_matches_sql(result, folder, statement)
+    else:
+        assert result.isEmpty()
+
+
+def test_the_recommendation_reads_only_what_it_needs_and_stays_in_the_jvm(spark, messy, capsys):
+    QUERIES["recommend_cities"](spark, messy).explain("formatted")
+    plan = capsys.readouterr().out
+    for pushed_down in ("In(status, [1,2,5])", "IsNull(sell_end_date)", "EqualTo(country_region_code,US)"):
+        assert pushed_down in plan
+    for unwanted in ("remark", "address_line", "Python", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert unwanted not in plan

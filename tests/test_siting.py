@@ -7,12 +7,15 @@ from datetime import datetime
 
 import pytest
 
-from lotwise.operators import siting
+from lotwise.operators import markets, siting
+from lotwise.sources.tables import Tables
 from tests.building import amount, product
 from tests.comparing import rows_of
 
 US, OTHER_US_STATE, CANADA = 1, 2, 3
 ON_SALE, DISCONTINUED, SELL_ENDED = 1, 2, 3
+MIDYEAR = datetime(2023, 6, 1)
+DISCOUNT = amount("0.0001")
 
 
 @pytest.fixture
@@ -29,10 +32,10 @@ def order_book(tables_of):
                 rows["entity_address"].append({"business_entity_id": number, "address_id": address_id})
             return number
 
-        def order(customer: int, price: int, status: int = 5, date: datetime = datetime(2023, 6, 1), item: int = ON_SALE):
+        def order(customer: int, price: int, status: int = 5, date: datetime = MIDYEAR, item: int = ON_SALE):
             number = len(rows["order_header"])
             header = {"customer_id": customer, "order_date": date, "status": status, "sub_total": amount(price)}
-            line = {"product_id": item, "order_qty": 7, "unit_price": amount(price), "unit_price_discount": amount("0.0001")}
+            line = {"product_id": item, "order_qty": 7, "unit_price": amount(price), "unit_price_discount": DISCOUNT}
             rows["order_header"].append({"sales_order_id": number, **header})
             rows["order_detail"].append({"sales_order_id": number, "order_detail_id": number, **line})
 
@@ -50,7 +53,11 @@ def order_book(tables_of):
         order(buyer("person_id", ("Elm", CANADA)), 800)
 
         past = datetime(2023, 1, 1)
-        products = [product(ON_SALE), product(DISCONTINUED, discontinued_date=past), product(SELL_ENDED, sell_end_date=past)]
+        products = [
+            product(ON_SALE),
+            product(DISCONTINUED, discontinued_date=past),
+            product(SELL_ENDED, sell_end_date=past),
+        ]
         codes = {US: "US", OTHER_US_STATE: "US", CANADA: "CA"}
         states = [{"state_province_id": state, "country_region_code": code} for state, code in codes.items()]
         return tables_of(product=products, state_province=states, **rows)
@@ -59,7 +66,8 @@ def order_book(tables_of):
 
 
 def test_namesakes_merge_and_a_sale_counts_once_per_address(order_book):
-    assert siting.recommend_cities(order_book(), k=3, n_stores=1).collect() == [("Birch", 50), ("Cedar", 40), ("Dogwood", 35)]
+    best = siting.recommend_cities(order_book(), k=3, n_stores=1)
+    assert best.collect() == [("Birch", 50), ("Cedar", 40), ("Dogwood", 35)]
 
 
 def test_another_country(order_book):
@@ -74,7 +82,15 @@ def test_a_top_store_in_an_unknown_city_rules_out_its_whole_country(order_book):
 
 def test_an_unknown_city_is_recommended_only_if_nothing_is_excluded(order_book):
     result = siting.siting_sensitivity(order_book(outsider_city=None), store_counts=[0, 1], year_counts=[1], k=9)
-    assert rows_of(result, "n_stores", "city") == [(0, None), (0, "Alder"), (0, "Birch"), (0, "Cedar"), (1, "Birch"), (1, "Cedar")]
+    unprotected = [(0, None), (0, "Alder"), (0, "Birch"), (0, "Cedar")]
+    assert rows_of(result, "n_stores", "city") == [*unprotected, (1, "Birch"), (1, "Cedar")]
+
+
+def test_merging_spellings_lets_a_top_store_protect_all_of_its_city(spark, order_book):
+    exact = order_book(top_store_city="ALDER ")
+    respelt = Tables(spark, exact.folder, address=markets.respelt_addresses(exact))
+    assert siting.recommend_cities(exact, k=1, n_stores=1).collect() == [("Alder", 890)]
+    assert siting.recommend_cities(respelt, k=1, n_stores=1).collect() == [("Birch", 50)]
 
 
 def test_net_margin_keeps_namesakes_apart_and_counts_a_sale_once(order_book):

@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwise.operators import audits
-from lotwise.sources.scratch import materialize, shared_folder
+from lotwise.plans.concurrency import together
+from lotwise.sources import files
+from lotwise.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from lotwise.sources.tables import SourceError, load_sources
 from tests.building import auction, bid
 from tests.comparing import rows_of
@@ -33,7 +35,8 @@ def load_orders(spark, folder, columns):
 
 def test_narrower_types_are_widened_exactly_and_times_stay_utc(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert rows_of(load_orders(spark, tmp_path, ORDER)) == [(1, 2, datetime(2023, 3, 12, 2, 30), 5, Decimal("10.3"), None)]
+    orders = load_orders(spark, tmp_path, ORDER)
+    assert rows_of(orders) == [(1, 2, datetime(2023, 3, 12, 2, 30), 5, Decimal("10.3"), None)]
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -57,6 +60,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(10)).inputFiles())
 
 
+def test_a_scratch_scope_removes_only_the_folders_made_inside_it(spark):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope():
+        inner = together(spark, lambda: scratch_folder(spark, "one"), lambda: scratch_folder(spark, "other"))
+        assert all(files.exists(spark, folder) for folder in inner)
+    assert files.exists(spark, outer)
+    assert not any(files.exists(spark, folder) for folder in inner)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

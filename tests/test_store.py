@@ -30,7 +30,12 @@ def shop(tables_of) -> Tables:
         product=[product(1), product(2), product(3)],
         inventory=[stock(1), stock(2), stock(3)],
         customer_account=[{"customer_id": 1}],
-        auctions=[auction(1, 1), auction(2, 2, status="Closed"), auction(3, 3), auction(4, 3, expire_date=november(25))],
+        auctions=[
+            auction(1, 1),
+            auction(2, 2, status="Closed"),
+            auction(3, 3),
+            auction(4, 3, expire_date=november(25)),
+        ],
         bids=[bid(8, 3, 60), bid(7, 3, 60), bid(9, 3, 55)],
         commands=[
             call(100, day, "add", 1),
@@ -67,8 +72,8 @@ def test_only_accepted_listings_are_stored_and_only_once(spark, shop, path):
     for _ in range(2):
         outcomes = jobs.add_listings(path, shop.commands, shop, "monday")
         assert rows_of(outcomes, "seq", "outcome") == [(100, "ALREADY_LISTED"), (101, "ACCEPTED")]
-    auctions = read_state(spark, path).auctions
-    assert rows_of(auctions) == [*rows_of(shop.auctions), (101, 2, november(14), november(21), None, Decimal("50.62"), "Active", None)]
+    listing = (101, 2, november(14), november(21), None, Decimal("50.62"), "Active", None)
+    assert rows_of(read_state(spark, path).auctions) == [*rows_of(shop.auctions), listing]
 
 
 def test_a_retry_does_not_revive_an_ignored_first_bid(spark, shop, path):
@@ -78,6 +83,21 @@ def test_a_retry_does_not_revive_an_ignored_first_bid(spark, shop, path):
     assert rows_of(read_state(spark, path).bids) == [*rows_of(shop.bids), (103, 1, 1, Decimal("50.62"), november(14))]
 
 
+def test_a_call_delivered_again_in_another_batch_takes_effect_once(spark, shop, path, tables_of):
+    jobs.place_bids(path, shop.commands, shop, "monday")
+    again = shop.commands.unionByName(tables_of(commands=[call(200, november(15), "bid", 1)]).commands)
+    assert rows_of(jobs.place_bids(path, again, shop, "tuesday"), "seq", "bid_amount") == [(200, Decimal("50.67"))]
+    assert rows_of(jobs.apply_batch(path, again, shop, "whole week"), "seq") == [(100,), (101,), (104,)]
+    assert rows_of(read_state(spark, path).bids, "bid_id") == [(7,), (8,), (9,), (103,), (200,)]
+
+
+def test_a_repeated_add_does_not_relist_a_product_that_was_cancelled_since(spark, shop, path, tables_of):
+    jobs.add_listings(path, shop.commands, shop, "monday")
+    jobs.cancel_auctions(path, tables_of(commands=[call(200, november(15), "cancel", 2)]).commands, "tuesday")
+    assert jobs.add_listings(path, shop.commands, shop, "monday again").isEmpty()
+    assert rows_of(read_state(spark, path).auctions.where("auction_id = 101"), "status") == [("Cancelled",)]
+
+
 def test_cancelling_ends_all_of_a_products_auctions_and_keeps_the_bids(spark, shop, path):
     for batch in ("monday", "monday", "monday again"):
         jobs.cancel_auctions(path, shop.commands, batch)
@@ -200,6 +220,15 @@ def test_a_snapshot_is_an_exact_copy_with_bids_filed_by_day_and_can_be_continued
     assert rows_of(read_state(spark, store.root).bids, "bid_id") == [(7,), (8,), (9,), (103,)]
 
 
+def test_compacting_a_store_keeps_its_rows_and_its_finished_batches(spark, shop, path):
+    jobs.apply_batch(path, shop.commands, shop, "monday")
+    before = read_state(spark, path)
+    after = write_state(before, path)
+    assert len(after.folders["auctions"]) == len(after.folders["bids"]) == 1
+    assert (rows_of(after.auctions), rows_of(after.bids)) == (rows_of(before.auctions), rows_of(before.bids))
+    assert after.has_batch(jobs.OUTCOMES, "monday")
+
+
 def test_publishing_again_replaces_the_table_even_with_no_rows(spark, shop, tmp_path):
     for rows in (shop.bids, shop.bids, shop.bids.limit(0)):
         publish(rows, str(tmp_path), "copy", filed_by="auction_id")
@@ -207,7 +236,8 @@ def test_publishing_again_replaces_the_table_even_with_no_rows(spark, shop, tmp_
 
 
 def test_settling_twice_deducts_a_sale_once(tables_of, tmp_path):
-    tables = tables_of(inventory=[stock(1)], auctions=[auction(1, 1, status="Closed", winner_bid=7)], bids=[bid(7, 1, 60)])
+    sold = auction(1, 1, status="Closed", winner_bid=7)
+    tables = tables_of(inventory=[stock(1)], auctions=[sold], bids=[bid(7, 1, 60)])
     for _ in range(2):
         settled = reports.settle_stock(tables.inventory, tables.auctions, tables.bids, str(tmp_path))
     assert rows_of(settled) == [(1, 10, 1, 9, 0, False)]

@@ -14,7 +14,7 @@ from lotwise.queries import streams_sql
 from lotwise.settings import Settings
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.store import adopt_state, read_state
-from lotwise.sources.tables import Tables
+from lotwise.sources.tables import SourceError, Tables
 from lotwise.streaming.ordered import BidderSessions, ListingResponse, LiveAuction
 from lotwise.streaming.totals import CityMargin, HighBids
 from lotwise.streaming.windows import BidBursts, BidTraffic
@@ -103,7 +103,8 @@ def test_the_live_auction_survives_crashes_with_every_change_made_once(spark, me
 def test_an_hour_is_written_once_complete_and_a_call_at_the_allowed_delay_still_counts(tables_of, tmp_path):
     job = BidTraffic(tables_of(), str(tmp_path / "feed"), str(tmp_path / "out"))
     last_instant = november(14, 10) - timedelta(microseconds=1)
-    land(tmp_path / "feed", "commands", [call(1, november(14, 9), "bid", 1), call(2, last_instant + TEN_MINUTES, "bid", 1)])
+    first_calls = [call(1, november(14, 9), "bid", 1), call(2, last_instant + TEN_MINUTES, "bid", 1)]
+    land(tmp_path / "feed", "commands", first_calls)
     job.catch_up()
     assert job.result().isEmpty()
 
@@ -128,3 +129,28 @@ def test_a_call_that_arrives_out_of_order_joins_two_sessions(tables_of, tmp_path
     land(tmp_path / "feed", "commands", [bridge, call(4, november(14, 12), "close")])
     job.catch_up()
     assert rows_of(job.result()) == [(1, november(14, 9), november(14, 9, 40), 3, 0, 2)]
+
+
+def test_one_endless_visit_is_split_over_tasks_and_carried_across_batches(tables_of, tmp_path, as_if_large):
+    start = november(14)
+    script = [call(turn, start + timedelta(seconds=10 * turn), "bid", turn % 70) for turn in range(600)]
+    job = BidderSessions(tables_of(), str(tmp_path / "feed"), str(tmp_path / "out"))
+    land(tmp_path / "feed", "commands", script[:300])
+    job.catch_up()
+    land(tmp_path / "feed", "commands", [*script[299:], call(600, november(15), "history", customer_id=1)])
+    assert rows_of(job.finish()) == [(1, start, script[-1]["ts"], 600, 0, 70), (1, november(15), november(15), 0, 1, 0)]
+
+
+def test_calls_that_come_too_late_are_counted(spark, tables_of, tmp_path):
+    late = call(2, november(14, 8), "bid", 1, received_at=november(14, 9))
+    land(tmp_path / "feed", "commands", [call(1, november(14, 7), "add", 1), late])
+    job = ListingResponse(tables_of(), str(tmp_path / "feed"), str(tmp_path / "out"))
+    assert rows_of(job.finish(), "seq", "bid_requests") == [(1, 0)]
+    assert Snapshot.latest(spark, job.output).notes["dropped_calls"] == 1
+
+
+@pytest.mark.parametrize("job_type", [HighBids, BidBursts, BidderSessions])
+def test_a_missing_feed_is_an_error_and_does_not_end_the_stream(tables_of, tmp_path, job_type):
+    with pytest.raises(SourceError, match="no feed"):
+        job_type(tables_of(), str(tmp_path / "mistyped"), str(tmp_path / "out")).finish()
+    assert not (tmp_path / "out").exists()
