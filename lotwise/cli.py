@@ -40,8 +40,7 @@ def install(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the tables that the auction store lacks."""
     if args.take_over:
         store.adopt_state(load_sources(spark, args.take_over, STATE_SCHEMAS), args.store)
-    state = store.init_state(spark, args.store)
-    return audits.state_summary(state.auctions, state.bids, state.threshold)
+    return _summary(store.init_state(spark, args.store))
 
 
 def list_stock(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -76,6 +75,13 @@ def apply(spark: SparkSession, args: Namespace) -> DataFrame:
     return _judge(auction.apply_batch, spark, args, ("product", "inventory", "customer_account"))
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Derive a new auction store from a log alone."""
+    tables = load_sources(spark, args.sources, ("product", "inventory", "customer_account", "threshold"))
+    commands = read_checked(spark, args.log, "commands")
+    return _summary(auction.rebuild_store(args.output, commands, tables, tables.settings()))
+
+
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a customer's bids in a time range."""
     state = store.read_state(spark, args.store)
@@ -94,10 +100,21 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.audit_store(store.read_state(spark, args.store), tables, args.output)
 
 
+def rejections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the calls that apply or the live auction refused, with their reasons."""
+    state = store.read_state(spark, args.store)
+    return _tally(reports.report_rejections(state.read(auction.OUTCOMES), state.settings(), args.output))
+
+
+def settle_stock(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the clearance stock that the auction sales leave."""
+    state, tables = store.read_state(spark, args.store), load_sources(spark, args.sources, ["inventory"])
+    return reports.settle_stock(tables.inventory, state.auctions, state.bids, args.output).groupBy("is_short").count()
+
+
 def snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the store's tables to a self-contained store, or compact it if that is the same folder."""
-    copy = store.write_state(store.read_state(spark, args.store), args.output)
-    return audits.state_summary(copy.auctions, copy.bids, copy.threshold)
+    return _summary(store.write_state(store.read_state(spark, args.store), args.output))
 
 
 def ingest_log(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +127,12 @@ def recommend_cities(spark: SparkSession, args: Namespace) -> DataFrame:
     return siting.recommend_cities(load_sources(spark, args.sources), args.cities, args.stores, args.country)
 
 
+def sales_fact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish last year's sales to individuals, filed by month."""
+    published = reports.build_sales_fact(load_sources(spark, args.sources), args.output, args.country)
+    return published.groupBy("order_month").count().orderBy("order_month")
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job. The auction job's output is the auction store."""
     job = STREAM_JOBS[args.job](load_sources(spark, args.sources), args.feed, args.output, args.max_files_per_batch)
@@ -143,6 +166,10 @@ def _judge(job: Callable[..., DataFrame], spark: SparkSession, args: Namespace,
     return _tally(job(args.store, commands, tables, args.batch, settings))
 
 
+def _summary(state: store.AuctionStore) -> DataFrame:
+    return audits.state_summary(state.auctions, state.bids, state.threshold)
+
+
 def _tally(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("outcome").count().orderBy("outcome")
 
@@ -192,12 +219,16 @@ _COMMANDS = {
     cancel: ("--store", "--log", "--batch"),
     close: ("--store", "--as-of"),
     apply: _JUDGING,
+    rebuild: ("--sources", "--log", "--output"),
     history: ("--store", "--customer", "--start", "--end", "--any-status"),
     change_settings: ("--store", "--min-increase", "--max-price-ratio"),
     audit: ("--store", "--sources", "--output"),
+    rejections: ("--store", "--output"),
+    settle_stock: ("--store", "--sources", "--output"),
     snapshot: ("--store", "--output"),
     ingest_log: ("--log", "--output"),
     recommend_cities: ("--sources", "--country", "--cities", "--stores"),
+    sales_fact: ("--sources", "--country", "--output"),
     stream: ("job", "--sources", "--feed", "--output", "--until", "--max-files-per-batch"),
     query: ("name", "--sources", "--publish-to"),
     list_queries: (),

@@ -18,7 +18,7 @@ from lotwise.functions.timestamps import TICK, log_start, position
 from lotwise.operators.calls import ARGUMENTS
 from lotwise.operators.campaign import Campaign
 from lotwise.plans.joins import lookup, stack
-from lotwise.plans.ranges import range_join
+from lotwise.plans.ranges import key_sizes, range_join
 from lotwise.sources.schemas import COMMANDS
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import literal_rows
@@ -42,9 +42,10 @@ def bid_history(requests: DataFrame, bids: DataFrame, auctions: DataFrame) -> Da
     shown = lookup(bids, auctions, "auction_id").select(
         "customer_id", *_BID_COLUMNS, _audiences(rules.has_status(codes.ACTIVE))
     )
-    bidders = bids.select("customer_id", F.lit(True).alias("has_bid")).distinct()
-    ranges = lookup(_ranges(requests), bidders, "customer_id", "left")
-    matches = range_join(ranges, shown, "customer_id", "bid_date", "left", also_on=["active"])
+    bidders = key_sizes(requests, bids, "customer_id")
+    has_bid = bidders.select("customer_id", F.lit(True).alias("has_bid"))
+    ranges = lookup(_ranges(requests), has_bid, "customer_id", "left")
+    matches = range_join(ranges, shown, "customer_id", "bid_date", "left", also_on=["active"], sizes=bidders)
     return matches.withColumn("outcome", _answer(F.col("has_bid"))).select(*_ANSWER_COLUMNS)
 
 
@@ -92,7 +93,8 @@ def _visible_bids(requests: DataFrame, bids: DataFrame, campaign: Campaign) -> D
         .withColumn("is_new", F.explode(F.lit([False, True])))
         .withColumn("range_end", F.coalesce(seen_until, "range_end"))
     )
-    matches = range_join(ranges, shown, "customer_id", "bid_date", also_on=["active", "is_new"])
+    sizes = key_sizes(requests, bids, "customer_id")
+    matches = range_join(ranges, shown, "customer_id", "bid_date", also_on=["active", "is_new"], sizes=sizes)
     is_visible = (F.col("placed") < position()) & (~F.col("active") | (position() < F.col("ended")))
     return matches.where(is_visible).select("seq", "customer_id", *_BID_COLUMNS)
 

@@ -35,6 +35,7 @@ def raise_high_bids(rows: DataFrame, competes: Column, groups: OrderedGroups, se
 
 
 def _climb(steps: DataFrame, by: list[str], settings: Settings, output: DataFrame) -> DataFrame:
+    """Walk partitioned ``steps`` in order, starting anew for each ``by``, and return the columns of ``output``."""
     fold = partial(
         folds.climb,
         by=by,
@@ -65,35 +66,48 @@ def _enter_slices(steps: DataFrame, groups: OrderedGroups, settings: Settings) -
 def _digest(bids: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
     """Shrink each slice to steps that leave the same high bid behind, from any starting point.
 
+    Each deciding offer becomes two steps: the automatic bids since the last one, as a count in ``_times``, and the
+    offer itself. The slice's last bid adds the automatic bids that remain.
+    """
+    auction_slice = [*groups.partition, "auction_id"]
+    in_slice = Window.partitionBy(*auction_slice).orderBy("ts", "seq")
+    counted = (
+        bids.select(*auction_slice, "ts", "seq", "amount", *_TERMS, F.lead("seq").over(in_slice).alias("_next"))
+        .where(~F.col("seq").eqNullSafe(F.col("_next")))
+        .withColumn("_automatic", F.count_if(F.col("amount").isNull()).over(in_slice))
+    )
+    deciding = _deciding_offers(counted, auction_slice, settings, also_keep=F.col("_next").isNull())
+    automatic_run = F.struct(F.lit(None).alias("amount"), F.col("_run").alias("_times"))
+    offer = F.when(F.col("_decides"), F.struct("amount", F.lit(1).alias("_times")))
+    return (
+        deciding.withColumn("_run", F.col("_automatic") - F.lag("_automatic", 1, 0).over(in_slice))
+        .select("auction_id", SLICE, "ts", "seq", *_TERMS, F.inline(F.array(automatic_run, offer)))
+        .dropna(subset="_times")
+    )
+
+
+def _deciding_offers(bids: DataFrame, by: list[str], settings: Settings, also_keep: Column) -> DataFrame:
+    """Keep the offers that can decide where a slice leaves the price, marked by ``_decides``.
+
     An offer's level is its amount less one increment per earlier automatic bid. An offer whose level sets no
     record changes nothing. One that beats the record by a full increment is accepted whenever an earlier
-    one was, which makes the earlier ones irrelevant. So only the last such clear record stays, with the
-    narrow records after it, and the automatic bids between them become counts. Offers before the slice's
-    first automatic bid are ranked apart, since they are ignored if that bid is what opens the auction.
+    one was, which makes the earlier ones irrelevant. So only the last such clear record decides, with the
+    narrow records after it. Offers before the slice's first automatic bid are ranked apart, since they are
+    ignored if that bid is what opens the auction.
     """
     step = F.lit(max(settings.min_increase, 0))
-    ladder = [*groups.partition, "auction_id"]
-    in_slice = Window.partitionBy(*ladder).orderBy("ts", "seq")
-    in_phase = Window.partitionBy(*ladder, F.col("_automatic") > 0)
+    in_phase = Window.partitionBy(*by, F.col("_automatic") > 0)
     earlier = in_phase.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
 
     amount, level, record = F.col("amount"), F.col("_level"), F.col("_record")
     within_cap = F.col("cap_price").isNull() | (amount <= F.col("cap_price"))
     is_record = level.isNotNull() & (record.isNull() | (level > record))
     is_clear = is_record & (record.isNull() | (level >= record + step))
-    matters = is_record & (level >= F.col("_last_clear"))
-    automatic_run = F.struct(F.lit(None).alias("amount"), F.col("_run").alias("_times"))
-    offer = F.when(matters, F.struct(amount, F.lit(1).alias("_times")))
+    last_clear = F.max(F.when(is_clear, level)).over(in_phase)
     return (
-        bids.select(*ladder, "ts", "seq", "amount", *_TERMS, F.lead("seq").over(in_slice).alias("_next"))
-        .where(~F.col("seq").eqNullSafe(F.col("_next")))
-        .withColumn("_automatic", F.count_if(amount.isNull()).over(in_slice))
-        .withColumn("_level", F.when(within_cap, amount - step * F.col("_automatic")))
+        bids.withColumn("_level", F.when(within_cap, amount - step * F.col("_automatic")))
         .withColumn("_record", F.max(level).over(earlier))
-        .where(is_record | F.col("_next").isNull())
-        .withColumn("_last_clear", F.max(F.when(is_clear, level)).over(in_phase))
-        .where(matters | F.col("_next").isNull())
-        .withColumn("_run", F.col("_automatic") - F.lag("_automatic", 1, 0).over(in_slice))
-        .select("auction_id", SLICE, "ts", "seq", *_TERMS, F.inline(F.array(automatic_run, offer)))
-        .dropna(subset="_times")
+        .where(is_record | also_keep)
+        .withColumn("_decides", is_record & (level >= last_clear))
+        .where(F.col("_decides") | also_keep)
     )

@@ -49,12 +49,18 @@ def exclude_cities(rows: DataFrame, excluded: DataFrame, by: Sequence[str] = ())
     return rows.join(renamed, [*same_group, could_match], "left_anti")
 
 
+def _richest_cities(margins: DataFrame, n: int, by: Sequence[str]) -> DataFrame:
+    return top_per_group(margins, by, [F.desc("total_gross_margin"), "city"], n)
+
+
+def _shortlist(margins: DataFrame, k: int, n_stores: int, by: Sequence[str]) -> DataFrame:
+    """The cities that can end up among the best ``k``: the stores rule out one each at most, and the null city."""
+    return _richest_cities(margins, k + n_stores + 1, by).drop("rank")
+
+
 def _best_cities(margins: DataFrame, revenue: DataFrame, k: int, n_stores: int, by: Sequence[str] = ()) -> DataFrame:
-    # The stores rule out at most one city each and the null city, so only that many more can matter.
-    order = [F.desc("total_gross_margin"), "city"]
-    shortlist = top_per_group(margins, by, order, k + n_stores + 1).drop("rank")
-    best = top_per_group(exclude_cities(shortlist, top_stores(revenue, n_stores, by), by), by, order, k)
-    return best.select(*by, "rank", "city", "total_gross_margin")
+    remaining = exclude_cities(_shortlist(margins, k, n_stores, by), top_stores(revenue, n_stores, by), by)
+    return _richest_cities(remaining, k, by).select(*by, "rank", "city", "total_gross_margin")
 
 
 def protected_stores(tables: Tables, links: DataFrame, n_stores: int = PROTECTED_STORES) -> DataFrame:
@@ -138,8 +144,8 @@ def siting_sensitivity(
     each_count = F.explode(F.lit(sorted(set(store_counts))))
     protected = protected_stores(tables, links, max(store_counts)).withColumn("n_stores", each_count)
     excluded = protected.where(F.col("rank") <= F.col("n_stores"))
-    remaining = exclude_cities(margins.withColumn("n_stores", each_count), excluded, ["n_stores"])
-    best = top_per_group(remaining, ["n_stores", "years"], [F.desc("total_gross_margin"), "city"], k)
+    candidates = _shortlist(margins, k, max(store_counts), ["years"]).withColumn("n_stores", each_count)
+    best = _richest_cities(exclude_cities(candidates, excluded, ["n_stores"]), k, ["n_stores", "years"])
     return best.select("n_stores", "years", "rank", "city", "total_gross_margin")
 
 
@@ -148,37 +154,45 @@ def siting_backtest(
 ) -> DataFrame:
     """What :func:`recommend_cities` would have said at the end of each quarter that has an order.
 
-    Sales are totalled per quarter once. An order counts for its own quarter and the next three, and for the
-    fourth only if it is no older than a year before that quarter's last order.
+    The cutoff and the top stores are found anew per quarter; statuses, products and addresses are today's. Sales
+    are totalled per quarter once, and only those totals are repeated for the quarters that they count in.
     """
-    quarter = F.col("quarter")
     orders = tables.order_header.withColumn("quarter", F.floor(month_number(F.col("order_date")) / 3))
     quarters = materialize(orders.groupBy("quarter").agg(sales.years_before(F.max("order_date"), 1).alias("cutoff")))
     links = sales.city_links(tables, country)
+    margins = _trailing_margins(orders, quarters, links, tables)
+    revenue = _revenue_to_date(orders, quarters, links, tables)
+    best = _best_cities(margins, revenue, k, n_stores, ["quarter"])
+    return best.select(month_start(F.col("quarter") * 3).alias("quarter_start"), "rank", "city", "total_gross_margin")
 
-    year_later = quarters.withColumn("quarter", quarter - 4)
-    last_counted = quarter + F.when(F.col("order_date") >= F.col("cutoff"), 4).otherwise(3)
+
+def _trailing_margins(orders: DataFrame, quarters: DataFrame, links: DataFrame, tables: Tables) -> DataFrame:
+    """Each city's margin over the year up to each quarter's last order.
+
+    An order counts in its own quarter and the next three, and in the fourth if it makes that one's cutoff.
+    """
+    year_later = quarters.withColumn("quarter", F.col("quarter") - 4)
+    last_counted = F.col("quarter") + F.when(F.col("order_date") >= F.col("cutoff"), 4).otherwise(3)
     demand = lookup(sales.orders_in(orders), year_later, "quarter", "left").withColumn("until", last_counted)
     lines = sales.margin_lines(tables.order_detail, demand, tables)
-    margins = sales.margin_by_city(lines, links, ["quarter", "until"])
+    margins = _in_each_quarter(sales.margin_by_city(lines, links, ["quarter", "until"]), quarters)
+    return margins.groupBy("quarter", "city").agg(total("margin").alias("total_gross_margin"))
+
 
+def _revenue_to_date(orders: DataFrame, quarters: DataFrame, links: DataFrame, tables: Tables) -> DataFrame:
+    """Each (store, city) pair's revenue up to the end of each quarter. The window holds one row per quarter."""
     over_time = Window.partitionBy("store_id", "city").orderBy("quarter")
-    last_quarter = quarters.agg(F.max("quarter")).scalar()
+    unchanged_until = F.coalesce(F.lead("quarter").over(over_time) - 1, quarters.agg(F.max("quarter")).scalar())
     revenue = sales.store_revenue(orders, tables.customer_account, links, ["quarter"]).withColumns(
-        {
-            "revenue": F.sum("revenue").over(over_time),
-            "until": F.coalesce(F.lead("quarter").over(over_time) - 1, last_quarter),
-        }
+        {"revenue": F.sum("revenue").over(over_time), "until": unchanged_until}
     )
+    return _in_each_quarter(revenue, quarters)
 
-    def per_quarter(rows: DataFrame) -> DataFrame:
-        spread = rows.withColumn("quarter", F.explode(F.sequence("quarter", "until")))
-        return lookup(spread, quarters, "quarter", "left_semi")
 
-    by = ["quarter"]
-    margins = per_quarter(margins).groupBy("quarter", "city").agg(total("margin").alias("total_gross_margin"))
-    best = _best_cities(margins, per_quarter(revenue), k, n_stores, by)
-    return best.select(month_start(quarter * 3).alias("quarter_start"), "rank", "city", "total_gross_margin")
+def _in_each_quarter(rows: DataFrame, quarters: DataFrame) -> DataFrame:
+    """Repeat each row for the ``quarters`` from its own up to ``until``."""
+    repeated = rows.withColumn("quarter", F.explode(F.sequence("quarter", "until")))
+    return lookup(repeated, quarters, "quarter", "left_semi")
 
 
 def city_margin_ranking(tables: Tables, n_stores: int = PROTECTED_STORES, country: str = HOME_COUNTRY) -> DataFrame:
@@ -222,7 +236,9 @@ def greedy_store_sites(
     """
     links = sales.city_links(tables, country)
     people = sales.person_margins(sales.recent_lines(tables))
-    candidates = links.dropna(subset="city").join(protected_stores(tables, links, n_stores), "city", "left_anti")
+    # At most n_stores rows, which spares the links a shuffle by city.
+    protected = F.broadcast(protected_stores(tables, links, n_stores))
+    candidates = links.dropna(subset="city").join(protected, "city", "left_anti")
     reach = materialize(lookup(candidates, people, "business_entity_id").select("business_entity_id", "city", "margin"))
 
     chosen = []

@@ -26,26 +26,44 @@ _BLOCKS_PER_ROW = 4096
 _START, _END, _POINT = range(3)
 
 
+def key_sizes(ranges: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """The number of ``ranges`` and of ``points`` of every key that has a point, as a written table."""
+    is_point = F.col("is_point")
+    sides = [ranges.select(key, F.lit(False).alias("is_point")), points.select(key, F.lit(True).alias("is_point"))]
+    sizes = stack(sides).groupBy(key).agg(F.count_if(~is_point).alias("ranges"), F.count_if(is_point).alias("points"))
+    return materialize(sizes.where(F.col("points") > 0))
+
+
 def range_join(
-    ranges: DataFrame, points: DataFrame, key: str, time: str, how: str = "inner", also_on: Sequence[str] = ()
+    ranges: DataFrame,
+    points: DataFrame,
+    key: str,
+    time: str,
+    how: str = "inner",
+    also_on: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each range with the points inside it; with ``how="left"`` an empty range gives one row.
 
-    ``also_on`` names further columns, never null, that must be equal. Most keys have few ranges or few points,
-    and a plain join is cheapest for them. Keys that have many of both, or too many points for one task, are
-    counted out first and joined block by block.
+    Most keys have few ranges or few points, and a plain join is cheapest for them. Keys that have many of both,
+    or too many points for one task, are joined block by block instead.
+
+    ``also_on`` names further columns, never null, that must be equal. ``sizes`` may supply the :func:`key_sizes`
+    of similar tables that are cheaper to count; they choose the method and do not affect the result.
     """
-    crowded = materialize(_crowded_keys(ranges, points, key))
+    if sizes is None:
+        sizes = key_sizes(ranges, points, key)
+    many_of_both = F.least("ranges", "points") > _BLOCK_POINTS
+    crowded = sizes.where(many_of_both | (F.col("points") > task_rows(points.sparkSession))).select(key)
     if crowded.isEmpty():
         return _join_on_key(ranges, points, key, time, how, also_on)
+
+    # Written on their own, the crowded keys are known to be few, and the split needs no shuffle.
+    crowded = materialize(crowded)
     sparse_sides = [lookup(side, crowded, key, "left_anti") for side in (ranges, points)]
     crowded_sides = [lookup(side, crowded, key, "left_semi") for side in (ranges, points)]
-    return stack(
-        [
-            _join_on_key(*sparse_sides, key, time, how, also_on),
-            _join_on_blocks(*crowded_sides, key, time, how, also_on),
-        ]
-    )
+    by_key = _join_on_key(*sparse_sides, key, time, how, also_on)
+    return by_key.unionByName(_join_on_blocks(*crowded_sides, key, time, how, also_on))
 
 
 def range_totals(ranges: DataFrame, points: DataFrame, key: str, time: str, sums: Sequence[str]) -> DataFrame:
@@ -63,14 +81,6 @@ def range_totals(ranges: DataFrame, points: DataFrame, key: str, time: str, sums
     )
 
 
-def _crowded_keys(ranges: DataFrame, points: DataFrame, key: str) -> DataFrame:
-    is_point = F.col("is_point")
-    sides = [ranges.select(key, F.lit(False).alias("is_point")), points.select(key, F.lit(True).alias("is_point"))]
-    sizes = stack(sides).groupBy(key).agg(F.count_if(is_point).alias("points"), F.count_if(~is_point).alias("ranges"))
-    many_of_both = F.least("points", "ranges") > _BLOCK_POINTS
-    return sizes.where(many_of_both | (F.col("points") > task_rows(points.sparkSession))).select(key)
-
-
 def _join_on_key(
     ranges: DataFrame, points: DataFrame, key: str, time: str, how: str, also_on: Sequence[str]
 ) -> DataFrame:

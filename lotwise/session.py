@@ -15,7 +15,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Batch after batch runs the same few hundred generated classes; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state grows with the number of auctions and of recent calls, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -21,7 +21,7 @@ from lotwise.sources.tables import SourceError, Tables
 
 # The kind and the time of the signal that tells a job that no further call will come.
 END_OF_FEED = "end of feed"
-END_OF_TIME = datetime(9000, 1, 1)
+END_OF_TIME = datetime(9999, 12, 31)
 
 
 @dataclass(frozen=True)

@@ -58,6 +58,17 @@ def test_listed_stock_takes_bids_from_the_live_feed(spark, shop, tmp_path):
     assert rows_of(read_state(spark, store).bids, "bid_id", "auction_id", "bid_amount") == [(12, -1, amount("50.62"))]
 
 
+def test_reports_on_a_store_rebuilt_from_the_ingested_log(spark, shop, tmp_path):
+    store, output, sources = str(tmp_path / "store"), str(tmp_path / "reports"), ["--sources", shop.folder]
+    main(["ingest-log", "--log", shop.path("commands"), "--output", str(tmp_path / "calls")])
+    main(["rebuild", *sources, "--log", str(tmp_path / "calls" / "clean"), "--output", store])
+    main(["close", "--store", store])
+    main(["rejections", "--store", store, "--output", output])
+    main(["settle-stock", "--store", store, *sources, "--output", output])
+    assert rows_of(read_published(spark, output, "rejections"), "seq", "outcome") == [(11, "FIRST_BID_IGNORED")]
+    assert rows_of(read_published(spark, output, "stock"), "product_id", "stock_after") == [(1, 9)]
+
+
 def test_a_store_that_was_taken_over_can_be_audited(spark, messy, tmp_path):
     store, findings = str(tmp_path / "store"), str(tmp_path / "findings")
     main(["install", "--store", store, "--take-over", messy])
