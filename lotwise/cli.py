@@ -11,11 +11,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise import codes
 from lotwise.jobs import auction, ingest, reports
-from lotwise.operators import audits, sales, siting
+from lotwise.operators import audits, calls, sales, siting
 from lotwise.operators.history import customer_history
 from lotwise.queries.index import all_queries
 from lotwise.session import build_session
+from lotwise.settings import Settings
 from lotwise.sources import store
 from lotwise.sources.schemas import STATE_SCHEMAS
 from lotwise.sources.snapshots import publish
@@ -34,6 +36,7 @@ STREAM_JOBS = {
     "listing-response": ListingResponse,
     "city-margin": CityMargin,
 }
+_CAMPAIGN_TABLES = ("product", "inventory", "customer_account")
 
 
 def install(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -66,18 +69,34 @@ def cancel(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def close(spark: SparkSession, args: Namespace) -> DataFrame:
     """Close the expired auctions and record their winners."""
-    as_of = args.as_of or datetime.now(UTC).replace(tzinfo=None)
-    return auction.close_expired(spark, args.store, as_of).auctions.groupBy("status").count()
+    return auction.close_expired(spark, args.store, args.as_of or _now()).auctions.groupBy("status").count()
 
 
 def apply(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a log's add, bid, cancel and close calls in order."""
-    return _judge(auction.apply_batch, spark, args, ("product", "inventory", "customer_account"))
+    return _judge(auction.apply_batch, spark, args, _CAMPAIGN_TABLES)
+
+
+def call(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make one add, bid, cancel or close call by hand, as a batch of its own."""
+    command = calls.single_call(
+        spark,
+        args.kind,
+        args.seq,
+        args.as_of or _now(),
+        product_id=args.product,
+        customer_id=args.bidder,
+        amount=args.amount,
+        expire_date=args.expires,
+    )
+    tables = load_sources(spark, args.sources, _CAMPAIGN_TABLES)
+    outcome = auction.apply_batch(args.store, command, tables, f"call {args.seq}", _settings(spark, args))
+    return outcome.select("seq", "outcome", "auction_id", "final_amount")
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Derive a new auction store from a log alone."""
-    tables = load_sources(spark, args.sources, ("product", "inventory", "customer_account", "threshold"))
+    tables = load_sources(spark, args.sources, (*_CAMPAIGN_TABLES, "threshold"))
     commands = read_checked(spark, args.log, "commands")
     return _summary(auction.rebuild_store(args.output, commands, tables, tables.settings()))
 
@@ -157,13 +176,17 @@ def list_queries() -> None:
 
 
 def _judge(job: Callable[..., DataFrame], spark: SparkSession, args: Namespace, reads: Sequence[str]) -> DataFrame:
-    settings = replace(
-        store.read_state(spark, args.store).settings(),
-        clamp_expiry=args.clamp_expiry,
-        accept_explicit_first_bid=args.accept_explicit_first_bid,
-    )
     commands, tables = read_checked(spark, args.log, "commands"), load_sources(spark, args.sources, reads)
-    return _tally(job(args.store, commands, tables, args.batch, settings))
+    return _tally(job(args.store, commands, tables, args.batch, _settings(spark, args)))
+
+
+def _settings(spark: SparkSession, args: Namespace) -> Settings:
+    stored = store.read_state(spark, args.store).settings()
+    return replace(stored, clamp_expiry=args.clamp_expiry, accept_explicit_first_bid=args.accept_explicit_first_bid)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def _summary(state: store.AuctionStore) -> DataFrame:
@@ -183,6 +206,7 @@ def utc_time(text: str) -> datetime:
 _OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name from list-queries"},
     "job": {"choices": list(STREAM_JOBS)},
+    "kind": {"choices": codes.CHANGING_KINDS},
     "--sources": {"required": True, "help": "folder of NAME.parquet tables"},
     "--store": {"required": True, "help": "folder of the auction store"},
     "--log": {"required": True, "help": "Parquet file or folder of calls"},
@@ -191,7 +215,12 @@ _OPTIONS = {
     "--publish-to": {"help": "folder to publish the whole result in"},
     "--take-over": {"help": "folder of exported auctions, bids and threshold to start from, without copying"},
     "--batch": {"required": True, "help": "name of this batch; a finished batch is not applied again"},
-    "--as-of": {"type": utc_time, "help": "closing time (default: now)"},
+    "--as-of": {"type": utc_time, "help": "the time at which to act (default: now)"},
+    "--seq": {"type": int, "required": True, "help": "an unused call number, which becomes the auction or bid id"},
+    "--product": {"type": int, "help": "product id"},
+    "--bidder": {"type": int, "help": "customer id"},
+    "--amount": {"type": Decimal, "help": "opening price or offer (default: the lowest allowed)"},
+    "--expires": {"type": utc_time, "help": "when bidding stops (default: a week after it starts)"},
     "--customer": {"type": int, "required": True, "help": "customer id"},
     "--start": {"type": utc_time, "required": True, "help": "earliest bid time"},
     "--end": {"type": utc_time, "required": True, "help": "latest bid time"},
@@ -210,7 +239,9 @@ _OPTIONS = {
     },
     "--max-files-per-batch": {"type": int, "help": "limit on the size of a micro-batch"},
 }
-_JUDGING = ("--store", "--sources", "--log", "--batch", "--clamp-expiry", "--accept-explicit-first-bid")
+_SWITCHES = ("--clamp-expiry", "--accept-explicit-first-bid")
+_JUDGING = ("--store", "--sources", "--log", "--batch", *_SWITCHES)
+_CALL_ARGUMENTS = ("--product", "--bidder", "--amount", "--expires")
 _COMMANDS = {
     install: ("--store", "--take-over"),
     list_stock: ("--store", "--sources"),
@@ -219,6 +250,7 @@ _COMMANDS = {
     cancel: ("--store", "--log", "--batch"),
     close: ("--store", "--as-of"),
     apply: _JUDGING,
+    call: ("kind", "--store", "--sources", "--seq", "--as-of", *_CALL_ARGUMENTS, *_SWITCHES),
     rebuild: ("--sources", "--log", "--output"),
     history: ("--store", "--customer", "--start", "--end", "--any-status"),
     change_settings: ("--store", "--min-increase", "--max-price-ratio"),

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import day_of
+from lotwise.sources.schemas import COMMANDS
+from lotwise.sources.tables import literal_rows
 
 # The arguments that each kind of call takes.
 ARGUMENTS = {
@@ -19,6 +23,15 @@ ARGUMENTS = {
 }
 
 
+def single_call(spark: SparkSession, kind: str, seq: int, ts: datetime, **arguments: object) -> DataFrame:
+    """A log that holds one call, for acting by hand. Arguments that are left out are null."""
+    unexpected = [name for name, value in arguments.items() if value is not None and name not in ARGUMENTS[kind]]
+    if unexpected:
+        raise ValueError(f"a call of kind {kind} takes no {', '.join(unexpected)}")
+    values = {"seq": seq, "ts": ts, "received_at": ts, "kind": kind, **arguments}
+    return literal_rows(spark, [tuple(values.get(name) for name in COMMANDS.names)], COMMANDS)
+
+
 def of_kind(commands: DataFrame, *kinds: str) -> DataFrame:
     """The rows of these kinds, redeliveries included."""
     return commands.where(F.col("kind").isin(*kinds))

@@ -10,22 +10,18 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import TICK, log_start, position
-from lotwise.operators.calls import ARGUMENTS
+from lotwise.operators.calls import single_call
 from lotwise.operators.campaign import Campaign
 from lotwise.plans.joins import lookup, stack
 from lotwise.plans.ranges import key_sizes, range_join
-from lotwise.sources.schemas import COMMANDS
 from lotwise.sources.scratch import materialize
-from lotwise.sources.tables import literal_rows
 
 _BID_COLUMNS = ("bid_id", "auction_id", "product_id", "bid_amount", "bid_date")
 _ANSWER_COLUMNS = ("seq", "customer_id", "outcome", *_BID_COLUMNS)
-_REQUEST_SCHEMA = StructType([COMMANDS[name] for name in ("seq", "ts", *ARGUMENTS[codes.HISTORY])])
 
 
 def customers_without_bids(requests: DataFrame, bids: DataFrame) -> DataFrame:
@@ -53,7 +49,9 @@ def customer_history(
     bids: DataFrame, auctions: DataFrame, customer_id: int, start: datetime, end: datetime, active: bool = True
 ) -> DataFrame:
     """:func:`bid_history` for a single request. The customer is filtered for in the file scan."""
-    request = literal_rows(bids.sparkSession, [(0, end, customer_id, start, end, active)], _REQUEST_SCHEMA)
+    request = single_call(
+        bids.sparkSession, codes.HISTORY, 0, end, customer_id=customer_id, start_time=start, end_time=end, active=active
+    )
     return bid_history(request, bids.where(F.col("customer_id") == customer_id), auctions).drop("seq")
 
 

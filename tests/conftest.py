@@ -22,7 +22,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("lotwise-tests", "local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("lotwise-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

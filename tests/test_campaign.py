@@ -7,10 +7,13 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from lotwise.operators import bidding, campaign
 from lotwise.queries import campaign as queries
 from lotwise.settings import Settings
+from lotwise.sources.tables import Tables
 from tests.building import auction, bid, call, november, product, stock
 from tests.comparing import assert_same_rows, rows_of
 from tests.messy import messy_tables
@@ -45,6 +48,24 @@ def test_equals_one_call_at_a_time_when_hot_keys_are_split(tables_of, as_if_larg
     assert_same_campaign(tables_of(**rows), rows, Settings())
 
 
+def test_equals_one_call_at_a_time_when_every_task_that_reads_the_log_fails_once(spark, messy):
+    @F.udf("boolean")
+    def fail_once(seq: int) -> bool:
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+        return True
+
+    shaky = Tables(spark, messy).commands.where(fail_once("seq"))
+    assert_same_campaign(Tables(spark, messy, commands=shaky), messy_tables(1), Settings())
+
+
+def test_a_flood_of_copies_of_one_bid_counts_once(tables_of, as_if_large):
+    rows = creeping_bids(seed=0)
+    automatic = next(row for row in reversed(rows["commands"]) if row["amount"] is None)
+    rows["commands"] += [automatic] * 1200
+    assert_same_campaign(tables_of(**rows), rows, Settings())
+
+
 def test_the_messy_log_reaches_every_outcome():
     outcomes = {outcome for outcome, _, _ in AuctionHouse(messy_tables(1), Settings()).outcomes.values()}
     assert len(outcomes) == 13

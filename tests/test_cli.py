@@ -50,6 +50,21 @@ def test_an_auction_run_from_the_command_line(spark, shop, tmp_path, capsys):
     assert "NEVER_BID" in history("--customer", "2")
 
 
+def test_calls_made_by_hand(spark, shop, tmp_path):
+    def make(kind: str, seq: int, day: int, *options: str) -> None:
+        where = ["--store", str(tmp_path), "--sources", shop.folder]
+        main(["call", kind, *where, "--seq", str(seq), "--as-of", november(day).isoformat(), *options])
+
+    main(["install", "--store", str(tmp_path)])
+    make("add", 1, 13, "--product", "1", "--amount", "70", "--expires", "2023-11-15")
+    make("bid", 2, 14, "--product", "1", "--bidder", "1")
+    make("close", 3, 16)
+    sold = (1, 1, november(13), november(15), november(16), 70, "Closed", 2)
+    assert rows_of(read_state(spark, str(tmp_path)).auctions) == [sold]
+    with pytest.raises(ValueError, match="takes no amount"):
+        make("cancel", 4, 17, "--product", "1", "--amount", "5")
+
+
 def test_listed_stock_takes_bids_from_the_live_feed(spark, shop, tmp_path):
     store, sources = str(tmp_path), ["--sources", shop.folder]
     main(["install", "--store", store])
