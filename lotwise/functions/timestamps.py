@@ -47,21 +47,24 @@ def from_instant(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), at(EPOCH))
 
 
-def position(ts: Column | None = None, seq: Column | None = None) -> Column:
-    """A place in the call log, by default the row's own. Positions compare in the order calls apply."""
-    ts = F.col("ts") if ts is None else ts
-    seq = F.col("seq") if seq is None else seq
+def position() -> Column:
+    """A call's place in the log. Positions compare in the order in which calls apply."""
+    return F.struct("ts", "seq")
+
+
+def position_of(ts: Column, seq: Column) -> Column:
+    """The position of a call with this time and number."""
     return F.struct(ts.alias("ts"), seq.alias("seq"))
 
 
 def position_after(ts: Column) -> Column:
     """The position behind every call made at ``ts``."""
-    return position(ts, F.lit(_LAST_SEQ))
+    return position_of(ts, F.lit(_LAST_SEQ))
 
 
 def log_start() -> Column:
     """The position of whatever was stored before the log began."""
-    return position(at(datetime.min), F.lit(-_LAST_SEQ))
+    return position_of(at(datetime.min), F.lit(-_LAST_SEQ))
 
 
 def log_end() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.functions import rules
-from lotwise.functions.timestamps import at, position
+from lotwise.functions.timestamps import at, position, position_of
 from lotwise.operators import bidding, calls, listings, settlement
 from lotwise.operators.campaign import apply_commands
 from lotwise.plans.joins import lookup, stack
@@ -188,7 +188,7 @@ def _after_last_batch(store: AuctionStore, commands: DataFrame) -> DataFrame:
     reached = store.notes.get("applied_through")
     if not reached:
         return commands
-    is_new = position() > position(at(datetime.fromisoformat(reached["ts"])), F.lit(reached["seq"]).cast("long"))
+    is_new = position() > position_of(at(datetime.fromisoformat(reached["ts"])), F.lit(reached["seq"]).cast("long"))
     earlier = calls.of_kind(commands, *codes.CHANGING_KINDS).where(~is_new).select("seq", "ts")
     overdue = None if earlier.isEmpty() else _unanswered(store, earlier).first()
     if overdue:

@@ -41,6 +41,7 @@ def audit_store(store: AuctionStore, tables: Tables, output: str) -> DataFrame:
         "row_violations": audits.row_violations(auctions, bids, store.threshold),
         "orphan_rows": audits.orphan_rows(auctions, bids, tables),
         "duplicate_keys": audits.duplicate_keys(auctions, bids),
+        "repeated_bids": audits.repeated_bids(bids),
         "bid_rule_audit": audits.bid_rule_audit(bids, auctions, tables.product, store.settings()),
         "winner_audit": audits.winner_audit(auctions, bids),
         "overlapping_auctions": audits.overlapping_auctions(auctions),

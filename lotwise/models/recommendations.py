@@ -80,7 +80,7 @@ def _ranked_lists(listings: DataFrame, history: DataFrame, learn_before: datetim
     mean = (history.count() + 1) / (listings.where(is_past).agg(F.count("*")).scalar() + 1)
     draw = (F.coalesce("count", F.lit(0)) + _APPEAL_PRIOR * mean) / (F.col("past") + _APPEAL_PRIOR)
     entries = materialize(
-        products.dropna(subset="bargain")
+        products.where(F.col("bargain").isNotNull())
         .join(history.groupBy("product_id").count(), "product_id", "left")
         .select("product_id", (draw * F.col("bargain")).alias("appeal"), F.explode("lists").alias("list"))
     )

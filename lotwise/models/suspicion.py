@@ -54,7 +54,7 @@ def _call_signs(outcomes: DataFrame) -> DataFrame:
     """Each customer's ``bid_calls``, and how many of them were ``refused`` or ``rapid``."""
     minutes = (
         of_kind(outcomes, codes.BID)
-        .dropna(subset="customer_id")
+        .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", hour_of("ts"), F.minute("ts"))
         .agg(F.count("*").alias("calls"), F.count_if(~rules.is_accepted()).alias("refused"))
     )

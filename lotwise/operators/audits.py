@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.functions import rules
-from lotwise.functions.money import money, total
+from lotwise.functions.money import CENT, from_units, money, total
 from lotwise.functions.timestamps import day_of, log_end
-from lotwise.operators import catalog
+from lotwise.operators import catalog, sales
 from lotwise.operators.settlement import winning_bids
 from lotwise.plans.joins import lookup, stack
 from lotwise.plans.ordered import OrderedGroups, running_max
@@ -107,18 +108,18 @@ def row_violations(auctions: DataFrame, bids: DataFrame, threshold: DataFrame) -
 def orphan_rows(auctions: DataFrame, bids: DataFrame, tables: Tables) -> DataFrame:
     """One row per stored row and foreign key that finds no target. Null keys pass."""
 
-    def orphans(rule: str, table: DataFrame, key: str, target: DataFrame) -> DataFrame:
-        pointers = table.select(
+    def orphans(rule: str, table: DataFrame, key: str, target: DataFrame, target_key: str) -> DataFrame:
+        pointers = table.where(F.col(key).isNotNull()).select(
             F.lit(rule).alias("rule"), F.col(table.columns[0]).alias("row_id"), F.col(key).alias("missing_id")
         )
-        return lookup(pointers.dropna(subset="missing_id"), target.toDF("missing_id"), "missing_id", "left_anti")
+        return lookup(pointers, target.select(F.col(target_key).alias("missing_id")), "missing_id", "left_anti")
 
     return stack(
         [
-            orphans("AUCTION_PRODUCT", auctions, "product_id", tables.product.select("product_id")),
-            orphans("AUCTION_WINNER", auctions, "winner_bid", bids.select("bid_id")),
-            orphans("BID_AUCTION", bids, "auction_id", auctions.select("auction_id")),
-            orphans("BID_CUSTOMER", bids, "customer_id", tables.customer_account.select("customer_id")),
+            orphans("AUCTION_PRODUCT", auctions, "product_id", tables.product, "product_id"),
+            orphans("AUCTION_WINNER", auctions, "winner_bid", bids, "bid_id"),
+            orphans("BID_AUCTION", bids, "auction_id", auctions, "auction_id"),
+            orphans("BID_CUSTOMER", bids, "customer_id", tables.customer_account, "customer_id"),
         ]
     )
 
@@ -127,7 +128,7 @@ def duplicate_keys(auctions: DataFrame, bids: DataFrame, commands: DataFrame | N
     """The ids that occur in several rows, and the products with several Active auctions. Null keys pass."""
 
     def repeated(rule: str, table: DataFrame, key: str) -> DataFrame:
-        counts = table.dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count"))
+        counts = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
         repeats = counts.where(F.col("row_count") > 1)
         return repeats.select(F.lit(rule).alias("rule"), F.col(key).alias("key_value"), "row_count")
 
@@ -141,6 +142,17 @@ def duplicate_keys(auctions: DataFrame, bids: DataFrame, commands: DataFrame | N
     return stack(found)
 
 
+def repeated_bids(bids: DataFrame) -> DataFrame:
+    """Double clicks: each amount that one customer has bid more than once in one auction, under different ids."""
+    offers = bids.groupBy("auction_id", "customer_id", "bid_amount").agg(
+        F.count("*").alias("copies"),
+        F.min("bid_id").alias("lowest_bid_id"),
+        F.min("bid_date").alias("first_at"),
+        F.max("bid_date").alias("last_at"),
+    )
+    return offers.where(F.col("copies") > 1)
+
+
 def bid_rule_audit(bids: DataFrame, auctions: DataFrame, product: DataFrame, settings: Settings) -> DataFrame:
     """One row per stored bid and bidding rule that should have refused it.
 
@@ -188,7 +200,7 @@ def winner_audit(auctions: DataFrame, bids: DataFrame) -> DataFrame:
             F.col("high_bid_id").alias("expected_bid"),
             shortfall.alias("shortfall"),
         )
-        .dropna(subset="problem")
+        .where(F.col("problem").isNotNull())
     )
 
 
@@ -201,7 +213,7 @@ def overlapping_auctions(auctions: DataFrame) -> DataFrame:
     """
     forever = log_end()["ts"]
     end = F.coalesce("end_date", F.when(~rules.has_status(codes.ACTIVE), F.col("expire_date")))
-    occupying = auctions.dropna(subset="product_id").where(F.col("start_date") < F.coalesce(end, forever))
+    occupying = auctions.where(F.col("product_id").isNotNull()).where(F.col("start_date") < F.coalesce(end, forever))
     spans = occupying.select(
         "product_id",
         "auction_id",
@@ -225,3 +237,22 @@ def overlapping_auctions(auctions: DataFrame) -> DataFrame:
         "overlap_start",
         F.least("end", "later_end").alias("overlap_end"),
     )
+
+
+def order_total_audit(order_header: DataFrame, order_detail: DataFrame, tolerance: Decimal = CENT) -> DataFrame:
+    """The orders whose ``sub_total`` is off by more than ``tolerance`` from their lines after discount.
+
+    Stores are ranked on subtotals and cities on lines, so these orders weigh differently on the two sides of the
+    siting report. An order without lines has a ``line_total`` of zero.
+    """
+    lines = order_detail.groupBy("sales_order_id").agg(
+        F.count("*").alias("line_count"),
+        from_units(F.sum(F.col("order_qty") * sales.discounted_price())).alias("line_total"),
+    )
+    return (
+        order_header.select("sales_order_id", "customer_id", "sub_total")
+        .join(lines, "sales_order_id", "left")
+        .fillna(0, ["line_count", "line_total"])
+        .withColumn("difference", F.col("sub_total") - F.col("line_total"))
+        .where(F.abs("difference") > F.lit(tolerance))
+    )

@@ -16,9 +16,11 @@ from lotwise.operators import calls, catalog
 from lotwise.operators.ladder import raise_high_bids
 from lotwise.operators.listings import LISTING_TERMS
 from lotwise.operators.settlement import high_bids, winning_bids
+from lotwise.plans.concurrency import together
 from lotwise.plans.joins import lookup, top_per_group
 from lotwise.plans.ordered import OrderedGroups
 from lotwise.settings import Settings
+from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
 
@@ -58,12 +60,9 @@ def next_bid_amount(auctions: DataFrame, settings: Settings) -> DataFrame:
     return auctions.withColumn("next_bid", money(rules.least_amount(settings)))
 
 
-def admit_bids(
-    requests: DataFrame, auctions: DataFrame, bids: DataFrame, tables: Tables, settings: Settings
-) -> DataFrame:
-    """Add each request's auction and its ``refusal`` on grounds of customer or time, if any."""
-    active = active_auctions(auctions, high_bids(bids), tables.product, settings)
-    resolved = resolve_active_auction(check_bidders(requests, tables.customer_account), active)
+def admit_bids(requests: DataFrame, active: DataFrame, customer_account: DataFrame, settings: Settings) -> DataFrame:
+    """Add each request's row of :func:`active_auctions`, and its ``refusal`` on grounds of customer or time."""
+    resolved = resolve_active_auction(check_bidders(requests, customer_account), active)
     refusal = F.coalesce(rules.bidder_refusal(), "window_refusal").alias("refusal")
     terms = ("auction_id", *LISTING_TERMS, "high_bid", "cap_price")
     return check_bid_window(resolved, settings).select(*requests.columns, *terms, refusal)
@@ -73,7 +72,8 @@ def prescreen_bids(
     requests: DataFrame, auctions: DataFrame, bids: DataFrame, tables: Tables, settings: Settings
 ) -> DataFrame:
     """Judge each request alone against the stored state, and quote the ``least_amount`` it would need."""
-    checked = check_bid_amount(admit_bids(requests, auctions, bids, tables, settings), settings)
+    active = active_auctions(auctions, high_bids(bids), tables.product, settings)
+    checked = check_bid_amount(admit_bids(requests, active, tables.customer_account, settings), settings)
     return checked.select(
         "seq",
         "auction_id",
@@ -87,8 +87,13 @@ def judge_bids(
 ) -> DataFrame:
     """One outcome per bid call in ``commands``, judged in order: each accepted bid raises the bar."""
     requests = calls.of_kind(commands, codes.BID).select("seq", "ts", *calls.ARGUMENTS[codes.BID])
-    groups = OrderedGroups.measure(requests, "product_id", ["ts", "seq"])
-    admitted = admit_bids(groups.thin_copies(requests), auctions, bids, tables, settings)
+    # Once written, the auctions have a known size; if it is small, they are joined without a shuffle of the log.
+    active, groups = together(
+        tables.spark,
+        lambda: materialize(active_auctions(auctions, high_bids(bids), tables.product, settings)),
+        lambda: OrderedGroups.measure(requests, "product_id", ["ts", "seq"]),
+    )
+    admitted = admit_bids(groups.thin_copies(requests), active, tables.customer_account, settings)
     sliced = groups.with_slice(admitted.drop("start_date", "expire_date"))
     climbed = raise_high_bids(sliced, F.col("refusal").isNull(), groups, settings)
     judged = check_bid_amount(climbed, settings).withColumn(

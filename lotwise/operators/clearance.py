@@ -60,7 +60,7 @@ def stock_after_settlement(inventory: DataFrame, auctions: DataFrame, bids: Data
     after = before - F.count("sold")
     return (
         stack(movements)
-        .dropna(subset="product_id")
+        .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
             before.alias("stock_before"),
@@ -78,7 +78,7 @@ def runner_up_offers(inventory: DataFrame, auctions: DataFrame, bids: DataFrame)
     The units left are the clearance stock less one per sold auction. A customer who has won the product gets
     no offer for it. ``rank`` orders the others by amount, then by bid id.
     """
-    closed = auctions.where(rules.has_status(codes.CLOSED)).dropna(subset="product_id")
+    closed = auctions.where(rules.has_status(codes.CLOSED)).where(F.col("product_id").isNotNull())
     wins = F.col("wins")
     bidders = materialize(
         lookup(bids, closed, "auction_id")
@@ -131,7 +131,7 @@ def auction_vs_retail_price(
     The mean is taken over order lines from ``lookback`` before the auction's start until that start, ignoring
     quantity and discount. ``price_ratio`` is null if there is no such line or the mean is zero.
     """
-    sold = sold_auctions(auctions, bids).dropna(subset="product_id")
+    sold = sold_auctions(auctions, bids).where(F.col("product_id").isNotNull())
     windows = sold.select(
         "auction_id",
         "product_id",
@@ -164,7 +164,7 @@ def relisting_runs(auctions: DataFrame) -> DataFrame:
     Here any recorded winner counts as a sale. ``opening_change`` is the run's last opening price less its
     first.
     """
-    closed = auctions.where(rules.has_status(codes.CLOSED)).dropna(subset="product_id")
+    closed = auctions.where(rules.has_status(codes.CLOSED)).where(F.col("product_id").isNotNull())
     sold = F.col("winner_bid").isNotNull()
     groups = OrderedGroups.measure(closed, "product_id", ["start_date", "auction_id"])
     numbered = groups.scan(closed, earlier_sales=running_sum(sold.cast("long"), inclusive=False))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.functions import rules
-from lotwise.functions.timestamps import TICK, log_start, position
+from lotwise.functions.timestamps import TICK, log_start, position, position_of
 from lotwise.operators.calls import single_call
 from lotwise.operators.campaign import Campaign
 from lotwise.plans.joins import lookup, stack
@@ -61,7 +61,7 @@ def bid_history_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
     The state is never rebuilt per request. Each bid carries the position at which it was ``placed`` and the one
     at which its auction ``ended``, and a request compares its own position with those.
     """
-    placed = position(F.col("bid_date"), F.col("bid_id"))
+    placed = position_of(F.col("bid_date"), F.col("bid_id"))
     bids = stack(
         [
             campaign.stored_bids.withColumns({"is_new": F.lit(False), "placed": log_start()}),

@@ -82,7 +82,7 @@ def _digest(bids: DataFrame, groups: OrderedGroups, settings: Settings) -> DataF
     return (
         deciding.withColumn("_run", F.col("_automatic") - F.lag("_automatic", 1, 0).over(in_slice))
         .select("auction_id", SLICE, "ts", "seq", *_TERMS, F.inline(F.array(automatic_run, offer)))
-        .dropna(subset="_times")
+        .where(F.col("_times").isNotNull())
     )
 
 

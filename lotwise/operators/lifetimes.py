@@ -1,7 +1,12 @@
 """When each auction is Active during a call log.
 
 Bids never decide whether an auction exists or when it ends; only adds, cancels and closes do. So lifetimes
-are settled first, from those few calls alone. ``listed`` and ``ended`` are positions in the log.
+are settled first, from those few calls alone. These columns all hold positions in the log:
+
+* ``listed``: the add that made the auction, or the log's start for a stored one.
+* ``closed``: the first close after its expiry, or the log's end.
+* ``cancelled``: the first cancel of its product after its listing, or null.
+* ``ended``: the earlier of those two.
 """
 
 from __future__ import annotations
@@ -52,41 +57,49 @@ def auction_lifetimes(active: DataFrame, calls: DataFrame, closes: Closes, group
     ``active`` holds the stored Active auctions. ``calls`` holds the distinct adds, as proposals, and the
     cancels. ``groups`` spreads the calls of a product over tasks.
     """
-    cancels = of_kind(calls, codes.CANCEL).where(F.col("product_id").isNotNull())
-    cancels = cancels.select("product_id", "ts", "seq", position().alias("cancel"))
+    cancels = (
+        of_kind(calls, codes.CANCEL)
+        .where(F.col("product_id").isNotNull())
+        .select("product_id", "ts", "seq", position().alias("cancel"))
+    )
+    adds = sound_proposals(of_kind(calls, codes.ADD)).select(
+        "product_id", "ts", "seq", F.col("seq").alias("auction_id"), *LISTING_TERMS, "cap_price"
+    )
+    expired = position_after(F.col("expire_date"))
+    adds = closes.next_after(closes.next_after(adds, expired, "closed"), position(), "next_close")
+    stored = closes.next_after(active, expired, "closed").withColumn("listed", log_start())
 
     first_cancel = cancels.groupBy("product_id").agg(F.min("cancel").alias("cancelled"))
-    stored = closes.next_after(active, position_after(F.col("expire_date")), "closed")
-    stored = stored.withColumn("listed", log_start())
-    new = _accepted_listings(stored, calls, cancels, closes, groups)
-    stored = _with_end(lookup(stored, first_cancel, "product_id", "left"))
-    return stack([stored, new])
+    stored_lifetimes = _with_end(lookup(stored, first_cancel, "product_id", "left"))
+    return stack([stored_lifetimes, _accepted(_contenders(adds, stored, cancels, groups))])
 
 
-def _accepted_listings(
-    stored: DataFrame, calls: DataFrame, cancels: DataFrame, closes: Closes, groups: OrderedGroups
-) -> DataFrame:
-    """The sound adds that find their product free.
+def _contenders(adds: DataFrame, stored: DataFrame, cancels: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """The adds that have a chance: the first between any two calls that can free their product.
 
-    Each add is first given the end it would have. Between two calls that can free a product, only the
-    first add has a chance, and a cancel frees the product whatever came before. So the choice among the
-    remaining adds is made per product and cancel, over at most one add per close.
+    A product's stored auctions are among them as one listing without an id, made before the log began.
     """
-    adds = sound_proposals(of_kind(calls, codes.ADD)).select(
-        "product_id", "ts", "seq", F.col("seq").alias("auction_id"), *LISTING_TERMS, "cap_price"
+    start = log_start()
+    blockers = (
+        stored.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.max("closed").alias("closed"))
+        .withColumns({"ts": start["ts"], "seq": start["seq"]})
     )
-    adds = closes.next_after(adds, position_after(F.col("expire_date")), "closed")
-    adds = closes.next_after(adds, position(), "next_close")
-    # The stored auctions of a product block it like one listing made before the log began.
-    blockers = stored.dropna(subset="product_id").groupBy("product_id").agg(F.max("closed").alias("closed"))
-    blockers = blockers.withColumns({"ts": log_start()["ts"], "seq": log_start()["seq"]})
-
     scanned = groups.scan(stack([adds, blockers, cancels]), backward=True, cancelled=running_min(F.col("cancel")))
-    gap = ["product_id", "cancelled", "next_close"]
-    contenders = top_per_group(scanned.where(F.col("cancel").isNull()), gap, ["ts", "seq"], 1)
-    contenders = contenders.withColumn("listed", position()).repartition("product_id", "cancelled")
-    contenders = _with_end(contenders).drop("ts", "seq", "cancel", "next_close", "rank")
-    ordered = contenders.sortWithinPartitions("product_id", "listed")
+    listings = scanned.where(F.col("cancel").isNull())
+    first = top_per_group(listings, ["product_id", "cancelled", "next_close"], ["ts", "seq"], 1)
+    return first.withColumn("listed", position()).drop("ts", "seq", "cancel", "next_close", "rank")
+
+
+def _accepted(contenders: DataFrame) -> DataFrame:
+    """The contenders that find their product free.
+
+    A cancel frees the product whatever came before. So the choice is made per product and cancel, over at most
+    one add per close.
+    """
+    spread = _with_end(contenders.repartition("product_id", "cancelled"))
+    ordered = spread.sortWithinPartitions("product_id", "listed")
     return ordered.mapInArrow(folds.keep_disjoint, ordered.schema).where(F.col("auction_id").isNotNull())
 
 

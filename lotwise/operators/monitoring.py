@@ -1,4 +1,4 @@
-"""Reports on how a campaign went: refusals, rule changes, lost offers, versions and unmet demand."""
+"""Reports on how a campaign went: refusals, earnings, rule changes, lost offers, versions and unmet demand."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.functions import rules
+from lotwise.functions.money import total
 from lotwise.functions.timestamps import day_of
 from lotwise.operators import calls, catalog
 from lotwise.operators.campaign import Campaign
@@ -36,6 +37,27 @@ def outcomes_by_day(outcomes: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("call_count") / of_kind)
 
 
+def campaign_results(campaign: Campaign, product: DataFrame) -> DataFrame:
+    """What the campaign earned: the auctions that its calls ended, per day of ending.
+
+    ``revenue`` sums the winning bids. ``margin`` takes standard cost off them, and leaves out unknown products.
+    """
+    is_closed = rules.has_status(codes.CLOSED)
+    price = F.when(is_closed, F.col("high_bid"))
+    ended = campaign.standings().where(~rules.has_status(codes.ACTIVE))
+    return (
+        lookup(ended, product.select("product_id", "standard_cost"), "product_id", "left")
+        .groupBy(day_of("end_date").alias("end_day"))
+        .agg(
+            F.count_if(~is_closed).alias("cancelled"),
+            F.count_if(is_closed).alias("closed"),
+            F.count(price).alias("sold"),
+            total(price).alias("revenue"),
+            total(price - F.col("standard_cost")).alias("margin"),
+        )
+    )
+
+
 def outcome_differences(**runs: DataFrame) -> DataFrame:
     """The calls whose outcome or final amount differs between two named runs over the same log.
 

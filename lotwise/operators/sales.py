@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.money import money, total
+from lotwise.functions.money import in_units, money, total
 from lotwise.functions.timestamps import day_of
 from lotwise.plans.joins import lookup
 from lotwise.sources.tables import Tables
@@ -48,6 +48,11 @@ def recent_orders(order_header: DataFrame, years: int = 1, statuses: Sequence[in
     return orders_in(order_header, statuses).where(is_recent(order_header, years))
 
 
+def discounted_price() -> Column:
+    """An order line's exact unit price after its discount, in ten-thousandths."""
+    return F.col("unit_price") * in_units(1 - F.col("unit_price_discount"))
+
+
 def payer() -> Column:
     """The business entity that pays for an account: its store if it has one, and otherwise its person."""
     return F.coalesce("store_id", "person_id")
@@ -56,7 +61,7 @@ def payer() -> Column:
 def with_buyer(rows: DataFrame, customer_account: DataFrame, role: str) -> DataFrame:
     """Keep the rows whose customer has a ``person_id`` or ``store_id``, added as ``business_entity_id``."""
     buyers = customer_account.select("customer_id", F.col(role).alias("business_entity_id"))
-    return lookup(rows, buyers.dropna(subset="business_entity_id"), "customer_id")
+    return lookup(rows, buyers.where(F.col("business_entity_id").isNotNull()), "customer_id")
 
 
 def margin_lines(order_detail: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
@@ -110,7 +115,7 @@ def margin_by_city(lines: DataFrame, links: DataFrame, by: Sequence[str] = ()) -
 
 def named_city_links(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
     """The :func:`city_links` whose city is not null."""
-    return city_links(tables, country).dropna(subset="city")
+    return city_links(tables, country).where(F.col("city").isNotNull())
 
 
 def recent_lines(tables: Tables, years: int = 1) -> DataFrame:

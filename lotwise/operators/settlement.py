@@ -37,7 +37,7 @@ def leading_bid(rank: str) -> list[Column]:
 
 def leaders_as_bids(standings: DataFrame) -> DataFrame:
     """The reverse of :func:`winning_bids`: each auction's leading bid, if it has one, as an undated bid."""
-    return standings.dropna(subset="high_bid").select(
+    return standings.where(F.col("high_bid").isNotNull()).select(
         F.col("high_bid_id").alias("bid_id"),
         F.col("leader_id").alias("customer_id"),
         "auction_id",

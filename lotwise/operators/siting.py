@@ -8,12 +8,11 @@ id and the smaller city name, so every result is repeatable.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions.money import MONEY_TOTAL, total
+from lotwise.functions.money import from_units, in_units, total
 from lotwise.functions.timestamps import month_number, month_start
 from lotwise.operators import sales
 from lotwise.operators.sales import HOME_COUNTRY
@@ -99,20 +98,14 @@ def recommend_places_on_net_margin(
     This corrects the three shortcuts of :func:`recommend_cities`, to show whether they sway its answer.
     """
     place = ["state_province_id", "city"]
-    links = sales.city_links(tables, country, place).dropna(subset="city").withColumn("links", F.lit(1))
+    links = sales.city_links(tables, country, place).where(F.col("city").isNotNull()).withColumn("links", F.lit(1))
     revenue = sales.store_revenue(tables.order_header, tables.customer_account, links)
-
-    # A discounted price has eight decimals, which a wide decimal product would round to six. Counting in
-    # ten-thousandths keeps every line exact, so that only the final sum is rounded.
-    scale = F.lit(Decimal(10_000))
-    paid = ((1 - F.col("unit_price_discount")) * scale).cast("decimal(20,0)")
-    earned = F.col("order_qty") * (F.col("unit_price") * paid - F.col("standard_cost") * scale)
+    earned = F.col("order_qty") * (sales.discounted_price() - in_units(F.col("standard_cost")))
     lines = sales.recent_lines(tables).withColumn("margin", earned)
-    net_margin = (F.round("margin") * F.lit(Decimal("0.0001"))).cast(MONEY_TOTAL)
     return (
         sales.margin_by_city(lines, links)
         .join(top_stores(revenue, n_stores, place=place), place, "left_anti")
-        .select(*place, net_margin.alias("net_margin"))
+        .select(*place, from_units(F.col("margin")).alias("net_margin"))
         .orderBy(F.desc("net_margin"), *place)
         .limit(k)
     )
@@ -204,7 +197,7 @@ def city_margin_ranking(tables: Tables, n_stores: int = PROTECTED_STORES, countr
         .agg(F.sum("margin").alias("margin"), F.sum("line_count").alias("line_count"), F.count("*").alias("buyers"))
     )
     cities = materialize(
-        lookup(links.dropna(subset="city"), people, "business_entity_id")
+        lookup(links.where(F.col("city").isNotNull()), people, "business_entity_id")
         .groupBy("city")
         .agg(
             total(F.col("margin") * F.col("links")).alias("total_gross_margin"),
@@ -238,7 +231,7 @@ def greedy_store_sites(
     people = sales.person_margins(sales.recent_lines(tables))
     # At most n_stores rows, which spares the links a shuffle by city.
     protected = F.broadcast(protected_stores(tables, links, n_stores))
-    candidates = links.dropna(subset="city").join(protected, "city", "left_anti")
+    candidates = links.where(F.col("city").isNotNull()).join(protected, "city", "left_anti")
     reach = materialize(lookup(candidates, people, "business_entity_id").select("business_entity_id", "city", "margin"))
 
     chosen = []

@@ -20,7 +20,7 @@ def approx_distinct_bidders(commands: DataFrame, product: DataFrame, log2_regist
     The log is sketched once per category and day; the higher levels merge those sketches. The default size
     has a standard error of 0.8%.
     """
-    attempts = of_kind(commands, codes.BID).dropna(subset="customer_id")
+    attempts = of_kind(commands, codes.BID).where(F.col("customer_id").isNotNull())
     sketches = (
         lookup(attempts, product.select("product_id", "category"), "product_id")
         .groupBy("category", day_of("ts").alias("call_day"))
@@ -54,7 +54,7 @@ def heavy_hitter_products(commands: DataFrame, one_in: int = 200) -> DataFrame:
 
     The counts are exact: partial aggregation shrinks a heavy product to one row per task.
     """
-    attempts = of_kind(commands, codes.BID).dropna(subset=["product_id", "ts"])
+    attempts = of_kind(commands, codes.BID).where(F.col("product_id").isNotNull() & F.col("ts").isNotNull())
     counts = attempts.groupBy(F.unix_date(day_of("ts")).alias("day"), "product_id").agg(F.count("*").alias("requests"))
     days = counts.groupBy("day").agg(F.sum("requests").alias("day_requests"))
     heavy = lookup(counts, days, "day").where(F.col("requests") * one_in >= F.col("day_requests"))

@@ -31,7 +31,7 @@ SLICE = "_slice"
 # Slicing reads a key's rows twice, so it pays only for a key that is more than two tasks' worth.
 _HOT_SHARES = 2
 _SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 32
 # Bounds the number of cuts, and so what is sent to every task, whatever the number of shuffle partitions.
 _MAX_TASKS = 8_192
 

@@ -129,7 +129,7 @@ def _timeline(ranges: DataFrame, points: DataFrame, key: str, time: str, also_on
         F.struct(F.when(is_sound, F.col("range_end")).alias("_time"), F.lit(_END).alias("_role")),
     )
     end_rows = ranges.select(key, *also_on, F.inline(ends), F.struct("*").alias("_range"))
-    point_rows = points.dropna(subset=[key, time]).select(
+    point_rows = points.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
         key, *also_on, F.col(time).alias("_time"), F.lit(_POINT).alias("_role"), F.struct("*").alias("_point")
     )
     return materialize(stack([end_rows, point_rows]).withColumn("_tie", F.hash("_range", "_point")))

@@ -1,4 +1,4 @@
-"""Queries that audit the stored auction tables."""
+"""Queries that audit the stored tables."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_keys(tables.auctions, tables.bids, tables.commands)
 
 
+def repeated_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """Double clicks: the same customer's same amount stored more than once in one auction."""
+    return audits.repeated_bids(Tables(spark, folder).bids)
+
+
 def bid_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored bids that the rules should have refused, as left by racing calls or later price changes."""
     tables = Tables(spark, folder)
@@ -41,3 +46,9 @@ def winner_audit(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_auctions(spark: SparkSession, folder: str) -> DataFrame:
     """Every time a product was in two auctions at once."""
     return audits.overlapping_auctions(Tables(spark, folder).auctions)
+
+
+def order_total_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders whose subtotal differs from the sum of their lines by more than a cent."""
+    tables = Tables(spark, folder)
+    return audits.order_total_audit(tables.order_header, tables.order_detail)

@@ -55,6 +55,20 @@ FROM (
 WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
 
+REPEATED_BIDS = """
+SELECT auction_id, customer_id, bid_amount, count(*) AS copies, min(bid_id) AS lowest_bid_id,
+       min(bid_date) AS first_at, max(bid_date) AS last_at
+FROM bids GROUP BY ALL HAVING copies > 1
+"""
+
+ORDER_TOTAL_AUDIT = """
+SELECT sales_order_id, customer_id, sub_total, count(order_detail_id) AS line_count,
+       coalesce(sum(order_qty * unit_price * (1 - unit_price_discount)), 0)::DECIMAL(38,4) AS line_total,
+       sub_total - line_total AS difference
+FROM order_header LEFT JOIN order_detail USING (sales_order_id)
+GROUP BY sales_order_id, customer_id, sub_total HAVING abs(difference) > 0.01
+"""
+
 BID_RULE_AUDIT = f"""
 WITH {CATALOGUE_VIEW},
 in_order AS (

@@ -81,6 +81,12 @@ def outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.outcomes_by_day(trial_campaign(Tables(spark, folder)).outcomes)
 
 
+def campaign_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What the campaign earned each day: auctions cancelled, closed and sold, with revenue and margin."""
+    tables = Tables(spark, folder)
+    return monitoring.campaign_results(trial_campaign(tables), tables.product)
+
+
 def documented_rules_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The calls that would end differently if expiries were clamped and a stated first bid counted.
 

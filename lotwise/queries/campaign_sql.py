@@ -137,6 +137,18 @@ FROM (
 )
 """
 
+CAMPAIGN_RESULTS = f"""
+{campaign_views()}
+SELECT end_date::DATE AS end_day, count(*) FILTER (status = 'Cancelled') AS cancelled,
+       count(*) FILTER (status = 'Closed') AS closed, count(bid_id) AS sold,
+       coalesce(sum(bid_amount), 0) AS revenue, coalesce(sum(bid_amount - standard_cost), 0) AS margin
+FROM final_auctions a
+LEFT JOIN all_bids ON bid_id = winner_bid AND status = 'Closed'
+LEFT JOIN product USING (product_id)
+WHERE a.auction_id IN (SELECT auction_id FROM endings)
+GROUP BY ALL
+"""
+
 DOCUMENTED_RULES_DIFF = f"""
 SELECT seq, c.kind, c.outcome AS coded_outcome, c.final_amount AS coded_amount,
        d.outcome AS documented_outcome, d.final_amount AS documented_amount
