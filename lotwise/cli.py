@@ -90,7 +90,7 @@ def call(spark: SparkSession, args: Namespace) -> DataFrame:
         expire_date=args.expires,
     )
     tables = load_sources(spark, args.sources, _CAMPAIGN_TABLES)
-    outcome = auction.apply_batch(args.store, command, tables, f"call {args.seq}", _settings(spark, args))
+    outcome = auction.apply_batch(args.store, command, tables, f"call {args.seq}", _settings(spark, args.store, args))
     return outcome.select("seq", "outcome", "auction_id", "final_amount")
 
 
@@ -155,6 +155,10 @@ def sales_fact(spark: SparkSession, args: Namespace) -> DataFrame:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job. The auction job's output is the auction store."""
     job = STREAM_JOBS[args.job](load_sources(spark, args.sources), args.feed, args.output, args.max_files_per_batch)
+    if args.clamp_expiry or args.accept_explicit_first_bid:
+        if not isinstance(job, LiveAuction):
+            raise ValueError("the rule switches apply only to the auction job")
+        job = replace(job, settings=_settings(spark, args.output, args))
     if args.until == "finished":
         job.finish()
     elif args.until == "caught-up":
@@ -177,11 +181,11 @@ def list_queries() -> None:
 
 def _judge(job: Callable[..., DataFrame], spark: SparkSession, args: Namespace, reads: Sequence[str]) -> DataFrame:
     commands, tables = read_checked(spark, args.log, "commands"), load_sources(spark, args.sources, reads)
-    return _tally(job(args.store, commands, tables, args.batch, _settings(spark, args)))
+    return _tally(job(args.store, commands, tables, args.batch, _settings(spark, args.store, args)))
 
 
-def _settings(spark: SparkSession, args: Namespace) -> Settings:
-    stored = store.read_state(spark, args.store).settings()
+def _settings(spark: SparkSession, path: str, args: Namespace) -> Settings:
+    stored = store.read_state(spark, path).settings()
     return replace(stored, clamp_expiry=args.clamp_expiry, accept_explicit_first_bid=args.accept_explicit_first_bid)
 
 
@@ -261,7 +265,7 @@ _COMMANDS = {
     ingest_log: ("--log", "--output"),
     recommend_cities: ("--sources", "--country", "--cities", "--stores"),
     sales_fact: ("--sources", "--country", "--output"),
-    stream: ("job", "--sources", "--feed", "--output", "--until", "--max-files-per-batch"),
+    stream: ("job", "--sources", "--feed", "--output", "--until", "--max-files-per-batch", *_SWITCHES),
     query: ("name", "--sources", "--publish-to"),
     list_queries: (),
 }
@@ -270,6 +274,9 @@ _COMMANDS = {
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lotwise", description=__doc__)
     parser.add_argument("--show", type=int, default=SHOWN_ROWS, help="how many rows to print (default: %(default)s)")
+    parser.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, options in _COMMANDS.items():
         name = command.__name__.replace("_", "-")
@@ -286,6 +293,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if args.command is list_queries:
         list_queries()
         return
-    summary = args.command(SparkSession.getActiveSession() or build_session(), args)
+    summary = args.command(SparkSession.getActiveSession() or build_session(settings=dict(args.set)), args)
     if summary is not None:
         summary.show(args.show, truncate=False)

@@ -98,7 +98,10 @@ class Snapshot:
         return dataclasses.replace(self, version=version)
 
     def unused_folders(self) -> list[str]:
-        """Folders that older versions or failed runs left behind, for a retention policy to act on."""
+        """Folders that older versions or failed runs left behind, for a retention policy to act on.
+
+        Ask only while no job is writing, since a running job's folders are not in any version yet.
+        """
         return [
             f"{self.root}/{table}/{name}"
             for table, used in self.folders.items()

@@ -65,12 +65,17 @@ def test_calls_made_by_hand(spark, shop, tmp_path):
         make("cancel", 4, 17, "--product", "1", "--amount", "5")
 
 
-def test_listed_stock_takes_bids_from_the_live_feed(spark, shop, tmp_path):
+@pytest.mark.parametrize(
+    ("switches", "accepted"), [([], {12: "50.62"}), (["--accept-explicit-first-bid"], {11: "60", 12: "60.05"})]
+)
+def test_listed_stock_takes_bids_from_the_live_feed(spark, shop, tmp_path, switches, accepted):
     store, sources = str(tmp_path), ["--sources", shop.folder]
     main(["install", "--store", store])
     main(["list-stock", "--store", store, *sources])
-    main(["stream", "auction", *sources, "--feed", shop.path("commands"), "--output", store, "--until", "finished"])
-    assert rows_of(read_state(spark, store).bids, "bid_id", "auction_id", "bid_amount") == [(12, -1, amount("50.62"))]
+    feed = ["--feed", shop.path("commands"), "--until", "finished"]
+    main(["stream", "auction", *sources, *feed, "--output", store, *switches])
+    bids = rows_of(read_state(spark, store).bids, "bid_id", "auction_id", "bid_amount")
+    assert bids == [(bid_id, -1, amount(value)) for bid_id, value in accepted.items()]
 
 
 def test_reports_on_a_store_rebuilt_from_the_ingested_log(spark, shop, tmp_path):
