@@ -133,8 +133,8 @@ def apply_batch(
 def rebuild_store(path: str, commands: DataFrame, tables: Tables, settings: Settings) -> AuctionStore:
     """Derive the auctions and bids from the call log alone, in a new store at ``path``.
 
-    Ids come from the calls, so every rebuild gives the same rows. A rebuild that stopped can be run again; a
-    store that was made in any other way is left alone.
+    Ids come from the calls, so every rebuild gives the same rows. A rebuild that stopped can be run again, and
+    one that finished is returned as it is. A store that was made in any other way is refused.
     """
     store = AuctionStore.latest(tables.spark, path)
     if store.version and not store.notes.get("rebuilt"):

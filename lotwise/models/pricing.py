@@ -122,9 +122,9 @@ class SaleModel:
         per_product = examples.withColumn("expected", _logistic(log_odds)).groupBy("product_id")
         return cls(log_odds, per_product.agg(appeal.alias("appeal")))
 
-    def with_appeal(self, rows: DataFrame) -> DataFrame:
-        """Add ``appeal``, which is null for a product with no past auction."""
-        return lookup(rows, self.appeals, "product_id", "left")
+    def with_appeal(self, products: DataFrame) -> DataFrame:
+        """Add each product's ``appeal``, which is null if it has no past auction."""
+        return products.join(self.appeals, "product_id", "left")
 
     def probability(self) -> Column:
         """The chance of a sale for a listing that carries its product's columns and its appeal."""
@@ -149,9 +149,9 @@ def learn_winning_price(examples: DataFrame) -> Column:
 
 def predict_auction_sale(auctions: DataFrame, product: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the auctions that started before a date, and give the later ones their odds of selling."""
-    examples, early = sale_examples(auctions, product), F.col("start_date") < at(learn_before)
-    model = SaleModel.learn(examples.where(early))
-    later = model.with_appeal(examples.where(~early))
+    early = F.col("start_date") < at(learn_before)
+    model = SaleModel.learn(sale_examples(auctions.where(early), product))
+    later = sale_examples(auctions.where(~early), model.with_appeal(product))
     return later.select("auction_id", "sold", model.probability().alias("sale_probability"))
 
 

@@ -19,7 +19,8 @@ def lookup(
     silently turns that off. Comparing the keys' bitwise complements matches the same rows but gives the
     join a partitioning of its own.
 
-    Put the side that may be skewed in ``rows``: outer, semi and anti joins can split only that side.
+    Put the side that may be skewed in ``rows``: outer, semi and anti joins can split only that side. Two
+    lookups in a row on the same key share their partitioning again, so join the two tables first instead.
     ``where`` holds further join conditions.
     """
     renamed = {key: f"_match_{key}" for key in ([on] if isinstance(on, str) else on)}

@@ -55,11 +55,12 @@ def range_join(
         sizes = key_sizes(ranges, points, key)
     many_of_both = F.least("ranges", "points") > _BLOCK_POINTS
     crowded = sizes.where(many_of_both | (F.col("points") > task_rows(points.sparkSession))).select(key)
-    if crowded.isEmpty():
+    crowded_count = crowded.count()
+    if not crowded_count:
         return _join_on_key(ranges, points, key, time, how, also_on)
 
-    # Written on their own, the crowded keys are known to be few, and the split needs no shuffle.
-    crowded = materialize(crowded)
+    if crowded_count <= task_rows(points.sparkSession):
+        crowded = F.broadcast(crowded)
     sparse_sides = [lookup(side, crowded, key, "left_anti") for side in (ranges, points)]
     crowded_sides = [lookup(side, crowded, key, "left_semi") for side in (ranges, points)]
     by_key = _join_on_key(*sparse_sides, key, time, how, also_on)

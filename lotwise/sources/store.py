@@ -2,7 +2,7 @@
 
 Only Active auctions ever change. So a job writes just the auctions that were Active or are new, in their
 new state, and the table is that newest folder plus the ended auctions of the older ones. Bids are only
-appended. A batch therefore costs what it touches, however much history the store holds.
+appended. What a batch writes therefore follows its calls and the Active auctions, not the store's history.
 """
 
 from __future__ import annotations

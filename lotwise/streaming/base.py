@@ -24,6 +24,11 @@ END_OF_FEED = "end of feed"
 END_OF_TIME = datetime(9999, 12, 31)
 
 
+def is_end_signal() -> Column:
+    """Whether a row of :meth:`CallStreamJob.read_calls` is the signal. Unlike any call, it has no number."""
+    return (F.col("kind") == END_OF_FEED) & F.col("seq").isNull()
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """Reads the Parquet files that land in ``feed`` and keeps tables under ``output`` current.

@@ -13,7 +13,7 @@ from lotwise.functions import rules
 from lotwise.functions.timestamps import from_instant, to_instant
 from lotwise.plans.joins import lookup, stack
 from lotwise.sources.snapshots import Snapshot
-from lotwise.streaming.base import END_OF_FEED, CallStreamJob
+from lotwise.streaming.base import CallStreamJob, is_end_signal
 
 
 def timely_bids(calls: DataFrame, key: str) -> DataFrame:
@@ -25,7 +25,7 @@ def timely_bids(calls: DataFrame, key: str) -> DataFrame:
     """
     # Spark treats a row exactly at the watermark as late, and a call exactly at the allowed delay is not.
     delay = f"{(rules.ALLOWED_DELAY + timedelta(seconds=1)).total_seconds():.0f} seconds"
-    kept = calls.where(F.col("kind").isin(codes.BID, END_OF_FEED) & ~rules.is_late())
+    kept = calls.where(((F.col("kind") == codes.BID) | is_end_signal()) & ~rules.is_late())
     bids = kept.select(to_instant(F.col("ts")).alias("time"), "seq", key, "amount")
     arrivals = calls.select(to_instant(F.col("received_at")).alias("time"))
     both = stack([bids.withWatermark("time", delay), arrivals.withWatermark("time", delay)])

@@ -49,7 +49,7 @@ def test_equals_one_call_at_a_time_when_hot_keys_are_split(tables_of, as_if_larg
 
 
 def test_equals_one_call_at_a_time_when_every_task_that_reads_the_log_fails_once(spark, messy):
-    @F.udf("boolean")
+    @F.udf("boolean", useArrow=False)
     def fail_once(seq: int) -> bool:
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("the executor went away")

@@ -110,7 +110,8 @@ def test_an_hour_is_written_once_complete_and_a_call_at_the_allowed_delay_still_
 
     just_in_time = call(3, last_instant, "bid", 1, received_at=last_instant + TEN_MINUTES)
     too_late = call(4, last_instant, "bid", 1, received_at=november(14, 10, 10))
-    land(tmp_path / "feed", "commands", [just_in_time, too_late, call(5, november(14, 10, 30), "bid", 1)])
+    junk = {**just_in_time, "seq": 6, "kind": "end of feed"}
+    land(tmp_path / "feed", "commands", [just_in_time, junk, too_late, call(5, november(14, 10, 30), "bid", 1)])
     job.catch_up()
     assert rows_of(job.result(), "hour_start", "requests") == [(november(14, 9), 2)]
 
