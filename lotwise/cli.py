@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise import codes
 from lotwise.jobs import auction, ingest, reports
 from lotwise.operators import audits, calls, sales, siting
+from lotwise.operators.campaign import CAMPAIGN_TABLES
 from lotwise.operators.history import customer_history
 from lotwise.queries.index import all_queries
 from lotwise.session import build_session
@@ -36,7 +37,7 @@ STREAM_JOBS = {
     "listing-response": ListingResponse,
     "city-margin": CityMargin,
 }
-_CAMPAIGN_TABLES = ("product", "inventory", "customer_account")
+SITING_TABLES = ("order_detail", *sales.LINE_CONTEXT_TABLES)
 
 
 def install(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -74,7 +75,7 @@ def close(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def apply(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a log's add, bid, cancel and close calls in order."""
-    return _judge(auction.apply_batch, spark, args, _CAMPAIGN_TABLES)
+    return _judge(auction.apply_batch, spark, args, CAMPAIGN_TABLES)
 
 
 def call(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,14 +90,14 @@ def call(spark: SparkSession, args: Namespace) -> DataFrame:
         amount=args.amount,
         expire_date=args.expires,
     )
-    tables = load_sources(spark, args.sources, _CAMPAIGN_TABLES)
+    tables = load_sources(spark, args.sources, CAMPAIGN_TABLES)
     outcome = auction.apply_batch(args.store, command, tables, f"call {args.seq}", _settings(spark, args.store, args))
     return outcome.select("seq", "outcome", "auction_id", "final_amount")
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Derive a new auction store from a log alone."""
-    tables = load_sources(spark, args.sources, (*_CAMPAIGN_TABLES, "threshold"))
+    tables = load_sources(spark, args.sources, (*CAMPAIGN_TABLES, "threshold"))
     commands = read_checked(spark, args.log, "commands")
     return _summary(auction.rebuild_store(args.output, commands, tables, tables.settings()))
 
@@ -143,18 +144,21 @@ def ingest_log(spark: SparkSession, args: Namespace) -> None:
 
 def recommend_cities(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recommend cities for new stores."""
-    return siting.recommend_cities(load_sources(spark, args.sources), args.cities, args.stores, args.country)
+    tables = load_sources(spark, args.sources, SITING_TABLES)
+    return siting.recommend_cities(tables, args.cities, args.stores, args.country)
 
 
 def sales_fact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish last year's sales to individuals, filed by month."""
-    published = reports.build_sales_fact(load_sources(spark, args.sources), args.output, args.country)
+    published = reports.build_sales_fact(load_sources(spark, args.sources, SITING_TABLES), args.output, args.country)
     return published.groupBy("order_month").count().orderBy("order_month")
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job. The auction job's output is the auction store."""
-    job = STREAM_JOBS[args.job](load_sources(spark, args.sources), args.feed, args.output, args.max_files_per_batch)
+    job_type = STREAM_JOBS[args.job]
+    tables = load_sources(spark, args.sources, job_type.joined_tables)
+    job = job_type(tables, args.feed, args.output, args.max_files_per_batch)
     if args.clamp_expiry or args.accept_explicit_first_bid:
         if not isinstance(job, LiveAuction):
             raise ValueError("the rule switches apply only to the auction job")

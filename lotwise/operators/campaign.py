@@ -31,6 +31,8 @@ from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
 CALL_COLUMNS = ("seq", "ts", "kind", "product_id", "customer_id", "amount")
+# The retail tables that calls are checked against.
+CAMPAIGN_TABLES = ("product", "inventory", "customer_account")
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,8 @@ from lotwise.sources.tables import Tables
 DEMAND_STATUSES = (1, 2, 5)
 FIRM_STATUSES = (2, 5)
 HOME_COUNTRY = "US"
+# The tables that give an order line its date, its cost and its places.
+LINE_CONTEXT_TABLES = ("order_header", "product", "customer_account", "entity_address", "address", "state_province")
 
 
 def latest_order_date(order_header: DataFrame) -> Column:

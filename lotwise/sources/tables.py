@@ -58,14 +58,19 @@ class Tables:
         """``given`` supplies tables from elsewhere, such as a catalogue, in place of the folder's."""
         self.spark = spark
         self.folder = folder.rstrip("/")
-        vars(self).update(given)
+        self._given = given
+        self._opened = dict(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        setattr(self, name, table)
-        return table
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._opened[name]
+
+    def refresh(self) -> None:
+        """Forget the file listings, so that each table is next read as it then stands."""
+        self._opened = dict(self._given)
 
     def path(self, name: str) -> str:
         """Where a table is stored."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -35,7 +35,7 @@ class StreamJob(ABC):
 
     Each micro-batch commits its tables together with its batch number, and Spark's checkpoint lies in the
     same folder. A job that is stopped at any point therefore resumes without losing or repeating a row.
-    ``tables`` supplies what the feed is joined to, such as the products.
+    ``tables`` supplies what the feed is joined to, such as the products, and is read anew for every batch.
     """
 
     tables: Tables
@@ -44,6 +44,7 @@ class StreamJob(ABC):
     max_files_per_batch: int | None = None
 
     result_table: ClassVar[str]
+    joined_tables: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
     snapshot_type: ClassVar[type[Snapshot]] = Snapshot
 
@@ -99,6 +100,7 @@ class StreamJob(ABC):
         if number < committed:
             raise RuntimeError(f"the checkpoint in {self.output} is older than its tables")
         if number > committed:
+            self.tables.refresh()
             with scratch_scope():
                 self.store(batch, snapshot).note(stream_batch=number).commit()
         else:

@@ -20,7 +20,7 @@ from lotwise.functions.timestamps import at
 from lotwise.jobs.auction import OUTCOMES, draft_campaign
 from lotwise.operators import visits
 from lotwise.operators.calls import of_kind
-from lotwise.operators.campaign import CALL_COLUMNS
+from lotwise.operators.campaign import CALL_COLUMNS, CAMPAIGN_TABLES
 from lotwise.settings import Settings
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.store import AuctionStore, read_state
@@ -99,6 +99,7 @@ class LiveAuction(OrderedCallJob):
     settings: Settings | None = None
 
     result_table = OUTCOMES
+    joined_tables = CAMPAIGN_TABLES
     snapshot_type = AuctionStore
     columns = (*CALL_COLUMNS, "expire_date")
 

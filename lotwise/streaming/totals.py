@@ -21,6 +21,7 @@ class HighBids(StreamJob):
     """The high bid and leader of every Active auction, from a feed of bids, in table ``high_bids``."""
 
     result_table = "high_bids"
+    joined_tables = ("auctions",)
     output_mode = "update"
 
     def stream(self) -> DataFrame:
@@ -57,6 +58,7 @@ class CityMargin(StreamJob):
     country: str = sales.HOME_COUNTRY
 
     result_table = "city_margin"
+    joined_tables = sales.LINE_CONTEXT_TABLES
 
     def stream(self) -> DataFrame:
         return self.read_feed("order_detail").select("sales_order_id", "product_id", "order_qty", "unit_price")

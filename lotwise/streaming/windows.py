@@ -42,6 +42,7 @@ class BidTraffic(CallStreamJob):
     """
 
     result_table = "bid_traffic"
+    joined_tables = ("product",)
 
     def stream(self) -> DataFrame:
         # Counting per product first leaves the category join one row per product and hour, hot or not.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lotwise.cli import main
+from lotwise.operators import siting
 from lotwise.queries import audits_sql
 from lotwise.queries.index import all_queries
 from lotwise.sources.snapshots import read_published
@@ -97,6 +98,17 @@ def test_a_store_that_was_taken_over_can_be_audited(spark, messy, tmp_path):
         assert_matches_sql(read_published(spark, findings, name), messy, getattr(audits_sql, name.upper()))
 
 
+def test_siting_for_another_country(spark, messy, tmp_path, capsys):
+    options = ["--sources", messy, "--country", "CA"]
+    [best] = siting.recommend_cities(Tables(spark, messy), k=1, n_stores=0, country="CA").collect()
+    main(["recommend-cities", *options, "--cities", "1", "--stores", "0"])
+    assert str(best.total_gross_margin) in capsys.readouterr().out
+
+    main(["sales-fact", *options, "--output", str(tmp_path)])
+    sales = read_published(spark, str(tmp_path), "individual_sales").collect()
+    assert sum(row.margin for row in sales if row.city == best.city) == best.total_gross_margin
+
+
 def test_queries_can_be_listed_and_published(spark, messy, tmp_path, capsys):
     main(["list-queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

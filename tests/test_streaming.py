@@ -18,7 +18,7 @@ from lotwise.sources.tables import SourceError, Tables
 from lotwise.streaming.ordered import BidderSessions, ListingResponse, LiveAuction
 from lotwise.streaming.totals import CityMargin, HighBids
 from lotwise.streaming.windows import BidBursts, BidTraffic
-from tests.building import call, november, write_rows
+from tests.building import auction, call, november, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.messy import messy_tables
 from tests.one_at_a_time import AuctionHouse
@@ -100,6 +100,19 @@ def test_the_live_auction_survives_crashes_with_every_change_made_once(spark, me
     assert_same_rows(changes, steps + [end for end in ends if end[0] not in was_final])
 
 
+def test_the_live_auction_sees_a_customer_who_registers_while_it_runs(spark, tables_of, tmp_path):
+    sources = Tables(spark, str(tmp_path / "sources"))
+    for table in ("product", "inventory", "customer_account"):
+        land(Path(sources.path(table)), table, [])
+    store = adopt_state(tables_of(auctions=[auction(1, 1)]), str(tmp_path / "out"))
+    job = LiveAuction(sources, str(tmp_path / "feed"), store.root)
+    land(tmp_path / "feed", "commands", [call(10, november(14), "bid", 1), call(11, november(15), "bid", 1)])
+    job.catch_up()
+
+    land(Path(sources.path("customer_account")), "customer_account", [{"customer_id": 1}])
+    assert rows_of(job.finish(), "seq", "outcome") == [(10, "UNKNOWN_CUSTOMER"), (11, "ACCEPTED")]
+
+
 def test_an_hour_is_written_once_complete_and_a_call_at_the_allowed_delay_still_counts(tables_of, tmp_path):
     job = BidTraffic(tables_of(), str(tmp_path / "feed"), str(tmp_path / "out"))
     last_instant = november(14, 10) - timedelta(microseconds=1)
