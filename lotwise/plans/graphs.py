@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.plans import folds
 from lotwise.plans.joins import lookup
 from lotwise.plans.ordered import task_rows
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import Passes, materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,24 +19,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the nodes however long the chains are. Only minima are aggregated, so a hub costs no more than its edges.
     Each pass is written to the shared folder, so a lost executor costs at most that pass.
     """
-    edges = _distinct_edges(edges)
-    merges = []
+    return materialize_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    passes, merges = Passes(), []
+    edges = passes.advance(_distinct_edges(edges))
     while edges.count() > task_rows(edges.sparkSession):
         merged = materialize(_merge_targets(edges, salt=len(merges)))
-        edges = _distinct_edges(_relabel(_relabel(edges, "a", merged), "b", merged))
+        edges = passes.advance(_distinct_edges(_relabel(_relabel(edges, "a", merged), "b", merged)))
         merges.append(merged)
 
     # The loop has just counted the remaining edges and found them few enough for one task.
     labels = edges.coalesce(1).mapInArrow(folds.merge_edges, "node bigint, label bigint")
     for merged in reversed(merges):
         labels = _relabel(merged, "label", labels)
-    return materialize(labels)
+    return labels
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     """Each edge once, without its direction, and without loops and edges that lack an end."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
@@ -69,7 +73,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
     that is the same for all: whatever makes the total 1. Only what was received is stored between steps.
     """
     node_count = max(nodes.count(), 1)
-    base, inflow = 1 / node_count, None
+    base, inflow, passes = 1 / node_count, None, Passes()
     for _ in range(steps):
         passed = (
             _with_score(links, inflow, base)
@@ -77,7 +81,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
             .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("received"))
         )
         written = Observation()
-        inflow = materialize(passed.observe(written, F.sum("received").alias("total")))
+        inflow = passes.advance(passed.observe(written, F.sum("received").alias("total")))
         base = (1 - (written.get["total"] or 0.0)) / node_count
     return _with_score(nodes, inflow, base)
 

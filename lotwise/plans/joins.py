@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_VALUES = 1_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", where: Sequence[Column] = ()
@@ -28,6 +30,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), [*equal, *where], how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+    """Measure a stored table, and have it broadcast if it holds at most a million values. Otherwise joins shuffle.
+
+    A value is about eight bytes. State ``values_per_row`` if the table has arrays or text.
+    """
+    per_row = F.lit(len(table.columns)) if values_per_row is None else values_per_row
+    return F.broadcast(table) if (table.agg(F.sum(per_row)).first()[0] or 0) <= BROADCAST_VALUES else table
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in ``rank``; of the whole table if ``by`` is empty.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -30,9 +30,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts as long as the enclosing :func:`scratch_scope`, or the application."""
+    return _new_folder(spark, label).path
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), f"lotwise-{label}")
     _made_in_scope.get([]).append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -51,13 +55,37 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written table.
 
     This cuts lineage like ``checkpoint()``, and later readers also get column pruning, filter pushdown
     and true size statistics.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, _new_folder(rows.sparkSession, "table"), compression)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it made on the way."""
+    folder = _new_folder(spark, "table")
+    with scratch_scope():
+        return _write(compute(), folder)
+
+
+class Passes:
+    """The working table of an iterative job. Only the latest pass takes up disk."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next pass, and then remove the one before."""
+        finished, self._folder = self._folder, _new_folder(rows.sparkSession, "pass")
+        table = _write(rows, self._folder)
+        if finished:
+            finished.remove()
+        return table
+
+
+def _write(rows: DataFrame, folder: TemporaryFolder, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
