@@ -13,15 +13,19 @@ from html import unescape
 
 from xxhash import xxh64_intdigest
 
-TEXT, OTHER, PROSE, CONTAINER, ARTICLE = range(5)
+TEXT, OTHER, PROSE, HEADLINE, CONTAINER, ARTICLE = range(6)
 
 # Groups of HTML element names.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_CONTAINERS = set("div main center form table tbody tr td".split())
-_BLOCKS = _PROSE | _CONTAINERS | set(
-    """article section header footer nav aside dialog menu ul ol li dl dt dd thead tfoot th caption figure figcaption
-    details summary fieldset address br hr""".split()
+_KINDS = {
+    **dict.fromkeys("p h2 h3 h4 h5 h6 blockquote pre".split(), PROSE),
+    **dict.fromkeys("div main center form table tbody tr td".split(), CONTAINER),
+    "h1": HEADLINE,
+    "article": ARTICLE,
+}
+_BLOCKS = set(_KINDS) | set(
+    """section header footer nav aside dialog menu ul ol li dl dt dd thead tfoot th caption figure figcaption details
+    summary fieldset address br hr""".split()
 )
 _FURNITURE = set("nav aside header footer form menu dialog button select label svg canvas template object".split())
 # Elements that end, without an end tag, where one of the listed ones starts.
@@ -87,7 +91,7 @@ class Outline:
     def __init__(self, html: str, host: int) -> None:
         root = Token(_role(host, ""), 0, CONTAINER, count=1)
         self.tokens = {root.token: root}
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, str, bool]] = []
         self._open, self._open_names = [_Element("", root)], Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -121,7 +125,7 @@ class Outline:
         element.in_link, element.in_article = above.in_link or "href" in attributes, above.in_article or is_article
         if name in _BLOCKS:
             label = _label(attributes) if attributes else ""
-            kind = ARTICLE if is_article else CONTAINER if name in _CONTAINERS else PROSE if name in _PROSE else OTHER
+            kind = ARTICLE if is_article else _KINDS.get(name, OTHER)
             element.is_bare = kind >= CONTAINER and not label
             block.bare_children += element.is_bare
             element.token = self._count(f"<{name} {block.bare_children if element.is_bare else label}", kind)
@@ -164,7 +168,7 @@ class Outline:
         if text and (self._open[-1].in_article or 2 * self._link_chars <= len(text)):
             token = self._count(f">{text}", TEXT)
             token.weight += max(len(text) - self._link_chars, 1)
-            self.blocks.append((token.token, text))
+            self.blocks.append((token.token, text, self.tokens[token.parent].kind == HEADLINE))
         self._pieces, self._link_chars = [], 0
 
     def _count(self, label: str, kind: int) -> Token:

@@ -12,18 +12,18 @@ shuffle, so a host of any size spreads over all tasks.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import groupby, islice
 from operator import attrgetter, itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwise.llm.arrays import Batches, bounded
 from lotwise.llm.frames import or_empty
-from lotwise.llm.markup import ARTICLE, CONTAINER, PROSE, TEXT, Outline, Token
+from lotwise.llm.markup import ARTICLE, CONTAINER, HEADLINE, PROSE, TEXT, Outline, Token
 from lotwise.plans.joins import broadcast_if_small, lookup
 from lotwise.sources.scratch import materialize
 
@@ -35,15 +35,16 @@ _OUTLINE = pa.schema(
         "url": pa.string(),
         "host": pa.int64(),
         "tokens": pa.list_(pa.struct(dict.fromkeys(_TOKEN_FIELDS, pa.int64()))),
-        "blocks": pa.list_(pa.struct({"token": pa.int64(), "text": pa.string()})),
+        "blocks": pa.list_(pa.struct({"token": pa.int64(), "text": pa.string(), "is_headline": pa.bool_()})),
         "own_region": pa.int64(),
     }
 )
 _TEMPLATE = pa.schema({"host": pa.int64(), "fixed": pa.list_(pa.int64()), "regions": pa.list_(pa.int64())})
-# The share of its pages on which a valid class has one order, and the share of an element's text that lets one
-# of its children stand for it.
+# The share of its pages on which a valid class has one order.
 _ORDERED_SHARE = 0.9
+# The share of an element's text that lets one of its children stand for it, without and with the headline.
 _MAIN_SHARE = 0.6
+_HEADED_SHARE = 0.25
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.4) -> DataFrame:
@@ -102,14 +103,21 @@ def _ordered_classes(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _fill_slots(outlines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Keep each page's blocks that lie in the first main region that it has and are not fixed text."""
+    """Keep each page's blocks that lie in the first main region that it has and are not fixed text.
+
+    Unless the region is marked as an article, the headline counts wherever it stands.
+    """
+
+    def is_main(block: Column, nth: Column) -> Column:
+        inside = nth.between(F.col("span.start"), F.col("span.stop") - 1)
+        is_fixed = F.array_contains("fixed", block["token"]).eqNullSafe(True)
+        return (inside | (block["is_headline"] & (F.col("span.kind") != ARTICLE))) & ~is_fixed
+
     fitted = lookup(outlines, templates, "host", "left")
     fitted = fitted.withColumn("region", F.get(F.array_intersect("regions", "tokens.token"), 0))
     place = F.array_position("tokens.token", F.coalesce("region", "own_region"))
     fitted = fitted.withColumn("span", F.element_at("tokens", place.cast("int")))
-    inside = F.slice("blocks", F.col("span.start") + 1, F.col("span.stop") - F.col("span.start"))
-    slots = F.filter(inside, lambda block: ~F.array_contains("fixed", block["token"]).eqNullSafe(True))
-    texts = fitted.withColumn("text", F.array_join(slots["text"], "\n"))
+    texts = fitted.withColumn("text", F.array_join(F.filter("blocks", is_main)["text"], "\n"))
     n_chars, by_template = F.length("text").cast("long"), F.col("region").isNotNull()
     return texts.select("page_id", "url", "text", n_chars.alias("n_chars"), by_template.alias("by_template"))
 
@@ -174,27 +182,28 @@ def _children(tokens: Iterable[Token]) -> dict[int, list[Token]]:
 def _main_regions(root: Token, children: dict[int, list[Token]], pages: dict[int, int]) -> list[int]:
     """The elements whose slots can be the main text, best first: articles, then the least container of most text.
 
-    The way down to that container ends at an element with headings or paragraphs of its own.
+    The way down to that container also follows the headline if enough text goes with it, which leaves long
+    discussions aside. It ends at an element with headings or paragraphs of its own.
     """
+    elements = [root]
+    for element in elements:
+        if element.kind != ARTICLE:
+            elements.extend(child for child in children[element.token] if child.kind != TEXT and child.weight)
+    headed = set()
+    for element in reversed(elements):
+        if element.kind == HEADLINE or element.token in headed:
+            headed.add(element.parent)
+
     region = root
-    while region is root or not any(child.kind == PROSE and child.weight for child in children[region.token]):
+    while region is root or not any(part.kind in (PROSE, HEADLINE) and part.weight for part in children[region.token]):
         containers = [
-            child
-            for child in children[region.token]
-            if child.kind == CONTAINER and child.count == pages[child.token]
-            if child.weight > _MAIN_SHARE * region.weight
+            part
+            for part in children[region.token]
+            if part.kind == CONTAINER and part.count == pages[part.token]
+            if part.weight > (_HEADED_SHARE if part.token in headed else _MAIN_SHARE) * region.weight
         ]
         if not containers:
             break
-        region = containers[0]
-    articles = sorted(_outermost_articles(root, children), key=attrgetter("weight"), reverse=True)
-    return [token.token for token in (*articles, region)]
-
-
-def _outermost_articles(root: Token, children: dict[int, list[Token]]) -> Iterator[Token]:
-    pending = [root]
-    for token in pending:
-        if token.kind != ARTICLE:
-            pending.extend(child for child in children[token.token] if child.kind != TEXT and child.weight)
-        else:
-            yield token
+        region = max(containers, key=lambda part: (part.token in headed, part.weight))
+    articles = sorted((element for element in elements if element.kind == ARTICLE), key=lambda part: -part.weight)
+    return [element.token for element in (*articles, region)]

@@ -33,6 +33,17 @@ def test_the_template_removes_what_the_markup_does_not_name(spark):
     assert rows_of(extract_main_text(pages), "page_id", "text", "by_template") == expected
 
 
+def test_the_headline_leads_past_a_longer_unnamed_discussion(spark):
+    rows, expected = [], []
+    for n in range(6):
+        first, second, *remarks = (" ".join(random_words(10 * n + part, 30)) for part in range(6))
+        story = f"<div class=a><div class=b><h1>Title {n}</h1></div><div class=c><p>{first}<p>{second}</div></div>"
+        discussion = "".join(f"<div class=e><p>{remark}</div>" for remark in remarks)
+        rows.append((n, "http://a.example", f"<h1>Site name</h1>{story}<div class=d>{discussion}</div>"))
+        expected.append((n, f"Title {n}\n{first}\n{second}"))
+    assert rows_of(extract_main_text(table(spark, rows, PAGES)), "page_id", "text") == expected
+
+
 def test_a_class_without_a_fixed_order_is_no_template(spark):
     def page(n: int) -> str:
         parts = ["<h2>Always here</h2>", f"<p>story {n}</p>"]
