@@ -1,11 +1,12 @@
 """How likely a listing is to sell and what it then fetches, from what is known when it is listed.
 
-Both models are linear, so a fitted model is a column expression over an auction joined to its product.
+Both models are linear, so a fitted model is a column expression over an auction joined to its product, and
+a table of category effects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -24,67 +25,99 @@ from lotwise.plans.concurrency import together
 from lotwise.plans.joins import lookup, top_per_group
 from lotwise.plans.ordered import shuffle_partitions
 from lotwise.settings import Settings
-from lotwise.sources.scratch import materialize
+from lotwise.sources.scratch import Passes, materialize
 from lotwise.sources.tables import Tables
 
-# This many of the most frequent categories get a weight of their own; the others count as average.
-_WEIGHTED_CATEGORIES = 100
 # The weight of one example in the solver's objective, against which its penalty is scaled.
 _EVIDENCE_PER_EXAMPLE = {"gaussian": 1.0, "binomial": 0.25}
+# Newton steps for the categories after each regression. A linear model needs only one.
+_CATEGORY_STEPS = {"gaussian": 1, "binomial": 2}
+_ALTERNATIONS = 2
+# Prices up to this multiple of the list price enter the models as they are, and others by their logarithm.
+_USUAL_SHARE = 2.0
+
+
+@dataclass(frozen=True)
+class ListingScore:
+    """A fitted score. Its ``value`` needs a listing that carries its product's columns and its category's effect."""
+
+    value: Column
+    effects: DataFrame | None = None
+
+    def with_effect(self, products: DataFrame) -> DataFrame:
+        """Add the effect of each product's category, which is null if that had no example."""
+        if self.effects is None:
+            return products
+        keyed = products.withColumn("category_key", F.xxhash64("category"))
+        return lookup(keyed, self.effects, "category_key", "left").drop("category_key")
 
 
 @dataclass(frozen=True)
 class ListingModel:
-    """A linear score over ``features``, plus ``category_scale`` times a weight for the product's category."""
+    """A linear score over ``features``, plus ``category_scale`` times an effect of the product's category.
+
+    There may be any number of categories, so their effects are a table. The fit alternates between a regression on
+    the features and Newton steps for all categories at once. Every weight and effect has a unit prior, which steadies
+    rare categories and fades as examples accumulate.
+    """
 
     features: Sequence[Column]
     category_scale: Column
     family: str
 
-    def fit(self, examples: DataFrame, label: Column) -> Column | None:
-        """Learn ``label`` from auctions joined to their products. Returns the score, or None without examples."""
-        category = F.xxhash64("category")
+    def fit(self, examples: DataFrame, label: Column, name: str) -> ListingScore | None:
+        """Learn ``label`` from auctions joined to their products; None without any. ``name`` is the effect's column."""
         training = materialize(
             examples.select(
-                category.alias("category"),
+                F.xxhash64("category").alias("category_key"),
                 F.array(*self.features).alias("numbers"),
                 self.category_scale.alias("scale"),
                 label.cast("double").alias("label"),
             )
         )
-        counts = training.groupBy("category").count().orderBy(F.desc("count"), "category")
-        frequent = dict(counts.take(_WEIGHTED_CATEGORIES))
-        if not frequent:
+        evidence = training.count() * _EVIDENCE_PER_EXAMPLE[self.family]
+        if not evidence:
             return None
-        one_hot = F.array(*(F.when(F.col("category") == key, F.col("scale")).otherwise(0.0) for key in frequent))
-        rows = training.select(array_to_vector(F.concat("numbers", one_hot)).alias("features"), "label")
-        # A unit prior on every weight: it steadies rare categories and fades as examples accumulate.
-        evidence = sum(frequent.values()) * _EVIDENCE_PER_EXAMPLE[self.family]
-        fitted = GeneralizedLinearRegression(family=self.family, regParam=1 / evidence).fit(rows)
-
-        weights = fitted.coefficients.toArray().tolist()
-        feature_weights, category_weights = weights[: len(self.features)], weights[len(self.features) :]
-        effects = F.map_from_arrays(F.lit(list(frequent)).cast("array<bigint>"), F.lit(category_weights))
-        score = fitted.intercept + self.category_scale * F.coalesce(effects[category], F.lit(0.0))
-        return sum((weight * feature for weight, feature in zip(feature_weights, self.features)), score)
-
-
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+        solver = GeneralizedLinearRegression(family=self.family, regParam=1 / evidence, offsetCol="offset", tol=1e-3)
+        rows, offset, passes = training.withColumn("effect", F.lit(0.0)), F.col("scale") * F.col("effect"), Passes()
+        for _ in range(_ALTERNATIONS):
+            fitted = solver.fit(rows.withColumns({"features": array_to_vector("numbers"), "offset": offset}))
+            weights = fitted.coefficients.toArray().tolist()
+            score = sum((weight * F.col("numbers")[nth] for nth, weight in enumerate(weights)), fitted.intercept)
+            for _ in range(_CATEGORY_STEPS[self.family]):
+                effects = passes.advance(self._newton_step(rows, score + offset))
+                rows = lookup(training, effects, "category_key")
+        score = fitted.intercept + self.category_scale * F.coalesce(name, F.lit(0.0))
+        score = sum((weight * feature for weight, feature in zip(weights, self.features)), score)
+        return ListingScore(score, effects.withColumnRenamed("effect", name))
+
+    def _newton_step(self, rows: DataFrame, score: Column) -> DataFrame:
+        expected = _logistic(score) if self.family == "binomial" else score
+        variance = expected * (1 - expected) if self.family == "binomial" else 1
+        slope = F.sum(F.col("scale") * (F.col("label") - expected)) - F.col("effect")
+        curvature = F.sum(F.col("scale") ** 2 * variance) + 1
+        stepped = rows.groupBy("category_key", "effect").agg((slope / curvature).alias("step"))
+        return stepped.select("category_key", (F.col("effect") + F.col("step")).alias("effect"))
 
 
 def _logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def _beyond_usual(share: Column, transform: Callable[[Column], Column]) -> Column:
+    """Apply a transform to the part of a share that lies outside the usual range, which keeps all shares apart."""
+    usual = F.least(F.greatest(share, F.lit(0.0)), F.lit(_USUAL_SHARE))
+    return usual + transform(share - usual)
+
+
 def _share_of_list_price(amount: str) -> Column:
     share = F.when(F.col("list_price") > 0, ratio(F.col(amount), F.col("list_price"))).otherwise(1.0)
-    return _clip(share, 0.0, 2.0)
+    return _beyond_usual(share, F.asinh)
 
 
 def _log_days() -> Column:
-    seconds = (F.col("expire_date") - F.col("start_date")).cast("long")
-    return F.log2(1 + _clip(seconds / timedelta(days=1).total_seconds(), 0.0, 60.0))
+    days = (F.col("expire_date") - F.col("start_date")).cast("long") / timedelta(days=1).total_seconds()
+    return F.signum(days) * F.log2(1 + F.abs(days))
 
 
 def sale_examples(auctions: DataFrame, product: DataFrame) -> DataFrame:
@@ -106,7 +139,7 @@ class SaleModel:
     regression left unexplained in its past auctions, under the same unit prior.
     """
 
-    log_odds: Column
+    log_odds: ListingScore
     appeals: DataFrame
 
     @classmethod
@@ -114,24 +147,23 @@ class SaleModel:
         """Learn from :func:`sale_examples`. Without any, the odds are even."""
         percent_off = 100 * (1 - _share_of_list_price("initial_bid_price"))
         features = [percent_off, _log_days(), (F.col("list_price") > 0).cast("double")]
-        log_odds = ListingModel(features, F.lit(1.0), "binomial").fit(examples, F.col("sold"))
-        if log_odds is None:
-            log_odds = F.lit(0.0)
+        log_odds = ListingModel(features, F.lit(1.0), "binomial").fit(examples, F.col("sold"), "sale_effect")
+        log_odds = log_odds or ListingScore(F.lit(0.0))
         expected = F.col("expected")
         appeal = F.sum(F.col("sold").cast("double") - expected) / (F.sum(expected * (1 - expected)) + 1)
-        per_product = examples.withColumn("expected", _logistic(log_odds)).groupBy("product_id")
-        return cls(log_odds, per_product.agg(appeal.alias("appeal")))
+        scored = log_odds.with_effect(examples).withColumn("expected", _logistic(log_odds.value))
+        return cls(log_odds, scored.groupBy("product_id").agg(appeal.alias("appeal")))
 
     def with_appeal(self, products: DataFrame) -> DataFrame:
-        """Add each product's ``appeal``, which is null if it has no past auction."""
-        return products.join(self.appeals, "product_id", "left")
+        """Add each product's ``appeal``, which is null if it has no past auction, and its category's effect."""
+        return self.log_odds.with_effect(products).join(self.appeals, "product_id", "left")
 
     def probability(self) -> Column:
         """The chance of a sale for a listing that carries its product's columns and its appeal."""
-        return _logistic(self.log_odds + F.coalesce("appeal", F.lit(0.0)))
+        return _logistic(self.log_odds.value + F.coalesce("appeal", F.lit(0.0)))
 
 
-def learn_winning_price(examples: DataFrame) -> Column:
+def learn_winning_price(examples: DataFrame) -> ListingScore:
     """A listing's price if it sells, as learned from :func:`price_examples`; its opening price if there are none.
 
     Bids climb from the opening price towards the list price, so what is learned is how much of that room they
@@ -141,10 +173,11 @@ def learn_winning_price(examples: DataFrame) -> Column:
     room = 1 - opening
     features = [100 * room, 100 * room * _log_days(), _log_days()]
     model = ListingModel(features, 3 * room, "gaussian")
-    climb = model.fit(examples, _share_of_list_price("winning_price") - opening)
+    climb = model.fit(examples, _share_of_list_price("winning_price") - opening, "price_effect")
     if climb is None:
-        return F.col("initial_bid_price").cast("double")
-    return (opening + F.greatest(climb, F.lit(0.0))) * F.col("list_price")
+        return ListingScore(F.col("initial_bid_price").cast("double"))
+    share = _beyond_usual(opening + F.greatest(climb.value, F.lit(0.0)), F.sinh)
+    return ListingScore(share * F.col("list_price"), climb.effects)
 
 
 def predict_auction_sale(auctions: DataFrame, product: DataFrame, learn_before: datetime) -> DataFrame:
@@ -161,10 +194,20 @@ def predict_winning_price(
     """Learn from the sales that started before a date, and predict the price of the later ones."""
     examples, early = price_examples(auctions, bids, product), F.col("start_date") < at(learn_before)
     price = learn_winning_price(examples.where(early))
-    return examples.where(~early).select("auction_id", "winning_price", price.alias("predicted_price"))
+    later = price.with_effect(examples.where(~early))
+    return later.select("auction_id", "winning_price", price.value.alias("predicted_price"))
+
+
+def opening_price_advice(options: DataFrame) -> DataFrame:
+    """Of each product's :func:`listing_options`, the one with the highest expected margin.
+
+    Ties go to the lower price, then to the shorter auction.
+    """
+    preference = [F.desc("expected_margin"), "opening_price", "duration_days"]
+    return top_per_group(options, ["product_id"], preference, 1).drop("rank")
 
 
-def opening_price_advice(
+def listing_options(
     auctions: DataFrame,
     bids: DataFrame,
     tables: Tables,
@@ -172,11 +215,10 @@ def opening_price_advice(
     price_steps: int = 10,
     durations: Sequence[int] = (1, 3, 5, 7, 10, 13),
 ) -> DataFrame:
-    """For each eligible product, the opening price and duration with the highest expected margin.
+    """For each eligible product, the expected margin of every opening price and duration.
 
     Tries evenly spaced prices from the floor to the cap and the ``durations``, in days, that fit the campaign.
-    The expected margin is the chance of a sale times the predicted price less cost. Ties go to the lower price,
-    then to the shorter auction.
+    The expected margin is the chance of a sale times the predicted price less cost.
     """
     sale_model, predicted = together(
         tables.spark,
@@ -185,14 +227,15 @@ def opening_price_advice(
     )
     eligible = catalog.price_bounds(catalog.eligible_products(tables.product, tables.inventory), settings)
     # Products are spread over tasks before they fan out into options, so the options are never shuffled.
-    products = sale_model.with_appeal(eligible).repartition(shuffle_partitions(tables.spark), "product_id")
+    products = sale_model.with_appeal(predicted.with_effect(eligible))
+    products = products.repartition(shuffle_partitions(tables.spark), "product_id")
 
     # No bid lies below the opening price or above the cap, so an opening above the cap cannot sell.
-    price = F.least(F.greatest(predicted, "initial_bid_price"), "cap_price")
+    price = F.least(F.greatest(predicted.value, "initial_bid_price"), "cap_price")
     chance = F.when(F.col("initial_bid_price") <= F.col("cap_price"), sale_model.probability()).otherwise(0.0)
     margin = F.col("sale_probability") * (F.col("expected_price") - F.col("standard_cost"))
-    valued = (
-        _listing_options(products, settings, price_steps, durations)
+    return (
+        _would_be_listings(products, settings, price_steps, durations)
         .withColumns({"sale_probability": chance, "expected_price": price})
         .select(
             "product_id",
@@ -203,11 +246,11 @@ def opening_price_advice(
             margin.alias("expected_margin"),
         )
     )
-    preference = [F.desc("expected_margin"), "opening_price", "duration_days"]
-    return top_per_group(valued, ["product_id"], preference, 1).drop("rank")
 
 
-def _listing_options(products: DataFrame, settings: Settings, price_steps: int, durations: Sequence[int]) -> DataFrame:
+def _would_be_listings(
+    products: DataFrame, settings: Settings, price_steps: int, durations: Sequence[int]
+) -> DataFrame:
     """One would-be listing at the campaign start per product, opening price and duration."""
     campaign_days = (settings.campaign_end - settings.campaign_start).days
     fitting = [days for days in durations if days <= campaign_days] or [min(durations)]

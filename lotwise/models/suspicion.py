@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import codes
-from lotwise.functions import rules
-from lotwise.functions.timestamps import hour_of
-from lotwise.operators.calls import of_kind
+from lotwise.functions.timestamps import hour_of, position
+from lotwise.operators import calls
+from lotwise.operators.bidding import check_bidders, resolve_active_auction
 from lotwise.operators.networks import with_previous_bidder
-from lotwise.plans.joins import lookup
+from lotwise.plans.joins import lookup, stack
 
 # How much each sign can add to the score on its own.
 SIGN_WEIGHTS = {"rapid_share": 0.9, "linked_share": 0.9, "self_outbid_share": 0.6, "refused_share": 0.4}
@@ -23,18 +23,38 @@ RAPID_CALLS = 5
 BENEFIT_OF_DOUBT = 10
 
 
-def suspicious_bidders(outcomes: DataFrame, bids: DataFrame, accounts: DataFrame) -> DataFrame:
+def bid_attempts(commands: DataFrame, auctions: DataFrame, customer_account: DataFrame) -> DataFrame:
+    """Each bid call that names a customer, with the ``auction_id`` it is meant for, or null if it must be refused.
+
+    That needs no replay of the campaign. A call must be refused if its customer has no account, or if it is outside
+    the dates of its product's stored Active auction and nobody has asked to list the product yet. Listings made in
+    the log count as one auction per product, named after the first request.
+    """
+    adds = calls.of_kind(commands, codes.ADD).groupBy("product_id").agg(F.min(position()).alias("first_add"))
+    attempts = calls.requests(commands, codes.BID).where(F.col("customer_id").isNotNull())
+    attempts = check_bidders(lookup(attempts, adds, "product_id", "left"), customer_account)
+    stored = F.when(F.col("ts").between(F.col("start_date"), F.col("expire_date")), F.col("auction_id"))
+    meant = F.coalesce(stored, F.when(F.col("first_add") < position(), F.col("first_add.seq")))
+    return resolve_active_auction(attempts, auctions).select(
+        "seq", "ts", "customer_id", F.when(F.col("known_customer"), meant).alias("auction_id")
+    )
+
+
+def suspicious_bidders(attempts: DataFrame, bids: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per customer who bid or tried to, with four signs, a ``score`` in [0, 1) and its ``main_sign``.
 
     The signs are the shares of calls that came in rapid fire or were refused, and of bids that directly
     followed the customer's own or a linked account's. They combine like independent chances, so one strong sign
-    is enough for a high score. ``accounts`` is the result of ``linked_accounts``.
+    is enough for a high score. ``attempts`` is the result of :func:`bid_attempts`, whose calls count as bids unless
+    they must be refused, and ``accounts`` that of ``linked_accounts``.
     """
+    placed = attempts.where(F.col("auction_id").isNotNull()).withColumnsRenamed({"seq": "bid_id", "ts": "bid_date"})
+    bids = stack([bids, placed])
 
     def share(sign: str, out_of: str) -> Column:
         return (F.col(sign) / (F.col(out_of) + BENEFIT_OF_DOUBT)).alias(f"{sign}_share")
 
-    counts = _call_signs(outcomes).join(_bid_signs(bids, accounts), "customer_id", "full").fillna(0)
+    counts = _call_signs(attempts).join(_bid_signs(bids, accounts), "customer_id", "full").fillna(0)
     signs = counts.select(
         "customer_id",
         "bid_calls",
@@ -50,13 +70,10 @@ def suspicious_bidders(outcomes: DataFrame, bids: DataFrame, accounts: DataFrame
     return signs.withColumns({"score": score, "main_sign": F.when(score > 0, F.greatest(*named)["sign"])})
 
 
-def _call_signs(outcomes: DataFrame) -> DataFrame:
+def _call_signs(attempts: DataFrame) -> DataFrame:
     """Each customer's ``bid_calls``, and how many of them were ``refused`` or ``rapid``."""
-    minutes = (
-        of_kind(outcomes, codes.BID)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", hour_of("ts"), F.minute("ts"))
-        .agg(F.count("*").alias("calls"), F.count_if(~rules.is_accepted()).alias("refused"))
+    minutes = attempts.groupBy("customer_id", hour_of("ts"), F.minute("ts")).agg(
+        F.count("*").alias("calls"), F.count_if(F.col("auction_id").isNull()).alias("refused")
     )
     return minutes.groupBy("customer_id").agg(
         F.sum("calls").alias("bid_calls"),

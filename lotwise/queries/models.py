@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.models import pricing, recommendations, segments, suspicion
 from lotwise.operators.networks import linked_accounts
 from lotwise.plans.concurrency import together
-from lotwise.queries.trials import trial_campaign
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
@@ -33,7 +32,8 @@ def predict_winning_price(spark: SparkSession, folder: str, learn_before: dateti
 def opening_price_advice(spark: SparkSession, folder: str) -> DataFrame:
     """For each eligible product, the opening price and duration with the highest expected margin."""
     tables = Tables(spark, folder)
-    return pricing.opening_price_advice(tables.auctions, tables.bids, tables, tables.settings())
+    options = pricing.listing_options(tables.auctions, tables.bids, tables, tables.settings())
+    return pricing.opening_price_advice(options)
 
 
 def bidder_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +49,11 @@ def recommend_auctions(spark: SparkSession, folder: str, learn_before: datetime
 
 
 def suspicious_bidders(spark: SparkSession, folder: str) -> DataFrame:
-    """Bidders scored for shill or script behaviour over the stored bids and the campaign, for staff to look at."""
+    """Bidders scored for shill or script behaviour over the stored bids and the bid calls, for staff to look at."""
     tables = Tables(spark, folder)
-    campaign, accounts = together(
+    attempts, accounts = together(
         spark,
-        lambda: trial_campaign(tables).materialized(),
+        lambda: materialize(suspicion.bid_attempts(tables.commands, tables.auctions, tables.customer_account)),
         lambda: materialize(linked_accounts(tables.customer_account, tables.entity_address)),
     )
-    return suspicion.suspicious_bidders(campaign.outcomes, campaign.bids(), accounts)
+    return suspicion.suspicious_bidders(attempts, tables.bids, accounts)

@@ -16,7 +16,7 @@ from lotwise.queries import models, traffic
 from lotwise.queries.catalog_sql import CATALOGUE_VIEW
 from lotwise.queries.settlement_sql import CLOSED_VIEW
 from lotwise.sources.tables import Tables
-from tests.building import auction, bid, call, november, product
+from tests.building import auction, bid, call, november, product, write_rows
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 OCTOBER_15 = datetime(2023, 10, 15)
@@ -103,6 +103,40 @@ def test_advice_covers_every_eligible_product_within_its_bounds(spark, folder):
     assert not terms
 
 
+def test_the_advice_is_the_best_of_all_options(spark, messy):
+    tables = Tables(spark, messy)
+    options = pricing.listing_options(tables.auctions, tables.bids, tables, tables.settings())
+    per_product = defaultdict(list)
+    for row in options.collect():
+        per_product[row.product_id].append(row)
+    assert all(len(own) == 11 * 6 for own in per_product.values())
+    best = [
+        max(own, key=lambda row: (row.expected_margin, -row.opening_price, -row.duration_days))
+        for own in per_product.values()
+    ]
+    assert_same_rows(models.opening_price_advice(spark, messy).collect(), best)
+
+
+def test_the_rarest_of_150_categories_are_told_apart(spark, tables_of):
+    earlier = {"status": "Closed", "start_date": datetime(2023, 9, 13), "expire_date": datetime(2023, 9, 20)}
+    history = [(f"usual {n % 148}", n // 148 % 2) for n in range(148 * 24)] + [("never", 0), ("always", 1)] * 20
+    products = [product(n, category=category) for n, (category, _) in enumerate(history)]
+    auctions = [auction(n, n, winner_bid=sold or None, **earlier) for n, (_, sold) in enumerate(history)]
+    for number, category in ((-2, "never"), (-1, "always")):
+        products.append(product(number, category=category))
+        auctions.append(auction(number, number, status="Closed"))
+    odds = models.predict_auction_sale(spark, tables_of(product=products, auctions=auctions).folder)
+    (_, never), (_, always) = rows_of(odds, "auction_id", "sale_probability")
+    assert never < 0.2 and always > 0.8
+
+
+def test_prices_far_above_the_list_price_are_learned(spark, tables_of):
+    starts = {1: datetime(2023, 9, 1), 2: november(13)}
+    auctions = [auction(n, 1, status="Closed", winner_bid=n, start_date=start) for n, start in starts.items()]
+    folder = tables_of(product=[product(1)], auctions=auctions, bids=[bid(1, 1, 900), bid(2, 2, 60)]).folder
+    assert models.predict_winning_price(spark, folder).first().predicted_price == pytest.approx(900)
+
+
 def test_segments_are_compact_and_each_bidder_is_nearest_their_own(spark, folder):
     rows = models.bidder_segments(spark, folder).collect()
     profiles = """SELECT customer_id, count(*), count(DISTINCT auction_id),
@@ -168,7 +202,7 @@ def test_a_customer_who_knows_nearly_every_product_is_offered_the_rest(tables_of
     assert rows_of(offered, "product_id") == [(3,), (17,), (29,)]
 
 
-def test_a_script_a_pair_of_shills_and_a_self_outbidder_stand_out(spark, tables_of):
+def test_a_script_a_pair_of_shills_and_a_self_outbidder_stand_out(spark, tmp_path):
     def bids(first_seq: int, product_id: int, customers: list[int], pause: timedelta) -> list[dict]:
         return [
             call(first_seq + turn, november(14) + turn * pause, "bid", product_id, customer_id=customer)
@@ -184,8 +218,10 @@ def test_a_script_a_pair_of_shills_and_a_self_outbidder_stand_out(spark, tables_
         *bids(500, 9, [7, None], hour),
     ]
     accounts = [{"customer_id": number, "person_id": 3 if number == 4 else number} for number in range(1, 7)]
-    tables = tables_of(commands=commands, customer_account=accounts, auctions=[auction(n, n) for n in (1, 2, 3)])
-    scored = {row.customer_id: row for row in models.suspicious_bidders(spark, tables.folder).collect()}
+    given = {"commands": commands, "customer_account": accounts, "auctions": [auction(n, n) for n in (1, 2, 3)]}
+    for table in (*given, "bids", "entity_address"):
+        write_rows(tmp_path / f"{table}.parquet", table, given.get(table, []))
+    scored = {row.customer_id: row for row in models.suspicious_bidders(spark, str(tmp_path)).collect()}
     flagged = {customer: row.main_sign for customer, row in scored.items() if row.score > 0.3}
     assert flagged == {3: "linked_share", 4: "linked_share", 5: "self_outbid_share", 6: "rapid_share"}
     assert scored[1].score == scored[2].score == 0 < scored[7].score < 0.05
