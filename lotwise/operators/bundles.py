@@ -1,22 +1,21 @@
 """Products that are often ordered together with the clearance stock.
 
-Counting co-occurrences costs the square of an order's size, so the largest orders are kept out of that
-join. Each of these bulk orders is one bit in a product's ``mask``, and the bulk orders that two products
-share are the common bits. Every order is counted one way or the other, so the result is exact.
+Counting co-occurrences costs the square of an order's size, so bulk orders are counted apart. Products that are in
+exactly the same bulk orders form one ``kind``, and only kinds are paired there, spread over all tasks. Every order
+is counted one way or the other, so the result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators import catalog, sales
+from lotwise.plans.fanout import spread_join
 from lotwise.plans.joins import lookup, stack, top_per_group
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
-_MASK_BITS = 63
-
 
 def clearance_bundles(tables: Tables, partners: int = 3, min_orders: int = 2, bulk_size: int = 200) -> DataFrame:
     """For each eligible product, the ``partners`` that share most orders with it, and at least ``min_orders``.
@@ -27,75 +26,69 @@ def clearance_bundles(tables: Tables, partners: int = 3, min_orders: int = 2, bu
     orders = sales.orders_in(tables.order_header).select("sales_order_id")
     lines = lookup(tables.order_detail, orders, "sales_order_id", "left_semi")
     items = materialize(lines.select("sales_order_id", "product_id").distinct())
-    bulk = _bulk_orders(items, bulk_size)
+    bulk = materialize(items.groupBy("sales_order_id").count().where(F.col("count") > bulk_size))
 
     # A product in fewer than min_orders orders cannot share that many with any other.
-    products = (
-        items.groupBy("product_id")
-        .agg(F.count("*").alias("orders"), F.bit_or(_bit_of_order(bulk)).alias("mask"))
-        .where(F.col("orders") >= min_orders)
-    )
+    products = items.groupBy("product_id").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
     eligible = products.join(catalog.eligible_products(tables.product, tables.inventory), "product_id", "left_semi")
 
-    shared = _shared_orders(items.where(~F.col("sales_order_id").isin(bulk)), eligible)
-    if bulk:
-        shared = _add_bulk_orders(shared, eligible, products, partners)
+    shared = _shared_orders(lookup(items, bulk, "sales_order_id", "left_anti"), eligible)
+    if not bulk.isEmpty():
+        in_bulk = lookup(lookup(items, bulk, "sales_order_id", "left_semi"), products, "product_id", "left_semi")
+        shared = _add_bulk_orders(shared, in_bulk, eligible, partners)
     frequent = shared.where((F.col("shared_orders") >= min_orders) & (F.col("product_id") != F.col("partner_id")))
     best = top_per_group(frequent, ["product_id"], [F.desc("shared_orders"), "partner_id"], partners)
     confidence = (F.col("shared_orders") / F.col("orders")).alias("confidence")
     return best.join(products, "product_id").select("product_id", "rank", "partner_id", "shared_orders", confidence)
 
 
-def _bulk_orders(items: DataFrame, bulk_size: int) -> list[int]:
-    """The ids of the largest orders above ``bulk_size``, as many as a mask has bits."""
-    sizes = items.groupBy("sales_order_id").count().where(F.col("count") > bulk_size)
-    return [row.sales_order_id for row in sizes.orderBy(F.desc("count"), "sales_order_id").take(_MASK_BITS)]
-
-
-def _bit_of_order(bulk: list[int]) -> Column:
-    bits = (F.when(F.col("sales_order_id") == order, 1 << index) for index, order in enumerate(bulk))
-    return F.coalesce(*bits, F.lit(0)).cast("long")
-
-
 def _shared_orders(items: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Count the orders among ``items`` that each eligible product shares with each partner."""
-    own = lookup(items, eligible, "product_id", "left_semi")
+    """Count the orders among ``items``, all of bounded size, that each eligible product shares with each partner."""
     return (
-        lookup(own, items.withColumnRenamed("product_id", "partner_id"), "sales_order_id")
+        lookup(items, eligible, "product_id", "left_semi")
+        .join(items.withColumnRenamed("product_id", "partner_id"), "sales_order_id")
         .groupBy("product_id", "partner_id")
         .agg(F.count("*").alias("shared_orders"))
     )
 
 
-def _add_bulk_orders(shared: DataFrame, eligible: DataFrame, products: DataFrame, partners: int) -> DataFrame:
+def _add_bulk_orders(shared: DataFrame, in_bulk: DataFrame, eligible: DataFrame, partners: int) -> DataFrame:
     """Add the shared bulk orders to each pair, and the pairs that can make the top on bulk orders alone."""
-    masks = eligible.select("product_id", "mask")
-    partner_masks = products.select(F.col("product_id").alias("partner_id"), F.col("mask").alias("partner_mask"))
+    kinds = materialize(_kinds(in_bulk))
+    own_kinds = materialize(kinds.join(eligible, "product_id", "left_semi"))
+    partner_kinds = kinds.select(F.col("product_id").alias("partner_id"), F.col("kind").alias("partner_kind"))
+
+    def orders_of(members: DataFrame, kind: str) -> DataFrame:
+        named = in_bulk.withColumnRenamed("product_id", kind)
+        return materialize(lookup(named, members.select(kind).distinct(), kind, "left_semi"))
+
+    meetings = spread_join(orders_of(own_kinds, "kind"), orders_of(partner_kinds, "partner_kind"), "sales_order_id")
+    common = materialize(meetings.groupBy("kind", "partner_kind").agg(F.count("*").alias("in_bulk")))
     pairs = (
-        stack([shared, _best_bulk_partners(masks, partner_masks, partners)])
+        stack([shared, lookup(own_kinds, _best_bulk_partners(common, partner_kinds, partners), "kind")])
         .groupBy("product_id", "partner_id")
         .agg(F.coalesce(F.sum("shared_orders"), F.lit(0)).alias("ordinary"))
     )
-    with_masks = lookup(lookup(pairs, masks, "product_id"), partner_masks, "partner_id")
-    return with_masks.select("product_id", "partner_id", (F.col("ordinary") + _common_bits()).alias("shared_orders"))
-
+    with_kinds = lookup(lookup(pairs, own_kinds, "product_id", "left"), partner_kinds, "partner_id", "left")
+    total = (F.col("ordinary") + F.coalesce("in_bulk", F.lit(0))).alias("shared_orders")
+    return lookup(with_kinds, common, ["kind", "partner_kind"], "left").select("product_id", "partner_id", total)
 
-def _best_bulk_partners(masks: DataFrame, partner_masks: DataFrame, partners: int) -> DataFrame:
-    """Each product's best partners if there were only bulk orders.
-
-    Products with equal masks are interchangeable but for their ids, so only the first few of each mask compete.
-    One more than ``partners`` is kept throughout, because a product is not its own partner.
-    """
-    contenders = top_per_group(partner_masks, ["partner_mask"], ["partner_id"], partners + 1).drop("rank")
-    meetings = lookup(_per_bit(masks.select("mask").distinct(), "mask"), _per_bit(contenders, "partner_mask"), "bit")
-    best = top_per_group(meetings.drop("bit").distinct(), ["mask"], [_common_bits().desc(), "partner_id"], partners + 1)
-    return lookup(masks, best, "mask").select("product_id", "partner_id")
 
+def _kinds(in_bulk: DataFrame) -> DataFrame:
+    """Each product's ``kind``: the lowest product with the same bulk orders, compared by a 128-bit digest."""
+    halves = {f"digest_{half}": F.bit_xor(F.xxhash64(F.lit(half), "sales_order_id")) for half in (1, 2)}
+    digests = in_bulk.groupBy("product_id").agg(*(value.alias(name) for name, value in halves.items()))
+    lowest = digests.groupBy(*halves).agg(F.min("product_id").alias("kind"))
+    return lookup(digests, lowest, list(halves)).select("product_id", "kind")
 
-def _per_bit(rows: DataFrame, mask: str) -> DataFrame:
-    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-    return bits.where(F.getbit(mask, F.col("bit")) == 1)
 
+def _best_bulk_partners(common: DataFrame, partner_kinds: DataFrame, partners: int) -> DataFrame:
+    """Each kind's best partners if there were only bulk orders.
 
-def _common_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask")))
+    Products of one kind differ only by id, so the first few of the best few kinds are enough. One more than
+    ``partners`` is kept throughout, because a product is not its own partner.
+    """
+    best_kinds = top_per_group(common, ["kind"], [F.desc("in_bulk"), "partner_kind"], partners + 1).drop("rank")
+    first_few = top_per_group(partner_kinds, ["partner_kind"], ["partner_id"], partners + 1).drop("rank")
+    contenders = lookup(best_kinds, first_few, "partner_kind")
+    return top_per_group(contenders, ["kind"], [F.desc("in_bulk"), "partner_id"], partners + 1)

@@ -10,6 +10,8 @@ from lotwise.functions.text import fold_name
 from lotwise.functions.timestamps import month_number, month_start
 from lotwise.operators import sales
 from lotwise.operators.sales import HOME_COUNTRY
+from lotwise.plans.concurrency import together
+from lotwise.plans.fanout import spread_join
 from lotwise.plans.joins import lookup, rollup_level, top_per_group
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
@@ -45,9 +47,16 @@ def order_coverage(tables: Tables, country: str = HOME_COUNTRY) -> DataFrame:
 
 
 def city_assortment(tables: Tables, products: int = 5, country: str = HOME_COUNTRY) -> DataFrame:
-    """What a new store should carry: each city's products with most recent margin."""
-    links = sales.named_city_links(tables, country)
-    margins = sales.margin_by_city(sales.recent_lines(tables), links, ["product_id"])
+    """What a new store should carry: each city's products with most recent margin.
+
+    One person may have many products and many cities, so their combinations are spread over tasks.
+    """
+    bought, links = together(
+        tables.spark,
+        lambda: materialize(sales.person_margins(sales.recent_lines(tables), ["product_id"])),
+        lambda: materialize(sales.named_city_links(tables, country)),
+    )
+    margins = sales.totals_per_link(spread_join(bought, links, "business_entity_id"), ["city", "product_id"])
     best = top_per_group(margins, ["city"], [F.desc("margin"), "product_id"], products)
     return best.select("city", "rank", "product_id", "margin", "units")
 

@@ -2,7 +2,8 @@
 
 A sale counts once for every link between its buyer and an address, and cities match by exact name across
 states. Reports total a buyer's sales and a buyer's links first and multiply the two, so a buyer with many
-orders and many addresses never produces all the combinations.
+orders and many addresses never produces all the combinations. Such totals have no hot key, so they meet in plain
+joins, which can reuse the shuffle of the totalling.
 """
 
 from __future__ import annotations
@@ -104,14 +105,15 @@ def person_margins(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def margin_by_city(lines: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The totals of :func:`person_margins` per place of :func:`city_links` and ``by``, once per link."""
-    return (
-        lookup(person_margins(lines, by), links, "business_entity_id")
-        .groupBy(*_place_of(links), *by)
-        .agg(
-            total(F.col("margin") * F.col("links")).alias("margin"),
-            F.sum(F.col("units") * F.col("links")).alias("units"),
-            F.sum(F.col("line_count") * F.col("links")).alias("line_count"),
-        )
+    return totals_per_link(person_margins(lines, by).join(links, "business_entity_id"), [*_place_of(links), *by])
+
+
+def totals_per_link(linked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum :func:`person_margins` that were joined to their :func:`city_links`."""
+    return linked.groupBy(*by).agg(
+        total(F.col("margin") * F.col("links")).alias("margin"),
+        F.sum(F.col("units") * F.col("links")).alias("units"),
+        F.sum(F.col("line_count") * F.col("links")).alias("line_count"),
     )
 
 
@@ -140,7 +142,7 @@ def store_revenue(
         .groupBy("business_entity_id", *by)
         .agg(F.sum("sub_total").alias("revenue"))
     )
-    return lookup(per_store, links, "business_entity_id").select(
+    return per_store.join(links, "business_entity_id").select(
         F.col("business_entity_id").alias("store_id"),
         *_place_of(links),
         *by,

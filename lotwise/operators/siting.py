@@ -197,7 +197,8 @@ def city_margin_ranking(tables: Tables, n_stores: int = PROTECTED_STORES, countr
         .agg(F.sum("margin").alias("margin"), F.sum("line_count").alias("line_count"), F.count("*").alias("buyers"))
     )
     cities = materialize(
-        lookup(links.where(F.col("city").isNotNull()), people, "business_entity_id")
+        links.where(F.col("city").isNotNull())
+        .join(people, "business_entity_id")
         .groupBy("city")
         .agg(
             total(F.col("margin") * F.col("links")).alias("total_gross_margin"),
@@ -232,7 +233,7 @@ def greedy_store_sites(
     # At most n_stores rows, which spares the links a shuffle by city.
     protected = F.broadcast(protected_stores(tables, links, n_stores))
     candidates = links.where(F.col("city").isNotNull()).join(protected, "city", "left_anti")
-    reach = materialize(lookup(candidates, people, "business_entity_id").select("business_entity_id", "city", "margin"))
+    reach = materialize(candidates.join(people, "business_entity_id").select("business_entity_id", "city", "margin"))
 
     chosen = []
     for _ in range(picks):
