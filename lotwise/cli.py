@@ -8,14 +8,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise import codes
 from lotwise.jobs import auction, ingest, reports
 from lotwise.operators import audits, calls, sales, siting
 from lotwise.operators.campaign import CAMPAIGN_TABLES
 from lotwise.operators.history import customer_history
+from lotwise.plans.joins import stack
 from lotwise.queries.index import all_queries
 from lotwise.session import build_session
 from lotwise.settings import Settings
@@ -23,7 +26,7 @@ from lotwise.sources import store
 from lotwise.sources.schemas import STATE_SCHEMAS
 from lotwise.sources.snapshots import publish
 from lotwise.sources.tables import load_sources, read_checked
-from lotwise.streaming.ordered import BidderSessions, ListingResponse, LiveAuction
+from lotwise.streaming.ordered import BidderSessions, ListingResponse, LiveAuction, queue_calls
 from lotwise.streaming.totals import CityMargin, HighBids
 from lotwise.streaming.windows import BidBursts, BidTraffic
 
@@ -41,10 +44,18 @@ SITING_TABLES = ("order_detail", *sales.LINE_CONTEXT_TABLES)
 
 
 def install(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Create the tables that the auction store lacks."""
+    """Create the tables that the auction store lacks. Campaign dates count only if it has no settings yet."""
+    settings = Settings().changed(campaign_start=args.campaign_start, campaign_end=args.campaign_end)
     if args.take_over:
         store.adopt_state(load_sources(spark, args.take_over, STATE_SCHEMAS), args.store)
-    return _summary(store.init_state(spark, args.store))
+    return _summary(store.init_state(spark, args.store, settings))
+
+
+def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move exported auctions and bids into a new store, and quarantine the rows that break its rules."""
+    tables = load_sources(spark, args.sources, ("auctions", "bids", "product", "customer_account"))
+    state = auction.migrate_store(tables, args.store)
+    return stack(state.read(table) for table in auction.QUARANTINES.values()).groupBy("verdict").count()
 
 
 def list_stock(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -74,24 +85,28 @@ def close(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def apply(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Apply a log's add, bid, cancel and close calls in order."""
-    return _judge(auction.apply_batch, spark, args, CAMPAIGN_TABLES)
+    """Apply a log's add, bid, cancel and close calls in order, and record its refused history calls."""
+    return _judge(partial(auction.apply_batch, check_history=True), spark, args, CAMPAIGN_TABLES)
 
 
 def call(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Make one add, bid, cancel or close call by hand, as a batch of its own."""
+    """Make one add, bid, cancel or close call by hand. Ahead of a live feed, it waits there for its turn."""
+    now, batch = args.as_of or _now(), f"call {args.seq}"
     command = calls.single_call(
         spark,
         args.kind,
         args.seq,
-        args.as_of or _now(),
+        now,
         product_id=args.product,
         customer_id=args.bidder,
         amount=args.amount,
         expire_date=args.expires,
     )
+    if now >= (auction.feed_complete_until(store.read_state(spark, args.store)) or datetime.max):
+        queue_calls(args.store, command, batch)
+        return command.select("seq", F.lit("QUEUED").alias("outcome"))
     tables = load_sources(spark, args.sources, CAMPAIGN_TABLES)
-    outcome = auction.apply_batch(args.store, command, tables, f"call {args.seq}", _settings(spark, args.store, args))
+    outcome = auction.apply_batch(args.store, command, tables, batch, _settings(spark, args.store, args))
     return outcome.select("seq", "outcome", "auction_id", "final_amount")
 
 
@@ -109,9 +124,16 @@ def history(spark: SparkSession, args: Namespace) -> DataFrame:
     return found.orderBy("bid_date", "bid_id")
 
 
+def answer_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the answers to a log's history calls, and record the refused ones."""
+    answers = auction.answer_history(args.store, read_checked(spark, args.log, "commands"), args.batch)
+    return _tally(publish(answers, args.output, "bid_history"))
+
+
 def change_settings(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Change the least raise or the price cap."""
-    return auction.change_settings(spark, args.store, args.min_increase, args.max_price_ratio).threshold
+    """Change the least raise, the price cap or the campaign dates."""
+    changes = (args.min_increase, args.max_price_ratio, args.campaign_start, args.campaign_end)
+    return auction.change_settings(spark, args.store, *changes).threshold
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -121,9 +143,8 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def rejections(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the calls that apply or the live auction refused, with their reasons."""
-    state = store.read_state(spark, args.store)
-    return _tally(reports.report_rejections(state.read(auction.OUTCOMES), state.settings(), args.output))
+    """Publish the calls that any job of the store refused, with their reasons."""
+    return _tally(reports.report_refusals(store.read_state(spark, args.store), args.output))
 
 
 def settle_stock(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -235,6 +256,8 @@ _OPTIONS = {
     "--any-status": {"action": "store_true", "help": "include auctions that are no longer Active"},
     "--min-increase": {"type": Decimal, "help": "the least raise over the high bid"},
     "--max-price-ratio": {"type": float, "help": "the price cap as a share of list price, above 0 and at most 1"},
+    "--campaign-start": {"type": utc_time, "help": "when bidding on new listings can start"},
+    "--campaign-end": {"type": utc_time, "help": "the last moment for listings and bids"},
     "--clamp-expiry": {"action": "store_true", "help": "lower expiries to the campaign end"},
     "--accept-explicit-first-bid": {"action": "store_true", "help": "let a stated amount open an auction"},
     "--country": {"default": sales.HOME_COUNTRY, "help": "country code (default: %(default)s)"},
@@ -250,8 +273,10 @@ _OPTIONS = {
 _SWITCHES = ("--clamp-expiry", "--accept-explicit-first-bid")
 _JUDGING = ("--store", "--sources", "--log", "--batch", *_SWITCHES)
 _CALL_ARGUMENTS = ("--product", "--bidder", "--amount", "--expires")
+_DATES = ("--campaign-start", "--campaign-end")
 _COMMANDS = {
-    install: ("--store", "--take-over"),
+    install: ("--store", "--take-over", *_DATES),
+    migrate: ("--sources", "--store"),
     list_stock: ("--store", "--sources"),
     add_listings: _JUDGING,
     place_bids: _JUDGING,
@@ -261,7 +286,8 @@ _COMMANDS = {
     call: ("kind", "--store", "--sources", "--seq", "--as-of", *_CALL_ARGUMENTS, *_SWITCHES),
     rebuild: ("--sources", "--log", "--output"),
     history: ("--store", "--customer", "--start", "--end", "--any-status"),
-    change_settings: ("--store", "--min-increase", "--max-price-ratio"),
+    answer_history: ("--store", "--log", "--batch", "--output"),
+    change_settings: ("--store", "--min-increase", "--max-price-ratio", *_DATES),
     audit: ("--store", "--sources", "--output"),
     rejections: ("--store", "--output"),
     settle_stock: ("--store", "--sources", "--output"),

@@ -7,7 +7,7 @@ ever takes effect twice. ``settings`` defaults to the store's own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import at, position, position_of
-from lotwise.operators import bidding, calls, listings, settlement
-from lotwise.operators.campaign import apply_commands
+from lotwise.operators import bidding, calls, history, listings, migration, settlement
+from lotwise.operators.campaign import apply_commands, within_reach
 from lotwise.plans.joins import lookup, stack
 from lotwise.settings import Settings
 from lotwise.sources.scratch import materialize, scratch_scope
 from lotwise.sources.store import AuctionStore, init_state, read_state
-from lotwise.sources.tables import Tables
+from lotwise.sources.tables import Tables, literal_rows
 
 # The tables in which the jobs log what they did, beside the store's auctions and bids.
 OUTCOMES = "outcomes"
@@ -32,7 +32,18 @@ AUCTION_CHANGES = "auction_changes"
 LISTING_OUTCOMES = "listing_outcomes"
 BID_OUTCOMES = "bid_outcomes"
 CANCEL_OUTCOMES = "cancel_outcomes"
-_SINGLE_KIND_OUTCOMES = (LISTING_OUTCOMES, BID_OUTCOMES, CANCEL_OUTCOMES)
+HISTORY_REFUSALS = "history_refusals"
+QUARANTINES = {"auctions": "quarantined_auctions", "bids": "quarantined_bids"}
+
+_SINGLE_KIND_OUTCOMES = {LISTING_OUTCOMES: codes.ADD, BID_OUTCOMES: codes.BID, CANCEL_OUTCOMES: codes.CANCEL}
+_JOBS = {
+    OUTCOMES: "apply_commands",
+    LISTING_OUTCOMES: "add_listings",
+    BID_OUTCOMES: "place_bids",
+    CANCEL_OUTCOMES: "cancel_auctions",
+}
+_HISTORY_JOB = "bid_history"
+_RECORDED = "seq long, job string, ts timestamp_ntz, kind string, product_id long, customer_id long, outcome string"
 
 
 @scratch_scope()
@@ -42,12 +53,12 @@ def add_listings(
     """Judge the add calls and store the accepted ones as Active auctions. Returns the outcomes."""
     store = read_state(tables.spark, path)
     if not store.has_batch(LISTING_OUTCOMES, batch):
-        active = store.active_auctions
-        requests = calls.requests(_unanswered(store, commands), codes.ADD)
-        judged = listings.judge_listings(requests, active, tables, settings or store.settings())
+        store = _ready_for(store, commands, codes.ADD)
+        requests = calls.requests(_unanswered(store, calls.of_kind(commands, codes.ADD)), codes.ADD, calls.IDENTITY)
+        judged = listings.judge_listings(requests, store.active_auctions, tables, settings or store.settings())
         store = store.record_batch(LISTING_OUTCOMES, batch, judged)
         accepted = store.read_newest(LISTING_OUTCOMES).where(rules.is_accepted())
-        store = store.upsert_auctions(listings.append_auctions(active, accepted)).commit()
+        store = store.upsert_auctions(listings.as_auctions(accepted)).commit()
     return store.batch_outcomes(LISTING_OUTCOMES, batch)
 
 
@@ -58,8 +69,8 @@ def place_bids(
     """Judge the bid calls in order and store the accepted ones. Returns the outcomes."""
     store = read_state(tables.spark, path)
     if not store.has_batch(BID_OUTCOMES, batch):
-        settings = settings or store.settings()
-        new_calls = _unanswered(store, commands)
+        store, settings = _ready_for(store, commands, codes.BID), settings or store.settings()
+        new_calls = _unanswered(store, calls.of_kind(commands, codes.BID))
         judged = bidding.judge_bids(new_calls, store.active_auctions, store.contending_bids, tables, settings)
         store = store.record_batch(BID_OUTCOMES, batch, judged)
         store = store.append({"bids": bidding.accepted_bids(store.read_newest(BID_OUTCOMES))}).commit()
@@ -71,20 +82,35 @@ def cancel_auctions(path: str, commands: DataFrame, batch: str) -> DataFrame:
     """Judge the cancel calls and mark their auctions Cancelled. Returns the outcomes."""
     store = read_state(commands.sparkSession, path)
     if not store.has_batch(CANCEL_OUTCOMES, batch):
-        active = store.active_auctions
-        requests = calls.requests(_unanswered(store, commands), codes.CANCEL)
-        judged = settlement.judge_cancels(requests, active)
+        store = _ready_for(store, commands, codes.CANCEL)
+        active, new_calls = store.active_auctions, _unanswered(store, calls.of_kind(commands, codes.CANCEL))
+        judged = settlement.judge_cancels(calls.requests(new_calls, codes.CANCEL, calls.IDENTITY), active)
         store = store.record_batch(CANCEL_OUTCOMES, batch, judged)
         cancelled = settlement.cancel_auctions(active, store.read_newest(CANCEL_OUTCOMES))
-        store = store.upsert_auctions(cancelled).commit()
+        store = store.upsert_auctions(cancelled.where(rules.has_status(codes.CANCELLED))).commit()
     return store.batch_outcomes(CANCEL_OUTCOMES, batch)
 
 
+def answer_history(path: str, commands: DataFrame, batch: str) -> DataFrame:
+    """Answer the history calls from the store as it stands, and record those of customers who have never bid."""
+    store = read_state(commands.sparkSession, path)
+    if not store.has_batch(HISTORY_REFUSALS, f"{_HISTORY_JOB} {batch}"):
+        with scratch_scope():
+            strangers = history.customers_without_bids(_history_requests(store, commands), store.bids)
+            store = _refuse_history(store.tidied(), strangers, _HISTORY_JOB, batch).commit()
+    return history.bid_history(calls.requests(commands, codes.HISTORY), store.bids, store.auctions)
+
+
 def close_expired(spark: SparkSession, path: str, as_of: datetime) -> AuctionStore:
-    """Close every Active auction that expired before ``as_of`` and record its winner."""
-    store = read_state(spark, path)
+    """Close every Active auction that expired before ``as_of`` and record its winner.
+
+    On a store with a live feed, ``as_of`` goes no further than the feed is complete, since a winning bid may still
+    be on its way. Auctions that expired after that are left to the next close.
+    """
+    store = read_state(spark, path).tidied()
+    as_of = min(as_of, feed_complete_until(store) or as_of)
     closed = settlement.close_expired(store.active_auctions, store.contending_bids, as_of)
-    return store.upsert_auctions(closed).commit()
+    return store.upsert_auctions(closed.where(rules.has_status(codes.CLOSED))).commit()
 
 
 def list_clearance_stock(path: str, tables: Tables) -> DataFrame:
@@ -92,41 +118,68 @@ def list_clearance_stock(path: str, tables: Tables) -> DataFrame:
 
     A second run finds those products in auction and lists nothing.
     """
-    store = read_state(tables.spark, path)
+    store = read_state(tables.spark, path).tidied()
     new = materialize(listings.clearance_listings(store.auctions, tables, store.settings()))
-    store.upsert_auctions(listings.append_auctions(store.active_auctions, new)).commit()
+    store.upsert_auctions(listings.as_auctions(new)).commit()
     return new
 
 
 def change_settings(
-    spark: SparkSession, path: str, min_increase: Decimal | None = None, max_price_ratio: float | None = None
+    spark: SparkSession,
+    path: str,
+    min_increase: Decimal | None = None,
+    max_price_ratio: float | None = None,
+    campaign_start: datetime | None = None,
+    campaign_end: datetime | None = None,
 ) -> AuctionStore:
-    """Change the least raise, the price cap or both. Stored bids and opening prices stay as they are."""
-    if max_price_ratio is not None and not 0 < max_price_ratio <= 1:
-        raise ValueError(f"max_price_ratio must be above 0 and at most 1, not {max_price_ratio}")
+    """Change the settings that are given. Stored auctions, bids and outcomes stay as they are."""
     store = read_state(spark, path)
-    given = {"min_increase": min_increase, "max_price_ratio": max_price_ratio}
-    changed = replace(store.settings(), **{name: value for name, value in given.items() if value is not None})
+    changed = store.settings().changed(min_increase, max_price_ratio, campaign_start, campaign_end)
     return store.with_settings(changed).commit()
 
 
 def load_state(path: str, auctions: DataFrame, bids: DataFrame) -> AuctionStore:
     """Make these the store's auctions and bids, as when moving in from another system. Settings stay."""
-    return read_state(auctions.sparkSession, path).replace({"auctions": auctions, "bids": bids}).commit()
+    return read_state(auctions.sparkSession, path).with_rows(auctions, bids).commit()
+
+
+@scratch_scope()
+def migrate_store(tables: Tables, path: str) -> AuctionStore:
+    """Make a new store of those exported auctions and bids that keep its rules, and quarantine the others.
+
+    All four tables are committed together. A finished migration is returned as it is, and a store that was made in
+    any other way is refused.
+    """
+    store = AuctionStore.latest(tables.spark, path)
+    if store.version and not store.notes.get("migrated"):
+        raise FileExistsError(f"{path} already holds an auction store")
+    if not store.version:
+        judged, is_loaded = migration.migration_verdicts(tables), F.col("verdict") == migration.LOADED
+        loaded = [rows.where(is_loaded).drop("verdict") for rows in judged]
+        quarantined = {table: rows.where(~is_loaded) for table, rows in zip(QUARANTINES.values(), judged)}
+        store.with_rows(*loaded, **quarantined).note(migrated=True).commit()
+    return init_state(tables.spark, path)
 
 
 @scratch_scope()
 def apply_batch(
-    path: str, commands: DataFrame, tables: Tables, batch: str, settings: Settings | None = None
+    path: str,
+    commands: DataFrame,
+    tables: Tables,
+    batch: str,
+    settings: Settings | None = None,
+    check_history: bool = False,
 ) -> DataFrame:
     """Apply the next stretch of the mixed call log. Returns its outcomes.
 
     Batches must follow each other in time. Calls that an earlier batch has judged are skipped. A call that
-    belongs before them but was never judged cannot be honoured any more, and fails the batch.
+    belongs before them but was never judged cannot be honoured any more, and fails the batch. With
+    ``check_history``, history calls made before their customer's first bid are recorded as refused.
     """
     store = read_state(tables.spark, path)
     if not store.has_batch(OUTCOMES, batch):
-        store = draft_campaign(store, commands, tables, settings).finish_batch(OUTCOMES, batch).commit()
+        store = _ready_for(store, commands, *codes.CHANGING_KINDS)
+        store = draft_campaign(store, commands, tables, batch, settings, check_history=check_history).commit()
     return store.batch_outcomes(OUTCOMES, batch)
 
 
@@ -150,30 +203,71 @@ def draft_campaign(
     store: AuctionStore,
     commands: DataFrame,
     tables: Tables,
+    batch: str,
     settings: Settings | None = None,
     log_changes: bool = False,
+    check_history: bool = False,
 ) -> AuctionStore:
     """Write the outcomes, bids and auctions that ``commands`` lead to, leaving the commit to the caller.
 
     The draft notes the position of the last call, from which the next batch must go on.
     """
-    settings = settings or store.settings()
     new_calls = _unanswered(store, _after_last_batch(store, commands), _SINGLE_KIND_OUTCOMES)
-    campaign = apply_commands(new_calls, store.active_auctions, store.contending_bids, tables, settings)
+    # A first batch is usually a whole log, which would reach nearly every auction anyway.
+    active = within_reach(store.active_auctions, new_calls) if OUTCOMES in store.folders else store.active_auctions
+    campaign = apply_commands(new_calls, active, store.contending_bids, tables, settings or store.settings())
 
     reached, last = Observation(), F.max(position())
     outcomes = campaign.outcomes.observe(reached, last["ts"].cast("string").alias("ts"), last["seq"].alias("seq"))
-    draft = store.append({OUTCOMES: outcomes})
+    draft = store.record_batch(OUTCOMES, batch, outcomes)
     if reached.get["ts"]:
         draft = draft.note(applied_through=reached.get)
 
-    campaign = replace(campaign, outcomes=draft.read_newest(OUTCOMES))
+    campaign = replace(campaign, stored_bids=store.bids, outcomes=draft.read_newest(OUTCOMES))
+    if check_history:
+        strangers = history.customers_without_bids_as_of(_history_requests(store, new_calls), campaign)
+        draft = _refuse_history(draft, strangers, _JOBS[OUTCOMES], batch)
     logs = {AUCTION_CHANGES: campaign.changes()} if log_changes else {}
-    return draft.upsert_standings(campaign.standings(), campaign.new_bids(), **logs)
+    return draft.upsert_auctions(campaign.changed_auctions(), bids=campaign.new_bids(), **logs)
+
+
+def recorded_outcomes(store: AuctionStore) -> DataFrame:
+    """What all of a store's jobs have recorded, with each call's ``kind`` and the ``job`` that judged it."""
+    logs = [literal_rows(store.spark, [], _RECORDED)]
+    for table in _JOBS.keys() & store.folders.keys():
+        rows = store.read(table).withColumn("job", F.lit(_JOBS[table]))
+        logs.append(rows if table == OUTCOMES else rows.withColumn("kind", F.lit(_SINGLE_KIND_OUTCOMES[table])))
+    if HISTORY_REFUSALS in store.folders:
+        logs.append(store.read(HISTORY_REFUSALS))
+    return stack(rows.select(*logs[0].columns) for rows in logs)
+
+
+def feed_complete_until(store: AuctionStore) -> datetime | None:
+    """The time before which a store's live feed has judged every call; None if it has no feed."""
+    noted = store.notes.get("complete_until")
+    return datetime.fromisoformat(noted) if noted else None
+
+
+def _ready_for(store: AuctionStore, commands: DataFrame, *kinds: str) -> AuctionStore:
+    """Tidy the store for a batch. Fails if the batch would overtake calls that the live feed has yet to judge."""
+    until = feed_complete_until(store)
+    ahead = until and calls.of_kind(commands, *kinds).where(F.col("ts") >= at(until)).select("seq").first()
+    if ahead:
+        raise ValueError(f"call {ahead.seq} is ahead of the live feed, which is complete until {until}: queue it there")
+    return store.tidied()
+
+
+def _history_requests(store: AuctionStore, commands: DataFrame) -> DataFrame:
+    return _unanswered(store, calls.requests(commands, codes.HISTORY, calls.IDENTITY), [HISTORY_REFUSALS])
+
+
+def _refuse_history(store: AuctionStore, requests: DataFrame, job: str, batch: str) -> AuctionStore:
+    refusals = history.as_refusals(requests).withColumn("job", F.lit(job))
+    return store.record_batch(HISTORY_REFUSALS, f"{job} {batch}", refusals)
 
 
 def _unanswered(
-    store: AuctionStore, commands: DataFrame, logs: Sequence[str] = (OUTCOMES, *_SINGLE_KIND_OUTCOMES)
+    store: AuctionStore, commands: DataFrame, logs: Iterable[str] = (OUTCOMES, *_SINGLE_KIND_OUTCOMES)
 ) -> DataFrame:
     """The calls that have no outcome in ``logs`` yet. Outcomes from before the earliest call are not read."""
     answered = [store.read(table).select("seq", "ts") for table in logs if table in store.folders]

@@ -10,16 +10,18 @@ from lotwise.operators.calls import screen_calls
 from lotwise.plans.concurrency import together
 from lotwise.plans.joins import stack
 from lotwise.sources import files
+from lotwise.sources.scratch import materialize, scratch_scope
 from lotwise.sources.snapshots import filed_writer
 
 
+@scratch_scope()
 def ingest_commands(commands: DataFrame, output: str) -> DataFrame:
     """File each call once by ``call_day``, under ``output/clean`` or ``output/quarantine``.
 
     Calls that are already there are skipped, so a rerun adds nothing and completes a run that failed.
     Returns both outputs as read back.
     """
-    screened = screen_calls(commands)
+    screened = materialize(screen_calls(commands))
     is_valid = F.col("verdict") == codes.VALID
     filed = together(
         commands.sparkSession,

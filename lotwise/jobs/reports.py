@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.jobs.auction import recorded_outcomes
 from lotwise.operators import audits, clearance, monitoring, sales
 from lotwise.operators.campaign import Campaign
 from lotwise.plans.joins import stack
@@ -29,6 +30,11 @@ def report_rejections(outcomes: DataFrame, settings: Settings, output: str) -> D
     return publish(monitoring.rejections(outcomes, settings), output, "rejections")
 
 
+def report_refusals(store: AuctionStore, output: str) -> DataFrame:
+    """Publish ``rejections`` of a whole store: every call that any of its jobs refused, and which job it was."""
+    return report_rejections(recorded_outcomes(store), store.settings(), output)
+
+
 def record_auction_versions(campaign: Campaign, output: str) -> DataFrame:
     """Publish ``auction_versions``."""
     return publish(monitoring.auction_versions(campaign), output, "auction_versions")

@@ -13,7 +13,7 @@ from lotwise.functions.money import total
 from lotwise.functions.timestamps import day_of
 from lotwise.operators import sales
 from lotwise.operators.history import customers_without_bids
-from lotwise.operators.settlement import bid_rank, leading_bid, sold_auctions, winning_bids
+from lotwise.operators.settlement import bid_rank, bids_on_active, leading_bid, sold_auctions, winning_bids
 from lotwise.plans.joins import lookup, top_per_group
 from lotwise.plans.ordered import OrderedGroups, running_max, running_min
 from lotwise.sources.tables import Tables
@@ -77,8 +77,7 @@ def customer_statements(bids: DataFrame, auctions: DataFrame) -> DataFrame:
 
     A bid is due if it is the recorded winner of its Closed auction, and at stake if it leads an Active one.
     """
-    active = auctions.where(rules.has_status(codes.ACTIVE)).select("auction_id")
-    leaders = winning_bids(lookup(bids, active, "auction_id", "left_semi")).select("auction_id", "high_bid_id")
+    leaders = winning_bids(bids_on_active(bids, auctions)).select("auction_id", "high_bid_id")
     entries = (
         lookup(bids, auctions.join(leaders, "auction_id", "left"), "auction_id")
         .groupBy("customer_id", "auction_id")
@@ -190,4 +189,4 @@ def bidder_demand_by_city(
     )
     sums = [F.sum(name).alias(name) for name in ("bidders", "bid_count", "win_count", "won_amount")]
     people = sales.with_buyer(customers, tables.customer_account, "person_id").groupBy("business_entity_id").agg(*sums)
-    return lookup(sales.named_city_links(tables, country), people, "business_entity_id").groupBy("city").agg(*sums)
+    return sales.named_city_links(tables, country).join(people, "business_entity_id").groupBy("city").agg(*sums)

@@ -6,6 +6,8 @@ bid without an amount is automatic: it offers the opening price, or one incremen
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from lotwise.functions.money import money
 from lotwise.operators import calls, catalog
 from lotwise.operators.ladder import raise_high_bids
 from lotwise.operators.listings import LISTING_TERMS
-from lotwise.operators.settlement import high_bids, winning_bids
+from lotwise.operators.settlement import bids_on_active, high_bids, winning_bids
 from lotwise.plans.concurrency import together
 from lotwise.plans.joins import lookup, top_per_group
 from lotwise.plans.ordered import OrderedGroups
@@ -24,8 +26,15 @@ from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
 
-def active_auctions(auctions: DataFrame, high: DataFrame, product: DataFrame, settings: Settings) -> DataFrame:
-    """The Active auctions with their row of ``high`` and their ``cap_price``; an unknown product has none."""
+def active_auctions(
+    auctions: DataFrame,
+    bids: DataFrame,
+    product: DataFrame,
+    settings: Settings,
+    summary: Callable[[DataFrame], DataFrame] = high_bids,
+) -> DataFrame:
+    """The Active auctions with the ``summary`` of their bids and their ``cap_price``; an unknown product has none."""
+    high = summary(bids_on_active(bids, auctions))
     active = auctions.where(rules.has_status(codes.ACTIVE)).join(high, "auction_id", "left")
     return lookup(active, catalog.price_caps(product, settings), "product_id", "left")
 
@@ -50,9 +59,9 @@ def check_bid_window(resolved: DataFrame, settings: Settings) -> DataFrame:
 
 
 def check_bid_amount(resolved: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``amount_refusal``: null if the offer passes the row's ``high_bid`` and ``cap_price``."""
-    refusal = F.when(F.col("auction_id").isNotNull(), rules.bid_amount_refusal(settings))
-    return resolved.withColumn("amount_refusal", refusal)
+    """Add ``amount_refusal``: null if there is an auction and the offer passes its ``high_bid`` and ``cap_price``."""
+    no_auction = F.when(F.col("auction_id").isNull(), codes.AUCTION_UNAVAILABLE)
+    return resolved.withColumn("amount_refusal", F.coalesce(no_auction, rules.bid_amount_refusal(settings)))
 
 
 def next_bid_amount(auctions: DataFrame, settings: Settings) -> DataFrame:
@@ -72,7 +81,7 @@ def prescreen_bids(
     requests: DataFrame, auctions: DataFrame, bids: DataFrame, tables: Tables, settings: Settings
 ) -> DataFrame:
     """Judge each request alone against the stored state, and quote the ``least_amount`` it would need."""
-    active = active_auctions(auctions, high_bids(bids), tables.product, settings)
+    active = active_auctions(auctions, bids, tables.product, settings)
     checked = check_bid_amount(admit_bids(requests, active, tables.customer_account, settings), settings)
     return checked.select(
         "seq",
@@ -90,7 +99,7 @@ def judge_bids(
     # Once written, the auctions have a known size; if it is small, they are joined without a shuffle of the log.
     active, groups = together(
         tables.spark,
-        lambda: materialize(active_auctions(auctions, high_bids(bids), tables.product, settings)),
+        lambda: materialize(active_auctions(auctions, bids, tables.product, settings)),
         lambda: OrderedGroups.measure(requests, "product_id", ["ts", "seq"]),
     )
     admitted = admit_bids(groups.thin_copies(requests), active, tables.customer_account, settings)
@@ -124,7 +133,7 @@ def append_bids(bids: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def auction_board(auctions: DataFrame, bids: DataFrame, product: DataFrame, settings: Settings) -> DataFrame:
     """Every Active auction with its leader, the next automatic bid and whether the cap rules that out."""
-    board = next_bid_amount(active_auctions(auctions, winning_bids(bids), product, settings), settings)
+    board = next_bid_amount(active_auctions(auctions, bids, product, settings, winning_bids), settings)
     return board.select(
         "auction_id",
         "product_id",
@@ -141,7 +150,8 @@ def settings_impact(
     auctions: DataFrame, bids: DataFrame, product: DataFrame, before: Settings, after: Settings
 ) -> DataFrame:
     """Whether each Active auction of a known product can take a bid before and after a change of settings."""
-    active = auctions.where(rules.has_status(codes.ACTIVE)).join(high_bids(bids), "auction_id", "left")
+    high = high_bids(bids_on_active(bids, auctions))
+    active = auctions.where(rules.has_status(codes.ACTIVE)).join(high, "auction_id", "left")
     return lookup(active, product.select("product_id", "list_price"), "product_id").select(
         "auction_id",
         money(rules.least_amount(after)).alias("new_next_bid"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ ARGUMENTS = {
     codes.CLOSE: (),
     codes.HISTORY: ("customer_id", "start_time", "end_time", "active"),
 }
+# What an outcome repeats of its call, so that a refusal can be traced without the log.
+IDENTITY = ("seq", "ts", "product_id", "customer_id")
 
 
 def single_call(spark: SparkSession, kind: str, seq: int, ts: datetime, **arguments: object) -> DataFrame:
@@ -37,9 +40,14 @@ def of_kind(commands: DataFrame, *kinds: str) -> DataFrame:
     return commands.where(F.col("kind").isin(*kinds))
 
 
-def requests(commands: DataFrame, kind: str) -> DataFrame:
-    """The calls of one kind, once each, with ``seq``, ``ts`` and that kind's arguments."""
-    return of_kind(commands, kind).select("seq", "ts", *ARGUMENTS[kind]).distinct()
+def requests(commands: DataFrame, kind: str, also: Sequence[str] = ()) -> DataFrame:
+    """The calls of one kind, once each, with ``seq``, ``ts``, that kind's arguments and the columns in ``also``."""
+    return of_kind(commands, kind).select(*dict.fromkeys(["seq", "ts", *ARGUMENTS[kind], *also])).distinct()
+
+
+def identifying(calls: DataFrame) -> list[str]:
+    """Those of the ``IDENTITY`` columns that these calls carry."""
+    return [name for name in IDENTITY if name in calls.columns]
 
 
 def screen_calls(commands: DataFrame) -> DataFrame:
@@ -56,5 +64,7 @@ def screen_calls(commands: DataFrame) -> DataFrame:
         .when((kind == codes.HISTORY) & open_range, "MISSING_RANGE")
         .otherwise(codes.VALID)
     )
-    once = commands.groupBy(*commands.columns).agg(F.count("*").alias("copies"))
+    # Rows with one seq are copies of each other, so any of them will do.
+    once = commands.groupBy("seq").agg(F.any_value(F.struct("*")).alias("call"), F.count("*").alias("copies"))
+    once = once.select("call.*", "copies")
     return once.withColumns({"call_day": day_of("ts"), "is_late": rules.is_late(), "verdict": verdict})

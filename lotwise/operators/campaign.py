@@ -23,7 +23,7 @@ from lotwise.operators.lifetimes import Closes, auction_lifetimes
 from lotwise.operators.listings import LISTING_TERMS, propose_listings
 from lotwise.operators.settlement import leaders_as_bids, winning_bids
 from lotwise.plans.concurrency import together
-from lotwise.plans.joins import stack
+from lotwise.plans.joins import lookup, stack
 from lotwise.plans.ordered import SLICE, OrderedGroups, running_min
 from lotwise.settings import Settings
 from lotwise.sources.schemas import AUCTIONS
@@ -75,6 +75,11 @@ class Campaign:
         joined = self.lifetimes.drop(*lead).join(leading, "auction_id", "left")
         return joined.withColumns(changes).select(*AUCTIONS.names, *lead)
 
+    def changed_auctions(self) -> DataFrame:
+        """The auctions that the log listed or ended, as rows of the auctions table. A bid changes none."""
+        is_changed = (F.col("listed") != log_start()) | (F.col("final_status") != codes.ACTIVE)
+        return replace(self, lifetimes=self.lifetimes.where(is_changed)).standings().select(*AUCTIONS.names)
+
     def auctions(self) -> DataFrame:
         """The auctions table after the log."""
         untouched = self.stored_auctions.where(~F.col("status").eqNullSafe(codes.ACTIVE))
@@ -108,7 +113,7 @@ def apply_commands(
     listing_calls, active, groups, closes = together(
         tables.spark,
         lambda: materialize(propose_listings(others.distinct(), tables, settings)),
-        lambda: materialize(bidding.active_auctions(auctions, winning_bids(bids), tables.product, settings)),
+        lambda: materialize(bidding.active_auctions(auctions, bids, tables.product, settings, winning_bids)),
         lambda: OrderedGroups.measure(commands, "product_id", ["ts", "seq"]),
         lambda: Closes(commands),
     )
@@ -125,6 +130,13 @@ def apply_commands(
     return Campaign(auctions, bids, lifetimes, outcomes)
 
 
+def within_reach(active: DataFrame, commands: DataFrame) -> DataFrame:
+    """The Active auctions that a log can touch: those of its products, and those that expire before its last close."""
+    named = commands.select("product_id").distinct().withColumn("is_named", F.lit(True))
+    is_due = F.col("expire_date") < of_kind(commands, codes.CLOSE).agg(F.max("ts")).scalar()
+    return lookup(active, named, "product_id", "left").where(F.col("is_named") | is_due).drop("is_named")
+
+
 def _meet_auctions(calls: DataFrame, lifetimes: DataFrame, groups: OrderedGroups) -> DataFrame:
     """Add to each call the id and terms of its product's Active auction at that moment.
 

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import TICK, log_start, position, position_of
-from lotwise.operators.calls import single_call
+from lotwise.operators.calls import IDENTITY, single_call
 from lotwise.operators.campaign import Campaign
 from lotwise.plans.joins import lookup, stack
+from lotwise.plans.ordered import OrderedGroups, running_sum
 from lotwise.plans.ranges import key_sizes, range_join
 from lotwise.sources.scratch import materialize
 
@@ -61,42 +62,84 @@ def bid_history_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
     The state is never rebuilt per request. Each bid carries the position at which it was ``placed`` and the one
     at which its auction ``ended``, and a request compares its own position with those.
     """
-    placed = position_of(F.col("bid_date"), F.col("bid_id"))
-    bids = stack(
-        [
-            campaign.stored_bids.withColumns({"is_new": F.lit(False), "placed": log_start()}),
-            campaign.new_bids().withColumns({"is_new": F.lit(True), "placed": placed}),
-        ]
-    )
+    bids = _placed_bids(campaign)
     listed = materialize(_visible_bids(requests, bids, campaign))
-
-    first_bids = bids.groupBy("customer_id").agg(F.min("placed").alias("first_placed"))
     unmatched = requests.join(listed.select("seq").distinct(), "seq", "left_anti")
-    unmatched = lookup(unmatched, first_bids, "customer_id", "left")
-    answers = stack([listed, unmatched.withColumn("has_bid", F.col("first_placed") < position())])
+    answers = stack([listed, _with_has_bid(unmatched, bids)])
     return answers.withColumn("outcome", _answer(F.col("has_bid"))).select(*_ANSWER_COLUMNS)
 
 
+def customers_without_bids_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
+    """The requests whose customer had no bid, stored or accepted, at the request's own place in the log."""
+    return _with_has_bid(requests, _placed_bids(campaign)).where(~F.col("has_bid")).drop("has_bid")
+
+
+def as_refusals(requests: DataFrame) -> DataFrame:
+    """Requests of customers without bids as outcomes."""
+    return requests.select(*IDENTITY, F.lit(codes.HISTORY).alias("kind"), F.lit(codes.NEVER_BID).alias("outcome"))
+
+
+def _placed_bids(campaign: Campaign) -> DataFrame:
+    placed = position_of(F.col("bid_date"), F.col("bid_id"))
+    stored = campaign.stored_bids.withColumns({"is_new": F.lit(False), "placed": log_start()})
+    return stack([stored, campaign.new_bids().withColumns({"is_new": F.lit(True), "placed": placed})])
+
+
+def _with_has_bid(requests: DataFrame, bids: DataFrame) -> DataFrame:
+    first_bids = bids.groupBy("customer_id").agg(F.min("placed").alias("first_placed"))
+    has_bid = (F.col("first_placed") < position()).eqNullSafe(True)
+    return lookup(requests, first_bids, "customer_id", "left").withColumn("has_bid", has_bid).drop("first_placed")
+
+
 def _visible_bids(requests: DataFrame, bids: DataFrame, campaign: Campaign) -> DataFrame:
     ended_before_log = campaign.stored_auctions.where(~rules.has_status(codes.ACTIVE))
     auctions = stack([ended_before_log, campaign.lifetimes]).select("auction_id", "product_id", "ended")
-    was_ever_active = F.col("ended").isNotNull()
-    shown = lookup(bids, auctions, "auction_id").select(
-        "customer_id", *_BID_COLUMNS, "is_new", "placed", "ended", _audiences(was_ever_active)
-    )
+    shown = lookup(bids, auctions, "auction_id").select("customer_id", *_BID_COLUMNS, "is_new", "placed", "ended")
+    ranges, everyone = _ranges(requests), F.lit(0).cast("long")
+    live_ranges, live_bids = _share_audiences(ranges.where("active"), shown.where(F.col("ended").isNotNull()))
+    ranges = stack([ranges.where(~F.col("active")).withColumn("audience", everyone), live_ranges])
+    shown = stack([shown.withColumn("audience", everyone), live_bids])
+
     # A new bid is dated when it was placed, so a request need not look at new bids dated after itself.
     seen_until = F.when(F.col("is_new") & (F.col("ts") < F.col("range_end")), F.col("ts") + F.lit(TICK))
-    ranges = (
-        _ranges(requests)
-        .withColumn("is_new", F.explode(F.lit([False, True])))
-        .withColumn("range_end", F.coalesce(seen_until, "range_end"))
-    )
+    ranges = ranges.withColumn("is_new", F.explode(F.lit([False, True])))
+    ranges = ranges.withColumn("range_end", F.coalesce(seen_until, "range_end"))
     sizes = key_sizes(requests, bids, "customer_id")
-    matches = range_join(ranges, shown, "customer_id", "bid_date", also_on=["active", "is_new"], sizes=sizes)
+    matches = range_join(ranges, shown, "customer_id", "bid_date", also_on=["audience", "is_new"], sizes=sizes)
     is_visible = (F.col("placed") < position()) & (~F.col("active") | (position() < F.col("ended")))
     return matches.where(is_visible).select("seq", "customer_id", *_BID_COLUMNS)
 
 
+def _share_audiences(ranges: DataFrame, bids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give an active-only request and a bid one common ``audience`` if it came before the bid's auction ended.
+
+    A customer's requests are numbered in order, so a bid is live for the first n of them. As in a Fenwick tree, n
+    splits into one stretch per set bit, named by its last number. A request lies in at most one stretch per bit, so
+    both sides grow by a logarithm and no pair is formed with an auction that had ended.
+    """
+    asked = ranges.select("customer_id", "ts", "seq", F.struct("*").alias("range"))
+    endings = bids.select("customer_id", "ended.*", "bid_id", F.struct("*").alias("bid"))
+    timeline = materialize(stack([asked, endings]))
+    groups = OrderedGroups.measure(timeline, "customer_id", ["ts", "seq", "bid_id"])
+    count = running_sum(F.col("range").isNotNull().cast("long"))
+    numbered = groups.scan(timeline, nth=count)
+    bits = F.sequence(F.lit(0), F.length(F.bin(F.col("last"))) - 1)
+
+    def rounded_down(number: Column, bit: Column) -> Column:
+        return F.call_function("shiftleft", F.call_function("shiftright", number, bit), bit)
+
+    def dealt(rows: DataFrame, side: str, audiences: Column) -> DataFrame:
+        in_use = F.filter(F.array_distinct(audiences), lambda audience: audience.between(1, F.col("last")))
+        return rows.where(F.col(side).isNotNull()).select(f"{side}.*", F.explode(in_use).alias("audience"))
+
+    nth = F.col("nth")
+    with_total = groups.scan(numbered, backward=True, ahead=count).withColumn("last", nth + F.col("ahead") - 1)
+    return (
+        dealt(with_total, "range", F.transform(bits, lambda bit: -rounded_down(-nth, bit))),
+        dealt(numbered.withColumn("last", nth), "bid", F.transform(bits, lambda bit: rounded_down(nth, bit))),
+    )
+
+
 def _ranges(requests: DataFrame) -> DataFrame:
     return requests.select(
         "seq",

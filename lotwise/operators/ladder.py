@@ -3,111 +3,136 @@
 A running maximum is not enough, because only accepted bids count: over a high bid of 50.62 an offer of
 50.65 fails, and a later 50.67 passes. So each auction's bids are walked in order.
 
-A hot auction is walked in slices side by side, which needs the high bid at the start of each slice. That
-comes from a digest: the few bids of a slice that decide where it leaves the price, wherever it finds it.
+A hot auction is walked in slices side by side, which needs the high bid at the start of each slice. An offer's
+*level* is its amount less one increment per earlier automatic bid. The accepted level always stays within one
+increment of the record level, so only the few offers just above the record so far can be the first that a slice
+accepts. Each slice works out where each of those leads, and only these short tables are chained.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotwise.functions.money import money
 from lotwise.plans import folds
 from lotwise.plans.ordered import SLICE, OrderedGroups
 from lotwise.settings import Settings
+from lotwise.sources.scratch import materialize
 
 _TERMS = ("high_bid", "initial_bid_price", "cap_price")
+_AUCTION_SLICE = ["auction_id", SLICE]
+_TABLE_SCHEMA = f"auction_id long, {SLICE} int, first_level decimal(19,4), exit_level decimal(19,4)"
 
 
 def raise_high_bids(rows: DataFrame, competes: Column, groups: OrderedGroups, settings: Settings) -> DataFrame:
-    """Turn ``high_bid`` from the stored high bid into the one that each call meets.
+    """Turn ``high_bid`` from the stored high bid into the one that each bid meets, and drop copies of a call.
 
     ``rows`` carry ``amount``, their auction's id and terms and their slice of ``groups``, whose key is the
-    product. Only rows for which ``competes`` holds are bids in time; the others pass through. Copies of a
-    call end up side by side and are dropped on the way, which saves a shuffle of the log.
+    product. Only rows for which ``competes`` holds are bids in time; the others pass through inside the JVM.
     """
-    steps = rows.withColumn("_times", F.when(competes, 1).otherwise(0))
+    bids, others = rows.where(competes), rows.where(~competes).distinct().drop(SLICE)
     if groups.is_sliced:
-        steps = _enter_slices(steps, groups, settings)
-    return _climb(steps.repartition(*groups.partition), ["auction_id", SLICE], settings, rows.drop(SLICE))
-
-
-def _climb(steps: DataFrame, by: list[str], settings: Settings, output: DataFrame) -> DataFrame:
-    """Walk partitioned ``steps`` in order, starting anew for each ``by``, and return the columns of ``output``."""
-    fold = partial(
+        # A product takes bids in one auction at a time, so at most one auction continues across each cut.
+        entries = F.broadcast(_entries(bids.where(groups.is_hot()), groups, settings))
+        bids = bids.join(entries, _AUCTION_SLICE, "left").withColumn("high_bid", F.coalesce("_entry", "high_bid"))
+    climb = partial(
         folds.climb,
-        by=by,
-        increment=settings.min_increase,
+        by=_AUCTION_SLICE,
+        increment=_step(settings),
         stated_bid_opens=settings.accept_explicit_first_bid,
-        columns=output.columns,
+        columns=others.columns,
+    )
+    ordered = bids.repartition(*groups.partition).sortWithinPartitions(*_AUCTION_SLICE, "ts", "seq")
+    return ordered.mapInArrow(climb, others.schema).union(others)
+
+
+def _step(settings: Settings) -> Decimal:
+    """How far an automatic bid raises the high bid, which never falls."""
+    return max(settings.min_increase, Decimal(0))
+
+
+def _entries(bids: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
+    """The high bid, as ``_entry``, with which an auction that spans several slices enters each of them."""
+    in_slice = Window.partitionBy(*groups.partition, "auction_id").orderBy("ts", "seq")
+    distinct = bids.select(*groups.partition, "auction_id", "ts", "seq", "amount", *_TERMS).distinct()
+    counted = distinct.withColumn("automatic", F.count_if(F.col("amount").isNull()).over(in_slice))
+    step, amount, cap = F.lit(_step(settings)), F.col("amount"), F.col("cap_price")
+    local_level = F.when(cap.isNull() | (amount <= cap), amount - step * F.col("automatic"))
+    offers = materialize(counted.withColumn("local_level", local_level))
+
+    slices = materialize(_slice_starts(offers, settings))
+    tables = _exit_tables(offers, slices, settings)
+    in_order = tables.repartition("auction_id").sortWithinPartitions(*_AUCTION_SLICE, "first_level")
+    exits = in_order.mapInArrow(partial(folds.chain_exits, by=_AUCTION_SLICE, increment=_step(settings)), _TABLE_SCHEMA)
+
+    accepted = F.max("exit_level").over(_earlier_slices())
+    uncapped = F.coalesce(accepted, _least_level(settings) - step) + step * F.col("automatic_before")
+    # Automatic bids stop short of the cap, and no offer can pass after that.
+    capped = F.when(uncapped > cap, cap - F.pmod(cap - uncapped, step)) if _step(settings) else F.lit(None)
+    opens = (F.col("automatic_before") > 0) & (cap.isNull() | (F.col("initial_bid_price") <= cap))
+    is_open = F.col("high_bid").isNotNull() | accepted.isNotNull() | opens
+    entry = F.when(is_open, money(F.greatest("high_bid", F.coalesce(capped, uncapped))))
+    return slices.join(exits, _AUCTION_SLICE, "left").select(*_AUCTION_SLICE, entry.alias("_entry"))
+
+
+def _slice_starts(offers: DataFrame, settings: Settings) -> DataFrame:
+    """For each slice of an auction that has several: the automatic bids and the ``record`` level before it."""
+    totals = offers.groupBy(*_AUCTION_SLICE, *_TERMS).agg(
+        F.max("automatic").alias("automatic"),
+        F.max("local_level").alias("best"),
+        F.max(F.when(F.col("automatic") > 0, F.col("local_level"))).alias("best_after_automatic"),
     )
-    ordered = steps.sortWithinPartitions("auction_id", SLICE, "ts", "seq", "amount")
-    return ordered.mapInArrow(fold, output.schema)
-
-
-def _enter_slices(steps: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
-    """Give the rows of an auction that continues from an earlier slice the high bid it left there."""
-    digest = _digest(steps.where(groups.is_hot() & (F.col("_times") > 0)), groups, settings)
-    entries = (
-        _climb(digest.repartition("auction_id"), ["auction_id"], settings, digest)
-        .groupBy("auction_id", SLICE)
-        .agg(F.min(F.struct("ts", "seq", "amount", "high_bid"))["high_bid"].alias("_entry"))
-        .withColumn("_first", F.min(SLICE).over(Window.partitionBy("auction_id")))
-        .where(F.col(SLICE) > F.col("_first"))
-        .drop("_first")
+    totals = totals.withColumn("automatic_before", F.coalesce(F.sum("automatic").over(_earlier_slices()), F.lit(0)))
+    best = F.when(_takes_offers(settings), F.col("best")).otherwise(F.col("best_after_automatic"))
+    started = totals.withColumns(
+        {
+            "record": F.max(_level(best, settings)).over(_earlier_slices()),
+            "slices": F.count("*").over(Window.partitionBy("auction_id")),
+        }
     )
-    # A product takes bids in one auction at a time, so at most one auction continues across each cut.
-    entered = steps.join(F.broadcast(entries), ["auction_id", SLICE], "left")
-    return entered.withColumn("high_bid", F.coalesce("_entry", "high_bid")).drop("_entry")
+    return started.where(F.col("slices") > 1).select(*_AUCTION_SLICE, *_TERMS, "automatic_before", "record")
 
 
-def _digest(bids: DataFrame, groups: OrderedGroups, settings: Settings) -> DataFrame:
-    """Shrink each slice to steps that leave the same high bid behind, from any starting point.
+def _exit_tables(offers: DataFrame, slices: DataFrame, settings: Settings) -> DataFrame:
+    """Per slice, each level that it may accept first, and the level at which it then leaves the auction.
 
-    Each deciding offer becomes two steps: the automatic bids since the last one, as a count in ``_times``, and the
-    offer itself. The slice's last bid adds the automatic bids that remain.
+    Those are its records up to one increment above the earlier record, and the next: at most one row per smallest
+    unit of money in an increment, however many bids the slice has.
     """
-    auction_slice = [*groups.partition, "auction_id"]
-    in_slice = Window.partitionBy(*auction_slice).orderBy("ts", "seq")
-    counted = (
-        bids.select(*auction_slice, "ts", "seq", "amount", *_TERMS, F.lead("seq").over(in_slice).alias("_next"))
-        .where(~F.col("seq").eqNullSafe(F.col("_next")))
-        .withColumn("_automatic", F.count_if(F.col("amount").isNull()).over(in_slice))
-    )
-    deciding = _deciding_offers(counted, auction_slice, settings, also_keep=F.col("_next").isNull())
-    automatic_run = F.struct(F.lit(None).alias("amount"), F.col("_run").alias("_times"))
-    offer = F.when(F.col("_decides"), F.struct("amount", F.lit(1).alias("_times")))
-    return (
-        deciding.withColumn("_run", F.col("_automatic") - F.lag("_automatic", 1, 0).over(in_slice))
-        .select("auction_id", SLICE, "ts", "seq", *_TERMS, F.inline(F.array(automatic_run, offer)))
-        .where(F.col("_times").isNotNull())
+    placed = offers.join(F.broadcast(slices.drop(*_TERMS)), _AUCTION_SLICE)
+    counts = F.when(_takes_offers(settings) | (F.col("automatic") > 0), F.col("local_level"))
+    level, record, previous = F.col("level"), F.col("record"), F.col("previous")
+    before = Window.partitionBy(*_AUCTION_SLICE).orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    may_be_first = previous.isNull() | (previous < record + F.lit(_step(settings))).eqNullSafe(True)
+    records = (
+        placed.withColumn("level", _level(counts, settings))
+        .where(level.isNotNull() & (record.isNull() | (level > record)))
+        .withColumn("previous", F.max(level).over(before))
+        .where(previous.isNull() | (level > previous))
+        .select(*_AUCTION_SLICE, "level", may_be_first.alias("may_be_first"))
     )
+    tabulate = partial(folds.tabulate_exits, by=_AUCTION_SLICE, increment=_step(settings))
+    return records.sortWithinPartitions(*_AUCTION_SLICE, "level").mapInArrow(tabulate, _TABLE_SCHEMA)
 
 
-def _deciding_offers(bids: DataFrame, by: list[str], settings: Settings, also_keep: Column) -> DataFrame:
-    """Keep the offers that can decide where a slice leaves the price, marked by ``_decides``.
+def _takes_offers(settings: Settings) -> Column:
+    """Whether stated amounts count from a slice's start, and not only after its first automatic bid."""
+    return F.col("high_bid").isNotNull() | (F.col("automatic_before") > 0) | F.lit(settings.accept_explicit_first_bid)
 
-    An offer's level is its amount less one increment per earlier automatic bid. An offer whose level sets no
-    record changes nothing. One that beats the record by a full increment is accepted whenever an earlier
-    one was, which makes the earlier ones irrelevant. So only the last such clear record decides, with the
-    narrow records after it. Offers before the slice's first automatic bid are ranked apart, since they are
-    ignored if that bid is what opens the auction.
-    """
-    step = F.lit(max(settings.min_increase, 0))
-    in_phase = Window.partitionBy(*by, F.col("_automatic") > 0)
-    earlier = in_phase.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, -1)
-
-    amount, level, record = F.col("amount"), F.col("_level"), F.col("_record")
-    within_cap = F.col("cap_price").isNull() | (amount <= F.col("cap_price"))
-    is_record = level.isNotNull() & (record.isNull() | (level > record))
-    is_clear = is_record & (record.isNull() | (level >= record + step))
-    last_clear = F.max(F.when(is_clear, level)).over(in_phase)
-    return (
-        bids.withColumn("_level", F.when(within_cap, amount - step * F.col("_automatic")))
-        .withColumn("_record", F.max(level).over(earlier))
-        .where(is_record | also_keep)
-        .withColumn("_decides", is_record & (level >= last_clear))
-        .where(F.col("_decides") | also_keep)
-    )
+
+def _least_level(settings: Settings) -> Column:
+    return F.coalesce(F.col("high_bid") + F.lit(_step(settings)), "initial_bid_price")
+
+
+def _level(local_level: Column, settings: Settings) -> Column:
+    """A level within a slice as one of the whole auction; null if it is too low from the start."""
+    level = local_level - F.lit(_step(settings)) * F.col("automatic_before")
+    return money(F.when(level >= _least_level(settings), level))
+
+
+def _earlier_slices() -> WindowSpec:
+    return Window.partitionBy("auction_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)

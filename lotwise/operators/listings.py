@@ -14,9 +14,11 @@ from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import at, position
 from lotwise.operators import catalog
+from lotwise.operators.calls import identifying
 from lotwise.plans.joins import lookup, stack
 from lotwise.plans.ordered import running_sum, scan_table
 from lotwise.settings import Settings
+from lotwise.sources.schemas import AUCTIONS
 from lotwise.sources.scratch import materialize
 from lotwise.sources.tables import Tables
 
@@ -73,13 +75,18 @@ def judge_listings(requests: DataFrame, auctions: DataFrame, tables: Tables, set
         {"outcome": outcome, "auction_id": F.col("seq")}
     )
     granted = (F.when(rules.is_accepted(), F.col(name)).alias(name) for name in ("auction_id", *LISTING_TERMS))
-    return judged.select("seq", "ts", "product_id", "outcome", *granted)
+    return judged.select(*identifying(requests), "outcome", *granted)
+
+
+def as_auctions(listings: DataFrame) -> DataFrame:
+    """Accepted listings as rows of the auctions table: Active, with no end date and no winner."""
+    unset = {name: F.lit(None).cast(AUCTIONS[name].dataType) for name in ("end_date", "winner_bid")}
+    return listings.withColumns({"status": F.lit(codes.ACTIVE), **unset}).select(*AUCTIONS.names)
 
 
 def append_auctions(auctions: DataFrame, listings: DataFrame) -> DataFrame:
-    """``auctions`` plus the given listings as Active auctions with no end date and no winner."""
-    new = listings.select("auction_id", "product_id", *LISTING_TERMS, F.lit(codes.ACTIVE).alias("status"))
-    return stack([auctions, new])
+    """``auctions`` plus the given listings."""
+    return stack([auctions, as_auctions(listings)])
 
 
 def clearance_listings(auctions: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

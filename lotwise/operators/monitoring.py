@@ -20,9 +20,10 @@ from lotwise.sources.tables import Tables
 
 
 def rejections(outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """The refused calls, each with its code and a readable ``reason``."""
+    """The refused calls, each with its code, a readable ``reason`` and, if the outcomes name it, its ``job``."""
+    job = ["job"] if "job" in outcomes.columns else []
     return outcomes.where(~rules.is_accepted()).select(
-        "seq", "ts", "kind", "product_id", "customer_id", "outcome", rules.reason(settings).alias("reason")
+        "seq", *job, "ts", "kind", "product_id", "customer_id", "outcome", rules.reason(settings).alias("reason")
     )
 
 
@@ -125,19 +126,24 @@ def auction_versions(campaign: Campaign) -> DataFrame:
     )
 
 
-def blocked_relistings(campaign: Campaign) -> DataFrame:
+def blocked_relistings(campaign: Campaign, commands: DataFrame, settings: Settings) -> DataFrame:
     """The auctions that turned listing requests away after they had expired, only because no close had run yet.
 
-    ``freed_at`` is when the auction was finally closed or cancelled, and null if it still is not. Many rows here
-    mean that closes should run more often.
+    A request counts only if a close just before it would have let it through: its dates are sound, and no other
+    Active auction of the product was still running. ``freed_at`` is when the auction was finally closed or cancelled,
+    and null if it still is not. Many rows here mean that closes should run more often.
     """
-    refused = campaign.outcomes.where(F.col("outcome") == codes.ALREADY_LISTED)
-    freed_at = F.when(F.col("final_status") != codes.ACTIVE, F.col("ended.ts")).alias("freed_at")
-    auctions = campaign.lifetimes.select("auction_id", "product_id", "expire_date", freed_at)
+    sound = calls.requests(commands, codes.ADD).where(rules.listing_date_refusal(settings).isNull())
+    refused = campaign.outcomes.where(F.col("outcome") == codes.ALREADY_LISTED).join(sound, "seq", "left_semi")
+    # Only stored auctions, which all have one listing position, can be Active side by side.
+    side_by_side = ["product_id", "listed"]
+    last_expiry = campaign.lifetimes.groupBy(*side_by_side).agg(F.max("expire_date").alias("all_expired"))
+    freed_at = F.when(F.col("final_status") != codes.ACTIVE, F.col("ended.ts"))
+    auctions = campaign.lifetimes.join(last_expiry, side_by_side).withColumn("freed_at", freed_at)
     return (
         lookup(refused.select(F.col("met_auction_id").alias("auction_id"), "ts"), auctions, "auction_id")
-        .where(F.col("ts") > F.col("expire_date"))
-        .groupBy(*auctions.columns)
+        .where(F.col("ts") > F.col("all_expired"))
+        .groupBy("auction_id", "product_id", "expire_date", "freed_at")
         .agg(F.count("*").alias("blocked_requests"), F.min("ts").alias("first_blocked_at"))
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import at
+from lotwise.operators.calls import identifying
 from lotwise.plans.joins import lookup, stack, top_per_group
 
 
@@ -18,6 +19,11 @@ def bid_rank() -> Column:
     return F.struct("bid_amount", F.bitwise_not("bid_id").alias("precedence"), "bid_id", "customer_id")
 
 
+def bids_on_active(bids: DataFrame, auctions: DataFrame) -> DataFrame:
+    """The bids whose auction is Active: a small part of the history, and all that new calls depend on."""
+    return lookup(bids, auctions.where(rules.has_status(codes.ACTIVE)).select("auction_id"), "auction_id", "left_semi")
+
+
 def high_bids(bids: DataFrame) -> DataFrame:
     """Each auction's ``high_bid`` and ``bid_count``."""
     return bids.groupBy("auction_id").agg(F.max("bid_amount").alias("high_bid"), F.count("*").alias("bid_count"))
@@ -75,7 +81,7 @@ def judge_cancels(requests: DataFrame, auctions: DataFrame) -> DataFrame:
     accepted = lookup(active, first, "product_id").withColumn("outcome", F.lit(codes.ACCEPTED))
     refused = requests.join(accepted.select("seq").distinct(), "seq", "left_anti")
     outcomes = stack([accepted, refused.withColumn("outcome", F.lit(codes.NOT_IN_AUCTION))])
-    return outcomes.select("seq", "ts", "product_id", "outcome", "auction_id")
+    return outcomes.select(*identifying(requests), "outcome", "auction_id")
 
 
 def cancel_auctions(auctions: DataFrame, outcomes: DataFrame) -> DataFrame:

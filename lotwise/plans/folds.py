@@ -7,8 +7,11 @@ from this package and is sent along with the tasks, so executors need no copy of
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,48 +29,71 @@ def climb(
     """Replace ``high_bid`` by the high bid that each row meets, and return ``columns``. Memory use is constant.
 
     A run of rows that agree in the ``by`` columns starts from its first row's ``high_bid``. Each row bids its
-    ``amount``, null being automatic, as many ``_times`` as it says. A row that repeats the one before is dropped.
+    ``amount``, null being automatic. A row that repeats the one before is dropped.
     """
     step = int(increment.scaleb(4))
     run = previous = high = opening = cap = None
     for batch in batches:
         runs = zip(*(_integers(batch[name]) for name in by))
         terms = zip(*(_units(batch[name]) for name in ("high_bid", "initial_bid_price", "cap_price")))
-        calls = zip(_integers(batch["seq"]), _units(batch["amount"]), _integers(batch["_times"]))
         met, keep = [], []
-        for row_run, row_terms, call in zip(runs, terms, calls):
+        for row_run, row_terms, seq, amount in zip(runs, terms, _integers(batch["seq"]), _units(batch["amount"])):
             if row_run != run:
                 run = row_run
                 high, opening, cap = row_terms
-            is_new = call != previous
             met.append(high)
-            keep.append(is_new)
-            previous = call
-            _, amount, times = call
-            if is_new and times and amount is None:
-                high = _after_automatic_bids(high, times, opening, cap, step)
-            elif is_new and times and (high is not None or stated_bid_opens):
-                high = _after_offer(high, amount, opening, cap, step)
+            keep.append(seq != previous)
+            if seq != previous and (amount is None or high is not None or stated_bid_opens):
+                least = opening if high is None else high + step
+                offer = least if amount is None else amount
+                if offer >= least and (cap is None or offer <= cap):
+                    high = offer
+            previous = seq
         climbed = batch.set_column(batch.schema.get_field_index("high_bid"), "high_bid", _money(met))
         yield climbed.select(columns).filter(pa.array(keep, pa.bool_()))
 
 
-def _after_automatic_bids(high: int | None, times: int, opening: int, cap: int | None, step: int) -> int | None:
-    """The high bid after some automatic bids in a row: the first may open the auction, the others add a step."""
-    if high is None:
-        if cap is not None and opening > cap:
-            return None
-        high, times = opening, times - 1
-    if step <= 0:
-        return high
-    raises = times if cap is None else min(times, max(0, (cap - high) // step))
-    return high + raises * step
+def tabulate_exits(batches: Batches, by: Sequence[str], increment: Decimal) -> Batches:
+    """For each ``level`` of a run that ``may_be_first``, the last one accepted if it is accepted first.
+
+    Levels come in rising order. Walks that accept the same level go on as one, so memory follows the result.
+    """
+    step = int(increment.scaleb(4))
+    for run, rows in groupby(_keyed(batches, by, level=_units, may_be_first=_integers), itemgetter(0)):
+        walks: deque[tuple[int, list[int]]] = deque()
+        for _, level, may_be_first in rows:
+            firsts = [level] if may_be_first else []
+            while walks and walks[0][0] + step <= level:
+                joining = walks.popleft()[1]
+                joining += firsts
+                firsts = joining
+            if firsts:
+                walks.append((level, firsts))
+        yield _exit_rows(by, [(*run, first, last) for last, firsts in walks for first in firsts])
+
+
+def chain_exits(batches: Batches, by: Sequence[str], increment: Decimal) -> Batches:
+    """Keep the row of each slice's exit table that its auction really takes. ``by`` names auction and slice."""
+    step = int(increment.scaleb(4))
+    rows = _keyed(batches, by, first_level=_units, exit_level=_units)
+    for _, own in groupby(rows, lambda row: row[0][0]):
+        taken = []
+        for run, first, last in own:
+            if not taken or (run != taken[-1][:2] and first >= taken[-1][-1] + step):
+                taken.append((*run, first, last))
+        yield _exit_rows(by, taken)
+
+
+def _keyed(batches: Batches, by: Sequence[str], **readers: Callable[[pa.Array], list]) -> Iterator[tuple]:
+    for batch in batches:
+        keys = zip(*(_integers(batch[name]) for name in by))
+        yield from zip(keys, *(read(batch[name]) for name, read in readers.items()))
 
 
-def _after_offer(high: int | None, amount: int, opening: int, cap: int | None, step: int) -> int | None:
-    """The high bid after an offer of a stated amount."""
-    least = opening if high is None else high + max(step, 0)
-    return amount if amount >= least and (cap is None or amount <= cap) else high
+def _exit_rows(by: Sequence[str], rows: list[tuple]) -> pa.RecordBatch:
+    auctions, slices, firsts, lasts = map(list, zip(*rows))
+    columns = [pa.array(auctions, pa.int64()), pa.array(slices, pa.int32()), _money(firsts), _money(lasts)]
+    return pa.record_batch(columns, names=[*by, "first_level", "exit_level"])
 
 
 def keep_disjoint(batches: Batches) -> Batches:

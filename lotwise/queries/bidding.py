@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise import codes
 from lotwise.jobs import auction
 from lotwise.operators import bidding, calls
-from lotwise.operators.settlement import high_bids
 from lotwise.queries.trials import trial_store
 from lotwise.sources.tables import Tables
 
@@ -61,10 +60,10 @@ def check_bid_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_bid_amount(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each bid call's amount passes its auction's stored high bid and cap; null if it does."""
+    """Whether each bid call's amount passes its auction's stored high bid and cap; null only if it does."""
     tables = Tables(spark, folder)
     settings = tables.settings()
-    active = bidding.active_auctions(tables.auctions, high_bids(tables.bids), tables.product, settings)
+    active = bidding.active_auctions(tables.auctions, tables.bids, tables.product, settings)
     resolved = bidding.resolve_active_auction(calls.requests(tables.commands, codes.BID), active)
     return bidding.check_bid_amount(resolved, settings).select("seq", "auction_id", "amount_refusal")
 
@@ -73,7 +72,7 @@ def next_bid_amount(spark: SparkSession, folder: str) -> DataFrame:
     """What an automatic bid on each Active auction would cost."""
     tables = Tables(spark, folder)
     settings = tables.settings()
-    active = bidding.active_auctions(tables.auctions, high_bids(tables.bids), tables.product, settings)
+    active = bidding.active_auctions(tables.auctions, tables.bids, tables.product, settings)
     return bidding.next_bid_amount(active, settings).select("auction_id", "next_bid")
 
 

@@ -22,7 +22,7 @@ requests AS (
            CASE WHEN auction_id IS NULL OR ts > a.expire_date OR ts > campaign_end THEN 'AUCTION_UNAVAILABLE'
                 WHEN ts < start_date THEN 'TOO_EARLY' END AS window_refusal,
            CASE WHEN known_customer THEN window_refusal ELSE 'UNKNOWN_CUSTOMER' END AS refusal,
-           CASE WHEN auction_id IS NULL THEN NULL
+           CASE WHEN auction_id IS NULL THEN 'AUCTION_UNAVAILABLE'
                 WHEN amount < next_bid THEN 'BID_TOO_LOW'
                 WHEN amount IS NOT NULL AND high_bid IS NULL THEN 'FIRST_BID_IGNORED'
                 WHEN coalesce(amount, next_bid) > cap_price THEN 'BID_ABOVE_CAP' END AS amount_refusal

@@ -68,12 +68,52 @@ def rejection_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejections(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole error channel: the campaign's refused calls, and history calls for customers with no stored bid."""
+    """The whole error channel: the campaign's refused calls, and history calls made before the customer's first bid."""
     tables = Tables(spark, folder)
     settings = tables.settings()
-    strangers = history.customers_without_bids(calls.requests(tables.commands, codes.HISTORY), tables.bids)
-    unanswered = strangers.withColumns({"kind": F.lit(codes.HISTORY), "outcome": F.lit(codes.NEVER_BID)})
-    return monitoring.rejections(stack([trial_campaign(tables, settings).outcomes, unanswered]), settings)
+    campaign = trial_campaign(tables, settings).materialized()
+    requests = calls.requests(tables.commands, codes.HISTORY, calls.IDENTITY)
+    strangers = history.as_refusals(history.customers_without_bids_as_of(requests, campaign))
+    return monitoring.rejections(stack([campaign.outcomes, strangers]), settings)
+
+
+def store_refusals(spark: SparkSession, folder: str, switch_at: datetime = datetime(2023, 11, 24)) -> DataFrame:
+    """Publish every call that any job of a store refused, with the job and a readable reason.
+
+    The calls before ``switch_at`` go through the mixed job. The later ones go, kind by kind, through the jobs that
+    add listings, place bids, cancel auctions and answer history requests.
+    """
+    tables = Tables(spark, folder)
+    path, is_early = trial_store(tables), F.col("ts") < at(switch_at)
+    later = tables.commands.where(~is_early)
+    auction.apply_batch(path, tables.commands.where(is_early), tables, "early", check_history=True)
+    auction.add_listings(path, later, tables, "late")
+    auction.place_bids(path, later, tables, "late")
+    auction.cancel_auctions(path, later, "late")
+    auction.answer_history(path, later, "late")
+    return reports.report_refusals(read_state(spark, path), scratch_folder(spark, "reports"))
+
+
+def reschedule_campaign(
+    spark: SparkSession,
+    folder: str,
+    changed_at: datetime = datetime(2023, 11, 12),
+    start: datetime = datetime(2023, 11, 16),
+    end: datetime = datetime(2023, 11, 29, 23, 59, 59),
+) -> DataFrame:
+    """Move the campaign to new dates while the store is running, with one outcome per call from before and after.
+
+    Calls from ``changed_at`` on obey the new dates. Auctions that exist by then keep their own. An accepted add
+    also shows its auction's start and expiry.
+    """
+    tables = Tables(spark, folder)
+    path, is_early = trial_store(tables), F.col("ts") < at(changed_at)
+    auction.apply_batch(path, tables.commands.where(is_early), tables, "before the change")
+    auction.change_settings(spark, path, campaign_start=start, campaign_end=end)
+    auction.apply_batch(path, tables.commands.where(~is_early), tables, "after the change")
+    state = read_state(spark, path)
+    terms = state.auctions.select(F.col("auction_id").alias("seq"), "start_date", "expire_date")
+    return state.read(auction.OUTCOMES).select(*OUTCOME_COLUMNS).join(terms, "seq", "left")
 
 
 def outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +154,9 @@ def late_call_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocked_relistings(spark: SparkSession, folder: str) -> DataFrame:
     """The expired auctions that blocked a relisting because no close had run yet: the cost of closing late."""
-    return monitoring.blocked_relistings(trial_campaign(Tables(spark, folder)))
+    tables = Tables(spark, folder)
+    settings = tables.settings()
+    return monitoring.blocked_relistings(trial_campaign(tables, settings), tables.commands, settings)
 
 
 def lost_first_bids(spark: SparkSession, folder: str) -> DataFrame:

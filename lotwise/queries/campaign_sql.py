@@ -170,7 +170,16 @@ BLOCKED_RELISTINGS = f"""
 SELECT a.auction_id, a.product_id, a.expire_date, if(a.status = 'Active', NULL, a.end_date) AS freed_at,
        count(*) AS blocked_requests, min(o.ts) AS first_blocked_at
 FROM outcomes o JOIN final_auctions a ON a.auction_id = o.met
-WHERE o.outcome = 'ALREADY_LISTED' AND o.ts > a.expire_date
+WHERE o.outcome = 'ALREADY_LISTED'
+  AND o.seq IN (SELECT seq FROM proposals WHERE date_refusal IS NULL)
+  AND NOT EXISTS (
+      FROM all_auctions running
+      LEFT JOIN calls listing ON listing.seq = running.auction_id
+      LEFT JOIN endings e ON e.auction_id = running.auction_id
+      WHERE running.product_id = o.product_id AND running.status = 'Active' AND running.expire_date >= o.ts
+        AND (listing.seq IS NULL OR (listing.ts, listing.seq) < (o.ts, o.seq))
+        AND (e.seq IS NULL OR (e.ts, e.seq) > (o.ts, o.seq))
+  )
 GROUP BY ALL
 """
 

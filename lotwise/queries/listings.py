@@ -20,7 +20,7 @@ def add_listings(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     path = trial_store(tables, "auctions", "threshold")
-    return auction.add_listings(path, tables.commands, tables, "log").drop("ts")
+    return auction.add_listings(path, tables.commands, tables, "log").drop("ts", "customer_id")
 
 
 def list_clearance_stock(spark: SparkSession, folder: str) -> DataFrame:

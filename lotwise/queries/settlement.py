@@ -31,7 +31,7 @@ def cancel_auctions(spark: SparkSession, folder: str) -> DataFrame:
     A cancelled auction ends at the time of the call, keeps its bids and gets no winner.
     """
     tables = Tables(spark, folder)
-    outcomes = auction.cancel_auctions(trial_store(tables, "auctions"), tables.commands, "log")
+    outcomes = auction.cancel_auctions(trial_store(tables, "auctions"), tables.commands, "log").drop("customer_id")
     ended = {"status": F.lit(codes.CANCELLED), "end_date": F.col("ts")}
     return outcomes.withColumns({name: F.when(rules.is_accepted(), value) for name, value in ended.items()}).drop("ts")
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotwise.jobs import ingest
+from lotwise.jobs import auction, ingest
 from lotwise.operators import audits
+from lotwise.operators.migration import LOADED
+from lotwise.plans.joins import stack
 from lotwise.queries.trials import trial_store
 from lotwise.sources import store, tables
 from lotwise.sources.schemas import RETAIL_SCHEMAS, STATE_SCHEMAS
@@ -47,6 +50,20 @@ def snapshot_state(spark: SparkSession, folder: str) -> DataFrame:
     return audits.control_totals(state.auctions, state.bids, state.threshold)
 
 
+def migrate_auction_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the auctions and bids into a store that keeps its rules, and list each row as loaded or quarantined.
+
+    A row is quarantined if it breaks a status, foreign-key or one-Active-auction rule, or depends on one that does.
+    """
+    state = auction.migrate_store(Tables(spark, folder), scratch_folder(spark, "store"))
+
+    def verdicts(table: str, key: str) -> DataFrame:
+        rows = stack([getattr(state, table), state.read(auction.QUARANTINES[table])]).fillna({"verdict": LOADED})
+        return rows.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "verdict")
+
+    return verdicts("auctions", "auction_id").union(verdicts("bids", "bid_id"))
+
+
 def ingest_commands(spark: SparkSession, folder: str) -> DataFrame:
     """File the call log into clean daily folders and a quarantine, and list each call with its verdict.
 

@@ -49,3 +49,34 @@ SELECT seq, ts::DATE AS call_day,
        received_at > ts + INTERVAL 10 MINUTE AS is_late
 FROM commands GROUP BY ALL
 """
+
+MIGRATE_AUCTION_STORE = """
+WITH RECURSIVE own AS (
+    SELECT auction_id, winner_bid,
+           CASE WHEN status NOT IN ('Active', 'Closed', 'Cancelled') THEN 'UNKNOWN_STATUS'
+                WHEN product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product)
+                    THEN 'UNKNOWN_PRODUCT'
+                WHEN status = 'Active' AND EXISTS (
+                    FROM auctions o
+                    WHERE o.product_id = a.product_id AND o.status = 'Active' AND o.auction_id < a.auction_id
+                ) THEN 'ALREADY_LISTED' END AS fault
+    FROM auctions a
+), sound_bids AS (
+    FROM bids SEMI JOIN customer_account USING (customer_id) SEMI JOIN auctions USING (auction_id)
+), fallen AS (
+    SELECT auction_id FROM own
+    WHERE fault IS NOT NULL OR winner_bid IS NOT NULL AND winner_bid NOT IN (SELECT bid_id FROM sound_bids)
+    UNION
+    SELECT own.auction_id FROM fallen JOIN sound_bids USING (auction_id) JOIN own ON winner_bid = bid_id
+), loaded AS (
+    SELECT auction_id FROM auctions ANTI JOIN fallen USING (auction_id)
+)
+SELECT 'auctions' AS table_name, auction_id AS row_id,
+       coalesce(fault, if(auction_id IN (FROM loaded), 'LOADED', 'WINNER_NOT_LOADED')) AS verdict
+FROM own
+UNION ALL
+SELECT 'bids', bid_id,
+       CASE WHEN customer_id NOT IN (SELECT customer_id FROM customer_account) THEN 'UNKNOWN_CUSTOMER'
+            WHEN auction_id IN (FROM loaded) THEN 'LOADED' ELSE 'AUCTION_NOT_LOADED' END
+FROM bids
+"""

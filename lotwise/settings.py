@@ -41,6 +41,27 @@ class Settings:
             raise ValueError(f"threshold has no value for {', '.join(missing)}")
         return cls(**values)
 
+    def changed(
+        self,
+        min_increase: Decimal | None = None,
+        max_price_ratio: float | None = None,
+        campaign_start: datetime | None = None,
+        campaign_end: datetime | None = None,
+    ) -> Settings:
+        """These settings with the given ones replaced. Fails on a ratio out of range or an end before the start."""
+        if max_price_ratio is not None and not 0 < max_price_ratio <= 1:
+            raise ValueError(f"max_price_ratio must be above 0 and at most 1, not {max_price_ratio}")
+        start, end = campaign_start or self.campaign_start, campaign_end or self.campaign_end
+        if (campaign_start or campaign_end) and end < start:
+            raise ValueError(f"the campaign would end at {end}, before its start at {start}")
+        return replace(
+            self,
+            min_increase=self.min_increase if min_increase is None else min_increase,
+            max_price_ratio=max_price_ratio or self.max_price_ratio,
+            campaign_start=start,
+            campaign_end=end,
+        )
+
     def as_documented(self) -> Settings:
         """The same settings under the written campaign rules, which turn both switches on."""
         return replace(self, clamp_expiry=True, accept_explicit_first_bid=True)

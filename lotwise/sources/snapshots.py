@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import Any, Self
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -21,6 +23,9 @@ from pyspark.sql.types import StructType
 from lotwise.plans.concurrency import together
 from lotwise.sources import files
 
+# This many folders that were merged equally often are merged into one.
+MERGED_AT_ONCE = 8
+
 
 @dataclasses.dataclass(frozen=True)
 class Snapshot:
@@ -78,6 +83,20 @@ class Snapshot:
         others = {name: folders for name, folders in self.folders.items() if name not in tables}
         return dataclasses.replace(self, folders=others)._write(tables, filed_by or {})
 
+    def compact(self, table: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> Self:
+        """Merge the folders that appends have added to a table, if there are enough; ``reduce`` may drop stale rows.
+
+        Only folders of one generation are merged. After n appends, a table has in the order of log n folders and a
+        row has been rewritten as many times. The first folder, which may be a large import, is never rewritten.
+        """
+        added = self.folders.get(table, [])[1:]
+        due = list(takewhile(lambda folder: _generation(folder) == _generation(added[-1]), reversed(added)))
+        if len(due) < MERGED_AT_ONCE:
+            return self
+        rows = reduce(self.read(table, due)) if reduce else self.read(table, due).hint("rebalance")
+        rest = self.keep(table, self.folders[table][: -len(due)])
+        return rest._write({table: rows}, {}, f"-merged{_generation(due[0]) + 1}").compact(table, reduce)
+
     def adopt(self, table: str, path: str, schema: StructType) -> Self:
         """Start a table from existing Parquet data without copying it. That data must then stay as it is."""
         return self._with_table(table, [files.absolute(self.spark, path)], schema)
@@ -109,8 +128,8 @@ class Snapshot:
             if f"{table}/{name}" not in used
         ]
 
-    def _write(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str]) -> Self:
-        folders = {name: f"{name}/v{self.version + 1}-{uuid4().hex[:12]}" for name in tables}
+    def _write(self, tables: Mapping[str, DataFrame], filed_by: Mapping[str, str], suffix: str = "") -> Self:
+        folders = {name: f"{name}/v{self.version + 1}-{uuid4().hex[:12]}{suffix}" for name in tables}
 
         def write(name: str) -> None:
             writer = filed_writer(tables[name], filed_by[name]) if name in filed_by else tables[name].write
@@ -126,6 +145,11 @@ class Snapshot:
         return dataclasses.replace(self.keep(table, folders), schemas={**self.schemas, table: schema.jsonValue()})
 
 
+def _generation(folder: str) -> int:
+    merged = re.search(r"-merged(\d+)$", folder)
+    return int(merged[1]) if merged else 0
+
+
 def filed_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer with one subfolder per value. Each gets few files, yet several tasks can share a large one."""
     return rows.hint("rebalance", column).write.partitionBy(column)

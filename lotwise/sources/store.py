@@ -1,8 +1,10 @@
 """The auction store: ``auctions``, ``bids`` and ``threshold``, always committed together.
 
-Only Active auctions ever change. So a job writes just the auctions that were Active or are new, in their
-new state, and the table is that newest folder plus the ended auctions of the older ones. Bids are only
-appended. What a batch writes therefore follows its calls and the Active auctions, not the store's history.
+An auction changes twice at most: it is listed, and it ends. Both are appended, and an ended row stands for the Active
+row with its id. Bids are only appended too, so what a batch writes follows what it changes.
+
+So that what a batch reads does not follow the store's history either, the store keeps a digest: the Active auctions
+and their leading bids. The current state is that digest and the few folders that were added since.
 """
 
 from __future__ import annotations
@@ -16,12 +18,21 @@ from pyspark.sql import functions as F
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import day_of
-from lotwise.operators.settlement import leaders_as_bids
+from lotwise.operators.settlement import bids_on_active, leaders_as_bids, winning_bids
+from lotwise.plans.joins import stack
 from lotwise.settings import Settings
 from lotwise.sources.schemas import AUCTIONS, BIDS, STATE_SCHEMAS, THRESHOLD
 from lotwise.sources.snapshots import Snapshot
 from lotwise.sources.tables import Tables, literal_rows
 
+# The calls that a live feed holds back. The feed releases these folders itself.
+WAITING = "waiting_calls"
+
+_DIGESTS = {"auctions": "active_digest", "bids": "leader_digest"}
+# The digest is renewed once this many folders were added to a table, and this many finished batches are remembered.
+_DIGEST_EVERY = 16
+_REMEMBERED_BATCHES = 100
+
 
 class AuctionStore(Snapshot):
     """One version of the auction tables and of the batches that were applied to them."""
@@ -29,17 +40,20 @@ class AuctionStore(Snapshot):
     @property
     def auctions(self) -> DataFrame:
         """Every auction, once."""
-        newest = self.read_newest("auctions").select(*AUCTIONS.names)
-        older = self.folders["auctions"][:-1]
-        if not older:
-            return newest
-        ended = self.read("auctions", older).where(~F.col("status").eqNullSafe(codes.ACTIVE))
-        return ended.select(*AUCTIONS.names).unionByName(newest)
+        rows = self.read("auctions").select(*AUCTIONS.names)
+        if len(self.folders["auctions"]) == 1:
+            return rows
+        return rows.where(~F.col("status").eqNullSafe(codes.ACTIVE)).unionByName(self.active_auctions)
 
     @property
     def active_auctions(self) -> DataFrame:
         """The auctions that a batch can change."""
-        return self.read_newest("auctions").where(rules.has_status(codes.ACTIVE)).select(*AUCTIONS.names)
+        digest, added = self._digest_and_added("auctions")
+        is_active = rules.has_status(codes.ACTIVE)
+        if added is None:
+            return digest.where(is_active).select(*AUCTIONS.names)
+        listed = digest.unionByName(added).where(is_active)
+        return listed.join(added.where(~is_active), "auction_id", "left_anti").select(*AUCTIONS.names)
 
     @property
     def bids(self) -> DataFrame:
@@ -48,16 +62,8 @@ class AuctionStore(Snapshot):
 
     @property
     def contending_bids(self) -> DataFrame:
-        """Bids that include the leading bid of every Active auction.
-
-        :meth:`upsert_standings` stores each auction with its leading bid. As long as no bid has been added since,
-        those few are returned, without their dates, and a batch need not scan the whole bids table.
-        """
-        newest = self.read_newest("auctions")
-        leaders_are_current = self.notes.get("leaders_cover") == self.folders["bids"][-1]
-        if not leaders_are_current or "high_bid" not in newest.columns:
-            return self.bids
-        return leaders_as_bids(newest.where(rules.has_status(codes.ACTIVE)))
+        """Bids that include the leading bid of every Active auction. Those from the digest have no date."""
+        return stack(rows for rows in self._digest_and_added("bids") if rows is not None)
 
     @property
     def threshold(self) -> DataFrame:
@@ -72,33 +78,52 @@ class AuctionStore(Snapshot):
         """A draft whose ``threshold`` holds these settings."""
         return self.replace({"threshold": _threshold(self.spark, settings)})
 
-    def upsert_auctions(self, auctions: DataFrame) -> Self:
-        """A draft with the new state of all :attr:`active_auctions`, plus any new auctions."""
-        return self.append({"auctions": auctions})
-
-    def upsert_standings(self, standings: DataFrame, new_bids: DataFrame, **logs: DataFrame) -> Self:
-        """Like :meth:`upsert_auctions`, and append ``new_bids`` and any ``logs`` at the same time.
-
-        ``standings`` are auctions that carry their leading bid, with the new bids taken into account.
-        """
-        draft = self.append({"auctions": standings, "bids": new_bids, **logs})
-        return draft.note(leaders_cover=draft.folders["bids"][-1])
+    def with_rows(self, auctions: DataFrame, bids: DataFrame, **others: DataFrame) -> Self:
+        """A draft in which these are all the auctions and bids. Bids that have a ``bid_day`` are filed by it."""
+        filed_by = {"bids": "bid_day"} if "bid_day" in bids.columns else None
+        return self.replace({"auctions": auctions, "bids": bids, **others}, filed_by).note(digest_covers={})
+
+    def upsert_auctions(self, changed: DataFrame, **appended: DataFrame) -> Self:
+        """A draft with newly listed or ended auctions, and with rows appended to other tables at the same time."""
+        return self.append({"auctions": changed.select(*AUCTIONS.names), **appended})
+
+    def tidied(self) -> Self:
+        """A draft with the same rows in few folders, and with a new digest if the last is stale. Jobs start here."""
+        draft = self
+        for table in self.folders.keys() - {*_DIGESTS, WAITING}:
+            draft = draft.compact(table)
+        covers = self.notes.get("digest_covers", {})
+        added = max(len(self.folders.get(table, ())) - covers.get(table, 1) for table in _DIGESTS)
+        if "bids" not in self.folders or added < (_DIGEST_EVERY if covers else 1):
+            return draft
+        active = self.active_auctions
+        leaders = leaders_as_bids(winning_bids(bids_on_active(self.contending_bids, active)))
+        draft = draft.replace({_DIGESTS["auctions"]: active, _DIGESTS["bids"]: leaders})
+        draft = draft.compact("auctions").compact("bids")
+        return draft.note(digest_covers={table: len(draft.folders[table]) for table in _DIGESTS})
 
     def has_batch(self, table: str, batch: str) -> bool:
-        """Whether a batch of this name has put its outcomes in ``table``."""
-        return f"{table}:{batch}" in self.notes.get("batches", {})
+        """Whether a batch of this name is among the latest that have put their outcomes in ``table``."""
+        return f"{table}:{batch}" in self.notes.get("batches", [])
 
     def record_batch(self, table: str, batch: str, outcomes: DataFrame) -> Self:
-        """A draft with a batch's outcomes appended to ``table`` and the batch marked as finished."""
-        return self.append({table: outcomes}).finish_batch(table, batch)
+        """A draft with a batch's outcomes appended to ``table`` under its name, and the batch marked as finished."""
+        return self.append({table: outcomes.withColumn("batch", F.lit(batch))}).finish_batch(table, batch)
 
     def finish_batch(self, table: str, batch: str) -> Self:
-        """A draft in which the rows last written to ``table`` are the outcomes of a finished batch."""
-        return self.note(batches={**self.notes.get("batches", {}), f"{table}:{batch}": self.folders[table][-1]})
+        """A draft that remembers a batch as finished. A repeat of a forgotten one runs, but finds no new call."""
+        return self.note(batches=[*self.notes.get("batches", []), f"{table}:{batch}"][-_REMEMBERED_BATCHES:])
 
     def batch_outcomes(self, table: str, batch: str) -> DataFrame:
         """What a finished batch recorded."""
-        return self.read(table, [self.notes["batches"][f"{table}:{batch}"]])
+        return self.read(table).where(F.col("batch") == batch).drop("batch")
+
+    def _digest_and_added(self, table: str) -> tuple[DataFrame, DataFrame | None]:
+        """A table's digest, or its first folder if it has none yet, and the rows that were appended since."""
+        covered = self.notes.get("digest_covers", {}).get(table)
+        digest = self.read(_DIGESTS[table]) if covered else self.read(table, self.folders.get(table, [])[:1])
+        added = self.folders[table][covered or 1 :]
+        return digest, self.read(table, added) if added else None
 
 
 def init_state(spark: SparkSession, path: str, settings: Settings | None = None) -> AuctionStore:
@@ -136,11 +161,11 @@ def adopt_state(tables: Tables, path: str, names: Iterable[str] = tuple(STATE_SC
 def write_state(state: AuctionStore | Tables, path: str) -> AuctionStore:
     """Copy the three tables to ``path`` as one self-contained snapshot, with the bids filed by day.
 
-    Given a store's own path, this compacts the many folders that its batches have left.
+    Given a store's own path, this rewrites each of the three as one folder.
     """
     dated_bids = state.bids.withColumn("bid_day", day_of("bid_date"))
-    tables = {"auctions": state.auctions, "bids": dated_bids, "threshold": state.threshold}
-    return AuctionStore.latest(state.spark, path).replace(tables, filed_by={"bids": "bid_day"}).commit()
+    store = AuctionStore.latest(state.spark, path)
+    return store.with_rows(state.auctions, dated_bids, threshold=state.threshold).commit()
 
 
 def _threshold(spark: SparkSession, settings: Settings) -> DataFrame:

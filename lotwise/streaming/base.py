@@ -61,6 +61,10 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, snapshot: Snapshot) -> Snapshot:
         """Write one micro-batch and return the draft to commit."""
 
+    def tidy(self, snapshot: Snapshot) -> Snapshot:
+        """Keep the folders that the batches add few. Runs before each batch, and is committed with it."""
+        return snapshot.compact(self.result_table)
+
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new files at this interval."""
         return self._writer().trigger(processingTime=interval).start()
@@ -102,7 +106,7 @@ class StreamJob(ABC):
         if number > committed:
             self.tables.refresh()
             with scratch_scope():
-                self.store(batch, snapshot).note(stream_batch=number).commit()
+                self.store(batch, self.tidy(snapshot)).note(stream_batch=number).commit()
         else:
             # A repeated batch is not stored again, but must run so that Spark saves its operators' state.
             batch.write.format("noop").mode("append").save()

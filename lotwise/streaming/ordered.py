@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from lotwise import codes
 from lotwise.functions import rules
 from lotwise.functions.timestamps import at
-from lotwise.jobs.auction import OUTCOMES, draft_campaign
+from lotwise.jobs.auction import OUTCOMES, draft_campaign, feed_complete_until
 from lotwise.operators import visits
 from lotwise.operators.calls import of_kind
 from lotwise.operators.campaign import CALL_COLUMNS, CAMPAIGN_TABLES
+from lotwise.plans.narrowing import narrowed
 from lotwise.settings import Settings
 from lotwise.sources.snapshots import Snapshot
-from lotwise.sources.store import AuctionStore, read_state
+from lotwise.sources.store import WAITING, AuctionStore, read_state
 from lotwise.streaming.base import CallStreamJob
 
-WAITING = "waiting_calls"
 _START_OF_TIME = datetime(1000, 1, 1)
 
 
@@ -111,8 +111,27 @@ class LiveAuction(OrderedCallJob):
     def wanted(self) -> Column:
         return F.col("kind").isin(*codes.CHANGING_KINDS)
 
+    def tidy(self, snapshot: AuctionStore) -> AuctionStore:
+        return snapshot.tidied()
+
     def advance(self, calls: DataFrame, start: datetime, end: datetime, draft: AuctionStore) -> AuctionStore:
-        return draft_campaign(draft, calls, self.tables, self.settings, log_changes=True)
+        return draft_campaign(draft, calls, self.tables, f"live until {end}", self.settings, log_changes=True)
+
+
+def queue_calls(path: str, commands: DataFrame, batch: str) -> None:
+    """Put calls made by hand among those that the live auction holds back, so that it judges them in their turn.
+
+    They must not be from before the time until which the feed is complete. Queuing a batch again changes nothing.
+    """
+    store = read_state(commands.sparkSession, path)
+    if store.has_batch(WAITING, batch):
+        return
+    calls, until = of_kind(commands, *codes.CHANGING_KINDS).select(*LiveAuction.columns), feed_complete_until(store)
+    first, last = calls.agg(F.min("ts"), F.max("ts").cast("string")).first()
+    if until is None or (first and first < until):
+        raise ValueError("only calls that are ahead of a store's live feed can be queued")
+    draft = store.append({WAITING: calls}).finish_batch(WAITING, batch)
+    draft.note(last_ts={**draft.notes["last_ts"], draft.folders[WAITING][-1]: last}).commit()
 
 
 @dataclass(frozen=True)
@@ -160,7 +179,8 @@ class ListingResponse(OrderedCallJob):
 
     def advance(self, calls: DataFrame, start: datetime, end: datetime, draft: Snapshot) -> Snapshot:
         is_due = (F.col("ts") > at(start - self.within)) & (F.col("ts") <= at(end - self.within))
-        adds, bids = of_kind(calls, codes.ADD).where(is_due), of_kind(calls, codes.BID)
+        adds = of_kind(calls, codes.ADD).where(is_due)
+        bids = narrowed(of_kind(calls, codes.BID), adds.select("product_id"))
         return draft.append({self.result_table: visits.listing_response(adds, bids, self.within)})
 
 

@@ -13,14 +13,21 @@ from lotwise.functions.money import total
 from lotwise.operators import sales
 from lotwise.operators.settlement import bid_rank, leading_bid
 from lotwise.plans.joins import top_per_group
+from lotwise.plans.narrowing import narrowed
+from lotwise.sources.scratch import materialize
 from lotwise.sources.snapshots import Snapshot
+from lotwise.sources.tables import Tables
 from lotwise.streaming.base import StreamJob
 
 
 class HighBids(StreamJob):
-    """The high bid and leader of every Active auction, from a feed of bids, in table ``high_bids``."""
+    """The high bid and leader of every Active auction, from a feed of bids. Read them with :meth:`result`.
 
-    result_table = "high_bids"
+    Each batch appends to ``bid_totals`` the new totals of the auctions that it touched, whatever their status. Which
+    are Active is decided on reading, so an auction that closes or appears between two batches is shown rightly.
+    """
+
+    result_table = "bid_totals"
     joined_tables = ("auctions",)
     output_mode = "update"
 
@@ -35,16 +42,23 @@ class HighBids(StreamJob):
             )
         )
 
+    def tidy(self, snapshot: Snapshot) -> Snapshot:
+        return snapshot.compact(self.result_table, _newest_totals)
+
     def store(self, batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        active = self.tables.auctions.where(rules.has_status(codes.ACTIVE))
-        changed = batch.join(active, "auction_id").select(
-            "auction_id", "product_id", "bid_count", "last_bid_date", *leading_bid("best")
-        )
-        if self.result_table in snapshot.folders:
-            # Of an auction's stored and changed row, the one that has seen more bids is the newer.
-            both = snapshot.read(self.result_table).unionByName(changed)
-            changed = top_per_group(both, ["auction_id"], [F.desc("bid_count")], 1).drop("rank")
-        return snapshot.replace({self.result_table: changed})
+        changed = batch.select("auction_id", "bid_count", "last_bid_date", *leading_bid("best"))
+        return snapshot.append({self.result_table: changed})
+
+    def result(self) -> DataFrame:
+        """One row for each auction that is Active now and has a bid."""
+        self.tables.refresh()
+        active = self.tables.auctions.where(rules.has_status(codes.ACTIVE)).select("auction_id", "product_id")
+        return _newest_totals(active.join(super().result(), "auction_id"))
+
+
+def _newest_totals(totals: DataFrame) -> DataFrame:
+    """Of an auction's rows, the one that has seen most bids is the newest."""
+    return top_per_group(totals, ["auction_id"], [F.desc("bid_count")], 1).drop("rank")
 
 
 @dataclass(frozen=True)
@@ -64,9 +78,9 @@ class CityMargin(StreamJob):
         return self.read_feed("order_detail").select("sales_order_id", "product_id", "order_qty", "unit_price")
 
     def store(self, batch: DataFrame, snapshot: Snapshot) -> Snapshot:
-        orders = sales.orders_in(self.tables.order_header).withColumn("order_year", F.year("order_date"))
-        lines = sales.margin_lines(batch, orders, self.tables)
-        links = sales.named_city_links(self.tables, self.country)
+        tables = self._context_of(batch)
+        lines = sales.margin_lines(batch, tables.order_header, tables)
+        links = sales.named_city_links(tables, self.country)
         rows = sales.margin_by_city(lines, links, ["order_year"]).drop("units")
         if self.result_table in snapshot.folders:
             rows = snapshot.read(self.result_table).unionByName(rows)
@@ -74,3 +88,22 @@ class CityMargin(StreamJob):
             F.sum("line_count").alias("line_count"), total("margin").alias("margin")
         )
         return snapshot.replace({self.result_table: merged})
+
+    def _context_of(self, lines: DataFrame) -> Tables:
+        """Only the orders, products, accounts and addresses of a batch's lines, so that its joins are as small."""
+        tables, year = self.tables, F.year("order_date").alias("order_year")
+        orders = sales.orders_in(tables.order_header).select("sales_order_id", "customer_id", year)
+        orders = materialize(narrowed(orders, lines.select("sales_order_id")))
+        accounts = materialize(narrowed(tables.customer_account, orders.select("customer_id")))
+        people = accounts.select(F.col("person_id").alias("business_entity_id"))
+        links = materialize(narrowed(tables.entity_address, people))
+        return Tables(
+            self.spark,
+            tables.folder,
+            order_header=orders,
+            product=narrowed(tables.product, lines.select("product_id")),
+            customer_account=accounts,
+            entity_address=links,
+            address=narrowed(tables.address, links.select("address_id")),
+            state_province=tables.state_province,
+        )

@@ -18,6 +18,8 @@ WITH_A_PATH_FOR_HOT_KEYS = [
     "bid_rule_audit",
     "overlapping_auctions",
     "city_margin_ranking",
+    "city_assortment",
+    "migrate_auction_store",
     "runner_up_offers",
     "auction_vs_retail_price",
     "relisting_runs",

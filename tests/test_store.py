@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -142,7 +143,7 @@ def test_batches_equal_the_whole_log_despite_a_crash_a_repeat_and_an_overlap(spa
     jobs.apply_batch(path, first, tables, "first")
     before = read_state(spark, path)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(AuctionStore, "upsert_standings", fail)
+        patch.setattr(AuctionStore, "upsert_auctions", fail)
         jobs.apply_batch(path, tables.commands, tables, "all")
     jobs.apply_batch(path, first, tables, "first")
     assert read_state(spark, path) == before
@@ -187,6 +188,69 @@ def test_changing_one_setting_keeps_the_others(spark, path):
     assert read_state(spark, path).settings() == Settings(max_price_ratio=0.9)
 
 
+def test_moved_campaign_dates_govern_later_listings_and_survive_an_install(spark, shop, path, tables_of):
+    start, end = datetime(2030, 1, 1), datetime(2030, 1, 15)
+    with pytest.raises(ValueError, match="before its start"):
+        jobs.change_settings(spark, path, campaign_start=start)
+    jobs.change_settings(spark, path, campaign_start=start, campaign_end=end)
+    assert init_state(spark, path).settings() == Settings(campaign_start=start, campaign_end=end)
+    ahead = tables_of(commands=[call(200, datetime(2029, 1, 1), "add", 2)]).commands
+    assert rows_of(jobs.add_listings(path, ahead, shop, "ahead"), "outcome", "start_date") == [("ACCEPTED", start)]
+
+
+def test_a_batch_writes_only_the_auctions_that_it_changes(spark, shop, path, tables_of):
+    written = []
+    for seq, kind in enumerate(["bid", "bid", "cancel"], 200):
+        jobs.apply_batch(path, tables_of(commands=[call(seq, november(15), kind, 1)]).commands, shop, str(seq))
+        written.append(rows_of(read_state(spark, path).read_newest("auctions"), "auction_id", "status"))
+    assert written == [[], [], [(1, "Cancelled")]]
+    assert rows_of(read_state(spark, path).contending_bids, "bid_id") == [(7,), (200,), (201,)]
+
+
+def test_fifty_batches_leave_few_folders_and_every_row(spark, shop, path, tables_of):
+    store, ids = read_state(spark, path), range(100, 150)
+    for n in ids:
+        ended = [auction(n - 20, n, status="Closed")] if n - 20 in ids else []
+        new = tables_of(auctions=[auction(n, n), *ended], bids=[bid(n, n, 60), bid(n + 100, n, 50)])
+        store = store.tidied().upsert_auctions(new.auctions, bids=new.bids).record_batch("log", str(n), new.bids)
+        store = store.commit()
+        assert max(map(len, store.folders.values())) <= 20
+    added = [(n, "Closed" if n < 130 else "Active") for n in ids]
+    assert rows_of(store.auctions, "auction_id", "status") == rows_of(shop.auctions, "auction_id", "status") + added
+    assert store.bids.count() == 103
+    assert {(n,) for n in range(130, 150)} <= set(rows_of(store.contending_bids, "bid_id"))
+    assert rows_of(store.batch_outcomes("log", "103"), "bid_id") == [(103,), (203,)]
+
+
+def test_a_migration_quarantines_along_chains_keeps_circles_and_is_repeatable(spark, tables_of, path, tmp_path):
+    def won_by(auction_id: int, winner_bid: int) -> dict:
+        return auction(auction_id, None, status="Closed", winner_bid=winner_bid)
+
+    faulty = [auction(1, 1, status="ACTIVE"), auction(2, 9), auction(4, 1), won_by(5, 99)]
+    chain = [won_by(11, 101), won_by(12, 111), won_by(13, 112)]
+    sound = [auction(3, 1), won_by(21, 122), won_by(22, 121)]
+    bids = [bid(100 + n, n, 60) for n in (1, 11, 12, 21, 22, 77)] + [bid(99, 5, 60, customer_id=2)]
+    known = {"product": [product(1)], "customer_account": [{"customer_id": 1}]}
+    tables = tables_of(auctions=faulty + chain + sound, bids=bids, **known)
+
+    store = jobs.migrate_store(tables, str(tmp_path / "new"))
+    assert jobs.migrate_store(tables, store.root) == store
+    assert rows_of(store.auctions) == rows_of(tables_of(auctions=sound).auctions)
+    assert rows_of(store.bids, "bid_id") == [(121,), (122,)]
+    assert rows_of(store.read("quarantined_auctions"), "auction_id", "verdict") == [
+        (1, "UNKNOWN_STATUS"),
+        (2, "UNKNOWN_PRODUCT"),
+        (4, "ALREADY_LISTED"),
+        *((n, "WINNER_NOT_LOADED") for n in (5, 11, 12, 13)),
+    ]
+    assert rows_of(store.read("quarantined_bids"), "bid_id", "verdict") == [
+        (99, "UNKNOWN_CUSTOMER"),
+        *((n, "AUCTION_NOT_LOADED") for n in (101, 111, 112, 177)),
+    ]
+    with pytest.raises(FileExistsError):
+        jobs.migrate_store(tables, path)
+
+
 @pytest.mark.parametrize("rows", [0, 2])
 def test_jobs_need_exactly_one_row_of_settings(tables_of, tmp_path, rows):
     tables = tables_of(threshold=[asdict(Settings())] * rows)

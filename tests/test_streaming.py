@@ -10,6 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lotwise.cli import main
+from lotwise.jobs import auction as jobs
 from lotwise.queries import streams_sql
 from lotwise.settings import Settings
 from lotwise.sources.snapshots import Snapshot
@@ -18,7 +20,7 @@ from lotwise.sources.tables import SourceError, Tables
 from lotwise.streaming.ordered import BidderSessions, ListingResponse, LiveAuction
 from lotwise.streaming.totals import CityMargin, HighBids
 from lotwise.streaming.windows import BidBursts, BidTraffic
-from tests.building import auction, call, november, write_rows
+from tests.building import auction, bid, call, november, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.messy import messy_tables
 from tests.one_at_a_time import AuctionHouse
@@ -113,6 +115,51 @@ def test_the_live_auction_sees_a_customer_who_registers_while_it_runs(spark, tab
     assert rows_of(job.finish(), "seq", "outcome") == [(10, "UNKNOWN_CUSTOMER"), (11, "ACCEPTED")]
 
 
+def test_high_bids_follow_auctions_that_close_or_appear_between_batches(tables_of, tmp_path):
+    tables = tables_of(auctions=[auction(1, 1), auction(3, 3)])
+    job = HighBids(tables, str(tmp_path / "feed"), str(tmp_path / "out"), max_files_per_batch=1)
+    land(tmp_path / "feed", "bids", [bid(1, 1, 60), bid(2, 2, 70)])
+    job.catch_up()
+    assert rows_of(job.result(), "auction_id") == [(1,)]
+
+    changed = [auction(1, 1, status="Closed"), auction(2, 2), auction(3, 3)]
+    write_rows(Path(tables.path("auctions")), "auctions", changed)
+    for number in range(10):
+        land(tmp_path / "feed", "bids", [bid(10 + number, 3, 80 - number)])
+    assert rows_of(job.finish(), "auction_id", "bid_count", "high_bid") == [(2, 1, 70), (3, 10, 80)]
+    stored = Snapshot.latest(tables.spark, job.output)
+    assert stored.read_newest("bid_totals").count() == 1 and len(stored.folders["bid_totals"]) == 4
+
+
+def test_a_call_by_hand_waits_its_turn_behind_the_live_feed(spark, tables_of, tmp_path):
+    tables = tables_of(auctions=[auction(1, 1)], customer_account=[{"customer_id": 1}])
+    job = LiveAuction(tables, str(tmp_path / "feed"), adopt_state(tables, str(tmp_path / "out")).root)
+    land(tmp_path / "feed", "commands", [call(10, november(14, 9), "bid", 1)])
+    job.catch_up()
+
+    overtaking = tables_of(commands=[call(11, november(14, 9, 1), "cancel", 1)]).commands
+    with pytest.raises(ValueError, match="ahead of the live feed"):
+        jobs.apply_batch(job.output, overtaking, tables, "by hand")
+    where = ["--store", job.output, "--sources", tables.folder]
+    for time in ("09:01", "09:02"):
+        main(["call", "cancel", *where, "--seq", "11", "--product", "1", "--as-of", f"2023-11-14T{time}"])
+    assert rows_of(job.finish(), "seq", "outcome") == [(10, "ACCEPTED"), (11, "ACCEPTED")]
+    assert rows_of(read_state(spark, job.output).auctions, "status", "end_date") == [("Cancelled", november(14, 9, 1))]
+
+
+def test_a_close_does_not_take_the_win_from_a_bid_that_is_still_waiting(spark, tables_of, tmp_path):
+    tables = tables_of(auctions=[auction(1, 1)], customer_account=[{"customer_id": 1}])
+    job = LiveAuction(tables, str(tmp_path / "feed"), adopt_state(tables, str(tmp_path / "out")).root)
+    land(tmp_path / "feed", "commands", [call(10, november(19, 23, 58), "bid", 1)])
+    job.catch_up()
+    assert rows_of(jobs.close_expired(spark, job.output, november(20, 0, 1)).auctions, "status") == [("Active",)]
+
+    land(tmp_path / "feed", "commands", [call(11, november(20, 0, 20), "ping")])
+    job.catch_up()
+    closed = jobs.close_expired(spark, job.output, november(20, 0, 21)).auctions
+    assert rows_of(closed, "status", "winner_bid") == [("Closed", 10)]
+
+
 def test_an_hour_is_written_once_complete_and_a_call_at_the_allowed_delay_still_counts(tables_of, tmp_path):
     job = BidTraffic(tables_of(), str(tmp_path / "feed"), str(tmp_path / "out"))
     last_instant = november(14, 10) - timedelta(microseconds=1)
