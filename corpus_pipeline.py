@@ -6,6 +6,8 @@ last return the columns that they were given.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.llm import mixing
@@ -14,7 +16,8 @@ from lotwise.llm.frames import read_table
 from lotwise.llm.near_duplicates import drop_near_duplicates
 from lotwise.llm.quality import drop_low_quality
 from lotwise.llm.queries import SHARD_DIMENSIONS, SHARDS, SOURCE_WEIGHTS, review_model
-from lotwise.llm.sharding import hilbert_shards
+from lotwise.llm.sharding import hilbert_shards, write_shards
+from lotwise.session import build_session
 from lotwise.sources.scratch import Passes
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store its shards."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sources", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards and their bounds")
+    args = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), args.sources), SHARD_DIMENSIONS, args.output)
+
+
+if __name__ == "__main__":
+    main()
