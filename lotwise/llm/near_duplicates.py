@@ -10,8 +10,9 @@ No list is capped, and none is expanded into all its pairs:
 2. Similar sketches share many values, so each document can stay out of its longest lists and still meet all its
    partners in another. That keeps common lines and passages from bringing documents together.
 3. Each member of a list is compared with two leaders of the list, which joins a group of copies in linear work.
-4. Only lists that still span several groups go on. Counting the shingles that each of their documents has in
-   common with any other group bounds the partners it can have, and the pairs within that bound are compared.
+4. The documents of lists that still span several groups are settled exactly, by the prefix and position filters of
+   Xiao, Wang, Lin and Yu ("Efficient similarity joins for near duplicate detection", 2008) on the shingles that
+   they share with other groups. Each tries its likeliest partners first, and only then all that remain possible.
 """
 
 from __future__ import annotations
@@ -40,11 +41,13 @@ from lotwise.llm.arrays import (
 )
 from lotwise.llm.frames import texts_of, without_documents
 from lotwise.plans.graphs import connected_components
-from lotwise.plans.joins import broadcast_if_small, lookup
+from lotwise.plans.joins import broadcast_if_small, lookup, top_per_group
 from lotwise.sources.scratch import materialize, materialize_result
 
 _SET_SCHEMA = "doc_id long, size long, digest_1 long, digest_2 long, hashes array<long>"
 _DIGEST = ["digest_1", "digest_2"]
+_MEMBER = ["doc_id", "label", "size", "reach"]
+_FIRST_TRIES = 16
 _TILE_MEMBERS = 256
 
 
@@ -79,11 +82,13 @@ def near_duplicate_groups(
         sets = materialize(sets.select("doc_id", "hashes", F.slice("hashes", 1, sketch_size).alias("sketch")))
         labels = connected_components(test.links(_pairs_with_leaders(lists), sets))
 
-        unsettled = materialize(_unsettled(lists, labels))
-        if not unsettled.isEmpty():
-            contenders = materialize(_with_reach(unsettled, sets, percent))
-            links = test.links(_pairs_within_reach(contenders), sets)
-            labels = connected_components(links.union(labels.select("node", "label")))
+        unsettled = materialize(_across_groups(_labelled(lists, labels)).select("doc_id", "label").distinct())
+        contenders = materialize(_exact_lists(sets.join(broadcast_if_small(unsettled), "doc_id"), percent))
+        for pairs_of in (_likeliest_pairs, _remaining_pairs):
+            contenders = materialize(_still_open(_labelled(contenders, labels)))
+            if contenders.isEmpty():
+                break
+            labels = connected_components(test.links(pairs_of(contenders), sets).union(labels.select("node", "label")))
         return _name_components(members, labels)
 
     return materialize_result(docs.sparkSession, group)
@@ -163,34 +168,37 @@ def _pairs_with_leaders(lists: DataFrame) -> DataFrame:
     return pairs.where(F.col("a") != F.col("b")).distinct()
 
 
-def _unsettled(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """The lists whose members are not yet all in one group, with each member's group as ``label``."""
-    labelled = lists.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return _across_groups(labelled.select("value", "doc_id", "size", F.coalesce("label", "doc_id").alias("label")))
+def _labelled(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each member its present group as ``label``."""
+    joined = lists.drop("label").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.withColumn("label", F.coalesce("label", "doc_id"))
 
 
 def _across_groups(rows: DataFrame) -> DataFrame:
-    """The rows whose ``value`` occurs under more than one ``label``."""
-    values = rows.groupBy("value").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    return lookup(rows, values, "value", "left_semi")
+    """The rows whose ``value`` occurs under more than one ``label``, with its ``frequency``."""
+    is_mixed = (F.min("label") < F.max("label")).alias("mixed")
+    values = rows.groupBy("value").agg(F.count("*").alias("frequency"), is_mixed)
+    return lookup(rows, values.where("mixed").drop("mixed"), "value")
 
 
-def _with_reach(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Keep the members that can still be linked to another group; ``reach`` is the largest size of such a partner."""
-    documents = unsettled.select("doc_id", "label").distinct()
-    shingles = sets.join(documents, "doc_id").select("doc_id", "label", F.explode("hashes").alias("value"))
-    foreign = _across_groups(shingles).groupBy("doc_id").agg(F.count("*").alias("foreign"))
-    able = unsettled.join(foreign, "doc_id").where(100 * F.col("foreign") >= percent * F.col("size"))
-    reach = F.floor(F.col("foreign") * (100 + percent) / percent) - F.col("size")
-    return able.withColumn("reach", reach).drop("foreign")
+def _exact_lists(labelled_sets: DataFrame, percent: int) -> DataFrame:
+    """List each document under every shingle that can be the rarest it shares with a partner in another group.
 
-
-def _pairs_within_reach(contenders: DataFrame) -> DataFrame:
-    """The pairs from different groups of one list that are within each other's reach.
-
-    Only members outside a list's largest group look for partners, and a long list is spread over tiles.
+    Only that shingle and the commoner ones are then left to share, and ``reach`` is the largest size of a partner
+    for which they are enough.
     """
-    per_group = contenders.groupBy("value", "label").agg(
+    size = F.size("hashes").cast("long").alias("size")
+    shingles = labelled_sets.select("doc_id", "label", size, "hashes").withColumn("value", F.explode("hashes"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "value")
+    ranked = _across_groups(shingles).withColumn("left", F.row_number().over(commonest_first).cast("long"))
+    reach = F.floor(F.col("left") * (100 + percent) / percent) - F.col("size")
+    enough = ranked.where(100 * F.col("left") >= percent * F.col("size"))
+    return enough.select("value", "doc_id", "size", reach.alias("reach"))
+
+
+def _still_open(lists: DataFrame) -> DataFrame:
+    """The members that may yet link two groups. Those outside their list's largest group are ``seeking``."""
+    per_group = lists.groupBy("value", "label").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
     per_list = per_group.groupBy("value").agg(
@@ -201,14 +209,25 @@ def _pairs_within_reach(contenders: DataFrame) -> DataFrame:
         F.count("*").alias("groups"),
     )
     can_pair = [F.col("reach") >= F.col("least_size"), F.col("size") <= F.col("most_reach")]
-    members = lookup(contenders, per_list.where(F.col("groups") > 1), "value", where=can_pair)
-    member = F.struct("doc_id", "label", "size", "reach")
-    seated = members.select("value", F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile"), member.alias("a"))
-    seekers = members.where(F.col("label") != F.col("largest_group")).select(
-        "value", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), member.alias("b")
-    )
-    possible = F.expr("a.label != b.label AND a.size <= b.reach AND b.size <= a.reach")
-    pairs = lookup(seated, seekers, ["value", "tile"], where=[possible])
+    members = lookup(lists.select("value", *_MEMBER), per_list.where(F.col("groups") > 1), "value", where=can_pair)
+    return members.select("value", *_MEMBER, "tiles", (F.col("label") != F.col("largest_group")).alias("seeking"))
+
+
+def _likeliest_pairs(members: DataFrame) -> DataFrame:
+    """Pair those who are seeking with the few members of their list that have most reach to spare."""
+    spare_first = [F.col("size") - F.col("reach"), F.xxhash64("value", "doc_id")]
+    return _in_reach(members.where("seeking"), top_per_group(members, ["value"], spare_first, _FIRST_TRIES), ["value"])
+
+
+def _remaining_pairs(members: DataFrame) -> DataFrame:
+    """Pair those who are still seeking with their whole list, which is spread over tiles if it is long."""
+    seekers = members.where("seeking").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return _in_reach(seekers, members.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")), ["value", "tile"])
+
+
+def _in_reach(seekers: DataFrame, members: DataFrame, on: list[str]) -> DataFrame:
+    sides = (rows.select(*on, F.struct(*_MEMBER).alias(end)) for rows, end in ((seekers, "a"), (members, "b")))
+    pairs = lookup(*sides, on, where=[F.expr("a.label != b.label AND a.size <= b.reach AND b.size <= a.reach")])
     return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 

@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import duckdb
+import pytest
 
 from lotwise.llm import near_duplicates, queries
 from lotwise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -43,14 +44,27 @@ def test_groups_equal_brute_force_around_the_threshold(spark):
     assert rows_of(near_duplicate_groups(docs)) == brute_force(texts)
 
 
-def test_large_groups_and_a_common_passage_are_not_expanded_into_pairs(spark, monkeypatch):
-    compared, links = [], near_duplicates._Similarity.links
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each step put to the similarity test."""
+    counts, links = [], near_duplicates._Similarity.links
 
     def counting(self, pairs, sets):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return links(self, pairs, sets)
 
     monkeypatch.setattr(near_duplicates._Similarity, "links", counting)
+    return counts
+
+
+def test_a_cloud_of_copies_on_both_sides_of_the_threshold_is_settled_with_few_pairs(spark, compared):
+    base = random_words(1, 150)
+    texts = [edited(base, 1 + n % 8, 10 + n) for n in range(1_000)]
+    assert rows_of(near_duplicate_groups(table(spark, enumerate(texts)))) == brute_force(texts)
+    assert sum(compared) < 40 * len(texts)
+
+
+def test_large_groups_and_a_common_passage_are_not_expanded_into_pairs(spark, compared):
     base, passage = random_words(1, 200), random_words(2, 80)
     texts = ["the same text every time"] * 1_000 + [edited(base, 1, 10 + n) for n in range(1_000)]
     texts += [" ".join(passage + random_words(2_000 + n, 30)) for n in range(1_000)]
