@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -12,13 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from lotwise.llm.arrays import utf8_of
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
 _WORDS_PER_CALL = 2048
-_PROBE = " One  two, three.\n\nIt's 12.5%   of  café ▁ x\t y 日本 語 New York of the end. "
+_PROBE = " One  two, three.\n\nIt's 12.5%   of  café ▁ x\t y 日本 語 New York, McDonald of the END. "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,37 +33,45 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The broadcast bytes of a ``.model`` file of sentencepiece or a ``.json`` file of tokenizers."""
+    """The broadcast bytes of a ``.model`` file of sentencepiece or a ``.json`` file of tokenizers.
+
+    A word made of the letters in ``spelling`` is a unit to the tokenizer, apart from the punctuation after it, and is
+    prepared letter by letter. Such words go straight to its model, which is far quicker.
+    """
 
     content: Broadcast
     is_sentencepiece: bool
+    spelling: dict[int, str] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         """Read a file on the submitting machine. A tokenizer whose pieces span words is refused."""
-        vocabulary = cls(spark.sparkContext.broadcast(Path(path).read_bytes()), str(path).endswith(".model"))
-        encoder = vocabulary.encoder()
-        in_pieces = vocabulary.encode(encoder, vocabulary.pre_tokens(pa.array([_PROBE]))[0])
-        if list(chain.from_iterable(in_pieces)) != encoder([_PROBE])[0]:
-            raise ValueError(f"the tokenizer in {path} does not encode words independently of each other")
-        return vocabulary
+        general = cls(spark.sparkContext.broadcast(Path(path).read_bytes()), str(path).endswith(".model"))
+        choices, probe = [general], _PROBE
+        if not general.is_sentencepiece:
+            tokenizer = general._tokenizer()
+            choices.insert(0, replace(general, spelling=_spelling(tokenizer)))
+            probe += " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        [expected] = general.encoder()([probe])
+        for choice in choices:
+            if list(chain(*choice.encode(choice.encoder(), choice.pre_tokens(pa.array([probe]))[0]))) == expected:
+                return choice
+        raise ValueError(f"the tokenizer in {path} does not encode words independently of each other")
 
     def encoder(self) -> Encoder:
         """The library's encoder, with no added tokens, truncation or padding; make one per task."""
         if self.is_sentencepiece:
-            from sentencepiece import SentencePieceProcessor
-
-            processor = SentencePieceProcessor(model_proto=self.content.value)
-            return lambda texts: processor.encode(texts, num_threads=1)
+            return partial(SentencePieceProcessor(model_proto=self.content.value).encode, num_threads=1)
+        tokenizer, spelling = self._tokenizer(), self.spelling
+        is_plain = re.compile(f" [{''.join(map(chr, spelling)).strip()}]+" if spelling else "(?!)").fullmatch
+        tokenize = tokenizer.model.tokenize
 
-        from tokenizers import Tokenizer
+        def encode(text: str) -> list[int]:
+            if is_plain(text):
+                return [token.id for token in tokenize(text.translate(spelling))]
+            return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(self.content.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return lambda texts: [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return lambda texts: list(map(encode, texts))
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The pre-tokens of all texts in reading order, and how many each text has. No byte is dropped.
@@ -79,6 +92,8 @@ class Vocabulary:
         # A space that ends a text stays with the last word, since sentencepiece cannot be given that alone.
         is_cut[bounds - 1] = False
         is_cut[bounds] = True
+        if self.spelling:
+            is_cut[_marks_after(data, letters=list(self.spelling.keys() - {ord(" ")}))] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, np.diff(np.searchsorted(cuts, bounds))
@@ -88,3 +103,36 @@ class Vocabulary:
         for at in range(0, len(pre_tokens), _WORDS_PER_CALL):
             words = pre_tokens.slice(at, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             yield from encoder([word[1:] for word in words] if self.is_sentencepiece else words)
+
+    def _tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self.content.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _marks_after(data: np.ndarray, letters: list[int]) -> np.ndarray:
+    """Where punctuation from "!" to "/", but no apostrophe, follows one of these Latin letters in UTF-8."""
+    marks = np.flatnonzero((data >= ord("!")) & (data <= ord("/")) & (data != ord("'")))
+    last, lead = (data.take(marks - back, mode="clip").astype(np.int32) for back in (1, 2))
+    two_bytes = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0)
+    return marks[np.isin(np.where(last < 0x80, last, two_bytes), letters)]
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a tokenizer hands to its model for the space before a word, and for each letter that keeps a word whole."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    start = "".join(prepared(" a"))
+    spelling = {}
+    for letter in _LATIN_LETTERS:
+        words = prepared(f" a{letter}a")
+        if len(words) == 1 and words[0].startswith(start) and words[0].endswith("a"):
+            spelling[ord(letter)] = words[0][len(start) : -1]
+    return {ord(" "): start[:-1], **spelling} if spelling else {}

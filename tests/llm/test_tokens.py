@@ -35,7 +35,7 @@ def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_pre_tokens_encode_like_whole_texts(spark, name):
     draw = np.random.default_rng(0)
-    parts = [*"    \n\t\r.,'é▁  ́\x85日9", "the", "ing", "s", "A", "<|endoftext|>", "</s>"]
+    parts = [*"    \n\t\r.,'é▁  ́\x85日9", "the", "ing", *"sAİÉßǅª×", "<|endoftext|>", "</s>"]
     texts = ["".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(5_000)]
     vocabulary = Vocabulary.load(spark, tokenizer_file(name))
     words, counts = vocabulary.pre_tokens(array(texts))
@@ -43,6 +43,14 @@ def test_pre_tokens_encode_like_whole_texts(spark, name):
     assert [[id_ for _ in range(count) for id_ in next(pieces)] for count in counts] == library_ids(name, texts)
 
 
+def test_an_added_token_made_of_letters_turns_the_shortcut_for_plain_words_off(spark, tmp_path):
+    assert Vocabulary.load(spark, tokenizer_file("word_bpe_49k.json")).spelling
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    tokenizer.add_tokens(["lotwise"])
+    tokenizer.save(str(tmp_path / "extended.json"))
+    assert not Vocabulary.load(spark, str(tmp_path / "extended.json")).spelling
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.normalizer = normalizers.Strip()
