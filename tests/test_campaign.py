@@ -111,3 +111,33 @@ def test_the_error_channel_includes_history_calls(spark, tables_of):
     tables = tables_of(commands=[*commands, call(12, november(14), "cancel", 5)], bids=[bid(1, 1, 5)])
     refused = queries.rejections(spark, tables.folder).where("reason IS NOT NULL")
     assert rows_of(refused, "seq", "outcome") == [(11, "NEVER_BID"), (12, "NOT_IN_AUCTION")]
+
+
+def continued(house: AuctionHouse, rows: dict, commands: list[dict], settings: Settings) -> AuctionHouse:
+    return AuctionHouse({**rows, "auctions": house.auctions, "bids": house.bids, "commands": commands}, settings)
+
+
+def test_a_moved_campaign_equals_one_call_at_a_time(spark, messy):
+    rows, changed_at = messy_tables(1), november(15)
+    moved = Settings(campaign_start=november(16), campaign_end=november(29))
+    before = AuctionHouse({**rows, "commands": [row for row in rows["commands"] if row["ts"] < changed_at]}, Settings())
+    after = continued(before, rows, [row for row in rows["commands"] if row["ts"] >= changed_at], moved)
+    result = queries.reschedule_campaign(spark, messy, changed_at, moved.campaign_start, moved.campaign_end)
+    assert_same_rows(rows_of(result, *OUTCOME), before.outcome_rows() + after.outcome_rows())
+
+
+def test_the_refusals_of_five_jobs_equal_one_call_at_a_time(spark, messy):
+    rows, switch_at = messy_tables(1), november(18)
+    house = AuctionHouse({**rows, "commands": [row for row in rows["commands"] if row["ts"] < switch_at]}, Settings())
+    expected = {(seq, "apply_commands", outcome) for seq, outcome, _, _ in house.outcome_rows()}
+    for job, kind in (("add_listings", "add"), ("place_bids", "bid"), ("cancel_auctions", "cancel")):
+        own = [row for row in rows["commands"] if row["ts"] >= switch_at and row["kind"] == kind]
+        house = continued(house, rows, own, Settings())
+        expected |= {(seq, job, outcome) for seq, outcome, _, _ in house.outcome_rows()}
+    for request in (row for row in rows["commands"] if row["kind"] == "history"):
+        is_late, place = request["ts"] >= switch_at, (request["ts"], request["seq"])
+        new = [row for row in house.bids[len(rows["bids"]) :] if is_late or (row["bid_date"], row["bid_id"]) < place]
+        if request["customer_id"] not in {row["customer_id"] for row in rows["bids"] + new}:
+            expected.add((request["seq"], "bid_history" if is_late else "apply_commands", "NEVER_BID"))
+    found = rows_of(queries.store_refusals(spark, messy, switch_at), "seq", "job", "outcome")
+    assert found == sorted(row for row in expected if row[2] != "ACCEPTED")

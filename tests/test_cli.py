@@ -90,6 +90,28 @@ def test_reports_on_a_store_rebuilt_from_the_ingested_log(spark, shop, tmp_path)
     assert rows_of(read_published(spark, output, "stock"), "product_id", "stock_after") == [(1, 9)]
 
 
+def test_a_migrated_store_with_moved_dates_publishes_the_refusals_of_all_jobs(spark, tables_of, tmp_path):
+    day = november(29)
+    commands = [call(10, day, "add", 1), call(11, day, "bid", 1), call(12, day, "history", customer_id=1)]
+    tables = tables_of(product=[product(1)], inventory=[stock(1)], commands=commands)
+    store, sources, output = ["--store", str(tmp_path / "store")], ["--sources", tables.folder], str(tmp_path / "out")
+    batch = [*store, "--log", tables.path("commands"), "--batch", "week 48"]
+    main(["migrate", *store, *sources])
+    main(["change-settings", *store, "--campaign-end", "2023-12-31"])
+    main(["add-listings", *batch, *sources])
+    main(["place-bids", *batch, *sources])
+    main(["answer-history", *batch, "--output", output])
+    main(["rejections", *store, "--output", output])
+    refusals = rows_of(read_published(spark, output, "rejections"), "seq", "job", "outcome")
+    assert refusals == [(11, "place_bids", "UNKNOWN_CUSTOMER"), (12, "bid_history", "NEVER_BID")]
+
+
+def test_campaign_dates_count_at_the_first_install_only(spark, tmp_path):
+    for day in (28, 29):
+        main(["install", "--store", str(tmp_path), "--campaign-end", november(day).isoformat()])
+    assert read_state(spark, str(tmp_path)).settings().campaign_end == november(28)
+
+
 def test_a_store_that_was_taken_over_can_be_audited(spark, messy, tmp_path):
     store, findings = str(tmp_path / "store"), str(tmp_path / "findings")
     main(["install", "--store", store, "--take-over", messy])
