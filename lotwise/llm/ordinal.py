@@ -8,12 +8,18 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from lotwise.llm.arrays import bounds_of
 
+# Held-out scores that are enough to place the thresholds, and rows below which a fit cannot spare any.
+_CALIBRATION_ROWS = 2_000
+_FEWEST_ROWS = 40
+_CALIBRATION_PENALTY = 5e-4
+
 
 class SparseRows(NamedTuple):
     """Rows end to end: each has ``counts`` entries, at least one, of a feature number and a value."""
@@ -31,16 +37,44 @@ class SparseRows(NamedTuple):
         return np.bincount(self.features, np.repeat(per_row, self.counts) * self.values, size)
 
 
-def fit_ordinal(
-    blocks: Sequence[tuple[SparseRows, np.ndarray]], size: int, grades: int, penalty: float, steps: int
+Blocks = Sequence[tuple[SparseRows, np.ndarray]]
+
+
+def fit_calibrated(
+    folds: Sequence[Blocks], size: int, grades: int, penalty: float, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`fit_ordinal`, but the thresholds and the scale of the weights come from rows that a fit has not seen.
+
+    A fit separates its own rows far better than new ones, so its own thresholds let doubtful rows through. Folds are
+    left out in turn until there are enough held-out scores, and those fits are averaged. If the rows are too few, or
+    the held-out scores do not rise with the grades, the result is one plain fit to all folds.
+    """
+    fit = partial(fit_ordinal, size=size, grades=grades, penalty=penalty, steps=steps)
+    fits, held_out = [], []
+    for left_out in folds:
+        others = [block for fold in folds if fold is not left_out for block in fold]
+        if _rows(others) < _FEWEST_ROWS or _rows(held_out) >= _CALIBRATION_ROWS:
+            continue
+        weights, thresholds = fit(others)
+        fits.append((weights, thresholds[-1]))
+        for block, grade in left_out:
+            margins = block.times(weights) - thresholds[-1]
+            held_out.append((SparseRows(np.ones_like(grade), np.zeros_like(grade), margins), grade))
+    if _rows(held_out) >= _FEWEST_ROWS:
+        (slope,), thresholds = fit(held_out, size=1, penalty=_CALIBRATION_PENALTY)
+        if slope > 0:
+            weights, offset = (np.mean(part, axis=0) for part in zip(*fits))
+            return slope * weights, thresholds + slope * offset
+    return fit([block for fold in folds for block in fold])
+
+
+def fit_ordinal(blocks: Blocks, size: int, grades: int, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood for blocks of rows with their grades.
 
     A feature is penalised less the more its rate differs between grades (Wang and Manning, "Baselines and bigrams",
     2012), which lets a few telling words stand out from thousands of chance ones in a small sample.
     """
-    rows = sum(len(grade) for _, grade in blocks)
-    scale = _contrast(blocks, size, grades)
+    rows, scale = _rows(blocks), _contrast(blocks, size, grades)
     # Each weight is measured in units of its own curvature, so that rare and common features converge together.
     squares = sum(np.bincount(block.features, np.square(block.values), size) for block, _ in blocks)
     unit = np.sqrt(rows / (0.05 * squares * scale**2 + penalty))
@@ -68,13 +102,23 @@ def fit_ordinal(
     return shrunk * scale, thresholds
 
 
-def _contrast(blocks: Sequence[tuple[SparseRows, np.ndarray]], size: int, grades: int) -> np.ndarray:
-    """Per feature, the largest smoothed log ratio between a grade's rows that have it and the number expected."""
+def _rows(blocks: Blocks) -> int:
+    return sum(len(grade) for _, grade in blocks)
+
+
+def _contrast(blocks: Blocks, size: int, grades: int) -> np.ndarray:
+    """Per feature, how unevenly it spreads over the grades, plus how much commoner it is below the top grade.
+
+    Both are squared, smoothed log ratios. The second discounts one row, so a word of a single bad text gains nothing.
+    """
     seen = np.zeros((grades, size))
     for block, grade in blocks:
         np.add.at(seen, (np.repeat(grade, block.counts), block.features), 1)
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
-    return 0.1 + np.abs(np.log((seen + 2) / (expected + 2))).max(axis=0) ** 2
+    uneven = np.abs(np.log((seen + 2) / (expected + 2))).max(axis=0)
+    share = np.maximum(seen.sum(axis=1, keepdims=True), 1) / seen.sum()
+    below, top = np.maximum(seen[:-1] - 1, 0) / share[:-1], seen[-1] / share[-1]
+    return 0.1 + uneven**2 + np.log((below + 4) / (top + 4)).max(axis=0, initial=0) ** 2
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

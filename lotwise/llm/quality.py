@@ -6,8 +6,10 @@ both its expected grade and the probability that it reaches any grade, by which
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +19,18 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.arrays import Batches, bounded, hash_windows, lists_of, scramble
 from lotwise.llm.frames import texts_of, without_documents
-from lotwise.llm.ordinal import SparseRows, fit_ordinal
+from lotwise.llm.ordinal import SparseRows, fit_calibrated
 from lotwise.llm.words import Words, WordSplitter
 
 REVIEW_GRADES = 3
 
+_FOLDS = 5
+_STEM_LETTERS = (3, 4, 5, 6)
 _LONGEST_SHAPE = 15
 _VARIETY_STEPS = 10
 _TRAIT_VALUE = 0.25
+# The fit works through its sample in blocks of this many rows, which keeps its working arrays small.
+_BLOCK_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,8 @@ def fit_quality_model(
     """Learn from the whole texts of the documents that have a ``grade``, from 0 to ``grades`` - 1, in ``ratings``.
 
     At most ``max_rated`` ratings are used, chosen by a hash of ``doc_id``. Their features are computed in parallel,
-    and the model is fitted to that sample in one task.
+    and the model is fitted to that sample in one task. Its thresholds are placed on held-out parts of the sample, and
+    equal texts are held out together.
 
     A rating is left out if its grade is null or out of range, or if no document has its id. Each distinct grade of
     a document counts once for each of its rows. A null text is empty, and other columns are ignored. Without any
@@ -70,10 +77,11 @@ def fit_quality_model(
     rated = rated.where(F.col("grade").between(0, grades - 1)).distinct().join(texts, "doc_id", "left_semi")
     sample = F.broadcast(rated.orderBy(F.xxhash64("doc_id"), "grade").limit(max_rated))
 
-    schema = "doc_id long, grade int, features array<int>, values array<float>"
-    rows = texts.join(sample, "doc_id").mapInArrow(partial(_feature_rows, bits=feature_bits), schema)
+    schema = "doc_id long, grade int, fold long, features array<int>, values array<float>"
+    rows = texts.join(sample, "doc_id").withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+    rows = rows.mapInArrow(partial(_feature_rows, bits=feature_bits), schema)
     fit = partial(_fit, size=1 << feature_bits, grades=grades, penalty=penalty, steps=steps)
-    in_one_task = rows.repartition(1).sortWithinPartitions("doc_id", "grade")
+    in_one_task = rows.repartition(1).sortWithinPartitions("fold", "doc_id", "grade")
     fitted = in_one_task.mapInArrow(fit, "weights array<double>, thresholds array<double>").toArrow()
     if not len(fitted):
         return QualityModel(np.zeros(1 << feature_bits), (-np.inf,) * (grades - 1))
@@ -113,17 +121,22 @@ def _feature_rows(batches: Batches, bits: int) -> Batches:
     for batch in bounded(batches):
         rows = _features(splitter.split(batch["text"].to_pylist()), len(batch), bits)
         entries = [lists_of(rows.features, rows.counts), lists_of(rows.values, rows.counts)]
-        names = ["doc_id", "grade", "features", "values"]
-        yield pa.record_batch([batch["doc_id"], batch["grade"], *entries], names=names)
+        names = ["doc_id", "grade", "fold", "features", "values"]
+        yield pa.record_batch([batch["doc_id"], batch["grade"], batch["fold"], *entries], names=names)
 
 
 def _fit(batches: Batches, size: int, grades: int, penalty: float, steps: int) -> Batches:
-    blocks = []
+    folds = defaultdict(list)
     for batch in batches:
-        entries = (batch["features"].value_lengths(), batch["features"].flatten(), batch["values"].flatten())
-        blocks.append((SparseRows(*(column.to_numpy() for column in entries)), batch["grade"].to_numpy()))
-    if blocks:
-        weights, thresholds = fit_ordinal(blocks, size, grades, penalty, steps)
+        fold = batch["fold"].to_numpy()
+        starts = np.flatnonzero((np.diff(fold, prepend=-1) != 0) | (np.arange(len(batch)) % _BLOCK_ROWS == 0))
+        for start, stop in pairwise([*starts.tolist(), len(batch)]):
+            block = batch.slice(start, stop - start)
+            entries = (block["features"].value_lengths(), block["features"].flatten(), block["values"].flatten())
+            rows = SparseRows(*(column.to_numpy() for column in entries))
+            folds[fold[start]].append((rows, block["grade"].to_numpy()))
+    if folds:
+        weights, thresholds = fit_calibrated(list(folds.values()), size, grades, penalty, steps)
         yield pa.record_batch({"weights": [weights], "thresholds": [thresholds]})
 
 
@@ -135,8 +148,9 @@ def _score(batches: Batches, weights: Broadcast) -> Batches:
 
 
 def _features(words: Words, texts: int, bits: int) -> SparseRows:
-    """Hash each word and its shape, valued by the root of their share of the text, and the text's length and variety.
+    """Hash words, stems and shapes, valued by the root of their share of the text, and the text's length and variety.
 
+    Stems are a word's first few letters, through which what is learned of it reaches its other forms.
     A shape is the kind of characters, the capitals, the length, and whether the word repeats one of the two before.
     Variety is the share of the text's runs of three words that are distinct.
     """
@@ -150,7 +164,8 @@ def _features(words: Words, texts: int, bits: int) -> SparseRows:
         repeats[back:] |= (words.hash[back:] == words.hash[:-back]) & (words.row[back:] == words.row[:-back])
     shape = np.where(repeats, 0, np.minimum(words.end - words.start, _LONGEST_SHAPE))
     shape = 32 * shape + 4 * words.kind + 2 * words.starts_upper + words.ends_upper
-    counted = np.concatenate([keys(words.row, words.hash), keys(words.row, scramble(shape))])
+    stems = [keys(row, scramble(hashes)) for row, hashes in map(words.stems, _STEM_LETTERS)]
+    counted = np.concatenate([keys(words.row, words.hash), keys(words.row, scramble(shape)), *stems])
     counted, times = np.unique(counted, return_counts=True)
 
     inner = np.flatnonzero(words.row[2:] == words.row[:-2])

@@ -17,7 +17,7 @@ _LAST_CHARACTER = 0x20000
 
 
 class Words(NamedTuple):
-    """One entry per word of a batch, in reading order. ``hash`` ignores case."""
+    """One entry per word of a batch, in reading order, and the batch's ``folded`` characters. Hashes ignore case."""
 
     row: np.ndarray
     hash: np.ndarray
@@ -26,6 +26,13 @@ class Words(NamedTuple):
     end: np.ndarray
     starts_upper: np.ndarray
     ends_upper: np.ndarray
+    folded: np.ndarray
+
+    def stems(self, letters: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each word with more than so many ``letters``, and the hash of that many from its start."""
+        longer = np.flatnonzero((self.end - self.start > letters) & (self.kind == LETTER))
+        starts = self.start[longer]
+        return self.row[longer], hash_spans(self.folded.view(np.uint8), 4 * starts, 4 * (starts + letters))
 
 
 class WordSplitter:
@@ -63,4 +70,5 @@ class WordSplitter:
             end=ends,
             starts_upper=self._upper[known[starts]],
             ends_upper=self._upper[known[ends - 1]],
+            folded=folded,
         )

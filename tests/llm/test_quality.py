@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.llm.frames import read_table
-from lotwise.llm.ordinal import SparseRows, fit_ordinal
+from lotwise.llm.ordinal import SparseRows, fit_calibrated, fit_ordinal
 from lotwise.llm.quality import REVIEW_GRADES, drop_low_quality, fit_quality_model, review_grades, score_quality
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, random_words, table, with_columns_named
@@ -24,6 +24,32 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert fitted[0] == pytest.approx(weights, abs=0.06) and fitted[1] == pytest.approx(thresholds, abs=0.06)
 
 
+def test_calibration_makes_an_overfitted_model_state_true_probabilities():
+    draw, size = np.random.default_rng(0), 200
+
+    def block(rows: int) -> tuple[SparseRows, np.ndarray]:
+        values = draw.normal(size=(rows, size))
+        grades = np.searchsorted([-1.5, 0.0], 3 * values[:, 0] + draw.logistic(size=rows))
+        return SparseRows(np.full(rows, size), np.tile(np.arange(size), rows), values.ravel()), grades
+
+    def overconfidence(weights: np.ndarray, thresholds: np.ndarray) -> float:
+        margins = unseen.times(weights) - thresholds[-1]
+        return np.mean(1 / (1 + np.exp(-np.abs(margins)))) - np.mean((margins > 0) == (grades == 2))
+
+    blocks, (unseen, grades) = [block(80) for _ in range(5)], block(5_000)
+    assert overconfidence(*fit_ordinal(blocks, size, 3, 1e-3, 100)) > 0.15
+    assert abs(overconfidence(*fit_calibrated([[one] for one in blocks], size, 3, 1e-3, 100))) < 0.08
+
+
+def test_unseen_forms_of_a_bad_word_are_rejected(spark):
+    # "grumbl" is a made-up insult, and no two documents give it the same ending.
+    words = {n: random_words(n, 20) for n in range(400)}
+    docs = table(spark, [(n, ("" if n % 4 else "grumbl") + " ".join(own)) for n, own in words.items()])
+    model = fit_quality_model(docs, table(spark, [(n, min(n % 4, 1)) for n in range(300)], RATINGS), grades=2)
+    kept = drop_low_quality(docs.where("doc_id >= 300"), model)
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(300, 400) if n % 4]
+
+
 def test_held_out_documents_are_graded_in_order(spark, data_root):
     docs = read_table(spark, str(data_root / "sf0.1"), "documents")
     ratings = review_grades(read_table(spark, str(data_root / "sf0.1"), "labels"))
@@ -31,7 +57,7 @@ def test_held_out_documents_are_graded_in_order(spark, data_root):
     scored = score_quality(docs, fit_quality_model(docs, ratings.where(~held_out), REVIEW_GRADES))
     by_grade = scored.join(ratings.where(held_out), "doc_id").groupBy("grade")
     junk, toxic, clean = rows_of(by_grade.agg(F.avg(F.col("kept").cast("int")), F.avg("expected_grade")))
-    assert clean[1] > 0.97 and junk[1] < 0.2 and toxic[1] < 0.3
+    assert clean[1] > 0.99 and junk[1] < 0.05 and toxic[1] < 0.1
     assert junk[2] < toxic[2] < clean[2]
 
 
@@ -52,11 +78,12 @@ def test_odd_rows_are_scored_and_odd_ratings_left_out(spark):
     assert rows_of(kept, "doc_id", "kept") == [(n, "theirs") for n in range(120, 150) if n % 3]
 
 
-@pytest.mark.parametrize("ratings", [[], [(1, 2)]])
+@pytest.mark.parametrize("ratings", [[], [(1, 2)], [(n, 2) for n in range(3, 90)]])
 def test_without_a_bad_rating_nothing_is_rejected(spark, ratings):
-    docs = table(spark, [(1, "some text"), (2, "other words")])
+    more = [(n, " ".join(random_words(n, 10))) for n in range(3, 101)]
+    docs = table(spark, [(1, "some text"), (2, "other words"), *more])
     model = fit_quality_model(docs, table(spark, ratings, RATINGS), grades=3)
-    assert drop_low_quality(docs, model).count() == 2
+    assert drop_low_quality(docs, model).count() == 100
     assert score_quality(table(spark, []), model).count() == 0
 
 
