@@ -74,6 +74,15 @@ def fit_ordinal(blocks: Blocks, size: int, grades: int, penalty: float, steps: i
     A feature is penalised less the more its rate differs between grades (Wang and Manning, "Baselines and bigrams",
     2012), which lets a few telling words stand out from thousands of chance ones in a small sample.
     """
+    occurs = sum(np.bincount(block.features, minlength=size) for block, _ in blocks) > 0
+    number = np.cumsum(occurs, dtype=np.int32) - 1
+    renumbered = [(block._replace(features=number[block.features]), grade) for block, grade in blocks]
+    weights = np.zeros(size)
+    weights[occurs], thresholds = _fit_occurring(renumbered, int(occurs.sum()), grades, penalty, steps)
+    return weights, thresholds
+
+
+def _fit_occurring(blocks: Blocks, size: int, grades: int, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
     rows, scale = _rows(blocks), _contrast(blocks, size, grades)
     # Each weight is measured in units of its own curvature, so that rare and common features converge together.
     squares = sum(np.bincount(block.features, np.square(block.values), size) for block, _ in blocks)

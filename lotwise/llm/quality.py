@@ -58,7 +58,7 @@ def fit_quality_model(
     max_rated: int = 20_000,
     feature_bits: int = 18,
     penalty: float = 0.05,
-    steps: int = 100,
+    steps: int = 40,
 ) -> QualityModel:
     """Learn from the whole texts of the documents that have a ``grade``, from 0 to ``grades`` - 1, in ``ratings``.
 
