@@ -3,7 +3,8 @@
 NN-descent (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures",
 2011) rests on a neighbour's neighbour being a likely neighbour. Each pass joins every node's neighbours with one
 another and keeps the links that are shorter than what a node had. A search keeps the closest nodes that a query has
-met, and follows their links until none leads closer.
+met, and follows their links until none leads closer. A larger or harder index needs more of them kept, so the search
+measures its own recall on a few queries and widens until that is high enough.
 
 The graph stays a table. Each pass and each search step is a few joins that end in a table in the shared folder,
 so no machine holds the index and a lost executor costs one step.
@@ -11,8 +12,10 @@ so no machine holds the index and a lost executor costs one step.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.arrays import places_in_groups
+from lotwise.llm.arrays import Batches, places_in_groups
 from lotwise.llm.frames import prompt_shuffle_cleanup
 from lotwise.plans.joins import lookup, top_per_group
 from lotwise.plans.ordered import shuffle_partitions
@@ -34,6 +37,10 @@ _LONG_LINKS = 4
 # Vector components that one task holds, and numbers in one of its working arrays.
 _TASK_VALUES = 1 << 24
 _STEP_VALUES = 1 << 18
+# Two ways of summing one distance agree to within this factor.
+_ROUNDING = 1 + 1e-9
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -80,12 +87,24 @@ def build_index(vectors: DataFrame, degree: int = 32, settled: float = 0.15, max
     return NeighbourIndex(nodes, _with_node(rows, points).select("vec_id", "node"), node_count, dimensions)
 
 
-def search(index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 160) -> DataFrame:
+def search(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int = 10,
+    beam: int = 160,
+    min_recall: float = 0.95,
+    probes: int = 128,
+    max_beam: int = 20_480,
+) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` for the ``k`` nearest rows found for each query.
 
     ``queries`` has ``vec_id`` and ``embedding``, under the rules of :func:`build_index`. They need not be in the
     index, and the row with a query's own id is never returned. ``score`` is the exact Euclidean distance in double
-    precision, and ties go to the smaller id. A wider ``beam`` finds more of the true neighbours and costs more.
+    precision, and ties go to the smaller id.
+
+    A wider ``beam`` finds more of the true neighbours and costs more. Recall is measured against brute force for at
+    most ``probes`` queries, chosen by a hash of their ids. While it is below ``min_recall``, all queries walk on with
+    twice the beam; a warning is logged if even ``max_beam`` falls short. No result comes from the brute force.
     """
     spark, width = queries.sparkSession, max(beam, k + 1)
     asked = _usable(queries).where(F.size("vector") == index.dimensions).withColumnRenamed("vec_id", "query_id")
@@ -94,13 +113,21 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 10, beam: int = 1
     passes = Passes()
     with prompt_shuffle_cleanup(spark):
         walkers = passes.advance(asked.withColumn("beam", empty_beam))
+        truth = materialize(_true_radii(index, walkers, probes, k))
         reached = _entries(walkers, index)
         while True:
             walkers = passes.advance(_visit(walkers, reached, index.nodes, width))
-            frontier = walkers.select("query_id", F.inline("beam")).where("fresh").select("query_id", "node")
+            met = walkers.select("query_id", F.inline("beam"))
+            frontier = met.where("fresh")
             if frontier.isEmpty():
-                break
-            reached = lookup(frontier, index.nodes.select("node", "links"), "node")
+                recall = _recall(walkers, truth)
+                _log.info("recall is %.3f with a beam of %d", recall, width)
+                if recall >= min_recall or width >= min(max_beam, index.node_count):
+                    break
+                frontier, width = met, min(2 * width, max_beam)
+            reached = lookup(frontier.select("query_id", "node"), index.nodes.select("node", "links"), "node")
+    if recall < min_recall:
+        _log.warning("recall stays at %.3f, below %.3f; raise max_beam or the index's degree", recall, min_recall)
 
     nearest = walkers.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
     first_members = top_per_group(index.members, ["node"], ["vec_id"], k + 1).drop("rank")
@@ -204,6 +231,35 @@ def _visit(walkers: DataFrame, reached: DataFrame, nodes: DataFrame, width: int)
     return walkers.join(met, "query_id", "left").select("query_id", "vector", merged.alias("beam"))
 
 
+def _true_radii(index: NeighbourIndex, walkers: DataFrame, probes: int, k: int) -> DataFrame:
+    """For a few queries, the ``radius`` that holds their ``k`` nearest unequal nodes, and how many are ``wanted``."""
+    chosen = walkers.orderBy(F.xxhash64("query_id")).limit(probes).select("query_id", "vector").toArrow()
+    vectors = pc.list_flatten(chosen["vector"]).to_numpy().reshape(len(chosen), index.dimensions).astype(np.float64)
+    scan = partial(_least_distances, ids=chosen["query_id"].to_numpy(), probes=vectors, k=k)
+    distances = index.nodes.select("vector").mapInArrow(scan, "query_id long, distance double")
+    nearest = top_per_group(distances.where(F.col("distance") < math.inf), ["query_id"], ["distance"], k)
+    return nearest.groupBy("query_id").agg(F.max("distance").alias("radius"), F.count("*").alias("wanted"))
+
+
+def _least_distances(batches: Batches, ids: np.ndarray, probes: np.ndarray, k: int) -> Batches:
+    """Each probe's ``k`` least positive distances to the nodes of one task, padded with infinity."""
+    least, step = np.full((len(ids), k), np.inf), max(1, _STEP_VALUES // max(probes.size, 1))
+    for batch in batches:
+        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), probes.shape[1])
+        for at in range(0, len(vectors), step):
+            gaps = probes[:, None] - vectors[at : at + step]
+            distances = np.sqrt(np.einsum("pnd,pnd->pn", gaps, gaps))
+            least = np.partition(np.hstack([least, np.where(distances > 0, distances, np.inf)]), k, axis=1)[:, :k]
+    yield pa.record_batch({"query_id": np.repeat(ids, k), "distance": least.ravel()})
+
+
+def _recall(walkers: DataFrame, truth: DataFrame) -> float:
+    """The share of the probes' nearest nodes that their beams hold. ``truth`` has one short row per probe."""
+    inside = F.filter("beam.distance", lambda distance: (distance > 0) & (distance <= _ROUNDING * F.col("radius")))
+    share = F.try_divide(F.sum(F.least(F.size(inside), "wanted")), F.sum("wanted"))
+    return walkers.join(F.broadcast(truth), "query_id").agg(F.coalesce(share, F.lit(1.0))).first()[0]
+
+
 def _distance() -> Column:
     gaps = F.zip_with("query", "vector", lambda a, b: a.cast("double") - b.cast("double"))
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))

@@ -40,6 +40,20 @@ def test_recall_on_noise_clusters_and_a_third_of_copies(spark):
     assert all(math.isclose(row[3], math.dist(inside[row[0]], vectors[row[2]])) for row in found if row[0] in inside)
 
 
+def test_a_narrow_beam_widens_until_recall_is_reached(spark, caplog):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(3_000, 48)).astype(np.float32).tolist()))
+    asked = {id_: vectors[id_] for id_ in range(0, len(vectors), 30)}
+    wanted = {(row[0], row[2]) for row in brute_force(vectors, asked, 10)}
+    index = build_index(table(spark, vectors.items(), VECTORS), degree=8, max_passes=1)
+
+    def recall(**settings: float) -> float:
+        found = search(index, table(spark, asked.items(), VECTORS), beam=12, probes=50, **settings)
+        return len(wanted & set(rows_of(found, "query_id", "vec_id"))) / len(wanted)
+
+    assert recall(min_recall=0.92) >= 0.9 and "recall stays" not in caplog.text
+    assert recall(max_beam=12) < 0.85 and "recall stays" in caplog.text
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = {0: [1.0, 0.0], 7: [1.0, 0.0], 5: [1.0, -0.0], 3: [0.0, 1.0], 2: [0.0, -1.0], 9: [2.0**100, 1.0]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
