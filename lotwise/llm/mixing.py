@@ -23,9 +23,11 @@ def mix_sources(
 ) -> DataFrame:
     """Repeat and thin ``docs`` so that each ``source`` brings its share of the tokens, as counted by ``size``.
 
-    This is :func:`repetition_rates` followed by :func:`repeat_documents`, which state the details.
+    This is :func:`repetition_rates`, :func:`with_redraws` and :func:`repeat_documents`, which state the details.
     """
-    return repeat_documents(docs, repetition_rates(docs, weights, size, budget, max_rate), seed)
+    sized = materialize(docs.select("doc_id", "source", size.alias("size")))
+    rates = repetition_rates(sized, weights, F.col("size"), budget, max_rate)
+    return repeat_documents(docs, with_redraws(sized, rates, F.col("size"), seed), seed)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -72,17 +74,37 @@ def repetition_rates(
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def with_redraws(
+    docs: DataFrame, rates: DataFrame, size: Column, seed: int = 0, tolerance: float = 0.02, attempts: int = 32
+) -> DataFrame:
+    """Add to ``rates`` the number of ``redraws`` after which a source lands within ``tolerance`` of its target.
+
+    Over many documents the draws even out, and the first stands. A source of few or very unequal documents can miss
+    widely by chance, so it is drawn again with the next seed (rejective sampling), and gets the closest of all
+    ``attempts`` if none is near enough. That favours draws which fit, so a document that is a large part of its
+    source no longer has exactly the fraction as its chance. All attempts are summed in one pass, before the shuffle.
+
+    Null is a source like any other, a null size is 0, and a source without documents gives no row.
+    """
+    sized = docs.select("doc_id", "source", F.coalesce(size.cast("long"), F.lit(0)).alias("size"))
+    taken = [F.sum(F.col("size") * _copies(F.col("plan.rate"), F.lit(seed), F.lit(n))) for n in range(attempts)]
+    totals = with_source_plan(sized, rates, "plan").groupBy("plan").agg(F.array(*taken).alias("taken"))
+    target = F.col("plan.target")
+    misses = F.transform("taken", lambda total: F.greatest(F.abs(total - target), tolerance * target))
+    redraws = (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+    return materialize(totals.select("plan.*", redraws.alias("redraws")))
+
+
 def repeat_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Emit each row floor(rate) times, and once more with the fraction of its source's ``rate`` as probability.
 
-    The draw is a hash of ``seed`` and ``doc_id``, so reruns and retried tasks agree, and rows that share an id, null
-    included, draw alike. All columns pass through unchanged, whatever their names, and none is added. A source
-    without a rate gives no rows.
+    The draw is a hash of ``doc_id``, ``seed`` and the source's ``redraws``, if ``rates`` has them. So reruns and
+    retried tasks agree, and a source's rows that share an id, null included, draw alike. All columns pass through
+    unchanged, whatever their names, and none is added. A source without a rate gives no rows.
     """
     name, copy = unused_name(docs, "plan"), unused_name(docs, "copy")
-    rate = F.col(name)["rate"]
-    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), 11) / float(1 << 53)
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+    redraws = F.col(name)["redraws"] if "redraws" in rates.columns else F.lit(0)
+    copies = _copies(F.col(name)["rate"], F.lit(seed), redraws)
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies - 1))
     return with_source_plan(docs, rates, name).withColumn(copy, F.explode(numbers)).drop(name, copy)
 
@@ -93,3 +115,8 @@ def with_source_plan(docs: DataFrame, rates: DataFrame, name: str) -> DataFrame:
     source = F.col(name)["source"]
     values = len(rates.columns) + F.coalesce(F.octet_length(source.cast("string")), F.lit(0)) / 8
     return docs.join(broadcast_if_small(plans, values), F.col("source").eqNullSafe(source))
+
+
+def _copies(rate: Column, seed: Column, redraws: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long"), seed, redraws), 11) / float(1 << 53)
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")

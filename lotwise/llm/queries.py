@@ -58,6 +58,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     sized = materialize(docs.select("doc_id", "source", mixing.word_count().alias("size")))
     rates = mixing.repetition_rates(sized, mixing.cyclic_weights(sized, SOURCE_WEIGHTS), F.col("size"))
+    rates = mixing.with_redraws(sized, rates, F.col("size"))
     taken = mixing.repeat_documents(sized, rates).groupBy("doc_id")
     taken = taken.agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     report = mixing.with_source_plan(sized, rates, "plan").join(taken, "doc_id", "left").fillna(0, ["taken", "copies"])

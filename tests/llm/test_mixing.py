@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.llm import queries
-from lotwise.llm.mixing import cyclic_weights, mix_sources, repeat_documents, repetition_rates, word_count
+from lotwise.llm.mixing import cyclic_weights, mix_sources, repeat_documents, repetition_rates, with_redraws, word_count
 from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, plan_of, table, with_columns_named
 
@@ -57,6 +57,24 @@ def test_copies_are_the_whole_rate_plus_one_draw(spark):
     assert rows_of(again) == found
 
 
+def test_only_sources_that_miss_their_target_are_drawn_again(spark):
+    small = [None, *(f"s{n}" for n in range(9))]
+    rows = [(n, small[n % 10], 1 + n**2 % 97) for n in range(600)] + [(600, None, None)]
+    rows += [(n, "large", 1) for n in range(1_000, 21_000)]
+    docs = with_columns_named(table(spark, rows, "doc_id long, source string, words long"), "plan", "redraws", "size")
+    sizes = docs.groupBy("source").agg(F.sum("words").alias("weight"))
+    rates = repetition_rates(docs, sizes, F.col("words"), budget=1.5)
+    targets = pytest.approx(dict(rows_of(rates, "source", "target")), rel=0.02)
+
+    def taken(mixed):
+        return dict(rows_of(mixed.groupBy("source").agg(F.sum("words"))))
+
+    assert taken(repeat_documents(docs, rates)) != targets
+    assert taken(mix_sources(docs, sizes, F.col("words"), budget=1.5)) == targets
+    redraws = dict(rows_of(with_redraws(docs, rates, F.col("words")), "source", "redraws"))
+    assert redraws["large"] == 0 and max(redraws.values()) > 0
+
+
 def test_null_ids_repeated_rows_and_unweighted_sources(spark):
     docs = table(spark, [(None, "a", "x"), (1, "a", "x"), (1, "a", "x"), (2, "a", None), (3, "b", "x y z")], SOURCED)
     weights = table(spark, [("a", 1.0), ("absent", 5.0), ("b", None)], "source string, weight double")
@@ -64,14 +82,15 @@ def test_null_ids_repeated_rows_and_unweighted_sources(spark):
     assert mix_sources(docs.where(F.lit(False)), weights, word_count()).count() == 0
 
 
-def test_the_query_reports_every_document(spark, data_root):
-    docs = pq.read_table(data_root / "sf0.1" / "documents.parquet").to_pylist()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_query_reports_every_document(spark, data_root, scale):
+    docs = pq.read_table(data_root / scale / "documents.parquet").to_pylist()
     sizes, taken = Counter(), Counter()
     for doc in docs:
         sizes[doc["source"]] += len(doc["text"].encode().split())
-    targets, report = reshared(sizes), queries.source_mix(spark, str(data_root / "sf0.1")).collect()
+    targets, report = reshared(sizes), queries.source_mix(spark, str(data_root / scale)).collect()
     for row in report:
         assert row.source_size == sizes[row.source] and math.isclose(row.target, targets[row.source])
         assert row.taken == row.copies * row.size and row.copies <= 3
         taken[row.source] += row.taken
-    assert len(report) == len(docs) and dict(taken) == pytest.approx(targets, rel=0.2)
+    assert len(report) == len(docs) and dict(taken) == pytest.approx(targets, rel=0.03)
