@@ -1,56 +1,100 @@
 """Approximate nearest neighbours: a graph built by NN-descent, and searched greedily.
 
-NN-descent (Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures",
-2011) rests on a neighbour's neighbour being a likely neighbour. Each pass joins every node's neighbours with one
-another and keeps the links that are shorter than what a node had. A search keeps the closest nodes that a query has
-met, and follows their links until none leads closer. A larger or harder index needs more of them kept, so the search
-measures its own recall on a few queries and widens until that is high enough.
-
-The graph stays a table. Each pass and each search step is a few joins that end in a table in the shared folder,
-so no machine holds the index and a lost executor costs one step.
+A search keeps the closest nodes that a query has met, and follows their links until none leads closer. A larger or
+harder index needs more of them kept, so the search measures its own recall on a few queries and widens until that is
+high enough.
+
+The graph stays a table, with one row per block of nodes. Each pass and each search step is a few shuffles that end in
+a table in the shared folder, so no machine holds the index and a lost executor costs one step.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.arrays import Batches, places_in_groups
+from lotwise.llm.arrays import Batches, bounds_of, lists_of, scramble
+from lotwise.llm.descent import link_nodes
 from lotwise.llm.frames import prompt_shuffle_cleanup
+from lotwise.llm.node_blocks import (
+    BATCH_BYTES,
+    FRESH,
+    NO_LINK,
+    NO_NODE,
+    PLACE_BITS,
+    STEP_VALUES,
+    Layout,
+    Rows,
+    fresh_links,
+    having,
+    joined,
+    keep_shortest,
+    map_rows,
+    nodes_of,
+    regroup,
+    safe_to_square,
+    split_by,
+    squares_of,
+)
 from lotwise.plans.joins import lookup, top_per_group
-from lotwise.plans.ordered import shuffle_partitions
 from lotwise.sources.scratch import Passes, materialize, materialize_result
 
-# Nodes per random group that gives the first links, and per random group at which a search enters the graph.
-_FIRST_GROUP = 1024
+# Nodes per group at which a search enters the graph.
 _ENTRY_GROUP = 256
-# First links that each node keeps. They are long, and lead a search from one cluster to another.
-_LONG_LINKS = 4
-# Vector components that one task holds, and numbers in one of its working arrays.
-_TASK_VALUES = 1 << 24
-_STEP_VALUES = 1 << 18
-# Two ways of summing one distance agree to within this factor.
-_ROUNDING = 1 + 1e-9
+# Queries that walk together as one row, and the nodes whose links each follows in one step. Others wait for the next.
+_PARTY = 256
+_STRIDE = 256
+# Recall hardly rises any more once less than this share of the beams is left to follow.
+_NEARLY_DONE = 0.05
+# Two ways of summing one squared distance agree to within this factor.
+_ROUNDING = 1 + 1e-5
+_PLACE_MASK = (1 << PLACE_BITS) - 1
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PARTIES = "to long, ids binary, queries binary, homes binary, radii binary, wanted binary, beams binary"
+_VISITS = "to long, party long, visits binary"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """``nodes`` has each distinct ``vector`` with its ``links``; ``members`` has the ``node`` of each ``vec_id``."""
+    """``points`` has each distinct ``vector`` with its ``node``; ``members`` has the ``node`` of each ``vec_id``.
+
+    Nodes are numbered in the order of their smallest ``vec_id``. ``blocks`` holds the graph as a search reads it.
+    """
 
-    nodes: DataFrame
+    points: DataFrame
     members: DataFrame
-    node_count: int
-    dimensions: int
+    blocks: DataFrame
+    layout: Layout
+
+    @property
+    def node_count(self) -> int:
+        """The number of distinct vectors."""
+        return self.layout.node_count
+
+    @property
+    def dimensions(self) -> int:
+        """The length of every vector."""
+        return self.layout.dimensions
+
+    @property
+    def nodes(self) -> DataFrame:
+        """``points`` with the ``links`` of each node."""
+        links = self.blocks.select("to", "targets")
+        unpack = partial(_node_links, layout=self.layout)
+        return self.points.join(links.mapInArrow(unpack, "node long, links array<long>"), "node")
 
 
 def build_index(vectors: DataFrame, degree: int = 32, settled: float = 0.15, max_passes: int = 20) -> NeighbourIndex:
@@ -62,29 +106,28 @@ def build_index(vectors: DataFrame, degree: int = 32, settled: float = 0.15, max
     A row takes no part if its ``vec_id`` is null, or if its vector is null, empty, all zero, holds a null or
     non-finite component, or differs in length from most. Of rows that share an id, the least vector counts.
     Other columns are ignored, and no rows give an index that finds nothing.
+
+    The first links are found around pivots, a sample of about a million components at most. Every row is indexed.
     """
     spark = vectors.sparkSession
     rows = materialize(_usable(vectors))
     commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     dimensions = commonest["length"] if commonest else 1
     rows = rows.where(F.size("vector") == dimensions)
-    points = materialize(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
-    node_count = points.count()
+    points, node_count = _numbered(rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id")))
+    dtype = "float32" if dict(rows.dtypes)["vector"] == "array<float>" else "float64"
+    layout = Layout.over(spark.sparkContext.defaultParallelism, node_count, dimensions, dtype)
 
     def descend() -> DataFrame:
-        passes = Passes()
-        graph = first = materialize(_first_graph(points, node_count, degree))
-        centres_per_task = max(1, _TASK_VALUES // (2 * degree * dimensions))
-        tasks = max(math.ceil(node_count / centres_per_task), min(shuffle_partitions(spark), node_count // 256), 1)
-        for number in range(max_passes):
-            graph = passes.advance(_improve(graph, points, degree, tasks, number))
-            if (graph.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < settled:
-                break
-        return _with_links(points, graph, first, degree)
+        dealt = points.repartitionById(layout.blocks, F.col("node").cast("int"))
+        blocks = materialize(dealt.mapInArrow(_as_block, "to long, vectors binary"))
+        if not node_count:
+            return blocks.withColumn("targets", F.lit(b""))
+        return link_nodes(blocks, layout, degree, settled, max_passes)
 
-    with prompt_shuffle_cleanup(spark):
-        nodes = materialize_result(spark, descend)
-    return NeighbourIndex(nodes, _with_node(rows, points).select("vec_id", "node"), node_count, dimensions)
+    with _large_rows(spark):
+        blocks = materialize_result(spark, descend)
+    return NeighbourIndex(points, _with_node(rows, points).select("vec_id", "node"), blocks, layout)
 
 
 def search(
@@ -108,34 +151,49 @@ def search(
     """
     spark, width = queries.sparkSession, max(beam, k + 1)
     asked = _usable(queries).where(F.size("vector") == index.dimensions).withColumnRenamed("vec_id", "query_id")
-    empty_beam = F.array().cast("array<struct<distance:double,node:bigint,fresh:boolean>>")
+    asked = materialize(asked)
+    query_count, widest = asked.count(), min(max_beam, index.node_count)
+    parties = max(1, math.ceil(query_count / _PARTY), min(spark.sparkContext.defaultParallelism, query_count // 64))
 
     passes = Passes()
-    with prompt_shuffle_cleanup(spark):
-        walkers = passes.advance(asked.withColumn("beam", empty_beam))
-        truth = materialize(_true_radii(index, walkers, probes, k))
-        reached = _entries(walkers, index)
+    with _large_rows(spark):
+        walkers = passes.advance(_parties(index, asked, _true_radii(index, asked, probes, k), parties))
+        visits = _entries(walkers, index.layout)
         while True:
-            walkers = passes.advance(_visit(walkers, reached, index.nodes, width))
-            met = walkers.select("query_id", F.inline("beam"))
-            frontier = met.where("fresh")
-            if frontier.isEmpty():
-                recall = _recall(walkers, truth)
-                _log.info("recall is %.3f with a beam of %d", recall, width)
-                if recall >= min_recall or width >= min(max_beam, index.node_count):
-                    break
-                frontier, width = met, min(2 * width, max_beam)
-            reached = lookup(frontier.select("query_id", "node"), index.nodes.select("node", "links"), "node")
+            walkers = passes.advance(_visit(walkers, visits, index, parties, width))
+            following, hits, sought = walkers.groupBy().sum("following", "hits", "sought").fillna(0).first()
+            recall = hits / sought if sought else 1.0
+            _log.info("recall is %.3f with a beam of %d and %d nodes to follow", recall, width, following)
+            if recall < min_recall and width < widest:
+                if following <= _NEARLY_DONE * query_count * min(width, _STRIDE):
+                    width = min(2 * width, max_beam)
+            elif not following:
+                break
+            visits = _follow(walkers, index, parties)
+        nearest = passes.advance(_finalists(walkers, k + 1))
     if recall < min_recall:
         _log.warning("recall stays at %.3f, below %.3f; raise max_beam or the index's degree", recall, min_recall)
 
-    nearest = walkers.select("query_id", F.inline(F.slice("beam", 1, k + 1)))
+    nearest = nearest.join(asked.withColumnRenamed("vector", "query"), "query_id")
+    nearest = lookup(nearest, index.points, "node").select("query_id", "node", _distance().alias("distance"))
     first_members = top_per_group(index.members, ["node"], ["vec_id"], k + 1).drop("rank")
     found = lookup(nearest, first_members, "node").where(F.col("vec_id") != F.col("query_id"))
     ranked = top_per_group(found, ["query_id"], ["distance", "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", F.col("distance").alias("score"))
 
 
+@contextmanager
+def _large_rows(spark: SparkSession) -> Iterator[None]:
+    """Bound Arrow batches by their bytes, and drop shuffle files promptly."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    try:
+        with prompt_shuffle_cleanup(spark):
+            yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
@@ -151,99 +209,193 @@ def _with_node(rows: DataFrame, points: DataFrame) -> DataFrame:
     return lookup(rows.select("*", key), known, "key", where=[F.col("vector") == F.col("known")])
 
 
-def _first_graph(points: DataFrame, node_count: int, degree: int) -> DataFrame:
-    """Link each node to its nearest in two random groups of bounded size."""
-    groups = max(1, math.ceil(node_count / _FIRST_GROUP))
-    draws = [2 * F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(groups)) + draw for draw in (0, 1)]
-    drawn = points.select("node", "vector", F.lit(math.inf).alias("radius"), F.explode(F.array(*draws)).alias("task"))
-    seats = F.array(F.struct(F.col("task").alias("centre"), F.lit(True).alias("fresh")))
-    return _shortest(_proposals(drawn.withColumn("seats", seats), degree), degree)
+def _numbered(points: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``vector`` with the rank of its ``vec_id`` as ``node``, and their number."""
+    marks = {"part": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = materialize(points.orderBy("vec_id").withColumns(marks))
+    parts = {part: rest for part, *rest in ordered.groupBy("part").agg(F.min("row"), F.count("*")).collect()}
+    firsts, counts = np.array([parts.get(part, (0, 0)) for part in range(max(parts, default=0) + 1)]).T
+    shift = F.get(F.lit(bounds_of(counts)[:-1] - firsts), "part")
+    return ordered.select((F.col("row") + shift).alias("node"), "vector"), int(counts.sum())
 
 
-def _improve(graph: DataFrame, points: DataFrame, degree: int, tasks: int, number: int) -> DataFrame:
-    """One pass. Around each centre sit the nodes it links to, and a new draw of as many that link to it.
+def _as_block(batches: Batches) -> Batches:
+    if batches := list(batches):
+        points = pa.Table.from_batches(batches).sort_by("node")
+        vectors = pc.list_flatten(points["vector"]).to_numpy()
+        yield pa.record_batch({"to": [points["node"][0].as_py()], "vectors": [vectors.tobytes()]})
 
-    The draw bounds a neighbourhood however popular its centre is. A vector travels once to each task that needs it.
-    """
-    outward = graph.select(F.col("node").alias("centre"), F.col("other").alias("node"), "fresh")
-    inward = graph.select(F.col("other").alias("centre"), "node", "fresh")
-    drawn = top_per_group(inward, ["centre"], [F.hash("centre", "node", F.lit(number))], degree).drop("rank")
-    seats = (
-        outward.union(drawn)
-        .groupBy("node", F.pmod(F.xxhash64("centre"), F.lit(tasks)).alias("task"))
-        .agg(F.collect_list(F.struct("centre", "fresh")).alias("seats"))
-    )
-    radius = F.when(F.count("*") < degree, math.inf).otherwise(F.max("distance"))
-    with_radius = points.join(graph.groupBy("node").agg(radius.alias("radius")), "node")
-    proposals = _proposals(lookup(seats, with_radius, "node"), degree)
-    return _shortest(graph.withColumn("fresh", F.lit(False)).unionByName(proposals), degree)
 
+def _node_links(batches: Batches, layout: Layout) -> Batches:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        nodes = layout.nodes(row["to"]).astype(np.int64)
+        targets = np.frombuffer(row["targets"], np.uint32).reshape(len(nodes), -1).astype(np.int64)
+        held = targets != NO_NODE
+        yield pa.record_batch({"node": nodes, "links": lists_of(targets[held], held.sum(axis=1))})
 
-def _proposals(seated: DataFrame, degree: int) -> DataFrame:
-    def local_joins(members: pa.Table) -> pa.Table:
-        return _local_joins(members, degree)
 
-    links = seated.groupBy("task").applyInArrow(local_joins, "node long, other long, distance double")
-    return links.withColumn("fresh", F.lit(True))
+def _parties(index: NeighbourIndex, asked: DataFrame, truth: DataFrame, parties: int) -> DataFrame:
+    """The queries as one row per party, with the node equal to each, what is true of the probes, and empty beams."""
 
+    def pack(party: pa.Table) -> pa.Table:
+        columns = [party["query_id"], pc.list_flatten(party["vector"]), party["node"], party["radius"], party["wanted"]]
+        names = ("ids", "queries", "homes", "radii", "wanted")
+        packed = {name: [column.to_numpy().tobytes()] for name, column in zip(names, columns)}
+        return pa.table({"to": party["to"][:1], **packed, "beams": [b""]})
 
-def _shortest(links: DataFrame, degree: int) -> DataFrame:
-    """Each node's shortest distinct links. One is ``fresh`` unless the node already had it."""
-    rank = F.dense_rank().over(Window.partitionBy("node").orderBy("distance", "other"))
-    best = links.withColumn("rank", rank).where(F.col("rank") <= degree)
-    return best.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.bool_and("fresh").alias("fresh"))
+    homes = _with_node(asked, index.points).select("query_id", "node")
+    known = asked.join(homes, "query_id", "left").join(F.broadcast(materialize(truth)), "query_id", "left")
+    known = known.fillna({"node": NO_NODE, "radius": 0.0, "wanted": 0})
+    dealt = known.withColumn("to", F.pmod(F.xxhash64("query_id"), F.lit(parties)))
+    return dealt.groupBy("to").applyInArrow(pack, _PARTIES)
 
 
-def _with_links(points: DataFrame, graph: DataFrame, first: DataFrame, degree: int) -> DataFrame:
-    """What a search follows from a node: its own links, the shortest that point to it, and a few long ones."""
-    turned = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance")
-    back = top_per_group(turned, ["node"], ["distance", "other"], degree)
-    long = top_per_group(first, ["node"], [F.hash("node", "other")], _LONG_LINKS)
-    links = graph.select("node", "other").union(back.select("node", "other")).union(long.select("node", "other"))
-    return points.join(links.groupBy("node").agg(F.collect_set("other").alias("links")), "node", "left")
+def _by_block(slots: np.ndarray, nodes: np.ndarray, layout: Layout) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block's visits, given a row of nodes for each slot. A visit is a query's slot in its party and a place."""
+    held = nodes != NO_NODE
+    slots, nodes = np.repeat(slots.astype(np.uint32) << PLACE_BITS, held.sum(axis=1)), nodes[held].astype(np.uint32)
+    places = nodes // layout.blocks
+    visits = slots | places
+    return ((block, visits[own]) for block, own in split_by(nodes - places * layout.blocks))
 
 
-def _entries(walkers: DataFrame, index: NeighbourIndex) -> DataFrame:
+def _entries(walkers: DataFrame, layout: Layout) -> DataFrame:
     """Where each query starts: at a small random group of nodes, and at the node equal to it if there is one."""
-    groups = F.lit(max(1, index.node_count // _ENTRY_GROUP))
-    gates = index.nodes.groupBy(F.pmod(F.xxhash64("node"), groups).alias("gate")).agg(
-        F.collect_list("node").alias("links")
-    )
-    at_random = walkers.select("query_id", F.pmod(F.hash("query_id"), groups).alias("gate")).join(gates, "gate")
-    at_home = _with_node(walkers, index.nodes).select("query_id", F.array("node").alias("links"))
-    return at_random.select("query_id", "links").union(at_home)
-
-
-def _visit(walkers: DataFrame, reached: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """Measure the nodes that each query has ``reached``. Those that enter its ``beam`` are marked ``fresh``."""
-    targets = reached.groupBy("query_id").agg(F.flatten(F.collect_list("links")).alias("targets"))
-    visits = walkers.join(targets, "query_id").select(
-        "query_id",
-        F.col("vector").alias("query"),
-        F.coalesce(F.get("beam.distance", width - 1), F.lit(math.inf)).alias("farthest"),
-        F.explode(F.array_except("targets", "beam.node")).alias("node"),
+    groups = max(1, layout.node_count // _ENTRY_GROUP)
+
+    def enter(rows: Rows) -> Rows:
+        for row in rows:
+            ids, firsts = np.frombuffer(row["ids"], np.int64), np.arange(0, layout.node_count, groups, dtype=np.uint64)
+            gates = (firsts + scramble(scramble(ids)[:, None] + firsts) % groups).astype(np.int64)
+            gates = np.where(gates < layout.node_count, gates, NO_NODE)
+            nodes = np.column_stack([gates, np.frombuffer(row["homes"], np.int64)])
+            for block, visits in _by_block(np.arange(len(ids)), nodes, layout):
+                yield {"to": block, "party": row["to"], "visits": visits}
+
+    return map_rows(walkers.select("to", "ids", "homes"), enter, _VISITS)
+
+
+def _at_blocks(tables: list[DataFrame], blocks: DataFrame, layout: Layout, parties: int) -> tuple[list[DataFrame], int]:
+    """The tables and the number of tasks for meeting the blocks. Many parties share several copies of each block."""
+    copies = math.ceil(parties / (2 * layout.blocks))
+    tasks = copies * layout.blocks
+    copied = blocks.withColumn("to", F.explode(F.sequence("to", F.lit(tasks - 1), F.lit(layout.blocks))))
+    copy = F.col("to") + F.col("party") % copies * layout.blocks
+    return [copied, *(table.withColumn("to", copy) for table in tables)], tasks
+
+
+def _follow(walkers: DataFrame, index: NeighbourIndex, parties: int) -> DataFrame:
+    """Visits to all that the nodes of each query's ``frontier`` link to."""
+    layout = index.layout
+
+    def follow(rows: Rows) -> Rows:
+        rows = list(rows)
+        targets = joined(rows, "targets", np.uint32).reshape(len(layout.nodes(rows[0]["to"] % layout.blocks)), -1)
+        for row in having(rows, "visits"):
+            frontier = np.frombuffer(row["visits"], np.uint32)
+            for block, visits in _by_block(frontier >> PLACE_BITS, targets[frontier & _PLACE_MASK], layout):
+                yield {"to": block, "party": row["party"], "visits": visits}
+
+    frontier = walkers.select(F.col("to").alias("party"), F.inline("frontier"))
+    return regroup(*_at_blocks([frontier], index.blocks.select("to", "targets"), layout, parties), follow, _VISITS)
+
+
+def _visit(walkers: DataFrame, visits: DataFrame, index: NeighbourIndex, parties: int, width: int) -> DataFrame:
+    """Measure the ``visits``, let the closer nodes enter the beams, and choose the next ``frontier``.
+
+    A query travels once to a block, however many of its nodes it visits. A wider beam follows all its nodes again.
+    """
+    layout = index.layout
+
+    def measure(rows: Rows) -> Rows:
+        rows, of_party = list(rows), defaultdict(list)
+        vectors = safe_to_square(layout.vectors(joined(rows, "vectors", np.uint8)))
+        for row in having(rows, "visits"):
+            of_party[row["party"]].append(row)
+        for row in having(rows, "queries"):
+            visited = np.sort(joined(of_party[row["party"]], "visits", np.uint32))
+            visited = np.append(visited[:1], visited[1:][visited[1:] != visited[:-1]])
+            slots, places = visited >> PLACE_BITS, visited & _PLACE_MASK
+            component_bytes = len(row["queries"]) // (row["size"] * layout.dimensions)
+            queries = np.frombuffer(row["queries"], f"f{component_bytes}").reshape(row["size"], -1)
+            squared = _squared_gaps(safe_to_square(queries), slots, vectors, places)
+            close = squared <= (np.frombuffer(row["farthest"])[slots] if row["farthest"] else np.inf)
+            links = fresh_links(squared[close], places[close] * layout.blocks + row["to"] % layout.blocks)
+            yield {"to": row["party"], "places": slots[close].astype(np.uint16), "links": links}
+
+    def advance(rows: Rows) -> Rows:
+        rows = list(rows)
+        (party,) = having(rows, "ids")
+        wanted = np.frombuffer(party["wanted"], np.int64)
+        before = np.frombuffer(party["beams"], np.uint64).reshape(len(wanted), -1)
+        beams = np.full((len(wanted), width), NO_LINK)
+        beams[:, : before.shape[1]] = before | ((before != NO_LINK) & (before.shape[1] < width))
+        keep_shortest(beams, rows)
+        followed = (beams & FRESH).astype(bool)
+        followed &= followed.cumsum(axis=1) <= _STRIDE
+        by_block = _by_block(np.nonzero(followed)[0], nodes_of(beams[followed])[:, None], layout)
+        frontier = [{"to": block, "visits": own.tobytes()} for block, own in by_block]
+        squared, radii = squares_of(beams), np.frombuffer(party["radii"])
+        inside = (squared > 0) & (squared <= _ROUNDING * np.square(radii)[:, None])
+        yield {name: party[name] for name in ("to", "ids", "queries", "homes", "radii", "wanted")} | {
+            "beams": beams ^ followed,
+            "farthest": _ROUNDING * squared[:, -1],
+            "frontier": frontier or [{"to": 0, "visits": b""}],
+            "following": int(followed.sum()),
+            "hits": int(np.minimum(inside.sum(axis=1), wanted).sum()),
+            "sought": int(wanted.sum()),
+        }
+
+    queries = walkers.select(
+        F.col("to").alias("party"),
+        (F.length("ids") / 8).cast("long").alias("size"),
+        "queries",
+        "farthest" if "farthest" in walkers.columns else F.lit(b"").alias("farthest"),
     )
-    measured = lookup(visits, nodes.select("node", "vector"), "node").withColumn("distance", _distance())
-    closer = measured.where(F.col("distance") <= F.col("farthest")).withColumn("fresh", F.lit(True))
-    met = closer.groupBy("query_id").agg(F.collect_list(F.struct("distance", "node", "fresh")).alias("met"))
-    followed = F.transform("beam", lambda entry: entry.withField("fresh", F.lit(False)))
-    merged = F.slice(F.sort_array(F.concat(followed, F.coalesce("met", F.array()))), 1, width)
-    return walkers.join(met, "query_id", "left").select("query_id", "vector", merged.alias("beam"))
+    queries = queries.withColumn("to", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(layout.blocks - 1))))
+    meeting = _at_blocks([visits, queries], index.blocks.select("to", "vectors"), layout, parties)
+    closer = regroup(*meeting, measure, "to long, places binary, links binary")
+    progress = "farthest binary, frontier array<struct<to:long,visits:binary>>, following long, hits long, sought long"
+    return regroup([walkers.drop("frontier"), closer], parties, advance, f"{_PARTIES}, {progress}")
+
 
+def _squared_gaps(queries: np.ndarray, slots: np.ndarray, vectors: np.ndarray, places: np.ndarray) -> np.ndarray:
+    squared, step = np.empty(len(slots)), max(1, STEP_VALUES // (2 * vectors.shape[1]))
+    vectors = vectors.astype(np.result_type(queries, vectors), copy=False)
+    for at in range(0, len(slots), step):
+        gaps = vectors.take(places[at : at + step], 0)
+        gaps -= queries.take(slots[at : at + step], 0)
+        squared[at : at + step] = np.einsum("nd,nd->n", gaps, gaps)
+    return squared
 
-def _true_radii(index: NeighbourIndex, walkers: DataFrame, probes: int, k: int) -> DataFrame:
+
+def _finalists(walkers: DataFrame, count: int) -> DataFrame:
+    """Each query's first ``count`` nodes, and all that only rounding may have put behind them."""
+
+    def choose(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ids = np.frombuffer(row["ids"], np.int64)
+            beams = np.frombuffer(row["beams"], np.uint64).reshape(len(ids), -1)
+            chosen = (beams != NO_LINK) & (squares_of(beams) <= _ROUNDING * squares_of(beams[:, count - 1, None]))
+            nodes = nodes_of(beams[chosen]).astype(np.int64)
+            yield pa.record_batch({"query_id": np.repeat(ids, chosen.sum(axis=1)), "node": nodes})
+
+    return walkers.select("ids", "beams").mapInArrow(choose, "query_id long, node long")
+
+
+def _true_radii(index: NeighbourIndex, asked: DataFrame, probes: int, k: int) -> DataFrame:
     """For a few queries, the ``radius`` that holds their ``k`` nearest unequal nodes, and how many are ``wanted``."""
-    chosen = walkers.orderBy(F.xxhash64("query_id")).limit(probes).select("query_id", "vector").toArrow()
+    chosen = asked.orderBy(F.xxhash64("query_id")).limit(probes).select("query_id", "vector").toArrow()
     vectors = pc.list_flatten(chosen["vector"]).to_numpy().reshape(len(chosen), index.dimensions).astype(np.float64)
     scan = partial(_least_distances, ids=chosen["query_id"].to_numpy(), probes=vectors, k=k)
-    distances = index.nodes.select("vector").mapInArrow(scan, "query_id long, distance double")
+    distances = index.points.select("vector").mapInArrow(scan, "query_id long, distance double")
     nearest = top_per_group(distances.where(F.col("distance") < math.inf), ["query_id"], ["distance"], k)
     return nearest.groupBy("query_id").agg(F.max("distance").alias("radius"), F.count("*").alias("wanted"))
 
 
 def _least_distances(batches: Batches, ids: np.ndarray, probes: np.ndarray, k: int) -> Batches:
     """Each probe's ``k`` least positive distances to the nodes of one task, padded with infinity."""
-    least, step = np.full((len(ids), k), np.inf), max(1, _STEP_VALUES // max(probes.size, 1))
+    least, step = np.full((len(ids), k), np.inf), max(1, STEP_VALUES // max(probes.size, 1))
     for batch in batches:
         vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), probes.shape[1])
         for at in range(0, len(vectors), step):
@@ -253,60 +405,6 @@ def _least_distances(batches: Batches, ids: np.ndarray, probes: np.ndarray, k: i
     yield pa.record_batch({"query_id": np.repeat(ids, k), "distance": least.ravel()})
 
 
-def _recall(walkers: DataFrame, truth: DataFrame) -> float:
-    """The share of the probes' nearest nodes that their beams hold. ``truth`` has one short row per probe."""
-    inside = F.filter("beam.distance", lambda distance: (distance > 0) & (distance <= _ROUNDING * F.col("radius")))
-    share = F.try_divide(F.sum(F.least(F.size(inside), "wanted")), F.sum("wanted"))
-    return walkers.join(F.broadcast(truth), "query_id").agg(F.coalesce(share, F.lit(1.0))).first()[0]
-
-
 def _distance() -> Column:
     gaps = F.zip_with("query", "vector", lambda a, b: a.cast("double") - b.cast("double"))
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-
-
-def _local_joins(members: pa.Table, degree: int) -> pa.Table:
-    """Each member's best links to those who sit around a centre with it. Distances in the graph are squared."""
-    vectors = pc.list_flatten(members["vector"]).to_numpy().reshape(len(members), -1)
-    radii, (seated, fresh) = members["radius"].to_numpy(), _seating(members["seats"].combine_chunks())
-    step = max(1, _STEP_VALUES // (seated.shape[1] * max(seated.shape[1], vectors.shape[1])))
-    pairs = [
-        _close_pairs(vectors, radii, seated[at : at + step], fresh[at : at + step], degree)
-        for at in range(0, len(seated), step)
-    ]
-    pairs = np.sort(np.concatenate(pairs))
-    node, other = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(members))
-
-    distance, step = np.empty(len(node)), max(1, _STEP_VALUES // vectors.shape[1])
-    for at in range(0, len(node), step):
-        gaps = vectors[node[at : at + step]].astype(np.float64) - vectors[other[at : at + step]]
-        distance[at : at + step] = np.square(gaps).sum(axis=1)
-    best = np.lexsort((distance, node))[places_in_groups(np.bincount(node)) < degree]
-    ids = members["node"].to_numpy()
-    return pa.table({"node": ids[node[best]], "other": ids[other[best]], "distance": distance[best]})
-
-
-def _seating(seats: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """One row per centre: the members around it, padded with -1, and whether each is new there."""
-    centres, is_fresh = (field.to_numpy(zero_copy_only=False) for field in seats.flatten().flatten())
-    order = np.argsort(centres, kind="stable")
-    counts = np.unique(centres, return_counts=True)[1]
-    taken = np.arange(counts.max()) < counts[:, None]
-    seated, fresh = np.full(taken.shape, -1), np.zeros(taken.shape, bool)
-    seated[taken], fresh[taken] = pc.list_parent_indices(seats).to_numpy()[order], is_fresh[order]
-    return seated, fresh
-
-
-def _close_pairs(
-    vectors: np.ndarray, radii: np.ndarray, seated: np.ndarray, fresh: np.ndarray, degree: int
-) -> np.ndarray:
-    """The pairs, as one number each, that have a new member and in which the second is within the first's radius."""
-    around = vectors[seated].astype(np.float64) - vectors[seated[:, :1]]
-    norms = np.where(seated < 0, np.inf, np.einsum("csd,csd->cs", around, around))
-    distances = norms[:, :, None] + norms[:, None, :] - 2 * (around @ around.transpose(0, 2, 1))
-    close = (distances < radii[seated][:, :, None]) & (fresh[:, :, None] | fresh[:, None, :])
-    if seated.shape[1] > 2 * degree:
-        close &= distances <= np.partition(distances, degree, axis=2)[:, :, degree, None]
-    centre, first, second = np.unravel_index(np.flatnonzero(close), close.shape)
-    node, other = seated[centre, first], seated[centre, second]
-    return (node * len(vectors) + other)[node != other]

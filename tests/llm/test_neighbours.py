@@ -7,7 +7,9 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from lotwise.llm import descent, neighbours
 from lotwise.llm.neighbours import build_index, search
+from lotwise.sources import scratch
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import table, with_columns_named
 
@@ -66,3 +68,34 @@ def test_no_rows_or_one_row_find_nothing(spark):
     for rows in ([], [(0, [1.0])]):
         vectors = table(spark, rows, VECTORS)
         assert search(build_index(vectors), vectors).count() == 0
+
+
+def test_one_pass_links_a_large_table_and_stores_no_row_per_link(spark, monkeypatch):
+    sizes, write = [], scratch._write
+
+    def counted(*args):
+        written = write(*args)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "_write", counted)
+    points = np.random.default_rng(2).normal(size=(20_000, 48)).astype(np.float32)
+    index = build_index(table(spark, enumerate(points.tolist()), VECTORS), max_passes=1)
+    linked = []
+    for row in index.nodes.where("node % 100 = 0").collect():
+        nearest = np.argsort(np.square(points - points[row["node"]]).sum(axis=1))[1:11]
+        linked.append(np.isin(nearest, row["links"]))
+    assert len(linked) == 200 and np.mean(linked) >= 0.95
+    assert max(sizes) <= len(points)
+
+
+def test_passes_in_waves_and_many_parties_keep_double_precision(spark, monkeypatch):
+    monkeypatch.setattr(descent, "TASK_VALUES", 1 << 16)
+    monkeypatch.setattr(neighbours, "_PARTY", 8)
+    monkeypatch.setattr(neighbours, "_STRIDE", 16)
+    points = 1e9 + np.random.default_rng(3).normal(size=(9_000, 3))
+    vectors = {7 * n - 2**40: point for n, point in enumerate(points.tolist())}
+    asked, schema = dict(list(vectors.items())[::50]), "vec_id long, embedding array<double>"
+    index = build_index(table(spark, vectors.items(), schema), degree=16)
+    found = search(index, table(spark, asked.items(), schema), beam=32)
+    assert_same_rows(found.collect(), brute_force(vectors, asked, 10))
