@@ -18,7 +18,7 @@ from lotwise.operators.calls import IDENTITY, single_call
 from lotwise.operators.campaign import Campaign
 from lotwise.plans.joins import lookup, stack
 from lotwise.plans.ordered import OrderedGroups, running_sum
-from lotwise.plans.ranges import key_sizes, range_join
+from lotwise.plans.ranges import crowded_keys, key_sizes, range_join
 from lotwise.sources.scratch import materialize
 
 _BID_COLUMNS = ("bid_id", "auction_id", "product_id", "bid_amount", "bid_date")
@@ -59,10 +59,10 @@ def customer_history(
 def bid_history_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
     """Answer each request from the state at its own place in the campaign's log.
 
-    The state is never rebuilt per request. Each bid carries the position at which it was ``placed`` and the one
-    at which its auction ``ended``, and a request compares its own position with those.
+    The state is never rebuilt per request. A request compares its own position with the one at which a bid was
+    placed and the one at which its auction ``ended``. The campaign's outcomes are read once.
     """
-    bids = _placed_bids(campaign)
+    bids = _all_bids(campaign.stored_bids, materialize(campaign.new_bids()))
     listed = materialize(_visible_bids(requests, bids, campaign))
     unmatched = requests.join(listed.select("seq").distinct(), "seq", "left_anti")
     answers = stack([listed, _with_has_bid(unmatched, bids)])
@@ -71,7 +71,8 @@ def bid_history_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
 
 def customers_without_bids_as_of(requests: DataFrame, campaign: Campaign) -> DataFrame:
     """The requests whose customer had no bid, stored or accepted, at the request's own place in the log."""
-    return _with_has_bid(requests, _placed_bids(campaign)).where(~F.col("has_bid")).drop("has_bid")
+    bids = _all_bids(campaign.stored_bids, campaign.new_bids())
+    return _with_has_bid(requests, bids).where(~F.col("has_bid")).drop("has_bid")
 
 
 def as_refusals(requests: DataFrame) -> DataFrame:
@@ -79,14 +80,17 @@ def as_refusals(requests: DataFrame) -> DataFrame:
     return requests.select(*IDENTITY, F.lit(codes.HISTORY).alias("kind"), F.lit(codes.NEVER_BID).alias("outcome"))
 
 
-def _placed_bids(campaign: Campaign) -> DataFrame:
-    placed = position_of(F.col("bid_date"), F.col("bid_id"))
-    stored = campaign.stored_bids.withColumns({"is_new": F.lit(False), "placed": log_start()})
-    return stack([stored, campaign.new_bids().withColumns({"is_new": F.lit(True), "placed": placed})])
+def _all_bids(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stack([stored.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
+
+
+def _placed() -> Column:
+    """A bid's position in the log. It follows from the bid's other columns, so no shuffle need carry it."""
+    return F.when(F.col("is_new"), position_of(F.col("bid_date"), F.col("bid_id"))).otherwise(log_start())
 
 
 def _with_has_bid(requests: DataFrame, bids: DataFrame) -> DataFrame:
-    first_bids = bids.groupBy("customer_id").agg(F.min("placed").alias("first_placed"))
+    first_bids = bids.groupBy("customer_id").agg(F.min(_placed()).alias("first_placed"))
     has_bid = (F.col("first_placed") < position()).eqNullSafe(True)
     return lookup(requests, first_bids, "customer_id", "left").withColumn("has_bid", has_bid).drop("first_placed")
 
@@ -94,22 +98,37 @@ def _with_has_bid(requests: DataFrame, bids: DataFrame) -> DataFrame:
 def _visible_bids(requests: DataFrame, bids: DataFrame, campaign: Campaign) -> DataFrame:
     ended_before_log = campaign.stored_auctions.where(~rules.has_status(codes.ACTIVE))
     auctions = stack([ended_before_log, campaign.lifetimes]).select("auction_id", "product_id", "ended")
-    shown = lookup(bids, auctions, "auction_id").select("customer_id", *_BID_COLUMNS, "is_new", "placed", "ended")
-    ranges, everyone = _ranges(requests), F.lit(0).cast("long")
-    live_ranges, live_bids = _share_audiences(ranges.where("active"), shown.where(F.col("ended").isNotNull()))
-    ranges = stack([ranges.where(~F.col("active")).withColumn("audience", everyone), live_ranges])
-    shown = stack([shown.withColumn("audience", everyone), live_bids])
+    shown = lookup(bids, auctions, "auction_id").select("customer_id", *_BID_COLUMNS, "is_new", "ended")
+    sizes = key_sizes(requests, bids, "customer_id")
+    ranges, shown = _with_audiences(_ranges(requests), shown, crowded_keys(sizes, "customer_id"))
 
     # A new bid is dated when it was placed, so a request need not look at new bids dated after itself.
     seen_until = F.when(F.col("is_new") & (F.col("ts") < F.col("range_end")), F.col("ts") + F.lit(TICK))
     ranges = ranges.withColumn("is_new", F.explode(F.lit([False, True])))
     ranges = ranges.withColumn("range_end", F.coalesce(seen_until, "range_end"))
-    sizes = key_sizes(requests, bids, "customer_id")
     matches = range_join(ranges, shown, "customer_id", "bid_date", also_on=["audience", "is_new"], sizes=sizes)
-    is_visible = (F.col("placed") < position()) & (~F.col("active") | (position() < F.col("ended")))
+    is_visible = (_placed() < position()) & (~F.col("active") | (position() < F.col("ended")))
     return matches.where(is_visible).select("seq", "customer_id", *_BID_COLUMNS)
 
 
+def _with_audiences(ranges: DataFrame, bids: DataFrame, crowded: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Add the ``audience`` in which requests and bids meet: 0, but for active-only requests of ``crowded`` customers.
+
+    Any other customer has few requests or few bids. Testing those pairs costs less than sorting and copying the bids.
+    """
+    everyone = F.lit(0).cast("long")
+    if crowded is None:
+        return ranges.withColumn("audience", everyone), bids.withColumn("audience", everyone)
+    active_only, live = ranges.where("active"), bids.where(F.col("ended").isNotNull())
+    crowded_sides = [lookup(side, crowded, "customer_id", "left_semi") for side in (active_only, live)]
+    live_ranges, live_bids = _share_audiences(*crowded_sides)
+    others = stack([ranges.where(~F.col("active")), lookup(active_only, crowded, "customer_id", "left_anti")])
+    return (
+        stack([others.withColumn("audience", everyone), live_ranges]),
+        stack([bids.withColumn("audience", everyone), live_bids]),
+    )
+
+
 def _share_audiences(ranges: DataFrame, bids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give an active-only request and a bid one common ``audience`` if it came before the bid's auction ended.
 

@@ -34,6 +34,16 @@ def key_sizes(ranges: DataFrame, points: DataFrame, key: str) -> DataFrame:
     return materialize(sizes.where(F.col("points") > 0))
 
 
+def crowded_keys(sizes: DataFrame, key: str) -> DataFrame | None:
+    """Of :func:`key_sizes`, the keys for which a plain join costs too much; None if there are none."""
+    limit = task_rows(sizes.sparkSession)
+    crowded = sizes.where((F.least("ranges", "points") > _BLOCK_POINTS) | (F.col("points") > limit)).select(key)
+    count = crowded.count()
+    if not count:
+        return None
+    return F.broadcast(crowded) if count <= limit else crowded
+
+
 def range_join(
     ranges: DataFrame,
     points: DataFrame,
@@ -53,14 +63,10 @@ def range_join(
     """
     if sizes is None:
         sizes = key_sizes(ranges, points, key)
-    many_of_both = F.least("ranges", "points") > _BLOCK_POINTS
-    crowded = sizes.where(many_of_both | (F.col("points") > task_rows(points.sparkSession))).select(key)
-    crowded_count = crowded.count()
-    if not crowded_count:
+    crowded = crowded_keys(sizes, key)
+    if crowded is None:
         return _join_on_key(ranges, points, key, time, how, also_on)
 
-    if crowded_count <= task_rows(points.sparkSession):
-        crowded = F.broadcast(crowded)
     sparse_sides = [lookup(side, crowded, key, "left_anti") for side in (ranges, points)]
     crowded_sides = [lookup(side, crowded, key, "left_semi") for side in (ranges, points)]
     by_key = _join_on_key(*sparse_sides, key, time, how, also_on)

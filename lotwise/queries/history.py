@@ -27,7 +27,7 @@ def bid_history_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     requests = calls.requests(tables.commands, codes.HISTORY)
-    return history.bid_history_as_of(requests, trial_campaign(tables).materialized())
+    return history.bid_history_as_of(requests, trial_campaign(tables))
 
 
 def customers_without_bids(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,23 @@ def test_requests_are_not_paired_with_bids_on_auctions_that_had_ended(spark, tab
     assert pairs[0].count() == 3 * 300
 
 
+def test_only_a_crowded_customers_bids_are_stored_again_for_history(spark, tables_of, watch):
+    def asks(customer: int, count: int) -> list[dict]:
+        everything = {"customer_id": customer, "start_time": november(1), "end_time": november(30), "active": True}
+        moments = (november(14) + timedelta(seconds=n) for n in range(count))
+        return [call(1_000 * customer + n, moment, "history", **everything) for n, moment in enumerate(moments)]
+
+    tables = tables_of(
+        auctions=[auction(1, 1)],
+        bids=[bid(n, 1, 60) | {"customer_id": 1 if n < 152 else 2} for n in range(2, 952)],
+        commands=[*asks(1, 150), *asks(2, 7), call(5_000, november(14, 0, 0, 2), "cancel", 1)],
+    )
+    stored = watch(history, "materialize")
+    answers = bid_history_as_of(spark, tables.folder).groupBy("customer_id", "outcome").count()
+    assert rows_of(answers) == [(1, "EMPTY", 147), (1, "LISTED", 3 * 150), (2, "EMPTY", 4), (2, "LISTED", 3 * 800)]
+    assert sum(table.count() for table in stored) == (150 + 150) + 3 * (150 + 800)
+
+
 def test_any_number_of_equal_bulk_orders_is_paired_by_kind(tables_of, watch):
     tables = tables_of(
         product=[product(n) for n in range(300)],
