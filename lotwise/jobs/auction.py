@@ -212,10 +212,13 @@ def draft_campaign(
 
     The draft notes the position of the last call, from which the next batch must go on.
     """
-    new_calls = _unanswered(store, _after_last_batch(store, commands), _SINGLE_KIND_OUTCOMES)
+    later, outline = _after_last_batch(store, commands)
+    new_calls = _unanswered(store, later, _SINGLE_KIND_OUTCOMES)
+    if new_calls is not later:
+        outline = materialize(calls.outline_calls(new_calls))
     # A first batch is usually a whole log, which would reach nearly every auction anyway.
-    active = within_reach(store.active_auctions, new_calls) if OUTCOMES in store.folders else store.active_auctions
-    campaign = apply_commands(new_calls, active, store.contending_bids, tables, settings or store.settings())
+    active = within_reach(store.active_auctions, outline) if OUTCOMES in store.folders else store.active_auctions
+    campaign = apply_commands(new_calls, active, store.contending_bids, tables, settings or store.settings(), outline)
 
     reached, last = Observation(), F.max(position())
     outcomes = campaign.outcomes.observe(reached, last["ts"].cast("string").alias("ts"), last["seq"].alias("seq"))
@@ -277,14 +280,19 @@ def _unanswered(
     return materialize(lookup(commands.drop("remark"), recent.select("seq"), "seq", "left_anti"))
 
 
-def _after_last_batch(store: AuctionStore, commands: DataFrame) -> DataFrame:
-    """The calls behind the position that the store has reached. Fails if one before it was never judged."""
+def _after_last_batch(store: AuctionStore, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls behind the position that the store has reached, and their outline as a written table.
+
+    Fails if a call before that position was never judged.
+    """
     reached = store.notes.get("applied_through")
     if not reached:
-        return commands
+        return commands, materialize(calls.outline_calls(commands))
     is_new = position() > position_of(at(datetime.fromisoformat(reached["ts"])), F.lit(reached["seq"]).cast("long"))
+    seen, outline = Observation(), calls.outline_calls(commands, [is_new.alias("is_new")])
+    outline = materialize(outline.observe(seen, F.count_if(~F.col("is_new")).alias("earlier")))
     earlier = calls.of_kind(commands, *codes.CHANGING_KINDS).where(~is_new).select("seq", "ts")
-    overdue = None if earlier.isEmpty() else _unanswered(store, earlier).first()
+    overdue = _unanswered(store, earlier).first() if seen.get["earlier"] else None
     if overdue:
         raise ValueError(f"call {overdue.seq} belongs before {reached['ts']}, which the store has passed")
-    return commands.where(is_new)
+    return commands.where(is_new), outline.where("is_new")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import codes
@@ -45,6 +45,17 @@ def requests(commands: DataFrame, kind: str, also: Sequence[str] = ()) -> DataFr
     return of_kind(commands, kind).select(*dict.fromkeys(["seq", "ts", *ARGUMENTS[kind], *also])).distinct()
 
 
+def outline_calls(commands: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """The calls that change auctions, in brief: each add, cancel and close once, and one row for a product's bids.
+
+    ``rows`` counts the log rows that a row stands for. Calls that differ in a column of ``also`` stay apart.
+    """
+    details = ("seq", "ts", "customer_id", "amount", "expire_date")
+    unless_bid = (F.when(F.col("kind") != codes.BID, F.col(name)).alias(name) for name in details)
+    brief = of_kind(commands, *codes.CHANGING_KINDS).select("kind", "product_id", *unless_bid, *also)
+    return brief.groupBy(*brief.columns).agg(F.count("*").alias("rows"))
+
+
 def identifying(calls: DataFrame) -> list[str]:
     """Those of the ``IDENTITY`` columns that these calls carry."""
     return [name for name in IDENTITY if name in calls.columns]

@@ -17,14 +17,14 @@ from lotwise.functions import rules
 from lotwise.functions.money import money
 from lotwise.functions.timestamps import log_start, position
 from lotwise.operators import bidding
-from lotwise.operators.calls import of_kind
+from lotwise.operators.calls import of_kind, outline_calls
 from lotwise.operators.ladder import raise_high_bids
 from lotwise.operators.lifetimes import Closes, auction_lifetimes
 from lotwise.operators.listings import LISTING_TERMS, propose_listings
 from lotwise.operators.settlement import leaders_as_bids, winning_bids
 from lotwise.plans.concurrency import together
 from lotwise.plans.joins import lookup, stack
-from lotwise.plans.ordered import SLICE, OrderedGroups, running_min
+from lotwise.plans.ordered import SLICE, OrderedGroups, running_min, task_rows
 from lotwise.settings import Settings
 from lotwise.sources.schemas import AUCTIONS
 from lotwise.sources.scratch import materialize
@@ -101,21 +101,31 @@ class Campaign:
 
 
 def apply_commands(
-    commands: DataFrame, auctions: DataFrame, bids: DataFrame, tables: Tables, settings: Settings
+    commands: DataFrame,
+    auctions: DataFrame,
+    bids: DataFrame,
+    tables: Tables,
+    settings: Settings,
+    outline: DataFrame | None = None,
 ) -> Campaign:
     """Apply a raw call log to the stored ``auctions`` and ``bids``.
 
     Redelivered rows count once, and other kinds of call are ignored. ``tables`` supplies the products, the
     stock and the customer accounts, which stay fixed throughout the log.
+
+    The log is read for its :func:`outline_calls`, unless the caller has written that ``outline`` already, and for
+    its bids. Only a hot product takes further passes.
     """
-    others = of_kind(commands, codes.ADD, codes.CANCEL, codes.CLOSE).select(*CALL_COLUMNS, "expire_date")
+    if outline is None:
+        outline = materialize(outline_calls(commands))
+    others = of_kind(outline, codes.ADD, codes.CANCEL, codes.CLOSE).select(*CALL_COLUMNS, "expire_date")
     # These four steps are independent, and each is too small to keep a cluster busy.
     listing_calls, active, groups, closes = together(
         tables.spark,
-        lambda: materialize(propose_listings(others.distinct(), tables, settings)),
+        lambda: materialize(propose_listings(others, tables, settings)),
         lambda: materialize(bidding.active_auctions(auctions, bids, tables.product, settings, winning_bids)),
-        lambda: OrderedGroups.measure(commands, "product_id", ["ts", "seq"]),
-        lambda: Closes(commands),
+        lambda: OrderedGroups.measure(of_kind(commands, *codes.CHANGING_KINDS), "product_id", ["ts", "seq"], outline),
+        lambda: Closes(outline),
     )
     lifetimes = materialize(auction_lifetimes(active.drop("status", "bid_count"), listing_calls, closes, groups))
 
@@ -131,9 +141,17 @@ def apply_commands(
 
 
 def within_reach(active: DataFrame, commands: DataFrame) -> DataFrame:
-    """The Active auctions that a log can touch: those of its products, and those that expire before its last close."""
+    """The Active auctions that a log can touch: those of its products, and those that expire before its last close.
+
+    The log's :func:`outline_calls` is enough to tell.
+    """
+    close_time = F.when(F.col("kind") == codes.CLOSE, F.col("ts"))
+    size, last_close = commands.agg(F.count("*"), F.max(close_time).cast("string")).first()
     named = commands.select("product_id").distinct().withColumn("is_named", F.lit(True))
-    is_due = F.col("expire_date") < of_kind(commands, codes.CLOSE).agg(F.max("ts")).scalar()
+    if size > task_rows(commands.sparkSession):
+        # An outline's files are so small that Spark would broadcast even a long list of products.
+        named = named.hint("merge")
+    is_due = F.col("expire_date") < F.lit(last_close).cast("timestamp_ntz")
     return lookup(active, named, "product_id", "left").where(F.col("is_named") | is_due).drop("is_named")
 
 

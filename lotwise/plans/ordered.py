@@ -88,16 +88,21 @@ class OrderedGroups:
     cuts: SortedTable | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
+    def measure(cls, rows: DataFrame, key: str, order: Sequence[str], counts: DataFrame | None = None) -> OrderedGroups:
         """Count ``rows`` and, unless they fit one task, sample them for hot keys.
 
-        The sample and the cuts are sized by the number of shuffle partitions, not by the data.
+        The sample and the cuts are sized by the number of shuffle partitions, not by the data. ``counts`` may supply
+        a table whose column ``rows`` adds up to each key's size; the input is then read only if a key is hot.
         """
         spark = rows.sparkSession
         tasks = min(shuffle_partitions(spark), _MAX_TASKS)
-        row_count = rows.count()
+        if counts is None:
+            row_count = largest = rows.count()
+        else:
+            sizes = counts.groupBy(key).agg(F.sum("rows").alias("rows"))
+            row_count, largest = (size or 0 for size in sizes.agg(F.sum("rows"), F.max("rows")).first())
         fair_share = max(task_rows(spark), row_count / tasks)
-        if row_count <= _HOT_SHARES * fair_share:
+        if largest <= _HOT_SHARES * fair_share:
             return cls(key, tuple(order), row_count)
 
         fraction = min(1.0, _SLICES_PER_TASK * _SAMPLES_PER_SLICE / fair_share)

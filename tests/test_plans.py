@@ -27,7 +27,7 @@ from lotwise.plans.search import SortedTable
 from lotwise.queries.clearance_sql import CLEARANCE_BUNDLES
 from lotwise.sources.tables import Tables, literal_rows
 from tests.building import november
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, counting_reads, rows_of
 
 
 @pytest.fixture
@@ -45,6 +45,18 @@ def test_only_hot_keys_are_sliced_and_no_slice_exceeds_a_fair_share(skewed, as_i
     assert {row.key for row in sizes if row[SLICE]} == {7, None}
 
 
+def test_given_counts_lead_to_the_same_cuts_and_spare_an_even_input_any_read(skewed, as_if_large):
+    def counts_of(rows):
+        return rows.groupBy("key", "value").agg(F.count("*").alias("rows"))
+
+    measured = OrderedGroups.measure(skewed, "key", ["id"])
+    assert OrderedGroups.measure(skewed, "key", ["id"], counts_of(skewed)) == measured
+    for rows in (skewed.where("key > 7"), skewed.limit(0)):
+        counted, read = counting_reads(rows)
+        groups = OrderedGroups.measure(counted, "key", ["id"], counts_of(rows))
+        assert (groups.row_count, groups.is_sliced, read.value) == (rows.count(), False, 0)
+
+
 def test_small_input_is_not_sliced(skewed):
     assert not OrderedGroups.measure(skewed, "key", ["id"]).is_sliced
 

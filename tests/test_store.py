@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from lotwise.functions.timestamps import at
 from lotwise.jobs import auction as jobs
 from lotwise.jobs import ingest, reports
+from lotwise.operators.calls import outline_calls
+from lotwise.operators.campaign import within_reach
+from lotwise.plans.ordered import TASK_ROWS_SETTING
 from lotwise.settings import Settings
 from lotwise.sources.snapshots import Snapshot, publish, read_published
 from lotwise.sources.store import AuctionStore, adopt_state, init_state, read_state, write_state
 from lotwise.sources.tables import Tables
 from tests.building import auction, bid, call, november, product, stock
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, counting_reads, rows_of
 from tests.messy import messy_tables
 from tests.one_at_a_time import AuctionHouse
 
@@ -163,6 +166,47 @@ def test_a_call_from_before_the_applied_batches_is_refused_loudly(shop, path, ta
         jobs.apply_batch(path, overdue, shop, "sunday")
 
 
+def test_a_mixed_batch_reads_its_calls_twice(shop, path, tables_of):
+    later = tables_of(commands=[call(200, november(15), "bid", 1), call(201, november(22), "close")])
+    for batch, commands in {"monday": shop.commands, "tuesday": later.commands}.items():
+        counted, read = counting_reads(commands)
+        jobs.apply_batch(path, counted, shop, batch)
+        assert read.value == 2 * commands.count()
+
+
+def test_later_batches_take_copies_null_keys_and_no_calls_but_no_undated_call(spark, shop, path, tables_of):
+    def outcomes(batch: str, *commands: dict) -> list[tuple]:
+        return rows_of(jobs.apply_batch(path, tables_of(commands=commands).commands, shop, batch), "seq", "outcome")
+
+    jobs.apply_batch(path, shop.commands, shop, "monday")
+    assert outcomes("empty") == []
+    day = november(15)
+    keyless = [call(200, day, "add"), call(201, day, "bid"), call(202, day, "cancel")]
+    others = [call(203, day, "bid", 1, customer_id=None), call(204, day, "bid", 2), call(205, november(21), "close")]
+    ignored = [call(103, november(14), "bid", 1), call(1, november(13), "ping", 1), call(206, day, None, 1)]
+    assert outcomes("odd", *(keyless + others + ignored) * 2) == [
+        (200, "PRODUCT_UNAVAILABLE"),
+        (201, "AUCTION_UNAVAILABLE"),
+        (202, "NOT_IN_AUCTION"),
+        (203, "UNKNOWN_CUSTOMER"),
+        (204, "ACCEPTED"),
+        (205, "ACCEPTED"),
+    ]
+    assert rows_of(read_state(spark, path).read_newest("auctions"), "auction_id", "winner_bid") == [(1, 103)]
+    with pytest.raises(ValueError, match="call 300"):
+        outcomes("undated", call(300, None, "bid", 2), call(301, november(22), "bid", 2))
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1, "SortMergeJoin"), (2, "BroadcastHashJoin")])
+def test_only_a_small_batch_has_its_products_broadcast(shop, tables_of, configure, capsys, limit, join):
+    configure({TASK_ROWS_SETTING: limit})
+    commands = tables_of(commands=[call(200, november(15), "bid", 2), call(201, november(22), "close")]).commands
+    reached = within_reach(shop.auctions, outline_calls(commands))
+    reached.explain()
+    assert join in capsys.readouterr().out
+    assert rows_of(reached, "auction_id") == [(1,), (2,), (3,)]
+
+
 def test_a_rebuild_is_repeatable_and_leaves_other_stores_alone(shop, path, tmp_path):
     rebuilt = [jobs.rebuild_store(str(tmp_path / "new"), shop.commands, shop, Settings()) for _ in range(2)]
     assert rebuilt[0] == rebuilt[1]
