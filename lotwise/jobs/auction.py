@@ -276,8 +276,13 @@ def _unanswered(
     answered = [store.read(table).select("seq", "ts") for table in logs if table in store.folders]
     if not answered:
         return commands
-    recent = stack(answered).where(F.col("ts") >= commands.agg(F.min("ts")).scalar())
-    return materialize(lookup(commands.drop("remark"), recent.select("seq"), "seq", "left_anti"))
+    seen = Observation()
+    given = materialize(commands.drop("remark").observe(seen, F.min("ts").cast("string").alias("earliest")))
+    # Unlike a subquery, a constant reaches the file scan, which then skips the files of older outcomes.
+    recent = stack(answered).where(F.col("ts") >= F.lit(seen.get["earliest"]).cast("timestamp_ntz")).select("seq")
+    # Most batches repeat no call, and finding that out shuffles only the calls' numbers.
+    repeats = lookup(given, recent, "seq", "left_semi").count()
+    return materialize(lookup(given, recent, "seq", "left_anti")) if repeats else given
 
 
 def _after_last_batch(store: AuctionStore, commands: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -95,6 +95,25 @@ def test_a_call_delivered_again_in_another_batch_takes_effect_once(spark, shop,
     assert rows_of(read_state(spark, path).bids, "bid_id") == [(7,), (8,), (9,), (103,), (200,)]
 
 
+def test_a_job_that_follows_others_reads_its_calls_once(shop, path):
+    jobs.add_listings(path, shop.commands, shop, "monday")
+    counted, read = counting_reads(shop.commands)
+    assert rows_of(jobs.cancel_auctions(path, counted, "monday"), "auction_id") == [(3,), (4,)]
+    assert read.value == shop.commands.count()
+
+
+def test_a_job_that_follows_others_takes_copies_nulls_repeats_and_no_calls(shop, path, tables_of):
+    def outcomes(batch: str, *commands: dict) -> list[tuple]:
+        return rows_of(jobs.cancel_auctions(path, tables_of(commands=commands).commands, batch), "seq", "outcome")
+
+    jobs.cancel_auctions(path, shop.commands, "monday")
+    assert outcomes("empty") == []
+    assert outcomes("undated", call(200, None, "cancel", 2)) == [(200, "NOT_IN_AUCTION")]
+    repeat, keyless = call(104, november(14), "cancel", 3), call(201, november(15), "cancel")
+    odd = [repeat, keyless, call(202, november(15), "cancel", 1)] * 2
+    assert outcomes("odd", *odd) == [(201, "NOT_IN_AUCTION"), (202, "ACCEPTED")]
+
+
 def test_a_repeated_add_does_not_relist_a_product_that_was_cancelled_since(spark, shop, path, tables_of):
     jobs.add_listings(path, shop.commands, shop, "monday")
     jobs.cancel_auctions(path, tables_of(commands=[call(200, november(15), "cancel", 2)]).commands, "tuesday")
