@@ -272,14 +272,19 @@ def _refuse_history(store: AuctionStore, requests: DataFrame, job: str, batch: s
 def _unanswered(
     store: AuctionStore, commands: DataFrame, logs: Iterable[str] = (OUTCOMES, *_SINGLE_KIND_OUTCOMES)
 ) -> DataFrame:
-    """The calls that have no outcome in ``logs`` yet. Outcomes from before the earliest call are not read."""
-    answered = [store.read(table).select("seq", "ts") for table in logs if table in store.folders]
+    """The calls that have no outcome in ``logs`` yet. Outcomes from before the earliest call are not compared."""
+    answered = {table: store.read(table).select("seq", "ts") for table in logs if table in store.folders}
     if not answered:
         return commands
     seen = Observation()
     given = materialize(commands.drop("remark").observe(seen, F.min("ts").cast("string").alias("earliest")))
-    # Unlike a subquery, a constant reaches the file scan, which then skips the files of older outcomes.
-    recent = stack(answered).where(F.col("ts") >= F.lit(seen.get["earliest"]).cast("timestamp_ntz")).select("seq")
+    earliest, reached = seen.get["earliest"], store.notes.get("applied_through")
+    # A filter on a timestamp_ntz skips no Parquet file, but the store has noted where the mixed job's outcomes end.
+    if earliest and reached and datetime.fromisoformat(earliest) > datetime.fromisoformat(reached["ts"]):
+        answered.pop(OUTCOMES, None)
+    if not answered:
+        return given
+    recent = stack(answered.values()).where(F.col("ts") >= F.lit(earliest).cast("timestamp_ntz")).select("seq")
     # Most batches repeat no call, and finding that out shuffles only the calls' numbers.
     repeats = lookup(given, recent, "seq", "left_semi").count()
     return materialize(lookup(given, recent, "seq", "left_anti")) if repeats else given

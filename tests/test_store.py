@@ -114,6 +114,24 @@ def test_a_job_that_follows_others_takes_copies_nulls_repeats_and_no_calls(shop,
     assert outcomes("odd", *odd) == [(201, "NOT_IN_AUCTION"), (202, "ACCEPTED")]
 
 
+def test_the_mixed_jobs_outcomes_are_searched_only_for_calls_that_overlap_them(spark, path, tables_of, monkeypatch):
+    def unanswered(*commands: dict) -> list[tuple]:
+        return rows_of(jobs._unanswered(store, tables_of(commands=commands).commands), "seq")
+
+    last, later = call(104, november(14), "cancel", 3), call(200, november(15), "cancel")
+    undated = call(201, None, "cancel", 1)
+    outcomes = tables_of(commands=[last]).commands
+    store = read_state(spark, path).record_batch(jobs.OUTCOMES, "monday", outcomes)
+    store = store.note(applied_through={"ts": str(november(14)), "seq": 104})
+    counted, read = counting_reads(outcomes)
+    monkeypatch.setattr(AuctionStore, "read", lambda *_: counted)
+    assert unanswered(later, later, undated) == [(200,), (200,), (201,)]
+    assert read.value == 0
+    assert unanswered(last, later) == [(200,)]
+    assert unanswered(undated) == [(201,)]
+    assert unanswered() == []
+
+
 def test_a_repeated_add_does_not_relist_a_product_that_was_cancelled_since(spark, shop, path, tables_of):
     jobs.add_listings(path, shop.commands, shop, "monday")
     jobs.cancel_auctions(path, tables_of(commands=[call(200, november(15), "cancel", 2)]).commands, "tuesday")
