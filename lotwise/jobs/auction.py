@@ -21,6 +21,7 @@ from lotwise.functions.timestamps import at, position, position_of
 from lotwise.operators import bidding, calls, history, listings, migration, settlement
 from lotwise.operators.campaign import apply_commands, within_reach
 from lotwise.plans.joins import lookup, stack
+from lotwise.plans.ranges import key_sizes
 from lotwise.settings import Settings
 from lotwise.sources.scratch import materialize, scratch_scope
 from lotwise.sources.store import AuctionStore, init_state, read_state
@@ -94,11 +95,13 @@ def cancel_auctions(path: str, commands: DataFrame, batch: str) -> DataFrame:
 def answer_history(path: str, commands: DataFrame, batch: str) -> DataFrame:
     """Answer the history calls from the store as it stands, and record those of customers who have never bid."""
     store = read_state(commands.sparkSession, path)
+    requests = materialize(calls.requests(commands, codes.HISTORY, calls.IDENTITY))
+    bidders = key_sizes(requests, store.bids, "customer_id")
     if not store.has_batch(HISTORY_REFUSALS, f"{_HISTORY_JOB} {batch}"):
         with scratch_scope():
-            strangers = history.customers_without_bids(_history_requests(store, commands), store.bids)
+            strangers = history.customers_without_bids(_unanswered(store, requests, [HISTORY_REFUSALS]), bidders)
             store = _refuse_history(store.tidied(), strangers, _HISTORY_JOB, batch).commit()
-    return history.bid_history(calls.requests(commands, codes.HISTORY), store.bids, store.auctions)
+    return history.bid_history(requests.drop("product_id").distinct(), store.bids, store.auctions, bidders)
 
 
 def close_expired(spark: SparkSession, path: str, as_of: datetime) -> AuctionStore:

@@ -30,16 +30,20 @@ def customers_without_bids(requests: DataFrame, bids: DataFrame) -> DataFrame:
     return lookup(requests, bids.select("customer_id").distinct(), "customer_id", "left_anti")
 
 
-def bid_history(requests: DataFrame, bids: DataFrame, auctions: DataFrame) -> DataFrame:
+def bid_history(
+    requests: DataFrame, bids: DataFrame, auctions: DataFrame, bidders: DataFrame | None = None
+) -> DataFrame:
     """Answer the requests from the stored tables.
 
     A request with ``active`` true sees only bids on Active auctions; false or null sees every status. A bid
-    whose auction is missing is never listed, but still shows that the customer has bid.
+    whose auction is missing is never listed, but still shows that the customer has bid. ``bidders`` may supply the
+    :func:`key_sizes` of the requests and bids by customer, if the caller has written them already.
     """
     shown = lookup(bids, auctions, "auction_id").select(
         "customer_id", *_BID_COLUMNS, _audiences(rules.has_status(codes.ACTIVE))
     )
-    bidders = key_sizes(requests, bids, "customer_id")
+    if bidders is None:
+        bidders = key_sizes(requests, bids, "customer_id")
     has_bid = bidders.select("customer_id", F.lit(True).alias("has_bid"))
     ranges = lookup(_ranges(requests), has_bid, "customer_id", "left")
     matches = range_join(ranges, shown, "customer_id", "bid_date", "left", also_on=["active"], sizes=bidders)

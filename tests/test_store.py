@@ -132,6 +132,23 @@ def test_the_mixed_jobs_outcomes_are_searched_only_for_calls_that_overlap_them(s
     assert unanswered() == []
 
 
+def test_history_calls_and_bidders_are_read_once_for_refusals_and_answers(spark, shop, path, tables_of, monkeypatch):
+    def asks(seq: int, customer_id: int | None, product_id: int | None = None) -> dict:
+        span = {"start_time": november(29), "end_time": november(30)}
+        return call(seq, november(30), "history", product_id, customer_id=customer_id) | span
+
+    commands = [asks(200, 1), asks(200, 1, product_id=2), asks(201, 99), asks(202, None)] * 2
+    counted_calls, calls_read = counting_reads(tables_of(commands=commands).commands)
+    counted_bids, bids_read = counting_reads(shop.bids)
+    monkeypatch.setattr(AuctionStore, "bids", counted_bids)
+    answers = jobs.answer_history(path, counted_calls, "monday")
+    assert bids_read.value == 3
+    assert rows_of(answers, "seq", "outcome") == [(200, "EMPTY"), (201, "NEVER_BID"), (202, "NEVER_BID")]
+    assert calls_read.value == len(commands)
+    assert rows_of(jobs.answer_history(path, shop.commands, "no history calls")) == []
+    assert rows_of(read_state(spark, path).read(jobs.HISTORY_REFUSALS), "seq") == [(201,), (202,)]
+
+
 def test_a_repeated_add_does_not_relist_a_product_that_was_cancelled_since(spark, shop, path, tables_of):
     jobs.add_listings(path, shop.commands, shop, "monday")
     jobs.cancel_auctions(path, tables_of(commands=[call(200, november(15), "cancel", 2)]).commands, "tuesday")
